@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import TABLES, roughen
+from voltscout.operators.states import default_aliases
 from voltscout.session import build_session
 
 
@@ -27,6 +28,29 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def aliases(spark):
+    return default_aliases(spark)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffles in many partitions, as large ones would be."""
+    yield from _with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def without_auto_broadcast(spark):
+    """Plan joins as if no table were small."""
+    yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def _with_setting(spark, key, value):
+    spark.conf.set(key, value)
+    yield
+    spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

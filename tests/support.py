@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -67,6 +70,11 @@ def frame(spark: SparkSession, schema: str, data: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def text_table(names: Sequence[str], data: Sequence[Sequence]) -> pa.Table:
+    """An Arrow table of text columns."""
+    return pa.table({name: pa.array([row[i] for row in data], pa.string()) for i, name in enumerate(names)})
+
+
 def raw_stations(spark: SparkSession, *stations: dict) -> DataFrame:
     """Raw station rows, Brazilian unless stated otherwise; cells that are not given are null."""
     filled = ({"country_code": "BR", **station} for station in stations)
@@ -79,6 +87,16 @@ def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def store(folder: Path, like: str, **tables: list[dict]) -> str:
+    """Add a file of these rows to each named table in ``folder``, with the columns that it has in ``like``."""
+    for name, records in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        schema = pq.read_table(f"{like}/{name}.parquet").schema
+        pq.write_table(pa.Table.from_pylist(records, schema), table / f"part-{len(list(table.iterdir()))}.parquet")
+    return str(folder)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every input table."""
     connection = duckdb.connect()
@@ -92,6 +110,13 @@ def rows(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with a tolerance for floats."""
     actual = rows(actual) if isinstance(actual, DataFrame) else actual

@@ -8,17 +8,28 @@ import pytest
 from tests.support import assert_matches_sql
 from voltscout.plans.catalog import jobs
 
+# The jobs without a statement that give rows even for empty tables, and how many.
+ROWS_FROM_NOTHING = {
+    "table_profile": 29,
+    "approx_distinct_counts": 1,
+    "report_narrative": 10,
+    "analysis_report": 1,
+    "report_json_roundtrip": 1,
+}
 
-def cases():
-    for name, job in jobs().items():
-        if find_spec(f"{job.__module__}_sql"):
-            statement = getattr(import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if statement:
-                yield pytest.param(job, statement, id=name)
+
+def statement_of(name):
+    module = f"{jobs()[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
 @pytest.mark.parametrize("tables", ["rough_dir", "empty_dir"])
-@pytest.mark.parametrize(("job", "statement"), list(cases()))
-def test_job_matches_its_statement(spark, request, tables, job, statement):
+@pytest.mark.parametrize("name", [name for name in jobs() if statement_of(name)])
+def test_job_matches_its_statement(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, statement)
+    assert_matches_sql(jobs()[name](spark, folder), folder, statement_of(name))
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if not statement_of(name)])
+def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
+    assert len(jobs()[name](spark, empty_dir).collect()) == ROWS_FROM_NOTHING.get(name, 0)

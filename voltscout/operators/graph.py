@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_ROWS) -> DataF
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components; a node without edges stands for itself."""
     labels = components.selectExpr(f"node AS {column}", "component AS _label")
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

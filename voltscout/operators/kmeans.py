@@ -28,12 +28,12 @@ GRID_CELLS = 8192
 
 # Grid spacings in z-units, as powers of two. The first holds any data set; the last merges nothing.
 _SPACINGS = tuple(2.0**power for power in (20, 4, 0, -1, -2, -3, -4, -5, -6, -8, -12, -30))
-# A squared distance below this is the rounding noise of a mean.
-_NOISE = 1e-18
+# A model is finished only if another step would lower its inertia by less than this fraction.
+_MIN_GAIN = 0.001
 _MAX_STEPS = 300
 
 _PARTIALS = (
-    "group string, k int, cluster int, centre array<double>, n bigint, sums array<double>, "
+    "group string, k int, cluster int, centre array<double>, n bigint, offsets array<double>, "
     "inertia double, farthest double, outlier array<double>"
 )
 
@@ -62,6 +62,7 @@ def fit(
         _, centres = min((_one_start(places, weights, k, rng) for _ in range(starts)), key=lambda run: run[0])
         return pd.DataFrame({"group": [group], "k": [k], "centres": [centres.tolist()]})
 
+    still = f"shift <= {literal(tolerance)} AND gain < {literal(_MIN_GAIN)} AND size(centres) = size(clusters)"
     settled = []
     with cached(points.mapInPandas(_to_blocks, "group string, block binary")) as blocks:
         models = checkpoint(
@@ -71,14 +72,13 @@ def fit(
             .groupBy("group", "k")
             .applyInPandas(compete, "group string, k int, centres array<array<double>>")
         )
-        for step in range(1, _MAX_STEPS + 1):
+        for _ in range(_MAX_STEPS):
             stepped = checkpoint(_lloyd_step(blocks, models, len(features)))
-            still = f"shift <= {literal(tolerance)} AND size(centres) = size(clusters) OR {step} = {_MAX_STEPS}"
             settled.append(stepped.where(still))
             models = stepped.where(f"NOT ({still})")
             if models.isEmpty():
-                break
-    return stack(settled).selectExpr("group", "k", "inline(clusters)")
+                return stack(settled).selectExpr("group", "k", "inline(clusters)")
+    raise RuntimeError(f"The centres still move after {_MAX_STEPS} steps; try a larger tolerance")
 
 
 def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -> DataFrame:
@@ -92,18 +92,20 @@ def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -
         .groupBy("group")
         .agg(*named(spacing="min(spacing)"))
     )
+    # Clamping makes the mean of equal values exact.
+    means = {name: f"least(greatest(avg({name}), min({name})), max({name}))" for name in features}
     return (
         points.join(broadcast_if_small(spacings), "group")
         .groupBy("group", *named(cell=cell))
-        .agg(*named(weight="count(*)", **{name: f"avg({name})" for name in features}))
+        .agg(*named(weight="count(*)", **means))
     )
 
 
 def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFrame:
-    """Measure each model's ``clusters`` on all points, and give its next ``centres`` and their ``shift``."""
+    """Measure each model's ``clusters`` on all points; give its next ``centres``, their ``shift`` and ``gain``."""
     per_group = models.groupBy("group").agg(*named(models="collect_list((k, centres))"))
     partials = blocks.join(broadcast_if_small(per_group), "group").mapInPandas(_measure_blocks, _PARTIALS)
-    mean = ", ".join(f"sum(sums[{axis}]) / sum(n)" for axis in range(dimensions))
+    mean = ", ".join(f"centre[{axis}] + sum(offsets[{axis}]) / sum(n)" for axis in range(dimensions))
     clusters = partials.groupBy("group", "k", "cluster", "centre").agg(
         *named(n="sum(n)", inertia="sum(inertia)", mean=f"array({mean})", far="max((farthest, outlier))")
     )
@@ -115,6 +117,7 @@ def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFr
             clusters="collect_list((centre, n, inertia))",
             centres=f"sort_array(slice(concat(collect_list(mean), {spares}), 1, k))",
             shift=f"sqrt(max({moved}))",
+            gain=f"coalesce(try_divide(sum(n * ({moved})), sum(inertia)), 0D)",
         )
     )
 
@@ -136,10 +139,9 @@ def _measure_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 distances = _squared_distances(places, centres)
                 labels = distances.argmin(axis=0)
                 for cluster in np.unique(labels):
-                    own = np.flatnonzero(labels == cluster)
-                    costs = np.where(distances[cluster, own] < _NOISE, 0.0, distances[cluster, own])
-                    totals = (len(own), places[:, own].sum(axis=1), costs.sum())
-                    farthest = (costs.max(), places[:, own[costs.argmax()]].copy())
+                    own, costs = places.T[labels == cluster], distances[cluster, labels == cluster]
+                    totals = (len(own), (own - centres[cluster]).sum(axis=0), costs.sum())
+                    farthest = (costs.max(), own[costs.argmax()].copy())
                     partials.append((group, model["k"], cluster, centres[cluster], *totals, *farthest))
         yield pd.DataFrame(partials)
 
