@@ -9,11 +9,12 @@ import pytest
 from tests.brute_force import chains, distances_km, located, number
 from tests.support import assert_same_rows, frame, raw_stations, rows, stored_rows
 from voltscout.functions.geo import point_in_space
-from voltscout.operators import coverage, proximity
+from voltscout.operators import coverage, linking, proximity
 from voltscout.plans import cleaning
 from voltscout.plans import coverage as jobs
 
 TOWNS = "town_id bigint, state_name string, latitude double, longitude double, population bigint"
+TINY = proximity.Sizes(page_rows=7, task_pages=5, task_queries=40, broadcast_rows=30)
 
 
 def points(spark, places):
@@ -30,10 +31,10 @@ def lumpy_places(seed, size):
 
 
 @pytest.mark.parametrize("max_km", [math.inf, 3.0])
-def test_nearest_is_exact_when_cells_must_be_opened(spark, max_km):
+def test_nearest_is_exact_through_several_layers_of_pages(spark, max_km):
     queries, targets = np.vstack([lumpy_places(1, 30), [(23, 134)]]), lumpy_places(2, 150)
     asked = points(spark, queries).withColumnRenamed("value", "asker")
-    found = proximity.nearest(asked, points(spark, targets), max_km, listed=3)
+    found = proximity.nearest(asked, points(spark, targets), max_km, sizes=TINY)
     lengths = [distances_km(query, targets) for query in queries]
     expected = [(i, int(km.round(9).argmin()), float(km.min())) for i, km in enumerate(lengths) if km.min() <= max_km]
     assert_same_rows(found.drop("point"), expected)
@@ -42,15 +43,15 @@ def test_nearest_is_exact_when_cells_must_be_opened(spark, max_km):
 @pytest.mark.parametrize("enough", [math.inf, 3000])
 def test_sums_within_a_radius_are_exact_up_to_enough(spark, enough):
     queries, targets = lumpy_places(3, 30), lumpy_places(4, 150)
-    found = dict(rows(proximity.sum_within(points(spark, queries), points(spark, targets), 5.0, enough, 3).drop("point")))
+    found = dict(rows(proximity.sum_within(points(spark, queries), points(spark, targets), 5.0, enough, TINY).drop("point")))
     expected = [min(np.flatnonzero(distances_km(query, targets) <= 5).sum(), enough) for query in queries]
     assert [min(found.get(i, 0), enough) for i in range(len(queries))] == expected
 
 
 @pytest.mark.parametrize("max_km", [0.3, 40.0])
-def test_links_are_exact_when_listed_points_miss_them(spark, max_km):
+def test_links_are_exact_when_summaries_cannot_decide(spark, max_km):
     places, groups = lumpy_places(5, 150), defaultdict(list)
-    for row in proximity.link_points(points(spark, places), max_km, listed=1).collect():
+    for row in linking.with_component(points(spark, places), max_km, TINY).collect():
         groups[row.component].append(row.value)
     expected = chains([{"n": i, "at": at} for i, at in enumerate(places)], max_km)
     assert sorted(map(sorted, groups.values())) == sorted(sorted(row["n"] for row in chain) for chain in expected)

@@ -28,8 +28,8 @@ def present(cell: str, missing: Sequence[str] = MISSING_TOKENS) -> str:
 
 def number(cell: str) -> str:
     """A finite decimal number, else null. A bare cast would also take ``1d``, ``NaN`` and ``inf``."""
-    value = f"try_cast({cell} AS DOUBLE)"
-    return f"IF({cell} RLIKE {_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)"
+    # The remainder keeps a finite value and turns an overflow into NaN, so the text is cast only once.
+    return f"IF({cell} RLIKE {_NUMBER}, nanvl(try_cast({cell} AS DOUBLE) % double('inf'), NULL), NULL)"
 
 
 def year_of(cell: str) -> str:

@@ -49,6 +49,13 @@ def great_circle_km(chord_km: str) -> str:
     return f"(2 * {_RADIUS} * asin(IF({half} > 1, 1D, {half})))"
 
 
+def z_order(point: str) -> str:
+    """A bigint that sorts points so that neighbours in the order are mostly neighbours in space."""
+    steps = (f"floor(({point}.{axis} / {_RADIUS} + 1) / 2 * {2**21 - 1})" for axis in AXES)
+    # Reading binary digits as octal ones leaves two free bits after each, for the other two axes.
+    return " + ".join(f"bigint(conv(bin({step}), 8, 10)) * {2**bit}" for bit, step in enumerate(steps))
+
+
 def wkt_point(latitude: str = "latitude", longitude: str = "longitude") -> str:
     """Well-known text with six decimals, longitude first. Rounding first keeps zero unsigned."""
     return f"format_string('POINT (%.6f %.6f)', round({longitude}, 6), round({latitude}, 6))"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from voltscout.functions.sql import literal
 
-_EDGE_SPACE = literal(r"(?U)\A\s++|(?<!\s)\s++\z")
+_WHITE_SPACE = literal("".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)))))
 _NOT_LETTER_OR_DIGIT = literal(r"[^\p{L}\p{N}]+")
 _RUNS = literal(r"\p{L}+|\P{L}+")
 _LETTER = literal(r"\A\p{L}")
@@ -15,7 +15,7 @@ _NORMALIZER = literal("com.ibm.icu.text.Normalizer")
 
 def stripped(text: str) -> str:
     """Without leading and trailing white space; unlike ``trim``, tabs and no-break spaces go too."""
-    return f"regexp_replace({text}, {_EDGE_SPACE}, '')"
+    return f"btrim({text}, {_WHITE_SPACE})"
 
 
 def match_key(text: str) -> str:

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from voltscout.functions.cells import number, present
 from voltscout.functions.geo import wkt_point
-from voltscout.functions.sql import literal, literals, named
+from voltscout.functions.sql import literal, named
 from voltscout.operators import kmeans
 from voltscout.operators.cleaning import BRAZIL
 from voltscout.operators.groups import Keys, attach, broadcast_if_small, spread, stack
-from voltscout.workspace import cached, checkpoint
+from voltscout.workspace import checkpoint, small_table
 
 Centre = tuple[float, float, float]
 
@@ -102,9 +103,9 @@ def deviations(features: DataFrame) -> Centre:
     return tuple(scaler(features).select(*(f"{name}_scale" for name in FEATURES)).first())
 
 
-def assign(features: DataFrame, centres: Sequence[Centre], scale: Centre | None = None) -> DataFrame:
+def assign(features: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the nearest centre's number as ``cluster``, the lower on a tie, and the ``z_distance`` to it."""
-    scale = scale or deviations(features)
+    scale = deviations(features)
 
     def squared_distance(centre: Centre) -> str:
         parts = zip(FEATURES, centre, scale)
@@ -119,33 +120,21 @@ def assign(features: DataFrame, centres: Sequence[Centre], scale: Centre | None
 
 
 def refine(features: DataFrame, centres: Sequence[Centre] = KNOWN_CENTRES, steps: int = 20) -> DataFrame:
-    """Move known centres by up to ``steps`` Lloyd steps, keeping their numbers; an unused one stays."""
-    figures = named(
-        mean=f"array({', '.join(f'avg({name})' for name in FEATURES)})",
-        stations="count(*)",
-        inertia="sum(z_distance * z_distance)",
-    )
-    centres = [tuple(map(float, centre)) for centre in centres]
-    with cached(spread(features.select(*FEATURES))) as points:
-        scale = deviations(points)
-        for step in range(steps + 1):
-            measured = assign(points, centres, scale).groupBy("cluster").agg(*figures).collect()
-            means = {row.cluster: tuple(row.mean) for row in measured}
-            moved = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
-            if moved == centres or step == steps:
-                break
-            centres = moved
-
-    sizes = {row.cluster: (row.stations, row.inertia) for row in measured}
-    rows = [(cluster, *centre, *sizes.get(cluster, (0, 0.0))) for cluster, centre in enumerate(centres) if sizes]
+    """Move known centres by up to ``steps`` Lloyd steps, keeping their numbers. No stations give no rows."""
+    features = checkpoint(features.select(*FEATURES))
+    scale = deviations(features)
+    points = features.selectExpr(*(f"{name} / {literal(unit)} AS {name}" for name, unit in zip(FEATURES, scale)))
+    fitted = [] if features.isEmpty() else kmeans.refine(points, np.divide(centres, scale), steps)
+    rows = [(cluster, *(centre * scale), n, inertia) for cluster, (centre, n, inertia) in enumerate(fitted)]
     schema = f"cluster int, {' double, '.join(CENTRE_COLUMNS)} double, stations bigint, inertia double"
-    return features.sparkSession.createDataFrame(rows, schema)
+    return small_table(features.sparkSession, rows, schema)
 
 
 def map_layer(labelled: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Labelled stations and their centres as points in well-known text."""
-    layers = [labelled.selectExpr("'station' AS kind", "id", "cluster", *FEATURES)]
-    if centres:
-        rows = ", ".join(f"('centre', {i}, {literals(map(float, centre))})" for i, centre in enumerate(centres))
-        layers.append(labelled.sparkSession.sql(f"VALUES {rows}").toDF("kind", "cluster", *FEATURES))
+    marks = [("centre", cluster, *map(float, centre)) for cluster, centre in enumerate(centres)]
+    layers = [
+        labelled.selectExpr("'station' AS kind", "id", "cluster", *FEATURES),
+        small_table(labelled.sparkSession, marks, f"kind string, cluster int, {' double, '.join(FEATURES)} double"),
+    ]
     return stack(layers).selectExpr("kind", "id", "cluster", "power_kw", f"{wkt_point()} AS wkt")

@@ -14,8 +14,9 @@ from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import proximity
 from voltscout.operators.cleaning import IS_FAST, located_stations
 from voltscout.operators.groups import broadcast_if_small, side_by_side, stack
+from voltscout.operators.linking import cube_id, with_component
 from voltscout.operators.states import IS_KNOWN_STATE, with_state
-from voltscout.workspace import checkpoint
+from voltscout.workspace import checkpoint, small_table
 
 DESERT_KM = 50.0
 
@@ -91,10 +92,8 @@ def corridors(raw: DataFrame, aliases: DataFrame, hop_km: float = 50.0) -> DataF
 
 
 def _chains(stations: DataFrame, max_km: float, **figures: str) -> DataFrame:
-    stations = checkpoint(stations)
-    linked = proximity.link_points(positions(stations, n_rows="count(*)"), max_km)
     return (
-        stations.join(linked.select(*_POSITION, "component"), _POSITION)
+        with_component(checkpoint(stations.selectExpr("*", _POINT)), max_km)
         .groupBy("component")
         .agg(*named(corner="min((latitude, longitude))", **figures))
         .select("corner.*", *figures)
@@ -104,23 +103,11 @@ def _chains(stations: DataFrame, max_km: float, **figures: str) -> DataFrame:
 def dense_areas(raw: DataFrame, radius_km: float = 2.0, min_rows: int = 20) -> DataFrame:
     """Areas of high station density, by exact DBSCAN on the globe.
 
-    A clique cell with ``min_rows`` rows makes all of them core without any search, so only rows in
-    thinly used cells count their neighbours.
+    A row with ``min_rows`` rows within the radius is core. Chains of core rows form the areas, and
+    any other row joins the area of the nearest core row within the radius.
     """
-    places = positions(located_stations(raw), n_rows="count(*)")
-    placed = places.selectExpr("*", f"{proximity.clique_cell(radius_km)} AS cell")
-    full_cells = placed.groupBy("cell").agg(*named(total="sum(n_rows)")).where(f"total >= {min_rows:d}")
-    placed = placed.join(full_cells, "cell", "left").drop("cell")
-    counted = proximity.sum_within(
-        placed.where("total IS NULL").drop("total"), places.selectExpr("point", "n_rows AS value"), radius_km, min_rows
-    )
-    marked = checkpoint(
-        stack([placed.where("total IS NOT NULL"), counted]).selectExpr(
-            "* EXCEPT (total)", f"total >= {min_rows:d} AS is_core"
-        )
-    )
-
-    core = checkpoint(proximity.link_points(marked.where("is_core"), radius_km))
+    marked = checkpoint(_with_core_flag(positions(located_stations(raw), n_rows="count(*)"), radius_km, min_rows))
+    core = checkpoint(with_component(marked.where("is_core"), radius_km))
     targets = core.selectExpr("point", "(latitude, longitude, component) AS value")
     border = proximity.nearest(marked.where("NOT is_core"), targets, radius_km)
     figures = {
@@ -137,6 +124,18 @@ def dense_areas(raw: DataFrame, radius_km: float = 2.0, min_rows: int = 20) -> D
     )
 
 
+def _with_core_flag(places: DataFrame, radius_km: float, min_rows: int) -> DataFrame:
+    """Add ``is_core``. Enough rows in one cube make all of them core, so only the rest count neighbours."""
+    in_cubes = places.selectExpr("*", f"{cube_id(radius_km)} AS cube")
+    full_cubes = in_cubes.groupBy("cube").agg(*named(total="sum(n_rows)")).where(f"total >= {min_rows:d}")
+    known = in_cubes.join(full_cubes, "cube", "left").drop("cube")
+    targets = places.selectExpr("point", "n_rows AS value")
+    counted = proximity.sum_within(known.where("total IS NULL").drop("total"), targets, radius_km, min_rows)
+    return stack([known.where("total IS NOT NULL"), counted]).selectExpr(
+        *places.columns, f"total >= {min_rows:d} AS is_core"
+    )
+
+
 def site_new_stations(
     towns: DataFrame, raw: DataFrame, picks: int = 10, reach_km: float = DESERT_KM, shortlist: int = 200
 ) -> DataFrame:
@@ -157,7 +156,7 @@ def site_new_stations(
     uncovered, chosen = places, []
     while len(chosen) < picks:
         gains = proximity.sum_within(places.select("town_id", "state", "point"), uncovered, reach_km)
-        ranked = gains.where("total > 0").orderBy(F.desc("total"), "town_id").take(shortlist + 1)
+        ranked = gains.orderBy(F.desc("total"), "town_id").take(shortlist + 1)
         if not ranked:
             break
         candidates, outsiders = ranked[:shortlist], ranked[shortlist:]
@@ -174,7 +173,7 @@ def site_new_stations(
         chosen += [(candidates[place].town_id, candidates[place].state, *gain) for place, gain in taken.items()]
         if len(chosen) < picks:
             uncovered = checkpoint(reached.where(f"NOT arrays_overlap(reached_by, array({literals(taken)}))"))
-    return towns.sparkSession.createDataFrame([(pick, *row) for pick, row in enumerate(chosen, 1)], _PICKS)
+    return small_table(towns.sparkSession, [(pick, *row) for pick, row in enumerate(chosen, 1)], _PICKS)
 
 
 def _greedy_picks(

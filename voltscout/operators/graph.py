@@ -14,6 +14,9 @@ from voltscout.functions.sql import named
 from voltscout.operators.groups import TASK_ROWS
 from voltscout.workspace import checkpoint
 
+# Longer ranges shrink more, so once all cores are busy a range may hold this many times more edges.
+_MAX_STRETCH = 20
+
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_ROWS) -> DataFrame:
     """Label each ``node`` of the edges (``src``, ``dst``, both bigint) with its ``component``'s least node.
@@ -23,7 +26,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_ROWS) -> DataF
     solved the same way. The number of passes does not depend on the length of a chain.
     """
     edges = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    ranges = math.ceil(edges.count() / task_edges)
+    load = edges.count() / task_edges
+    ranges = math.ceil(max(min(load, max(edges.sparkSession.sparkContext.defaultParallelism, 2)), load / _MAX_STRETCH))
     schema = "node bigint, component bigint"
     if ranges <= 1:
         return checkpoint(edges.repartition(1).mapInArrow(_contract, schema))

@@ -15,7 +15,7 @@ Keys = Sequence[str]
 Order = Sequence[Column | str]
 
 # The most rows of one group that a single task is asked to sort or write.
-TASK_ROWS = 500_000
+TASK_ROWS = 100_000
 # The most rows of a narrow table that are copied to every executor.
 BROADCAST_ROWS = 10_000
 
@@ -72,8 +72,8 @@ def first_row(rows: DataFrame, order: Order, by: Keys = ()) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``rows`` for a broadcast join if a count proves it small; otherwise it will be shuffled."""
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+    """Mark ``rows`` for a broadcast join if a count proves it small, and for a sort-merge join if not."""
+    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -105,14 +105,16 @@ def in_sequence(
 
     # Splitting ties by their source partition lets even a mass of equal rows span several ranges.
     ranges = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*by, *order, "_range")
-    range_keys = [*by, "_range"]
-    numbered = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
-    local = _walk(numbered, order, range_keys, running, previous)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    numbered = checkpoint(ranges.sortWithinPartitions(*by, *order).withColumns(places))
+    range_keys = ["_range", *by]
+    one_task_each = numbered.repartitionById(numbered.rdd.getNumPartitions(), "_range")
+    local = _walk(one_task_each, ["_place"], range_keys, running, previous)
 
-    summaries = local.groupBy(*range_keys).agg(
+    summaries = numbered.groupBy(*range_keys).agg(
         *named(rank="count(*)"),
         *named(**{name: f"sum({source})" for name, source in running.items()}),
-        *named(**{name: f"max_by({source}, rank)" for name, source in previous.items()}),
+        *named(**{name: f"max_by({source}, _place)" for name, source in previous.items()}),
     )
     in_order = Window.partitionBy(*by).orderBy("_range")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

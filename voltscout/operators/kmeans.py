@@ -32,6 +32,7 @@ _SPACINGS = tuple(2.0**power for power in (20, 4, 0, -1, -2, -3, -4, -5, -6, -8,
 _MIN_GAIN = 0.001
 _MAX_STEPS = 300
 
+_BLOCKS = "group string, block binary"
 _PARTIALS = (
     "group string, k int, cluster int, centre array<double>, n bigint, offsets array<double>, "
     "inertia double, farthest double, outlier array<double>"
@@ -64,7 +65,7 @@ def fit(
 
     still = f"shift <= {literal(tolerance)} AND gain < {literal(_MIN_GAIN)} AND size(centres) = size(clusters)"
     settled = []
-    with cached(points.mapInPandas(_to_blocks, "group string, block binary")) as blocks:
+    with cached(points.mapInPandas(_to_blocks, _BLOCKS)) as blocks:
         models = checkpoint(
             _grid_summary(points, features, grid_cells)
             .selectExpr("*", f"explode(array({literals(ks)})) AS k")
@@ -81,6 +82,23 @@ def fit(
     raise RuntimeError(f"The centres still move after {_MAX_STEPS} steps; try a larger tolerance")
 
 
+def refine(points: DataFrame, centres: np.ndarray, steps: int) -> list[tuple[np.ndarray, int, float]]:
+    """Take up to ``steps`` Lloyd steps from given centres, of which one without points stays where it is.
+
+    Gives each final centre, in the given order, with its number of points and its inertia.
+    """
+    with cached(points.selectExpr("'' AS group", "*").mapInPandas(_to_blocks, _BLOCKS)) as blocks:
+        for step in range(steps + 1):
+            model = ", ".join(f"array({literals(centre)})" for centre in centres)
+            with_model = blocks.selectExpr("*", f"{len(centres)} AS k", f"array({model}) AS centres")
+            found = {row.cluster: row for row in _measure(with_model, centres.shape[1]).collect()}
+            moved = np.array([found[i].mean if i in found else centre for i, centre in enumerate(centres)])
+            if step == steps or np.array_equal(moved, centres):
+                break
+            centres = moved
+    return [(centre, found[i].n, found[i].inertia) if i in found else (centre, 0, 0.0) for i, centre in enumerate(centres)]
+
+
 def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -> DataFrame:
     """The mean and ``weight`` of the points in each cell of each group's grid."""
     cell = f"xxhash64({', '.join(f'floor({name} / spacing)' for name in features)})"
@@ -103,12 +121,8 @@ def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -
 
 def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFrame:
     """Measure each model's ``clusters`` on all points; give its next ``centres``, their ``shift`` and ``gain``."""
-    per_group = models.groupBy("group").agg(*named(models="collect_list((k, centres))"))
-    partials = blocks.join(broadcast_if_small(per_group), "group").mapInPandas(_measure_blocks, _PARTIALS)
-    mean = ", ".join(f"centre[{axis}] + sum(offsets[{axis}]) / sum(n)" for axis in range(dimensions))
-    clusters = partials.groupBy("group", "k", "cluster", "centre").agg(
-        *named(n="sum(n)", inertia="sum(inertia)", mean=f"array({mean})", far="max((farthest, outlier))")
-    )
+    models = broadcast_if_small(models.select("group", "k", "centres"))
+    clusters = _measure(blocks.join(models, "group"), dimensions)
     # A cluster that lost its points, or that the grid could not seed, restarts at a far point.
     spares = "sort_array(collect_list(far) FILTER (WHERE far.farthest > 0), false).outlier"
     moved = " + ".join(f"pow(mean[{axis}] - centre[{axis}], 2)" for axis in range(dimensions))
@@ -122,6 +136,16 @@ def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFr
     )
 
 
+def _measure(blocks_with_centres: DataFrame, dimensions: int) -> DataFrame:
+    """The size, inertia, mean and farthest point of every cluster that has points."""
+    mean = ", ".join(f"centre[{axis}] + sum(offsets[{axis}]) / sum(n)" for axis in range(dimensions))
+    return (
+        blocks_with_centres.mapInPandas(_measure_blocks, _PARTIALS)
+        .groupBy("group", "k", "cluster", "centre")
+        .agg(*named(n="sum(n)", inertia="sum(inertia)", mean=f"array({mean})", far="max((farthest, outlier))"))
+    )
+
+
 def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pack each batch's points by group, so that models are joined to blocks and not to every point."""
     for batch in batches:
@@ -132,17 +156,17 @@ def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _measure_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         partials = []
-        for group, block, models in batch[["group", "block", "models"]].itertuples(index=False):
-            for model in models:
-                centres = np.stack(model["centres"])
-                places = np.frombuffer(block).reshape(centres.shape[1], -1)
-                distances = _squared_distances(places, centres)
-                labels = distances.argmin(axis=0)
-                for cluster in np.unique(labels):
-                    own, costs = places.T[labels == cluster], distances[cluster, labels == cluster]
-                    totals = (len(own), (own - centres[cluster]).sum(axis=0), costs.sum())
-                    farthest = (costs.max(), own[costs.argmax()].copy())
-                    partials.append((group, model["k"], cluster, centres[cluster], *totals, *farthest))
+        for row in batch.itertuples():
+            centres = np.stack(row.centres)
+            places = np.frombuffer(row.block).reshape(centres.shape[1], -1)
+            distances = _squared_distances(places, centres)
+            labels = distances.argmin(axis=0)
+            for cluster in np.flatnonzero(np.bincount(labels)):
+                members = np.flatnonzero(labels == cluster)
+                own, costs, centre = places.take(members, 1), distances[cluster, members], centres[cluster]
+                totals = (len(members), (own - centre[:, None]).sum(axis=1), costs.sum())
+                farthest = (costs.max(), own[:, costs.argmax()].copy())
+                partials.append((row.group, row.k, cluster, centre, *totals, *farthest))
         yield pd.DataFrame(partials)
 
 

@@ -1,10 +1,10 @@
 """Exact neighbour searches on the globe that never pair up the points of a dense area.
 
-Space is cut into cubic cells, and 8 x 8 x 8 cells make a block. A cell is one row that lists a
-limited number of its points. If it holds more, it is *crowded*: the listed points still prove that
-something is near, and only where that does not settle the answer is the cell opened, as a block of
-finer cells. Each step is an equi-join on the block, in which a row meets a bounded number of
-points, and the number of steps grows with the logarithm of the greatest density.
+Spark sorts the targets along a Z-order curve and cuts them into pages of equal size, so a crowded
+city simply fills more pages. Each page is summed up by a bounding box and one of its points. The
+same search, run on these summaries, tells which few pages can matter to a query, and the queries
+are then cogrouped with just those pages. A task sees a bounded number of both: pages that many
+queries need are salted.
 
 All inputs have a ``point`` column from ``geo.point_in_space``, and targets have distinct points.
 """
@@ -12,215 +12,133 @@ All inputs have a ``point`` column from ``geo.point_in_space``, and targets have
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voltscout.functions.geo import AXES, EARTH_RADIUS_KM, chord, chord_for, great_circle_km
+from voltscout.functions.geo import AXES, chord_for, great_circle_km, z_order
 from voltscout.functions.sql import literal, named
-from voltscout.operators.graph import connected_components, relabel
-from voltscout.operators.groups import Keys, stack, top_k
+from voltscout.operators import boxes
+from voltscout.operators.groups import Keys, broadcast_if_small, stack
 from voltscout.workspace import checkpoint
 
-LISTED_POINTS = 32
 
-_BLOCK_BITS = 3
-_BLOCK_CELLS = 2**_BLOCK_BITS
-# Lengths below a micrometre are rounding noise: they break no ties and cells get no finer.
-_NOISE_KM = 1e-9
-_NOISE = literal(_NOISE_KM)
-# The three cell numbers share one bigint when cells become the nodes of a graph.
-_NODE_BITS = 21
+class Sizes(NamedTuple):
+    """How a search divides its work."""
+
+    page_rows: int = 1024
+    task_pages: int = 16
+    task_queries: int = 50_000
+    # Up to this many targets or summaries are sent to every task instead of being paged.
+    broadcast_rows: int = 10_000
+
+
+DEFAULT_SIZES = Sizes()
 
 
 def nearest(
-    queries: DataFrame, targets: DataFrame, max_km: float = math.inf, by: Keys = (), listed: int = LISTED_POINTS
+    queries: DataFrame, targets: DataFrame, max_km: float = math.inf, by: Keys = (), sizes: Sizes = DEFAULT_SIZES
 ) -> DataFrame:
     """The distinct queries that have a target within ``max_km``, with the nearest one.
 
     Adds its ``distance_km`` and its ``value``; the smaller value wins a tie. Queries meet only
     targets that agree with them in ``by``.
     """
-    limit = chord_for(max_km)
-    side = _first_side(limit)
-    frontier = _start(queries, by, limit, side).selectExpr("*", f"{literal(limit)} AS reach")
-    lengths = f"transform(members, m -> {chord('query.point', 'm')})"
-    steps = []
-    while True:
-        met = checkpoint(
-            frontier.join(_cells(targets, side, by, listed), [*by, "block"])
-            .selectExpr("*", f"{_gap('query.point', 'query.point', 'low', 'high')} - {_NOISE} AS gap")
-            .where("gap <= reach")
-            .selectExpr("query", *by, "cell", "crowded", "gap", "reach", "members", f"{lengths} AS lengths")
-            .selectExpr("*", "array_min(lengths) AS length")
-            .selectExpr(
-                "* EXCEPT (members, lengths)",
-                f"array_min(filter(members.value, (v, i) -> lengths[i] <= length + {_NOISE})) AS value",
-            )
-            .withColumn("reach", F.expr("least(reach, min(length) OVER (PARTITION BY query))"))
-            .where("gap <= reach")
-        )
-        steps.append(met.where(f"length <= least(reach + {_NOISE}, {literal(limit)})"))
-        frontier = met.where("crowded").selectExpr("query", *by, "cell AS block", "reach")
-        if frontier.isEmpty():
-            break
-        targets, side = _inside(targets, frontier, side, by), side / _BLOCK_CELLS
-
-    best = stack(steps).groupBy("query").agg(*named(best=f"min((rint(length / {_NOISE}), value, length))"))
-    return best.selectExpr("query.*", "best.value", f"{great_circle_km('best.length')} AS distance_km")
+    best = f"min((rint(length / {literal(boxes.NOISE_KM)}), value, length))"
+    return (
+        _search(_asking(queries, max_km, by), _entries(targets, by, weight="1L"), boxes.closest, sizes)
+        .groupBy("query")
+        .agg(*named(best=best))
+        .selectExpr("query.*", "best.value", f"{great_circle_km('best.length')} AS distance_km")
+    )
 
 
 def sum_within(
-    queries: DataFrame, targets: DataFrame, max_km: float, enough: float = math.inf, listed: int = LISTED_POINTS
+    queries: DataFrame, targets: DataFrame, max_km: float, enough: float = math.inf, sizes: Sizes = DEFAULT_SIZES
 ) -> DataFrame:
-    """The distinct queries with targets within ``max_km``, and the ``total`` of those targets' ``value``.
+    """The distinct queries with the ``total`` of ``value`` over the targets within ``max_km``, if above 0.
 
-    Values are whole and not negative. A cell that lies wholly in range counts at once. The search
-    for a query ends when it has found ``enough``, so a total that high is only a lower bound.
-    """
-    limit = chord_for(max_km)
-    reach, side = literal(limit), _first_side(limit)
-    frontier = _start(queries, (), limit, side).selectExpr("*", "0L AS settled")
-    listed_sum = f"aggregate(members, 0L, (sum, m) -> sum + IF({chord('query.point', 'm')} <= {reach}, m.value, 0))"
-    covered = f"{_gap('query.point', 'query.point', 'high', 'low')} + {_NOISE} <= {reach}"
-    steps = []
-    while True:
-        sums = targets.groupBy(*named(cell=_cell("point", side))).agg(*named(cell_sum="sum(value)"))
-        met = (
-            frontier.join(_cells(targets, side, (), listed).join(sums, "cell"), "block")
-            .where(f"{_gap('query.point', 'query.point', 'low', 'high')} - {_NOISE} <= {reach}")
-            .selectExpr(
-                "query",
-                "settled",
-                f"IF({covered}, cell_sum, {listed_sum}) AS found",
-                f"IF(crowded AND NOT {covered}, cell, NULL) AS block",
-            )
-            .groupBy("query", "settled", "block")
-            .agg(*named(found="sum(found)"))
-        )
-        met = checkpoint(
-            met.selectExpr(
-                "query",
-                "block",
-                "settled + sum(found) OVER (PARTITION BY query) AS total",
-                "settled + sum(IF(block IS NULL, found, 0)) OVER (PARTITION BY query) AS settled",
-            )
-        )
-        steps.append(met)
-        frontier = met.where(f"block IS NOT NULL AND total < {literal(float(enough))}").drop("total")
-        if frontier.isEmpty():
-            break
-        targets, side = _inside(targets, frontier, side, ()), side / _BLOCK_CELLS
-
-    return stack(steps).groupBy("query").agg(*named(total="max(total)")).selectExpr("query.*", "total")
-
-
-def clique_cell(max_km: float) -> str:
-    """The bigint id of a cell around ``point`` whose points are all within ``max_km`` of each other."""
-    return _node(_cell("point", _clique_side(max_km)))
-
-
-def link_points(points: DataFrame, max_km: float, listed: int = LISTED_POINTS) -> DataFrame:
-    """Add a ``component`` that is equal for points joined by a chain of steps of at most ``max_km``.
-
-    The points of a clique cell are all linked, so the graph has one node per cell and only a few
-    edges per node, however dense the points are. Listed points decide nearly all edges. The rest
-    matter only between different components, and are then decided by an exact search.
+    Values are whole and not negative. The search for a query ends when it has found ``enough``, so
+    a total that high is only a lower bound.
     """
-    limit = chord_for(max_km)
-    reach, side = literal(limit), _clique_side(max_km)
-    cells = _cells(points.selectExpr("point", "true AS value"), side, (), listed).selectExpr(
-        "block", f"struct({_node('cell')} AS node, members, crowded, low, high) AS a"
-    )
-    touching = f"exists(a.members, p -> exists(b.members, q -> {chord('p', 'q')} <= {reach}))"
-    pairs = checkpoint(
-        _with_blocks(cells.drop("block"), "a.low", "a.high", limit, side)
-        .join(cells.withColumnRenamed("a", "b"), "block")
-        .where(f"a.node < b.node AND {_gap('a.low', 'a.high', 'b.low', 'b.high')} - {_NOISE} <= {reach}")
-        .selectExpr("a.node AS src", "b.node AS dst", f"{touching} AS linked", "a.crowded OR b.crowded AS crowded")
-    )
-    components = connected_components(pairs.where("linked"))
-    placed = points.selectExpr("*", f"{clique_cell(max_km)} AS component")
-    labelled = relabel(placed, "component", components)
-
-    unsure = pairs.where("crowded AND NOT linked").selectExpr("src", "dst", "src AS here", "dst AS there")
-    unsure = checkpoint(relabel(relabel(unsure, "src", components), "dst", components).where("src <> dst"))
-    if unsure.isEmpty():
-        return labelled
-    queries = placed.selectExpr("component AS here", "point").join(unsure, "here")
-    targets = placed.selectExpr("component AS there", "point", "true AS value").join(unsure, "there", "left_semi")
-    bridges = nearest(queries, checkpoint(targets), max_km, ["there"], listed).select("src", "dst").distinct()
-    return relabel(labelled, "component", connected_components(checkpoint(bridges)))
-
-
-def _cells(targets: DataFrame, side: float, by: Keys, listed: int) -> DataFrame:
-    """One row per occupied cell: its block, some ``members``, and corners that enclose all its points."""
-    placed = targets.selectExpr(*by, f"{_cell('point', side)} AS cell", "struct(point.*, value) AS member")
-    # A hash order scatters the listed points over the cell. One more than the limit shows crowding.
-    scattered = F.expr("xxhash64(member.x, member.y, member.z)")
-    crowded = f"size(members) > {listed:d}" if side > _NOISE_KM else "false"
-    low = _vector(lambda axis: f"IF({crowded}, cell.{axis} * {literal(side)}, array_min(members.{axis}))")
-    high = _vector(lambda axis: f"IF({crowded}, (cell.{axis} + 1) * {literal(side)}, array_max(members.{axis}))")
-    block = _vector(lambda axis: f"shiftright(cell.{axis}, {_BLOCK_BITS})")
+    entries = _entries(targets, (), weight="bigint(value)")
+    found = _search(_asking(queries, max_km, ()), entries, partial(boxes.covered, enough=enough), sizes)
+    return found.groupBy("query").agg(*named(total="sum(total)")).selectExpr("query.*", "total")
+
+
+def _place(by: Keys) -> str:
+    """The point with a fourth coordinate that sets different groups farther apart than the Earth is wide."""
+    layer = f"shiftright(xxhash64({', '.join(by)}), 11) * 16384D" if by else "0D"
+    return f"struct({layer} AS layer, point.*) AS place"
+
+
+def _asking(queries: DataFrame, max_km: float, by: Keys) -> DataFrame:
+    return queries.selectExpr("struct(*) AS query", _place(by), f"{literal(chord_for(max_km))} AS reach")
+
+
+def _entries(targets: DataFrame, by: Keys, weight: str) -> DataFrame:
+    entries = targets.selectExpr(_place(by), f"{weight} AS weight", "value")
+    return entries.selectExpr("*", "place.layer", f"{z_order('place')} AS position")
+
+
+def _search(queries: DataFrame, entries: DataFrame, walk: Callable, sizes: Sizes) -> DataFrame:
+    """What ``walk`` finds for each query: the ``value`` and ``length`` of entries, or a settled ``total``."""
+    schema = f"{queries.schema.toDDL()}, value {dict(entries.dtypes)['value']}, length double, total bigint"
+    count = entries.count()
+    if count <= sizes.broadcast_rows:
+        only_page = entries.toArrow().sort_by([("layer", "ascending"), ("position", "ascending")])
+
+        def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from boxes.probe(pa.table(batch), np.zeros(len(batch), int), only_page, [count], walk).to_batches()
+
+        return (queries if count else queries.limit(0)).mapInArrow(probe_all, schema)
+
+    def probe_pages(asking: pa.Table, pages: pa.Table) -> pa.Table:
+        pages = pages.sort_by("page")
+        members = pages["members"].combine_chunks()
+        starts = np.searchsorted(pages["page"].to_numpy(), asking["page"].to_numpy())
+        return boxes.probe(asking, starts, pa.Table.from_struct_array(members.flatten()), members.value_lengths(), walk)
+
+    pages = checkpoint(_paged(entries, count, sizes))
+    summaries = pages.selectExpr("* EXCEPT (page, members)", "page AS value", "0 AS layer", "page AS position")
+    routed = checkpoint(_search(queries, summaries, walk, sizes))
+
+    shard = f"page DIV {sizes.task_pages:d} AS shard"
+    asking = routed.where("value IS NOT NULL").selectExpr(*queries.columns, "value AS page", shard)
+    loads = asking.groupBy("shard").agg(*named(salts=f"ceil(count(*) / {sizes.task_queries:d})"))
+    loads = broadcast_if_small(checkpoint(loads))
+    sides = [
+        asking.join(loads, "shard").selectExpr("*", "pmod(xxhash64(query), salts) AS salt"),
+        pages.selectExpr("page", "members", shard)
+        .join(loads, "shard")
+        .selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt"),
+    ]
+    left, right = (side.groupBy("shard", "salt") for side in sides)
+    settled = routed.where("value IS NULL").drop("value")
+    return stack([left.cogroup(right).applyInArrow(probe_pages, schema), settled])
+
+
+def _paged(entries: DataFrame, count: int, sizes: Sizes) -> DataFrame:
+    """One row per ``page`` of consecutive entries: its ``members``, and its summary as an entry of its own."""
+    low, high = ("low", "high") if "low" in entries.columns else ("place", "place")
+    corners = {"place": ("first", "place"), "low": ("min", low), "high": ("max", high)}
+    summary = {
+        name: "struct(" + ", ".join(f"{pick}({source}.{axis}) AS {axis}" for axis in ("layer", *AXES)) + ")"
+        for name, (pick, source) in corners.items()
+    }
+    member = ", ".join(name for name in entries.columns if name not in ("layer", "position"))
+    # The order is total, so a task that is run again cuts the same pages.
+    order = ["layer", "position", "place"]
+    most_ranges = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        top_k(placed, listed + 1, [scattered], [*by, "cell"])
-        .groupBy(*by, "cell")
-        .agg(*named(members="collect_list(member)"))
-        .selectExpr("*", f"{block} AS block", f"{crowded} AS crowded", f"{low} AS low", f"{high} AS high")
+        entries.repartitionByRange(min(math.ceil(count / sizes.page_rows / sizes.task_pages), most_ranges), *order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", f"monotonically_increasing_id() DIV {sizes.page_rows:d} AS page")
+        .groupBy("page")
+        .agg(*named(members=f"collect_list(({member}))", weight="sum(weight)", **summary))
     )
-
-
-def _start(queries: DataFrame, by: Keys, limit: float, side: float) -> DataFrame:
-    packed = queries.selectExpr("struct(*) AS query", *by)
-    return _with_blocks(packed, "query.point", "query.point", limit, side)
-
-
-def _with_blocks(rows: DataFrame, low: str, high: str, limit: float, side: float) -> DataFrame:
-    """Repeat each row for every ``block`` that comes within ``limit`` of its box."""
-    margin, edge, size = (literal(km) for km in (limit + _NOISE_KM, EARTH_RADIUS_KM, side * _BLOCK_CELLS))
-    columns = rows.columns
-    for axis in AXES:
-        first = f"floor(greatest({low}.{axis} - {margin}, -{edge}) / {size})"
-        last = f"floor(least({high}.{axis} + {margin}, {edge}) / {size})"
-        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
-    return rows.selectExpr(*columns, f"{_vector(lambda axis: f'block_{axis}')} AS block")
-
-
-def _inside(targets: DataFrame, frontier: DataFrame, side: float, by: Keys) -> DataFrame:
-    """The targets in the cells that are about to be opened."""
-    opened = frontier.select(*by, "block").distinct()
-    return targets.withColumn("block", F.expr(_cell("point", side))).join(opened, [*by, "block"], "left_semi")
-
-
-def _first_side(limit: float) -> float:
-    """Cells of half the search radius, or for a very wide search one block per octant of the globe."""
-    if limit <= 0:
-        raise ValueError("The search distance must be positive")
-    return min(limit / 2, 1024.0)
-
-
-def _clique_side(max_km: float) -> float:
-    side = chord_for(max_km) / math.sqrt(3) - _NOISE_KM
-    if side * 2 ** (_NODE_BITS - 1) <= EARTH_RADIUS_KM:
-        raise ValueError(f"The link distance must be at least 11 metres, not {max_km} km")
-    return side
-
-
-def _vector(part: Callable[[str], str]) -> str:
-    return "struct(" + ", ".join(f"{part(axis)} AS {axis}" for axis in AXES) + ")"
-
-
-def _cell(point: str, side: float) -> str:
-    return _vector(lambda axis: f"floor({point}.{axis} / {literal(side)})")
-
-
-def _node(cell: str) -> str:
-    """One number per cell. Its order follows space, so a range of edges is a slab of the globe."""
-    return f"(({cell}.x * {2**_NODE_BITS} + {cell}.y) * {2**_NODE_BITS} + {cell}.z)"
-
-
-def _gap(low: str, high: str, other_low: str, other_high: str) -> str:
-    """The least distance between two boxes; with the second's corners swapped, a point's greatest."""
-    parts = (f"pow(greatest({other_low}.{a} - {high}.{a}, {low}.{a} - {other_high}.{a}, 0D), 2)" for a in AXES)
-    return f"sqrt({' + '.join(parts)})"

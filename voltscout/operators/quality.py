@@ -13,9 +13,12 @@ from voltscout.functions.sql import identifier, literal, named
 from voltscout.functions.text import match_key
 from voltscout.operators.groups import broadcast_if_small
 from voltscout.operators.states import IS_KNOWN_STATE, with_state
+from voltscout.workspace import checkpoint
 
 NO_FAULTS = "ok"
 
+# An id and its count take about 40 bytes in a hash table, so this many are 40 MB.
+_BROADCAST_IDS = 1_000_000
 _TWO_LETTERS = literal(r"\A[A-Za-z]{2}\z")
 
 # What a station row must satisfy, under the name of the fault that it has otherwise.
@@ -72,7 +75,8 @@ def preview(table: DataFrame, n: int = 5) -> DataFrame:
 def with_faults(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """The raw stations with ``reasons``: the rules that a row breaks, joined by commas, or ``ok``."""
     repeated = raw.where("id IS NOT NULL").groupBy("id").agg(*named(id_rows="count(*)")).where("id_rows > 1")
-    rows = with_state(raw.join(repeated, "id", "left"), broadcast_if_small(aliases)).selectExpr(
+    counted = raw.join(broadcast_if_small(checkpoint(repeated), _BROADCAST_IDS), "id", "left")
+    rows = with_state(counted, broadcast_if_small(aliases)).selectExpr(
         "*", f"{number('latitude')} AS north", f"{number('longitude')} AS east"
     )
     faults = ", ".join(f"IF({rule}, NULL, {literal(fault)})" for fault, rule in STATION_RULES.items())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltscout.functions.cells import number
 from voltscout.functions.sql import named
 from voltscout.operators.cleaning import clean_fleet
-from voltscout.operators.groups import first_row, in_sequence, side_by_side, stack, top_k
+from voltscout.operators.groups import first_row, in_sequence, stack, top_k
 from voltscout.sources.html_grid import grid_rows
 from voltscout.workspace import checkpoint
 

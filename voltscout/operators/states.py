@@ -9,7 +9,7 @@ from voltscout.functions.cells import present
 from voltscout.functions.sql import literal, literals, named
 from voltscout.functions.text import match_key, stripped, title_case
 from voltscout.operators.groups import first_row, with_totals
-from voltscout.workspace import checkpoint
+from voltscout.workspace import checkpoint, small_table
 
 UNKNOWN_STATE = "Nao informado"
 IS_KNOWN_STATE = f"state <> {literal(UNKNOWN_STATE)}"
@@ -43,8 +43,7 @@ def default_aliases(spark: SparkSession) -> DataFrame:
         for code, name in STATE_NAMES.items()
         for spelling in (code, name)
     }
-    rows = ", ".join(f"({literals(pair)})" for pair in (names | OTHER_ALIASES).items())
-    return spark.sql(f"VALUES {rows} AS aliases(alias_key, state_name)")
+    return small_table(spark, (names | OTHER_ALIASES).items(), "alias_key string, state_name string")
 
 
 def with_state(rows: DataFrame, aliases: DataFrame, aliases_apply: str = "true") -> DataFrame:

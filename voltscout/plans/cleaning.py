@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscout.functions import cells, text
+from voltscout.functions import cells
 from voltscout.functions.sql import named
 from voltscout.operators import cleaning, states
 from voltscout.sources.tables import Tables

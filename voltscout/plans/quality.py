@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from voltscout.functions.sql import literal, named
 from voltscout.operators import quality, sales
 from voltscout.operators.cleaning import MONTHS
-from voltscout.operators.groups import stack
+from voltscout.operators.groups import spread, stack
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
-from voltscout.workspace import cached
+from voltscout.workspace import checkpoint
 
 # The text columns of each table that are meant to hold numbers.
 NUMERIC_COLUMNS = {
@@ -56,9 +56,9 @@ def station_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Split the raw stations into ``accepted`` and ``quarantine``, and count the rows per set of faults."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     no_faults = literal(quality.NO_FAULTS)
-    with cached(quality.with_faults(tables.stations, tables.aliases)) as checked:
-        accepted = output.versions("accepted").write(checked.where(f"reasons = {no_faults}").drop("reasons"))
-        set_aside = output.versions("quarantine").write(checked.where(f"reasons <> {no_faults}"))
+    checked = checkpoint(quality.with_faults(spread(tables.stations), tables.aliases))
+    accepted = output.versions("accepted").write(checked.where(f"reasons = {no_faults}").drop("reasons"))
+    set_aside = output.versions("quarantine").write(checked.where(f"reasons <> {no_faults}"))
     verdicts = stack([accepted.selectExpr(f"{no_faults} AS reasons"), set_aside.select("reasons")])
     return verdicts.groupBy("reasons").agg(*named(n_rows="count(*)"))
 

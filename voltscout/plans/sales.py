@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltscout.functions.sql import literal
-from voltscout.operators import cleaning, market, prediction, quality, sales, sketches
+from voltscout.operators import market, prediction, quality, sales, sketches
 from voltscout.operators.groups import in_sequence, stack
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltscout.functions.sql import literals
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of constants. Unlike ``createDataFrame``, reading them starts no Python workers."""
+    structs = ", ".join(f"struct({literals(row)})" for row in rows)
+    return spark.sql(f"SELECT inline(CAST(array({structs}) AS ARRAY<STRUCT<{schema}>>))")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block of several actions; lost parts are recomputed."""
