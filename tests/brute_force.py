@@ -126,6 +126,10 @@ def located(rows: list[dict]) -> list[dict]:
     return [row for row in real if abs(row["at"][0]) <= 90 and abs(row["at"][1]) <= 180]
 
 
+def located_in_brazil(stations: list[dict]) -> list[dict]:
+    return located([row for row in stations if (row["country_code"] or "").upper() == "BR"])
+
+
 def distances_km(origin: tuple[float, float], places: np.ndarray) -> np.ndarray:
     (north, east), (norths, easts) = np.radians(origin), np.radians(places).reshape(-1, 2).T
     h = np.sin((norths - north) / 2) ** 2 + np.cos(north) * np.cos(norths) * np.sin((easts - east) / 2) ** 2
@@ -154,7 +158,8 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray
 def lloyd(points: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
     for _ in range(steps):
         labels, _ = nearest_centres(points, centres)
-        moved = np.array([points[labels == i].mean(axis=0) if (labels == i).any() else c for i, c in enumerate(centres)])
+        members = [points[labels == i] for i in range(len(centres))]
+        moved = np.array([own.mean(axis=0) if len(own) else centre for own, centre in zip(members, centres)])
         if np.array_equal(moved, centres):
             break
         centres = moved

@@ -53,7 +53,12 @@ def test_absent_station_columns_are_named(spark, aliases):
 
 
 def test_a_stated_total_wins_and_an_absent_one_is_summed(spark):
-    data = [("2021", "1", None, None), ("2022.9", "1", "x", "9"), ("2023", None, None, "#REF!"), ("total", "5", "5", "10")]
+    data = [
+        ("2021", "1", None, None),
+        ("2022.9", "1", "x", "9"),
+        ("2023", None, None, "#REF!"),
+        ("total", "5", "5", "10"),
+    ]
     raw = frame(spark, "ano string, `jan.` string, `março` string, total string", data)
     expected = [(2021, 1.0, None, 1.0), (2022, 1.0, None, 9.0), (2023, None, None, 0.0)]
     assert_same_rows(cleaning.clean_sales(raw, months=cleaning.month_columns(raw)), expected)
@@ -73,9 +78,10 @@ def test_the_longest_manufacturer_is_removed_once_from_a_model(spark):
 
 
 def test_faults_are_listed_in_order(spark, aliases):
-    good = {"city": "Natal", "state_province": "RN", "latitude": -5, "longitude": -35, "power_kw": 7, "is_fast_dc": "no"}
-    raw = raw_stations(spark, good | {"id": 1}, good | {"id": 2}, good | {"id": 2, "latitude": 95}, {"country_code": "BR\n"})
-    expected = ["ok", "repeated_id", "repeated_id,bad_position", "no_id,bad_country,no_state,no_city,bad_position,bad_power,bad_flag"]
+    good = dict(id=2, city="Natal", state_province="RN", latitude=-5, longitude=-35, power_kw=7, is_fast_dc="no")
+    raw = raw_stations(spark, good | {"id": 1}, good, good | {"latitude": 95}, {"country_code": "BR\n"})
+    all_wrong = "no_id,bad_country,no_state,no_city,bad_position,bad_power,bad_flag"
+    expected = ["ok", "repeated_id", "repeated_id,bad_position", all_wrong]
     assert_same_rows(quality.with_faults(raw, aliases).select("reasons"), zip(expected))
 
 
@@ -93,5 +99,6 @@ def test_profile_counts_the_filled_cells(spark, request, tables):
     for table in ("vehicle_fleet", "national_sales", "charging_stations"):
         data = stored_rows(folder, table)
         for position, (name, kind) in enumerate(spark.read.parquet(f"{folder}/{table}.parquet").dtypes, 1):
-            expected.append((table, name, position, kind, len(data), sum(present(row[name]) is not None for row in data)))
+            filled = sum(present(row[name]) is not None for row in data)
+            expected.append((table, name, position, kind, len(data), filled))
     assert_same_rows(table_profile(spark, folder), expected)

@@ -5,7 +5,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.brute_force import best_inertia, distances_km, lloyd, located, nearest_centres, number, present
+from tests.brute_force import (
+    best_inertia,
+    distances_km,
+    lloyd,
+    located,
+    located_in_brazil,
+    nearest_centres,
+    number,
+    present,
+)
 from tests.support import assert_same_rows, frame, rows, stored_rows
 from voltscout.operators import clusters, kmeans, regions
 from voltscout.plans import clustering, network
@@ -130,23 +139,27 @@ def test_regions_follow_from_the_centres(spark, rough_dir):
     found = sorted(rows(clustering.priority_regions(spark, rough_dir)))
     centres = np.array([row[1:3] for row in found])
     sold = dict(rows(network.town_supply_demand(spark, rough_dir).select("town_id", "units_sold")))
-    brazilian = [row for row in stored_rows(rough_dir, "charging_stations") if (row["country_code"] or "").upper() == "BR"]
-    stations, towns = Counter(distances_km(row["at"], centres).argmin() for row in located(brazilian)), defaultdict(list)
+    brazilian = located_in_brazil(stored_rows(rough_dir, "charging_stations"))
+    stations, towns = Counter(distances_km(row["at"], centres).argmin() for row in brazilian), defaultdict(list)
     for town in located(stored_rows(rough_dir, "towns")):
         towns[distances_km(town["at"], centres).argmin()].append(sold[town["town_id"]])
     need = {i: sum(towns[i]) / max(stations[i], 1) for i in range(10)}
     order = sorted(need, key=lambda i: -need[i])
-    expected = [(*found[i][:4], len(towns[i]), stations[i], sum(towns[i], 0.0), need[i], order.index(i) + 1) for i in need]
+    expected = [
+        (*found[i][:4], len(towns[i]), stations[i], sum(towns[i], 0.0), need[i], order.index(i) + 1) for i in need
+    ]
     assert_same_rows(found, expected)
 
 
 def test_archetypes_follow_the_surroundings_of_the_stations(spark):
     places = [(-23.5, -46.6), (-15.0, -50.0), (-5.0, -40.0)]
-    features = frame(spark, FEATURES, [("BR", north + i / 1000, east, 22.0) for north, east in places for i in range(9)])
+    stations = [("BR", north + i / 1000, east, 22.0) for north, east in places for i in range(9)]
+    features = frame(spark, FEATURES, stations)
     register = [(1, -23.5, -46.6, 9_000_000), (2, -5.0, -40.0, None)]
     towns = frame(spark, "town_id bigint, latitude double, longitude double, population bigint", register)
     sales = frame(spark, "town_id bigint, total double", [(1, 70.0), (1, 30.0), (None, 5.0)])
-    described = regions.archetypes(clusters.fit(features, [3]), features, towns.selectExpr("*", "'X' AS state_name"), sales)
+    towns = towns.selectExpr("*", "'Acre' AS state_name")
+    described = regions.archetypes(clusters.fit(features, [3]), features, towns, sales)
     expected = [(0, "metropolitan", 100.0), (1, "highway", 0.0), (2, "emerging", 0.0)]
     found = described.select("cluster", "archetype", "units_sold", "strategy")
     assert_same_rows(found, [(*row, regions.STRATEGIES[row[1]]) for row in expected])

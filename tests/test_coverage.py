@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.brute_force import chains, distances_km, located, number
+from tests.brute_force import chains, distances_km, located, located_in_brazil, number
 from tests.support import assert_same_rows, frame, raw_stations, rows, stored_rows
 from voltscout.functions.geo import point_in_space
 from voltscout.operators import coverage, linking, proximity
@@ -43,7 +43,8 @@ def test_nearest_is_exact_through_several_layers_of_pages(spark, max_km):
 @pytest.mark.parametrize("enough", [math.inf, 3000])
 def test_sums_within_a_radius_are_exact_up_to_enough(spark, enough):
     queries, targets = lumpy_places(3, 30), lumpy_places(4, 150)
-    found = dict(rows(proximity.sum_within(points(spark, queries), points(spark, targets), 5.0, enough, TINY).drop("point")))
+    sums = proximity.sum_within(points(spark, queries), points(spark, targets), 5.0, enough, TINY)
+    found = dict(rows(sums.drop("point")))
     expected = [min(np.flatnonzero(distances_km(query, targets) <= 5).sum(), enough) for query in queries]
     assert [min(found.get(i, 0), enough) for i in range(len(queries))] == expected
 
@@ -72,14 +73,15 @@ def test_a_town_is_a_desert_when_there_is_no_station_at_all(spark):
 
 @pytest.fixture(scope="module")
 def stations(rough_dir):
-    brazilian = [row for row in stored_rows(rough_dir, "charging_stations") if (row["country_code"] or "").upper() == "BR"]
-    return [row | {"fast": (row["is_fast_dc"] or "").lower() in ("true", "1", "yes")} for row in located(brazilian)]
+    brazilian = located_in_brazil(stored_rows(rough_dir, "charging_stations"))
+    return [row | {"fast": (row["is_fast_dc"] or "").lower() in ("true", "1", "yes")} for row in brazilian]
 
 
 def test_sites(spark, rough_dir, stations):
     expected = []
     for site in chains(stations, 0.025):
-        ids, powers = ({read(row) for row in site} - {None} for read in (lambda r: r["id"], lambda r: number(r["power_kw"])))
+        ids = {row["id"] for row in site} - {None}
+        powers = {number(row["power_kw"]) for row in site} - {None}
         corner = min(row["at"] for row in site)
         expected.append((*corner, len(site), len(ids), max(powers, default=None), any(row["fast"] for row in site)))
     assert_same_rows(jobs.station_sites(spark, rough_dir), expected)

@@ -13,7 +13,10 @@ from voltscout.plans import network as jobs
 from voltscout.plans.views_sql import VIEWS
 from voltscout.sources.tables import Tables
 
-TOWNS = "town_id bigint, state string, latitude double, longitude double, population bigint, units_sold double, stations bigint"
+TOWNS = (
+    "town_id bigint, state string, latitude double, longitude double, "
+    "population bigint, units_sold double, stations bigint"
+)
 
 
 def exact(folder, statement):
@@ -24,7 +27,8 @@ def exact(folder, statement):
 def test_distinct_counts_are_within_five_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
     counts = "count(*), count(DISTINCT id), count(DISTINCT city_name) FROM stations GROUP BY ROLLUP (country)"
-    truth = {row[:2]: row[2:] for row in exact(folder, f"SELECT ['country', 'world'][grouping(country) + 1], country, {counts}")}
+    scopes = "['country', 'world'][grouping(country) + 1], country"
+    truth = {row[:2]: row[2:] for row in exact(folder, f"SELECT {scopes}, {counts}")}
     found = {row[:2]: row[2:] for row in rows(jobs.approx_distinct_counts(spark, folder))}
     assert set(found) == set(truth)
     for scope, (n_rows, *distinct) in truth.items():
@@ -37,11 +41,13 @@ def test_quantiles_are_real_totals_near_their_rank(spark, rough_dir):
     assert {row[:2] for row in found} == {(year, len(values)) for year, values in totals.items()}
     for year, n, *estimates in found:
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert any(abs(place - q * n) <= 0.005 * n + 1 for place, total in enumerate(totals[year], 1) if total == estimate)
+            places = [place for place, total in enumerate(totals[year], 1) if total == estimate]
+            assert any(abs(place - q * n) <= 0.005 * n + 1 for place in places)
 
 
 def test_heavy_models_are_all_found(spark, rough_dir):
-    units = dict(exact(rough_dir, "SELECT model, sum(quantity) FROM fleet WHERE model IS NOT NULL AND quantity > 0 GROUP BY 1"))
+    counted = "fleet WHERE model IS NOT NULL AND quantity > 0"
+    units = dict(exact(rough_dir, f"SELECT model, sum(quantity) FROM {counted} GROUP BY 1"))
     whole, found = sum(units.values()), rows(market.approx_heavy_models(spark, rough_dir))
     assert {model for model in units if units[model] >= 0.005 * whole} <= {row[0] for row in found}
     for model, estimate, total in found:
@@ -50,7 +56,8 @@ def test_heavy_models_are_all_found(spark, rough_dir):
 
 
 def test_a_heavy_model_of_many_small_rows_survives_few_counters(spark):
-    fleet = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 10 = 0, 'steady', string(id)) AS model", "1D AS quantity")
+    model = "IF(id % 10 = 0, 'steady', string(id)) AS model"
+    fleet = spark.range(60_000, numPartitions=2).selectExpr(model, "1D AS quantity")
     [found] = sketches.heavy_models(fleet, min_share=0.1, counters=50).collect()
     assert (found.model, found.total_units) == ("steady", 60_000)
     assert 6000 - 60_000 / 50 <= found.units <= 6000
@@ -67,7 +74,8 @@ def test_the_map_sample_is_a_weighted_part_of_each_state_in_any_row_order(spark,
     for state, stations in whole.items():
         assert len(drawn[state]) == min(len(stations), 200) and Counter(drawn[state]) <= Counter(stations)
         everyone, chosen = (np.sort([station[1] for station in side]) for side in (stations, drawn[state]))
-        assert abs(chosen.searchsorted(everyone) / len(chosen) - everyone.searchsorted(everyone) / len(everyone)).max() < 0.2
+        fractions_below = [side.searchsorted(everyone) / len(side) for side in (everyone, chosen)]
+        np.testing.assert_allclose(*fractions_below, atol=0.2)
 
     tables = Tables(spark, rough_dir)
     assert_same_rows(network.map_sample(tables.brazilian_stations.orderBy("longitude"), tables.aliases), sample)
@@ -111,7 +119,8 @@ def test_the_town_model_is_no_worse_than_plain_least_squares(spark, rough_dir):
     register = Tables(spark, rough_dir).towns.select("town_id", "population")
     inputs = jobs.town_supply_demand(spark, rough_dir).join(register, "town_id")
     towns = jobs.station_demand_model(spark, rough_dir).join(inputs, ["town_id", "stations"]).toPandas()
-    assert len(towns) == register.count() and (towns.fold == towns.town_id % 5).all() and (towns.expected_stations >= 0).all()
+    assert len(towns) == register.count()
+    assert (towns.fold == towns.town_id % 5).all() and (towns.expected_stations >= 0).all()
     np.testing.assert_allclose(towns.shortfall, towns.expected_stations - towns.stations)
 
     terms = np.log1p(towns[["population", "units_sold"]].fillna(0).clip(lower=0)).assign(one=1.0).to_numpy()
@@ -124,7 +133,8 @@ def test_the_town_model_is_no_worse_than_plain_least_squares(spark, rough_dir):
 
 def test_no_town_is_predicted_from_its_own_fold(spark):
     def expected(data):
-        return dict(rows(prediction.expected_stations(frame(spark, TOWNS, data)).select("town_id", "expected_stations")))
+        predicted = prediction.expected_stations(frame(spark, TOWNS, data))
+        return dict(rows(predicted.select("town_id", "expected_stations")))
 
     others = [(town, "Acre", None, None, 1000 * town, -1.0, town) for town in (1, 2, 3, 4, 6)]
     low, high = (expected([*others, (-5, "Acre", None, None, 3000, 0.0, stations)]) for stations in (0, 900))

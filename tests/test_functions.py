@@ -25,7 +25,8 @@ def check(spark, expression, cases, kind="string"):
 
 
 def test_missing_tokens_match_exactly(spark):
-    check(spark, cells.present("x"), {"NA": None, "": None, "#N/A": None, None: None, " NA": " NA", "na": "na", " ": " "})
+    cases = {"NA": None, "": None, "#N/A": None, None: None, " NA": " NA", "na": "na", " ": " "}
+    check(spark, cells.present("x"), cases)
 
 
 def test_numbers_are_plain_finite_decimals(spark):
@@ -45,16 +46,19 @@ def test_years_are_truncated(spark):
 
 
 def test_percentages_take_a_decimal_comma(spark):
-    check(spark, cells.percentage("x"), {"10,5%": 10.5, "2": 2.0, "\xa05,3 % ": 5.3, "x": None, "1.234,5": None, "<0,1%": None})
+    cases = {"10,5%": 10.5, "2": 2.0, "\xa05,3 % ": 5.3, "x": None, "1.234,5": None, "<0,1%": None}
+    check(spark, cells.percentage("x"), cases)
 
 
 def test_flags_ignore_case_but_not_padding(spark):
-    check(spark, cells.is_true("x"), {"YES": True, "tRuE": True, "1": True, "y": False, "1.0": False, " 1": False, None: False})
+    cases = {"YES": True, "tRuE": True, "1": True, "y": False, "1.0": False, " 1": False, None: False}
+    check(spark, cells.is_true("x"), cases)
     check(spark, cells.flag("x"), {"No": False, "0": False, "True": True, "y": None, None: None})
 
 
 def test_plug_types_are_distinct_and_never_empty(spark):
-    check(spark, cells.plug_types("x"), {"ccs2; CCS2;;Type 2": ["CCS2", "TYPE 2"], " ; ": ["UNKNOWN"], "NA": ["UNKNOWN"]})
+    cases = {"ccs2; CCS2;;Type 2": ["CCS2", "TYPE 2"], " ; ": ["UNKNOWN"], "NA": ["UNKNOWN"]}
+    check(spark, cells.plug_types("x"), cases)
 
 
 def test_stripping_takes_all_unicode_white_space(spark):
@@ -101,7 +105,8 @@ def test_brazilian_time_is_utc_and_day_first():
 
 
 def test_points_put_longitude_first_and_leave_zero_unsigned(spark):
-    check(spark, geo.wkt_point("x", "-52D"), {-29.0: "POINT (-52.000000 -29.000000)", -1e-9: "POINT (-52.000000 0.000000)"}, "double")
+    cases = {-29.0: "POINT (-52.000000 -29.000000)", -1e-9: "POINT (-52.000000 0.000000)"}
+    check(spark, geo.wkt_point("x", "-52D"), cases, "double")
 
 
 def test_distances_cross_the_date_line(spark):

@@ -35,7 +35,8 @@ def test_sequences_are_right_whether_or_not_groups_are_split(spark, uncoalesced,
 
 def test_totals_reach_rows_with_a_null_key(spark):
     table = frame(spark, "team string, points int", [("a", 1), (None, 2), (None, 3)])
-    assert_same_rows(groups.with_totals(table, ["team"], total="sum(points)"), [("a", 1, 1), (None, 2, 5), (None, 3, 5)])
+    per_team = groups.with_totals(table, ["team"], total="sum(points)")
+    assert_same_rows(per_team, [("a", 1, 1), (None, 2, 5), (None, 3, 5)])
     assert_same_rows(groups.with_totals(table, total="sum(points)").select("total"), [(6,)] * 3)
 
 
@@ -49,6 +50,11 @@ def test_top_k_trims_before_the_shuffle(spark):
     assert "Partial" in physical_plan(groups.top_k(spark.range(99).selectExpr("id", "id % 3 AS k"), 2, ["id"], ["k"]))
 
 
+def test_a_very_long_top_list_is_right_too(spark):
+    top = groups.top_k(spark.range(3000).selectExpr("id", "id % 2 AS k"), 1200, ["id"], ["k"])
+    assert_same_rows(top, [(i, i % 2, i // 2 + 1) for i in range(2400)])
+
+
 def test_only_a_counted_small_table_is_broadcast(spark, without_auto_broadcast):
     def plan(max_rows):
         return physical_plan(spark.range(50).join(groups.broadcast_if_small(spark.range(20), max_rows), "id"))

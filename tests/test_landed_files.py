@@ -16,6 +16,7 @@ from voltscout.sources import landed
 from voltscout.sources.layouts import FLEET, LAYOUTS, SALES, STATIONS
 
 HEADER = "Modelo,Fabricante,Quantidade,MarketShare"
+CSV_PIECES = ["a", " ", ",", '"', '""', "\n", "\r\n"]
 BY_NAME = {layout.file_name: layout for layout in LAYOUTS}
 
 
@@ -34,7 +35,11 @@ def expected_records(text, layout):
 
 def test_quotes_line_ends_and_short_records(spark):
     text = f'\N{BOM}\r\n{HEADER},Modelo\r\n"x ""q"", y\r\nz",a"b,"NA", 1 ,other\r\n\n""\n5 " wheel,B'
-    expected = [(0, 1, 'x "q", y\r\nz', 'a"b', None, " 1 "), (0, 2, None, None, None, None), (0, 3, '5 " wheel', "B", None, None)]
+    expected = [
+        (0, 1, 'x "q", y\r\nz', 'a"b', None, " 1 "),
+        (0, 2, None, None, None, None),
+        (0, 3, '5 " wheel', "B", None, None),
+    ]
     assert_same_rows(landed.records(opened(spark, FLEET, [text]), FLEET), expected)
 
 
@@ -59,7 +64,7 @@ def test_very_long_fields_and_records_are_read_whole(spark):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(["a", " ", ",", '"', '""', "\n", "\r\n"]), max_size=12), min_size=150, max_size=150))
+@given(st.lists(st.lists(st.sampled_from(CSV_PIECES), max_size=12), min_size=150, max_size=150))
 def test_random_text_is_read_like_the_standard_library(spark, bodies):
     texts = [f"{HEADER}\n{''.join(body)}" for body in bodies]
     expected = [(i, *record) for i, text in enumerate(texts) for record in brute_force.text_records(text, FLEET)]
@@ -90,7 +95,7 @@ def test_the_load_log_and_tables_agree_with_the_standard_library(spark, rough_di
         loaded = spark.read.parquet(f"{tmp_path}/{layout.kind}").groupBy("file_id").count()
         assert_same_rows(loaded, [(file_id, n) for file_id, kind, _, n in expected if kind == layout.kind and n])
     texts = {file["file_id"]: file["file_text"] for file in stored_rows(rough_dir, "landed_files")}
-    set_aside = [(file_id, texts[file_id]) for file_id, _, outcome, _ in expected if outcome not in ("loaded", "ignored")]
+    set_aside = [(row[0], texts[row[0]]) for row in expected if row[2] not in ("loaded", "ignored")]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("file_id", "file_text"), set_aside)
 
 
@@ -147,7 +152,8 @@ def test_a_rerun_replaces_only_the_deliveries_that_it_covers(spark, small_dir, t
         return {row["delivery_id"]: row for path in paths for row in map(json.loads, path.read_text().splitlines())}
 
     first = delivery(1, LAYOUTS) + delivery(2, [FLEET, SALES]) + delivery(3, [FLEET])
-    files.delivery_reports(spark, store(tmp_path / "first", small_dir, landed_files=first, state_aliases=[]), f"{tmp_path}/out")
+    folder = store(tmp_path / "first", small_dir, landed_files=first, state_aliases=[])
+    files.delivery_reports(spark, folder, f"{tmp_path}/out")
     [problem] = published(0, "failures")[2]["problems"]
     assert problem["reason"] == "not found in download/**/{0}, docs/{0}, {0}".format(STATIONS.file_name)
     good = published(0, "reports")[1]

@@ -16,7 +16,9 @@ def test_the_ranking_reads_six_columns_of_one_country(spark, small_dir):
     assert not re.search("station_name|latitude|connectors", plan)
 
 
-@pytest.mark.parametrize("job", [cleaning.prepare_fleet, cleaning.prepare_sales, cleaning.prepare_stations, files.trim_headers])
+@pytest.mark.parametrize(
+    "job", [cleaning.prepare_fleet, cleaning.prepare_sales, cleaning.prepare_stations, files.trim_headers]
+)
 def test_cleaning_needs_neither_a_shuffle_nor_python(spark, small_dir, without_auto_broadcast, job):
     assert not re.search(r"\bExchange|Python|Arrow|Pandas", physical_plan(job(spark, small_dir)))
 

@@ -15,7 +15,10 @@ from voltscout.sources.layouts import FLEET, SALES, STATIONS
 from voltscout.sources.outputs import Output
 
 FILES = {
-    FLEET: '\N{BOM} Modelo ,Fabricante,Quantidade,MarketShare\nA,BrandX,100,"10,0"\nB,BrandY,200,"20,0"\nC,BrandX,300,"30,0"\n',
+    FLEET: (
+        "\N{BOM} Modelo ,Fabricante,Quantidade,MarketShare\n"
+        'A,BrandX,100,"10,0"\nB,BrandY,200,"20,0"\nC,BrandX,300,"30,0"\n'
+    ),
     SALES: "ano,janeiro,fevereiro,Total\r\n2024,30,30,60\r\n2023,10,20,30\r\n",
     STATIONS: (
         "is_fast_dc,id,city,note,country_code,state_province,power_kw\n"
@@ -48,7 +51,8 @@ def test_the_published_report_has_every_figure(published):
     document = json.loads(only_file(published, "report/v*/*.json").read_text())
     assert document["meta"]["dataset_origin"] == str(published)
     assert document["meta"]["source_files"]["carros_eletricos"] == f"{published}/docs/{FLEET.file_name}"
-    assert list(document["kpis"].values()) == [600, 3, 2, "BrandX", 400, 66.67, "C", 300, 100.0, "fevereiro", 50, 3, "Sao Paulo"]
+    kpis = [600, 3, 2, "BrandX", 400, 66.67, "C", 300, 100.0, "fevereiro", 50, 3, "Sao Paulo"]
+    assert list(document["kpis"].values()) == kpis
     assert document["charts"] == {
         "manufacturer_share": {"labels": ["BrandX", "BrandY"], "values": [400, 200]},
         "yearly_sales": {"labels": ["2023", "2024"], "values": [30, 60]},
@@ -56,7 +60,8 @@ def test_the_published_report_has_every_figure(published):
         "monthly_sales": {"labels": ["janeiro", "fevereiro"], "values": [40, 50]},
         "state_stations": {"labels": ["Sao Paulo", "Rio de Janeiro"], "values": [2, 1], "fast_dc_rate": [50.0, 100.0]},
     }
-    assert document["tables"]["top_models"][0] == {"modelo": "C", "fabricante": "BrandX", "quantidade": 300, "market_share": 30.0}
+    best_model = {"modelo": "C", "fabricante": "BrandX", "quantidade": 300, "market_share": 30.0}
+    assert document["tables"]["top_models"][0] == best_model
     states = [tuple(state.values()) for state in document["tables"]["top_states"]]
     assert states == [("Sao Paulo", 2, 2, 75.0, 50.0, 77.5), ("Rio de Janeiro", 1, 1, 150.0, 100.0, 72.5)]
     assert (len(document["insights"]), len(document["recommendations"])) == (5, 4)

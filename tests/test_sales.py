@@ -53,7 +53,7 @@ def test_the_earlier_month_wins_a_tie_after_rounding(spark):
 def test_the_study_writes_previews_profiles_and_names(spark, small_dir, tmp_path):
     sales_trends_study(spark, small_dir, str(tmp_path))
     output = Output.at(spark, tmp_path)
-    sizes = {"vehicle_fleet_preview": 5, "national_sales_preview": 5, "vehicle_fleet_profile": 4, "national_sales_profile": 14}
+    sizes = dict(vehicle_fleet_preview=5, national_sales_preview=5, vehicle_fleet_profile=4, national_sales_profile=14)
     assert {name: output.versions(name).read().count() for name in sizes} == sizes
     assert {row.column_name for row in output.versions("distinct_names").read().collect()} == {"modelo", "fabricante"}
 

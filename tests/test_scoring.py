@@ -73,7 +73,8 @@ def test_intervals_agree_with_plain_resampling(spark, rough_dir):
 
 
 def test_evenly_matched_states_share_the_wins(spark, aliases):
-    raw = raw_stations(spark, *({"id": i, "state_province": state, "power_kw": i} for i in range(60) for state in ("AC", "BA")))
+    twins = ({"id": i, "state_province": state, "power_kw": i} for i in range(60) for state in ("AC", "BA"))
+    raw = raw_stations(spark, *twins)
     result = robustness.score_intervals(raw, aliases)
     assert [row.win_share for row in result.collect()] == pytest.approx([0.5, 0.5], abs=0.15)
     assert_same_rows(robustness.score_intervals(raw.repartition(3), aliases), rows(result))

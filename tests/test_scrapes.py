@@ -132,7 +132,8 @@ def test_the_newest_record_replaces_stored_rows_and_merging_again_changes_nothin
 
     stored, winners = [cleaned(*row.values()) for row in stored_rows(rough_dir, "vehicle_fleet")], {}
     for run in oldest_first(runs):
-        scraped = sorted((cleaned(*record) for record in records(runs[run])), key=lambda r: (r[2], r[3] is not None, r[3]))
+        scraped = [cleaned(*record) for record in records(runs[run])]
+        scraped.sort(key=lambda row: (row[2], row[3] is not None, row[3]))
         winners |= {row[:2]: (row, run) for row in scraped if None not in row[:2]}
     known = {row[:2] for row in stored}
     expected = [(*row, "updated" if pair in known else "inserted", run) for pair, (row, run) in winners.items()]

@@ -60,7 +60,8 @@ def test_the_ranking_resumes_after_a_failure_inside_a_batch(spark, small_dir, tm
     monkeypatch.setattr(filesystem, "rename", fail_once)
     with pytest.raises(StreamingQueryException, match="storage failure"):
         updates.stream_state_ranking(spark, small_dir, str(tmp_path))
-    assert_matches_sql(updates.stream_state_ranking(spark, small_dir, str(tmp_path)), small_dir, updates_sql.STREAM_STATE_RANKING)
+    resumed = updates.stream_state_ranking(spark, small_dir, str(tmp_path))
+    assert_matches_sql(resumed, small_dir, updates_sql.STREAM_STATE_RANKING)
     assert Output.at(spark, tmp_path).versions("ranking").numbers() == [0, 1, 2]
 
 

@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 def _job_options(job: Callable, settings: Sequence[str], output: str | None) -> dict[str, object]:
     """Keyword arguments from ``NAME=VALUE`` settings, each read as the type of its default."""
     parameters = inspect.signature(job).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    defaults = {option.name: option.default for option in parameters if option.default is not option.empty}
     options = {"output_dir": output} if "output_dir" in defaults else {}
     for setting in settings:
         name, _, text = setting.partition("=")

@@ -38,6 +38,10 @@ class Pairs(NamedTuple):
     total: np.ndarray
 
 
+# Updates the queries from some pairs, and tells which pairs are still open.
+Rule = Callable[[Pairs], np.ndarray]
+
+
 def closest(pairs: Pairs) -> np.ndarray:
     """Shrink each query's reach to the nearest place seen so far; every box in reach stays open."""
     np.minimum.at(pairs.reach, pairs.query, _length(pairs.box.place - pairs.place) + NOISE_KM)
@@ -52,9 +56,7 @@ def covered(pairs: Pairs, enough: float) -> np.ndarray:
     return ~inside & (pairs.total[pairs.query] < enough)
 
 
-def probe(
-    queries: pa.Table, pages: np.ndarray, entries: pa.Table, page_sizes: Sequence[int], rule: Callable[[Pairs], np.ndarray]
-) -> pa.Table:
+def probe(queries: pa.Table, pages: np.ndarray, entries: pa.Table, page_sizes: Sequence[int], rule: Rule) -> pa.Table:
     """Search for each query in its page: one row per entry that stays open, and one per total above 0."""
     levels, children = _levels(entries, np.asarray(page_sizes))
     places, reach = _axes(queries["place"]), queries["reach"].to_numpy().copy()

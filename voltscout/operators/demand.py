@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from voltscout.functions.geo import is_located
 from voltscout.functions.sql import literal, named
 from voltscout.functions.text import match_key
+from voltscout.operators import statistics
 from voltscout.operators.cleaning import POWER, located_stations
-from voltscout.operators.groups import Keys, attach, in_sequence, join_groups, stack, with_totals
+from voltscout.operators.groups import attach, side_by_side, stack
 from voltscout.operators.scoring import with_city_key
-from voltscout.workspace import checkpoint
+from voltscout.workspace import checkpoint, small_table
 
 
 def with_units_sold(towns: DataFrame, sales: DataFrame) -> DataFrame:
@@ -44,36 +45,17 @@ def supply_and_demand(towns: DataFrame, tallies: DataFrame, sales: DataFrame) ->
 
 def correlation(towns: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of ``units_sold`` and ``stations``, per state and overall."""
-    by = ["state"]
     # Every town counts in its own state and in the null state, which stands for the country.
-    pairs = checkpoint(
-        towns.selectExpr("explode(array(state, NULL)) AS state", "units_sold AS x", "double(stations) AS y")
-        .groupBy(*by, "x", "y")
-        .agg(*named(n="count(*)"))
+    observations = towns.selectExpr(
+        "explode(array(state, NULL)) AS state", "units_sold AS x", "double(stations) AS y", "1 AS n"
     )
-    ranks = checkpoint(_mean_ranks(pairs.unpivot([*by, "n"], ["x", "y"], "axis", "value"), [*by, "axis"]))
-    for axis in "xy":
-        own = ranks.where(f"axis = '{axis}'").selectExpr(*by, f"value AS {axis}", f"mean_rank AS {axis}_rank")
-        pairs = join_groups(pairs, own, [*by, axis])
-
-    measures = ["x", "y", "x_rank", "y_rank"]
-    centred = with_totals(checkpoint(pairs), by, **{f"{m}_mean": f"sum(n * {m}) / sum(n)" for m in measures})
-
-    def pearson(a: str, b: str) -> str:
-        aa, ab, bb = (f"sum(n * ({p} - {p}_mean) * ({q} - {q}_mean))" for p, q in [(a, a), (a, b), (b, b)])
-        varies = "min(x) < max(x) AND min(y) < max(y)"
-        return f"IF({varies}, greatest(-1D, least(1D, try_divide({ab}, sqrt({aa}) * sqrt({bb})))), NULL)"
-
-    figures = named(n_towns="coalesce(sum(n), 0)", pearson=pearson("x", "y"), spearman=pearson("x_rank", "y_rank"))
-    states = centred.where("state IS NOT NULL").groupBy(*named(scope="'state'"), *by).agg(*figures)
-    return stack([states, centred.where("state IS NULL").agg(*named(scope="'country'"), *figures)])
-
-
-def _mean_ranks(observations: DataFrame, by: Keys) -> DataFrame:
-    """The rank of every distinct ``value``, seen ``n`` times; equal values share their mean rank."""
-    values = checkpoint(observations.groupBy(*by, "value").agg(*named(n="sum(n)")))
-    return in_sequence(values, ["value"], by, running={"so_far": "n"}).selectExpr(
-        *by, "value", "so_far - (n - 1) / 2 AS mean_rank"
+    country = small_table(towns.sparkSession, [[None]], "state string")
+    return side_by_side([statistics.correlations(observations, ["state"]), country], ["state"]).selectExpr(
+        "IF(state IS NULL, 'country', 'state') AS scope",
+        "state",
+        "coalesce(n_rows, 0) AS n_towns",
+        "pearson",
+        "spearman",
     )
 
 
@@ -90,7 +72,9 @@ def first_movers(towns: DataFrame) -> DataFrame:
             )
         )
     )
-    medians = states.agg(*named(usual_towns="median(n_towns)", usual_supply="median(stations_per_town)"))
+    measures = states.selectExpr("explode(map('towns', n_towns, 'supply', stations_per_town))", "1 AS n")
+    usual = {f"usual_{name}": f"max(median) FILTER (WHERE key = '{name}')" for name in ("towns", "supply")}
+    medians = statistics.describe(measures, ["key"]).agg(*named(**usual))
     return attach(states, medians).selectExpr(
         *states.columns, "n_towns >= usual_towns AND stations_per_town <= usual_supply AS first_mover"
     )

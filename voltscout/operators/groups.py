@@ -18,6 +18,10 @@ Order = Sequence[Column | str]
 TASK_ROWS = 100_000
 # The most rows of a narrow table that are copied to every executor.
 BROADCAST_ROWS = 10_000
+# The same for a table of bare ids, which take about 40 bytes each in a hash table.
+BROADCAST_IDS = 1_000_000
+# The largest k for which Spark trims the groups of a ranking window before the shuffle.
+_TRIMMED_K = 1000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -60,6 +64,8 @@ def with_totals(rows: DataFrame, by: Keys = (), **totals: str) -> DataFrame:
 
 def top_k(rows: DataFrame, k: int, order: Order, by: Keys = ()) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``; each task trims before the shuffle."""
+    if k > _TRIMMED_K:
+        return in_sequence(rows, order, by).where(f"rank <= {k:d}").withColumn("rank", F.expr("int(rank)"))
     if not by:
         rows = rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

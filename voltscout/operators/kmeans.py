@@ -96,7 +96,8 @@ def refine(points: DataFrame, centres: np.ndarray, steps: int) -> list[tuple[np.
             if step == steps or np.array_equal(moved, centres):
                 break
             centres = moved
-    return [(centre, found[i].n, found[i].inertia) if i in found else (centre, 0, 0.0) for i, centre in enumerate(centres)]
+    sizes = {cluster: (row.n, row.inertia) for cluster, row in found.items()}
+    return [(centre, *sizes.get(cluster, (0, 0.0))) for cluster, centre in enumerate(centres)]
 
 
 def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -> DataFrame:

@@ -47,48 +47,41 @@ def largest_rows(fleet: DataFrame, k: int = TOP_MODELS, by: Keys = ()) -> DataFr
     )
 
 
-def fleet_totals(fleet: DataFrame, by: Keys = ()) -> DataFrame:
-    """All units, and the numbers of distinct models and manufacturers."""
-    totals = named(
-        total_units=truncated("coalesce(sum(quantity), 0D)"),
-        total_models="count(DISTINCT model)",
-        total_manufacturers="count(DISTINCT manufacturer)",
-    )
-    return fleet.groupBy(*by).agg(*totals)
-
-
-def concentration(fleet: DataFrame, k: int = 5, by: Keys = ()) -> DataFrame:
-    """The leading manufacturer with its units and share, and the share of the ``k`` largest."""
-    leaders = named(
-        leader="min_by(manufacturer, rank)", leader_units=truncated("max(units)"), top_units="sum(units)"
-    )
-    parts = [
-        best_sellers(fleet, "manufacturer", k, by).groupBy(*by).agg(*leaders),
-        fleet.groupBy(*by).agg(*named(all_units=truncated("sum(quantity)"))),
-    ]
-    return side_by_side(parts, by).selectExpr(
+def manufacturer_figures(fleet: DataFrame, k: int = 5, by: Keys = ()) -> DataFrame:
+    """All units, the number of manufacturers, the leader with its share, and the share of the ``k`` largest."""
+    sums = checkpoint(units_by(fleet, *by, "manufacturer"))
+    largest = top_k(sums.where("manufacturer IS NOT NULL"), k, [F.desc("units"), "manufacturer"], by)
+    totals = named(total_units=truncated("coalesce(sum(units), 0D)"), total_manufacturers="count(manufacturer)")
+    leaders = named(leader="min_by(manufacturer, rank)", leader_units=truncated("max(units)"), top_units="sum(units)")
+    return side_by_side([sums.groupBy(*by).agg(*totals), largest.groupBy(*by).agg(*leaders)], by).selectExpr(
         *by,
+        "total_units",
+        "total_manufacturers",
         f"coalesce(leader, {literal(NO_DATA)}) AS top_manufacturer",
         "coalesce(leader_units, 0) AS top_manufacturer_units",
-        f"{two_places(percent_of('leader_units', 'all_units'))} AS top_manufacturer_share",
-        f"{two_places(percent_of('top_units', 'all_units'))} AS top_{k:d}_share",
+        f"{two_places(percent_of('leader_units', 'total_units'))} AS top_manufacturer_share",
+        f"{two_places(percent_of('top_units', 'total_units'))} AS top_{k:d}_share",
     )
 
 
-def top_model(fleet: DataFrame, by: Keys = ()) -> DataFrame:
-    """The model and units of the largest single row; the model is null if that row names none."""
-    largest = top_k(fleet, 1, [F.desc("quantity"), F.asc_nulls_last("model")], by)
-    return largest.groupBy(*by).agg(
+def top_model(fleet: DataFrame, by: Keys = (), **more: str) -> DataFrame:
+    """The model and units of the largest single row, and ``more`` aggregates. That row's model may be null."""
+    largest = "min_by(model, (-quantity, model IS NULL, model))"
+    return fleet.groupBy(*by).agg(
         *named(
-            top_model=f"IF(count(*) = 0, {literal(NO_DATA)}, max(model))",
+            **more,
+            top_model=f"IF(count(*) = 0, {literal(NO_DATA)}, {largest})",
             top_model_units=truncated("coalesce(max(quantity), 0D)"),
         )
     )
 
 
 def summary(fleet: DataFrame, by: Keys = ()) -> DataFrame:
-    """Totals, concentration and top model in one row per group."""
-    return side_by_side([fleet_totals(fleet, by), concentration(fleet, by=by), top_model(fleet, by)], by)
+    """Totals, concentration and top model in one row per group, from one pass per name column."""
+    per_model = fleet.groupBy(*by, "model").agg(*named(quantity="max(quantity)"))
+    parts = [manufacturer_figures(fleet, by=by), top_model(per_model, by, total_models="count(model)")]
+    leading = ", ".join([*by, "total_units", "total_models"])
+    return side_by_side(parts, by).selectExpr(*by, "total_units", "total_models", f"* EXCEPT ({leading})")
 
 
 def rank_manufacturers(fleet: DataFrame) -> DataFrame:

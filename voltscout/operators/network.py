@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from voltscout.functions.cells import number, plug_types
 from voltscout.functions.numeric import percent_of, truncated
-from voltscout.functions.sql import literal, named
+from voltscout.functions.sql import named
 from voltscout.functions.text import stripped
+from voltscout.operators import statistics
 from voltscout.operators.cleaning import CITY, COUNTRY, IS_FAST, located_stations
-from voltscout.operators.groups import attach, in_sequence, side_by_side, stack, top_k, with_totals
+from voltscout.operators.groups import in_sequence, side_by_side, stack, top_k, with_totals
 from voltscout.operators.scoring import tally_places
 from voltscout.operators.states import IS_KNOWN_STATE, state_spellings, with_state
 from voltscout.workspace import checkpoint
 
-QUARTILES = {"p25_kw": 0.25, "median_kw": 0.5, "p75_kw": 0.75}
-
 
 def rollup(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Counts and mean power for the world and for every country, state and city."""
@@ -50,31 +49,16 @@ def state_shares(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def power_statistics(raw: DataFrame) -> DataFrame:
-    """Mean, deviation, range and exact quartiles of the readable power values per country and speed.
-
-    The quartiles are read off running counts of the distinct values, because ``percentile`` would
-    gather all values of a country in one task.
-    """
+    """Mean, deviation, range and exact quartiles of the readable power values per country and speed."""
     by = ["country_code", "is_fast_dc"]
-    values = checkpoint(
+    counted = (
         raw.groupBy(*by, "power_kw")
         .count()
-        .selectExpr(COUNTRY, IS_FAST, number("power_kw"), "count")
-        .toDF(*by, "kw", "copies")
-        .where("kw IS NOT NULL")
-    )
-    totals = values.groupBy(*by).agg(*named(n_rows="sum(copies)", mean_kw="sum(kw * copies) / sum(copies)"))
-    counted = attach(in_sequence(values, ["kw"], by, running={"so_far": "copies"}), totals, by)
-
-    def quantile(q: float) -> str:
-        place = f"({literal(q)} * (n_rows - 1))"
-        below, above = (f"min(kw) FILTER (WHERE so_far > {edge}({place}))" for edge in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * ({place} % 1)"
-
-    return counted.groupBy(*by, "n_rows", "mean_kw").agg(
-        *named(std_kw="sqrt(try_divide(sum(copies * pow(kw - mean_kw, 2)), n_rows - 1))", min_kw="min(kw)"),
-        *named(**{name: quantile(q) for name, q in QUARTILES.items()}, max_kw="max(kw)"),
+        .select(*named(country_code=COUNTRY, is_fast_dc=IS_FAST, value=number("power_kw"), n="count"))
+        .where("value IS NOT NULL")
     )
+    in_kilowatts = {name: f"{name}_kw" for name in ("mean", "std", "min", "p25", "median", "p75", "max")}
+    return statistics.describe(counted, by).withColumnsRenamed(in_kilowatts)
 
 
 def connector_mix(raw: DataFrame, aliases: DataFrame) -> DataFrame:

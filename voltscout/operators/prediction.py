@@ -73,7 +73,11 @@ def forecast_sales(sales: DataFrame, history: int = 3, decay: float = 0.2) -> Da
         .selectExpr("sheet_id", "latest", "age_0", "season", f"greatest({level}, 0D) AS level")
         .selectExpr("*", "posexplode(season) AS (place, usual)")
         .selectExpr(
-            "sheet_id", "latest AS year", "place + 1 AS month_idx", "age_0[place] AS actual", "level * usual AS forecast"
+            "sheet_id",
+            "latest AS year",
+            "place + 1 AS month_idx",
+            "age_0[place] AS actual",
+            "level * usual AS forecast",
         )
     )
 

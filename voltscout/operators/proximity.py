@@ -12,7 +12,7 @@ All inputs have a ``point`` column from ``geo.point_in_space``, and targets have
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from voltscout.functions.geo import AXES, chord_for, great_circle_km, z_order
 from voltscout.functions.sql import literal, named
 from voltscout.operators import boxes
-from voltscout.operators.groups import Keys, broadcast_if_small, stack
+from voltscout.operators.groups import BROADCAST_IDS, Keys, broadcast_if_small, stack
 from voltscout.workspace import checkpoint
 
 
@@ -85,42 +85,47 @@ def _entries(targets: DataFrame, by: Keys, weight: str) -> DataFrame:
     return entries.selectExpr("*", "place.layer", f"{z_order('place')} AS position")
 
 
-def _search(queries: DataFrame, entries: DataFrame, walk: Callable, sizes: Sizes) -> DataFrame:
-    """What ``walk`` finds for each query: the ``value`` and ``length`` of entries, or a settled ``total``."""
+def _search(queries: DataFrame, entries: DataFrame, rule: boxes.Rule, sizes: Sizes) -> DataFrame:
+    """What ``rule`` finds for each query: the ``value`` and ``length`` of entries, or a settled ``total``."""
     schema = f"{queries.schema.toDDL()}, value {dict(entries.dtypes)['value']}, length double, total bigint"
     count = entries.count()
     if count <= sizes.broadcast_rows:
-        only_page = entries.toArrow().sort_by([("layer", "ascending"), ("position", "ascending")])
-
-        def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from boxes.probe(pa.table(batch), np.zeros(len(batch), int), only_page, [count], walk).to_batches()
-
-        return (queries if count else queries.limit(0)).mapInArrow(probe_all, schema)
-
-    def probe_pages(asking: pa.Table, pages: pa.Table) -> pa.Table:
-        pages = pages.sort_by("page")
-        members = pages["members"].combine_chunks()
-        starts = np.searchsorted(pages["page"].to_numpy(), asking["page"].to_numpy())
-        return boxes.probe(asking, starts, pa.Table.from_struct_array(members.flatten()), members.value_lengths(), walk)
+        return _probe_all(queries if count else queries.limit(0), entries, rule, schema)
 
     pages = checkpoint(_paged(entries, count, sizes))
     summaries = pages.selectExpr("* EXCEPT (page, members)", "page AS value", "0 AS layer", "page AS position")
-    routed = checkpoint(_search(queries, summaries, walk, sizes))
-
-    shard = f"page DIV {sizes.task_pages:d} AS shard"
-    asking = routed.where("value IS NOT NULL").selectExpr(*queries.columns, "value AS page", shard)
-    loads = asking.groupBy("shard").agg(*named(salts=f"ceil(count(*) / {sizes.task_queries:d})"))
-    loads = broadcast_if_small(checkpoint(loads))
-    sides = [
-        asking.join(loads, "shard").selectExpr("*", "pmod(xxhash64(query), salts) AS salt"),
-        pages.selectExpr("page", "members", shard)
-        .join(loads, "shard")
-        .selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt"),
-    ]
-    left, right = (side.groupBy("shard", "salt") for side in sides)
+    routed = checkpoint(_search(queries, summaries, rule, sizes))
+    asking = routed.where("value IS NOT NULL").selectExpr(*queries.columns, "value AS page")
     settled = routed.where("value IS NULL").drop("value")
-    return stack([left.cogroup(right).applyInArrow(probe_pages, schema), settled])
+    return stack([_probe_pages(asking, pages, rule, schema, sizes), settled])
+
+
+def _probe_all(queries: DataFrame, few_entries: DataFrame, rule: boxes.Rule, schema: str) -> DataFrame:
+    """Send the entries to the queries, as a single page."""
+    page = few_entries.toArrow().sort_by([("layer", "ascending"), ("position", "ascending")])
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from boxes.probe(pa.table(batch), np.zeros(len(batch), int), page, [len(page)], rule).to_batches()
+
+    return queries.mapInArrow(probe, schema)
+
+
+def _probe_pages(queries: DataFrame, pages: DataFrame, rule: boxes.Rule, schema: str, sizes: Sizes) -> DataFrame:
+    """Bring each query together with its ``page``; a shard of pages is copied once per load of queries."""
+
+    def probe(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("page")
+        members = shard["members"].combine_chunks()
+        places = np.searchsorted(shard["page"].to_numpy(), asking["page"].to_numpy())
+        return boxes.probe(asking, places, pa.Table.from_struct_array(members.flatten()), members.value_lengths(), rule)
+
+    queries, pages = (side.selectExpr("*", f"page DIV {sizes.task_pages:d} AS shard") for side in (queries, pages))
+    loads = queries.groupBy("shard").agg(*named(salts=f"ceil(count(*) / {sizes.task_queries:d})"))
+    loads = broadcast_if_small(checkpoint(loads), BROADCAST_IDS)
+    salted = queries.join(loads, "shard").selectExpr("*", "pmod(xxhash64(query), salts) AS salt")
+    copies = pages.join(loads, "shard").selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
+    return salted.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInArrow(probe, schema)
 
 
 def _paged(entries: DataFrame, count: int, sizes: Sizes) -> DataFrame:

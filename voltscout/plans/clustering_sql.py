@@ -30,4 +30,5 @@ SELECT kind, id, cluster, power_kw,
        replace(printf('POINT (%.6f %.6f)', longitude, latitude), '-0.000000', '0.000000') AS wkt
 FROM (SELECT 'station' AS kind, id, cluster, latitude, longitude, power_kw FROM labelled
       UNION ALL
-      SELECT 'centre', NULL, n::INTEGER, c[1], c[2], c[3] FROM (SELECT unnest({_CENTRES}) AS c, unnest(range(10)) AS n))"""
+      SELECT 'centre', NULL, n::INTEGER, c[1], c[2], c[3]
+      FROM (SELECT unnest({_CENTRES}) AS c, unnest(range(10)) AS n))"""

@@ -14,7 +14,8 @@ candidates AS (
     FROM landed_files WHERE place IS NOT NULL)
 SELECT delivery_id, file_name, coalesce(['download', 'docs', 'root'][place], 'missing') AS found_in, file_id, file_path
 FROM wanted LEFT JOIN candidates USING (delivery_id, file_name)
-QUALIFY row_number() OVER (PARTITION BY delivery_id, file_name ORDER BY place, file_path, landed_at DESC, file_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY delivery_id, file_name ORDER BY place, file_path, landed_at DESC, file_id DESC) = 1"""
 
 SOURCE_AUDIT_BUNDLE = f"""
 SELECT f.delivery_id, file_name, file_id, f.file_path, strlen(file_text) AS size_bytes, sha256(file_text) AS sha256

@@ -17,17 +17,18 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles on the road, and the numbers of models and manufacturers."""
-    return market.fleet_totals(Tables(spark, data_dir).fleet)
+    return market_summary(spark, data_dir).select("total_units", "total_models", "total_manufacturers")
 
 
 def leader_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest manufacturer, its units and its percentage of the fleet."""
-    return market.concentration(Tables(spark, data_dir).fleet, k=1).drop("top_1_share")
+    figures = market.manufacturer_figures(Tables(spark, data_dir).fleet, k=1)
+    return figures.select("top_manufacturer", "top_manufacturer_units", "top_manufacturer_share")
 
 
 def top_k_concentration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The percentage of the fleet that the ``k`` largest manufacturers hold."""
-    return market.concentration(Tables(spark, data_dir).fleet, k).select(f"top_{k}_share")
+    return market.manufacturer_figures(Tables(spark, data_dir).fleet, k).select(f"top_{k}_share")
 
 
 def manufacturer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

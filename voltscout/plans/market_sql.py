@@ -13,14 +13,16 @@ def ranked_sums(name: str) -> str:
 def scaled_top_ten(name: str) -> str:
     """The ten best of ``ranked_sums`` on a scale from 0 to 1."""
     return f"""(
-        SELECT *, coalesce((units - min(units) OVER ()) / nullif(max(units) OVER () - min(units) OVER (), 0), 0) AS scaled
+        SELECT *,
+               coalesce((units - min(units) OVER ()) / nullif(max(units) OVER () - min(units) OVER (), 0), 0) AS scaled
         FROM {ranked_sums(name)} WHERE rank <= 10)"""
 
 
 MARKET_VIEWS = f"""{VIEWS},
 makers AS {ranked_sums("manufacturer")},
 model_rows AS (
-    SELECT row_number() OVER (ORDER BY quantity DESC, model NULLS LAST, manufacturer NULLS LAST, shown)::INTEGER AS rank,
+    SELECT row_number() OVER (
+               ORDER BY quantity DESC, model NULLS LAST, manufacturer NULLS LAST, shown)::INTEGER AS rank,
            model, manufacturer, trunc(quantity)::BIGINT AS units, shown AS market_share
     FROM (SELECT *, {two_places("coalesce(market_share, 0)")} AS shown FROM fleet)),
 market_sums AS (
@@ -67,14 +69,17 @@ FROM makers"""
 TOP_MODELS_PER_MANUFACTURER = f"""{VIEWS}
 SELECT manufacturer, row_number() OVER (PARTITION BY manufacturer ORDER BY units DESC, model)::INTEGER AS rank,
        model, units, {percent_of("units", "all_units")} AS share
-FROM (SELECT manufacturer, model, sum(quantity) AS units, sum(sum(quantity)) OVER (PARTITION BY manufacturer) AS all_units
+FROM (SELECT manufacturer, model, sum(quantity) AS units,
+             sum(sum(quantity)) OVER (PARTITION BY manufacturer) AS all_units
       FROM fleet GROUP BY 1, 2)
 WHERE manufacturer IS NOT NULL AND model IS NOT NULL QUALIFY rank <= 10"""
 
 FLEET_CORRECTION = f"""{VIEWS},
 prefixes AS (SELECT DISTINCT upper({stripped("manufacturer")}) || ' ' AS prefix FROM fleet),
 names AS (SELECT *, upper({stripped("model")}) AS name FROM fleet),
-cuts AS (SELECT *, coalesce((SELECT max(length(prefix)) FROM prefixes WHERE starts_with(name, prefix)), 0) AS cut FROM names),
+cuts AS (
+    SELECT *, coalesce((SELECT max(length(prefix)) FROM prefixes WHERE starts_with(name, prefix)), 0) AS cut
+    FROM names),
 keyed AS (SELECT *, {match_key("name[cut + 1:]")} AS model_key FROM cuts),
 sums AS (
     SELECT *, sum(quantity) OVER (PARTITION BY model_key, model) AS of_model,

@@ -25,11 +25,13 @@ FROM stations WHERE kw IS NOT NULL GROUP BY 1, 2"""
 CONNECTOR_MIX = f"""{VIEWS},
 offers AS (
     SELECT state, count(*) OVER (PARTITION BY state) AS all_rows, lower({stripped("availability")}) AS status,
-           list_distinct([nullif(upper({stripped("p")}), '') FOR p IN string_split({present("connectors")}, ';')]) AS plugs
+           list_distinct([nullif(upper({stripped("p")}), '')
+                          FOR p IN string_split({present("connectors")}, ';')]) AS plugs
     FROM brazil)
 SELECT state, connector, count(*) AS n_rows, count(*) FILTER (status = 'operational') AS operational_rows,
        100 * count(*) / max(all_rows) AS share
-FROM (SELECT *, unnest(CASE WHEN len(plugs) > 0 THEN plugs ELSE ['UNKNOWN'] END) AS connector FROM offers) GROUP BY 1, 2"""
+FROM (SELECT *, unnest(CASE WHEN len(plugs) > 0 THEN plugs ELSE ['UNKNOWN'] END) AS connector FROM offers)
+GROUP BY 1, 2"""
 
 CARS_PER_STATION = f"""{VIEWS}
 SELECT *, total_units / nullif(br_station_count, 0) AS cars_per_station,
@@ -45,7 +47,8 @@ keyed_towns AS (
 supply AS (
     SELECT town_id, t.city, state_name AS state, count(fast) AS stations, count(*) FILTER (fast) AS fast_stations,
            units_sold, units_sold / nullif(count(fast), 0) AS units_per_station
-    FROM keyed_towns t LEFT JOIN brazil s ON s.state = state_name AND city_key = CASE WHEN takes_stations THEN town_key END
+    FROM keyed_towns t
+    LEFT JOIN brazil s ON s.state = state_name AND city_key = CASE WHEN takes_stations THEN town_key END
     GROUP BY town_id, t.city, state_name, units_sold)
 """
 
@@ -54,7 +57,8 @@ TOWN_SUPPLY_DEMAND = f"{_SUPPLY} SELECT * FROM supply"
 FIRST_MOVER_STATES = f"""{_SUPPLY}
 SELECT *, n_towns >= median(n_towns) OVER () AND stations_per_town <= median(stations_per_town) OVER () AS first_mover
 FROM (SELECT state, count(*) AS n_towns, count(*) FILTER (s.stations = 0) AS unserved_towns,
-             sum(s.stations)::BIGINT AS stations, coalesce(sum(units_sold) FILTER (s.stations = 0), 0) AS unserved_units,
+             sum(s.stations)::BIGINT AS stations,
+             coalesce(sum(units_sold) FILTER (s.stations = 0), 0) AS unserved_units,
              sum(s.stations) / count(*) AS stations_per_town
       FROM supply s GROUP BY 1)"""
 
@@ -64,7 +68,8 @@ def _correlations(group: str) -> str:
         f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + (count(*) OVER (PARTITION BY {group}, {value}) - 1) / 2"
         for value in ("units_sold", "stations")
     )
-    return f"""count(*) AS n_towns, nullif(corr(units_sold, stations), 'NaN') AS pearson, nullif(corr(x, y), 'NaN') AS spearman
+    return f"""count(*) AS n_towns, nullif(corr(units_sold, stations), 'NaN') AS pearson,
+               nullif(corr(x, y), 'NaN') AS spearman
         FROM (SELECT *, {x} AS x, {y} AS y FROM supply)"""
 
 

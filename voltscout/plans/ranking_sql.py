@@ -39,7 +39,8 @@ SELECT grp AS state, city_key, rank, stations, avg_power_kw, fast_dc_rate, score
 FROM {scored("in_cities", place="city_key", within="state")}"""
 
 SCORE_WEIGHT_SENSITIVITY = f"""{_SCORES},
-weighted AS (SELECT *, unnest(range(0, 101 - a, 5)) AS b FROM (SELECT *, unnest(range(0, 101, 5)) AS a FROM contenders)),
+weighted AS (
+    SELECT *, unnest(range(0, 101 - a, 5)) AS b FROM (SELECT *, unnest(range(0, 101, 5)) AS a FROM contenders)),
 ranks AS (
     SELECT state, a, b, row_number() OVER (
         PARTITION BY a, b

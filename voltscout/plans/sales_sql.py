@@ -22,7 +22,8 @@ def compound_growth(table: str) -> str:
     """Each sheet's first and last units and the steady growth between them."""
     rate = two_places("(pow(last_units / first_units, 1 / (periods - 1)) - 1) * 100")
     return f"""(
-        SELECT *, CASE WHEN periods = 1 OR first_units <= 0 THEN 0 WHEN last_units >= 0 OR periods = 2 THEN {rate} END AS cagr
+        SELECT *, CASE WHEN periods = 1 OR first_units <= 0 THEN 0
+                       WHEN last_units >= 0 OR periods = 2 THEN {rate} END AS cagr
         FROM (SELECT sheet_id, count(*) AS periods, min(year) AS first_year, max(year) AS last_year,
                      arg_min(units, position) AS first_units, arg_max(units, position) AS last_units
               FROM {growth_series(table)} GROUP BY 1))"""

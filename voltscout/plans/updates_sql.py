@@ -34,7 +34,8 @@ SELECT id, update_id, valid_from, valid_to, city_name AS city, country AS countr
 FROM versions"""
 
 STATE_RANK_HISTORY = f"""{_FEED},
-months AS (SELECT DISTINCT date_trunc('month', changed_at)::DATE AS began, began + INTERVAL 1 MONTH AS ended FROM updates),
+months AS (
+    SELECT DISTINCT date_trunc('month', changed_at)::DATE AS began, began + INTERVAL 1 MONTH AS ended FROM updates),
 networks AS (
     SELECT * FROM months JOIN versions ON coalesce(valid_from < ended, true) AND coalesce(valid_to >= ended, true)
     WHERE country = 'BR')

@@ -6,6 +6,7 @@ so a job that stops midway leaves every earlier output readable.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from voltscout.sources import filesystem
 from voltscout.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _NumberedFolders:
@@ -44,6 +47,7 @@ class _NumberedFolders:
         staging = f"{self.folder}/_staging-{uuid.uuid4().hex}"
         yield staging
         filesystem.rename(self.spark, staging, self.path(number))
+        log.info("Published %s", self.path(number))
 
     def _write_once(self, rows: DataFrame, number: int) -> DataFrame:
         if not self.has(number):

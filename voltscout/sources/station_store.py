@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from voltscout.operators import changes
 from voltscout.sources.outputs import Output
+from voltscout.workspace import checkpoint
 
 
 class StationStore:
@@ -34,12 +35,16 @@ class StationStore:
         self.invalid.append(changes.invalid_updates(updates), batch_id)
         self.updates.append(changes.latest_entries(updates), batch_id)
 
-    def entries(self) -> DataFrame:
-        """The current entries, those of deleted stations included."""
+    def entries(self, ids: DataFrame | None = None) -> DataFrame:
+        """The current entries of all stations, deleted ones too, or only of those in ``ids``."""
         version = self.copies.latest()
         stored = self.copies.read(version)
-        pending = [self.updates.path(batch_id) for batch_id in self.updates.numbers() if batch_id >= version]
-        return changes.merge(stored, self.spark.read.schema(stored.schema).parquet(*pending)) if pending else stored
+        paths = [self.updates.path(batch_id) for batch_id in self.updates.numbers() if batch_id >= version]
+        pending = self.spark.read.schema(stored.schema).parquet(*paths) if paths else stored.limit(0)
+        if ids is None:
+            return changes.merge(stored, pending)
+        known = checkpoint(stored.union(pending).join(ids, "id", "left_semi"))
+        return changes.merge(known.where("update_id IS NULL"), known)
 
     def stations(self) -> DataFrame:
         """The current station list."""

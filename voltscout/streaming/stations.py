@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from voltscout.operators import changes, scoring
 from voltscout.operators.cleaning import in_country
-from voltscout.operators.groups import stack
+from voltscout.operators.groups import BROADCAST_IDS, broadcast_if_small, stack
 from voltscout.operators.states import with_state
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
@@ -39,9 +39,9 @@ def rank_states(updates: DataFrame, stations: DataFrame, aliases: DataFrame, out
         add_to_totals(counts, _counted(stations, 1), _PLACE_AND_KIND, 0)
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        touched = changes.valid_updates(batch).select("id").distinct()
-        before = checkpoint(store.entries().join(touched, "id", "left_semi"))
-        after = changes.merge(before, batch)
+        winners = checkpoint(changes.latest_entries(batch))
+        before = checkpoint(store.entries(broadcast_if_small(winners.select("id"), BROADCAST_IDS)))
+        after = changes.latest_entries(stack([before, winners]))
         moves = stack([_counted(changes.live_stations(before), -1), _counted(changes.live_stations(after), 1)])
         # The counts go first: once the store has this batch, the old versions are out of reach.
         current = add_to_totals(counts, moves, _PLACE_AND_KIND, batch_id + 1)
@@ -66,7 +66,8 @@ def count_activity(updates: DataFrame, output: Output, late_hours: int = LATE_HO
     """
     facts = (
         changes.valid_updates(updates)
-        .selectExpr("*", "date(changed_at) AS day", f"published_at > changed_at + INTERVAL {late_hours:d} HOURS AS late")
+        .selectExpr("*", "date(changed_at) AS day")
+        .selectExpr("*", f"published_at > changed_at + INTERVAL {late_hours:d} HOURS AS late")
         .selectExpr("*", "explode(IF(late, array('late'), array(change_kind, 'station'))) AS fact")
         .selectExpr("*", "IF(fact = 'station', id, update_id) AS subject")
         .dropDuplicates(["fact", "day", "subject"])
