@@ -33,6 +33,19 @@ def test_sequences_are_right_whether_or_not_groups_are_split(spark, uncoalesced,
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_look_up_equals_a_plain_join(spark, without_auto_broadcast, how):
+    left = spark.range(3000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS k")
+    right = spark.range(0, 3000, 2).selectExpr("id AS k", "explode(array('a', 'b')) AS name")
+    assert_same_rows(groups.look_up(left, right, ["k"], how, max_rows=10), rows(left.join(right, "k", how)))
+
+
+def test_a_look_up_spreads_copies_of_one_row_over_the_tasks(spark, without_auto_broadcast, uncoalesced):
+    copies = spark.range(8000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 7) AS id")
+    joined = groups.look_up(copies, spark.range(8000), ["id"], max_rows=10)
+    assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())) < 4000
+
+
 def test_totals_reach_rows_with_a_null_key(spark):
     table = frame(spark, "team string, points int", [("a", 1), (None, 2), (None, 3)])
     per_team = groups.with_totals(table, ["team"], total="sum(points)")

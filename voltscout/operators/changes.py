@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltscout.functions.sql import named
 from voltscout.operators import scoring
 from voltscout.operators.cleaning import STATION_COLUMNS, in_country
-from voltscout.operators.groups import attach, first_row, in_sequence, stack
+from voltscout.operators.groups import attach, first_row, in_sequence, look_up, stack
 from voltscout.operators.states import with_state
 from voltscout.workspace import checkpoint
 
@@ -50,9 +50,9 @@ def latest_entries(updates: DataFrame) -> DataFrame:
 
 def merge(entries: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply updates to entries. Neither their order, nor batching, nor repeats affect the result."""
-    touched = valid_updates(updates).select("id").distinct()
+    touched = checkpoint(valid_updates(updates).select("id").distinct())
     rivals = entries.where("update_id IS NOT NULL").join(touched, "id", "left_semi")
-    return stack([entries.join(touched, "id", "left_anti"), latest_entries(stack([rivals, updates]))])
+    return stack([look_up(entries, touched, ["id"], "left_anti"), latest_entries(stack([rivals, updates]))])
 
 
 def live_stations(entries: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def versions(stations: DataFrame, updates: DataFrame) -> DataFrame:
     changes = checkpoint(first_row(changes, [F.desc("update_id")], ["id", "valid_from"]))
     later = in_sequence(changes, [F.desc("valid_from")], ["id"], previous={"valid_to": "valid_from"})
     first_changes = changes.groupBy("id").agg(*named(valid_to="min(valid_from)"))
-    listed = stations.select(*STATION_COLUMNS).join(first_changes, "id", "left")
+    listed = look_up(stations.select(*STATION_COLUMNS), first_changes, ["id"], "left")
     return stack([later.where("change_kind = 'upsert'").drop("change_kind", "rank"), listed])
 
 
@@ -83,7 +83,7 @@ def monthly_ranking(stations: DataFrame, updates: DataFrame, aliases: DataFrame)
         return f"trunc(date({moment}), 'month')"
 
     spans = (
-        in_country(versions(stations, updates))
+        in_country(versions(in_country(stations), updates))
         .groupBy("state_province", *named(began=month("valid_from"), ended=month("valid_to")))
         .agg(*named(**scoring.TALLIES))
     )

@@ -13,7 +13,7 @@ from voltscout.functions.geo import chord, chord_for, is_located, point_in_space
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import proximity
 from voltscout.operators.cleaning import IS_FAST, located_stations
-from voltscout.operators.groups import broadcast_if_small, side_by_side, stack
+from voltscout.operators.groups import broadcast_if_small, look_up, side_by_side, stack
 from voltscout.operators.linking import cube_id, with_component
 from voltscout.operators.states import IS_KNOWN_STATE, with_state
 from voltscout.workspace import checkpoint, small_table
@@ -57,7 +57,7 @@ def with_nearest_town(rows: DataFrame, towns: DataFrame, max_km: float) -> DataF
     targets = positions(towns.where(is_located()), value="min((town_id, state_name, population))")
     queries = rows.select(*_POSITION).distinct().selectExpr("*", _POINT)
     found = proximity.nearest(queries, targets, max_km).selectExpr(*_POSITION, "value AS town", "distance_km")
-    return rows.join(found, _POSITION, "left")
+    return look_up(rows, found, _POSITION, "left")
 
 
 def recover_states(raw: DataFrame, aliases: DataFrame, towns: DataFrame, max_km: float = 50.0) -> DataFrame:
@@ -128,7 +128,7 @@ def _with_core_flag(places: DataFrame, radius_km: float, min_rows: int) -> DataF
     """Add ``is_core``. Enough rows in one cube make all of them core, so only the rest count neighbours."""
     in_cubes = places.selectExpr("*", f"{cube_id(radius_km)} AS cube")
     full_cubes = in_cubes.groupBy("cube").agg(*named(total="sum(n_rows)")).where(f"total >= {min_rows:d}")
-    known = in_cubes.join(full_cubes, "cube", "left").drop("cube")
+    known = look_up(in_cubes, full_cubes, ["cube"], "left").drop("cube")
     targets = places.selectExpr("point", "n_rows AS value")
     counted = proximity.sum_within(known.where("total IS NULL").drop("total"), targets, radius_km, min_rows)
     return stack([known.where("total IS NOT NULL"), counted]).selectExpr(

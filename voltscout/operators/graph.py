@@ -8,10 +8,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voltscout.functions.sql import named
-from voltscout.operators.groups import TASK_ROWS
+from voltscout.operators.groups import TASK_ROWS, look_up
 from voltscout.workspace import checkpoint
 
 # Longer ranges shrink more, so once all cores are busy a range may hold this many times more edges.
@@ -41,8 +40,10 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_ROWS) -> DataF
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components; a node without edges stands for itself."""
-    labels = components.selectExpr(f"node AS {column}", "component AS _label")
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    labelled = look_up(rows.selectExpr(f"{column} AS node", "struct(*) AS row"), components, ["node"], "left")
+    return labelled.selectExpr(
+        *(f"coalesce(component, node) AS {name}" if name == column else f"row.{name}" for name in rows.columns)
+    )
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

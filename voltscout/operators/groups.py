@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltscout.functions.sql import identifier, named
+from voltscout.functions.sql import identifier, literals, named
 from voltscout.workspace import checkpoint
 
 Keys = Sequence[str]
@@ -16,10 +16,8 @@ Order = Sequence[Column | str]
 
 # The most rows of one group that a single task is asked to sort or write.
 TASK_ROWS = 100_000
-# The most rows of a narrow table that are copied to every executor.
-BROADCAST_ROWS = 10_000
-# The same for a table of bare ids, which take about 40 bytes each in a hash table.
-BROADCAST_IDS = 1_000_000
+# The most rows of a narrow table that are copied to every executor, about 20 MB.
+BROADCAST_ROWS = 100_000
 # The largest k for which Spark trims the groups of a ranking window before the shuffle.
 _TRIMMED_K = 1000
 
@@ -46,10 +44,30 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Keys, how: str = "inn
     return rows.join(per_group.withColumnsRenamed(twins), F.expr(same_group), how).drop(*twins.values())
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, by: Keys, how: str = "inner", max_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """``join_groups`` for a ``table`` with a few rows per key and ``rows`` in which one key may dominate.
+
+    The table is broadcast if a count proves it small. Otherwise one more pass over ``rows`` finds
+    the keys that would overfill a task, and these are salted across all tasks.
+    """
+    table = checkpoint(table)
+    if table.count() <= max_rows:
+        return join_groups(rows, F.broadcast(table), by, how)
+    tasks, key = shuffle_tasks(rows), f"xxhash64({', '.join(map(identifier, by))})"
+    [hot] = rows.selectExpr(f"{key} AS key").freqItems(["key"], support=max(0.5 / tasks, 1e-4)).first()
+    salts = f"IF({key} IN ({literals(hot or [None])}), {tasks}, 1)"
+    # Equal rows have equal hashes, so the salt comes from where a row is and not from what it holds.
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return join_groups(salted, copies, [*by, "_salt"], how).drop("_salt")
+
+
 def attach(rows: DataFrame, per_group: DataFrame, by: Keys = ()) -> DataFrame:
     """Put the one row that ``per_group`` holds for each group beside all rows of that group."""
     if by:
-        return join_groups(rows, per_group, by)
+        return look_up(rows, per_group, by)
     only_row = per_group.selectExpr("struct(*)").scalar()
     return rows.withColumn("_attached", only_row).selectExpr("* EXCEPT (_attached)", "_attached.*")
 
@@ -57,7 +75,7 @@ def attach(rows: DataFrame, per_group: DataFrame, by: Keys = ()) -> DataFrame:
 def with_totals(rows: DataFrame, by: Keys = (), **totals: str) -> DataFrame:
     """Add aggregates of each group to its rows, without gathering the group as a window would.
 
-    ``rows`` is read twice, so checkpoint it first if it is costly.
+    ``rows`` is read more than once, so checkpoint it first if it is costly.
     """
     return attach(rows, rows.groupBy(*by).agg(*named(**totals)), by)
 
@@ -82,6 +100,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

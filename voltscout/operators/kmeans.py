@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from voltscout.functions.sql import literal, literals, named
-from voltscout.operators.groups import broadcast_if_small, stack
+from voltscout.operators.groups import broadcast_if_small, look_up, stack
 from voltscout.workspace import cached, checkpoint
 
 STARTS = 10
@@ -31,6 +31,8 @@ _SPACINGS = tuple(2.0**power for power in (20, 4, 0, -1, -2, -3, -4, -5, -6, -8,
 # A model is finished only if another step would lower its inertia by less than this fraction.
 _MIN_GAIN = 0.001
 _MAX_STEPS = 300
+# A model takes about a kilobyte.
+_BROADCAST_MODELS = 20_000
 
 _BLOCKS = "group string, block binary"
 _PARTIALS = (
@@ -103,7 +105,7 @@ def refine(points: DataFrame, centres: np.ndarray, steps: int) -> list[tuple[np.
 def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -> DataFrame:
     """The mean and ``weight`` of the points in each cell of each group's grid."""
     cell = f"xxhash64({', '.join(f'floor({name} / spacing)' for name in features)})"
-    spacings = checkpoint(
+    spacings = (
         points.selectExpr("*", f"explode(array({literals(_SPACINGS)})) AS spacing")
         .groupBy("group", "spacing")
         .agg(*named(cells=f"approx_count_distinct({cell}, 0.1)"))
@@ -114,7 +116,7 @@ def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -
     # Clamping makes the mean of equal values exact.
     means = {name: f"least(greatest(avg({name}), min({name})), max({name}))" for name in features}
     return (
-        points.join(broadcast_if_small(spacings), "group")
+        look_up(points, spacings, ["group"])
         .groupBy("group", *named(cell=cell))
         .agg(*named(weight="count(*)", **means))
     )
@@ -122,7 +124,7 @@ def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -
 
 def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFrame:
     """Measure each model's ``clusters`` on all points; give its next ``centres``, their ``shift`` and ``gain``."""
-    models = broadcast_if_small(models.select("group", "k", "centres"))
+    models = broadcast_if_small(models.select("group", "k", "centres"), _BROADCAST_MODELS)
     clusters = _measure(blocks.join(models, "group"), dimensions)
     # A cluster that lost its points, or that the grid could not seed, restarts at a far point.
     spares = "sort_array(collect_list(far) FILTER (WHERE far.farthest > 0), false).outlier"

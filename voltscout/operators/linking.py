@@ -14,6 +14,7 @@ from voltscout.functions.geo import AXES, EARTH_RADIUS_KM, chord, chord_for
 from voltscout.functions.sql import literal, named
 from voltscout.operators.boxes import NOISE_KM
 from voltscout.operators.graph import connected_components, relabel
+from voltscout.operators.groups import look_up
 from voltscout.operators.proximity import DEFAULT_SIZES, Sizes, nearest
 from voltscout.workspace import checkpoint
 
@@ -49,9 +50,9 @@ def with_component(rows: DataFrame, max_km: float, sizes: Sizes = DEFAULT_SIZES)
     if unsure.isEmpty():
         return labelled
     involved = unsure.selectExpr("explode(array(cube, other)) AS cube")
-    points = checkpoint(points.join(involved.distinct(), "cube", "left_semi").distinct())
+    points = checkpoint(look_up(points, involved.distinct(), ["cube"], "left_semi").distinct())
     targets = points.selectExpr("cube AS other", "point", "true AS value")
-    bridges = nearest(points.join(unsure, "cube"), targets, max_km, ["other"], sizes)
+    bridges = nearest(look_up(points, unsure, ["cube"]), targets, max_km, ["other"], sizes)
     return relabel(labelled, "component", connected_components(checkpoint(bridges.select("src", "dst").distinct())))
 
 

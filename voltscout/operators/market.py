@@ -11,7 +11,7 @@ from voltscout.functions.display import brazilian_number, brazilian_time
 from voltscout.functions.numeric import percent_of, truncated, two_places
 from voltscout.functions.sql import literal, named
 from voltscout.functions.text import match_key, stripped
-from voltscout.operators.groups import Keys, in_sequence, side_by_side, top_k, with_totals
+from voltscout.operators.groups import Keys, in_sequence, look_up, side_by_side, top_k, with_totals
 from voltscout.workspace import checkpoint
 
 # What the report shows in place of a name when there is no data.
@@ -142,18 +142,19 @@ def _with_model_key(pairs: DataFrame) -> DataFrame:
     A manufacturer can only end at a space, so each model looks up its few leading phrases in an
     equi-join instead of being compared with every manufacturer.
     """
-    makers = pairs.selectExpr(f"upper({stripped('manufacturer')}) AS phrase").dropna().distinct()
+    makers = checkpoint(pairs.selectExpr(f"upper({stripped('manufacturer')}) AS phrase", "true AS known").distinct())
     spaces = "filter(sequence(1, least(length(name), longest + 1)), i -> substr(name, i, 1) = ' ')"
     phrases = (
         pairs.where("model IS NOT NULL")
         .withColumn("longest", makers.selectExpr("coalesce(max(length(phrase)), 0)").scalar())
         .selectExpr("*", f"upper({stripped('model')}) AS name")
         .selectExpr("*", f"explode_outer({spaces}) AS space")
+        .selectExpr("*", "left(name, space - 1) AS phrase")
     )
     return (
-        phrases.join(makers, F.expr("left(name, space - 1) = phrase"), "left")
+        look_up(phrases, makers, ["phrase"], "left")
         .groupBy(*pairs.columns, "name")
-        .agg(*named(cut="coalesce(max(space) FILTER (WHERE phrase IS NOT NULL), 0)"))
+        .agg(*named(cut="coalesce(max(space) FILTER (WHERE known), 0)"))
         .selectExpr(*pairs.columns, f"{match_key('substr(name, cut + 1)')} AS model_key")
         .where("model_key <> ''")
     )

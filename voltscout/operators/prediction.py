@@ -15,7 +15,7 @@ from voltscout.functions.cells import flag, number, plug_types
 from voltscout.functions.geo import is_located
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators.cleaning import COUNTRY, MONTHS
-from voltscout.operators.groups import spread, with_totals
+from voltscout.operators.groups import look_up, spread, with_totals
 from voltscout.operators.sales import by_month
 from voltscout.workspace import checkpoint
 
@@ -131,7 +131,7 @@ def expected_stations(towns: DataFrame, state_prior: int = 50) -> DataFrame:
     )
     states = fitted.groupBy("state").agg(*named(effect=f"array({', '.join(effects)})"))
     expected = "greatest(expm1(fitted[fold] + effect[fold]), 0D)"
-    return fitted.join(states, "state").selectExpr(
+    return look_up(fitted, states, ["state"]).selectExpr(
         "town_id", "fold", "stations", f"{expected} AS expected_stations", f"{expected} - stations AS shortfall"
     )
 

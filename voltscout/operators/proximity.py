@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from voltscout.functions.geo import AXES, chord_for, great_circle_km, z_order
 from voltscout.functions.sql import literal, named
 from voltscout.operators import boxes
-from voltscout.operators.groups import BROADCAST_IDS, Keys, broadcast_if_small, stack
+from voltscout.operators.groups import Keys, broadcast_if_small, shuffle_tasks, stack
 from voltscout.workspace import checkpoint
 
 
@@ -122,7 +122,7 @@ def _probe_pages(queries: DataFrame, pages: DataFrame, rule: boxes.Rule, schema:
 
     queries, pages = (side.selectExpr("*", f"page DIV {sizes.task_pages:d} AS shard") for side in (queries, pages))
     loads = queries.groupBy("shard").agg(*named(salts=f"ceil(count(*) / {sizes.task_queries:d})"))
-    loads = broadcast_if_small(checkpoint(loads), BROADCAST_IDS)
+    loads = broadcast_if_small(checkpoint(loads))
     salted = queries.join(loads, "shard").selectExpr("*", "pmod(xxhash64(query), salts) AS salt")
     copies = pages.join(loads, "shard").selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
     return salted.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInArrow(probe, schema)
@@ -139,9 +139,9 @@ def _paged(entries: DataFrame, count: int, sizes: Sizes) -> DataFrame:
     member = ", ".join(name for name in entries.columns if name not in ("layer", "position"))
     # The order is total, so a task that is run again cuts the same pages.
     order = ["layer", "position", "place"]
-    most_ranges = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(math.ceil(count / sizes.page_rows / sizes.task_pages), shuffle_tasks(entries))
     return (
-        entries.repartitionByRange(min(math.ceil(count / sizes.page_rows / sizes.task_pages), most_ranges), *order)
+        entries.repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
         .selectExpr("*", f"monotonically_increasing_id() DIV {sizes.page_rows:d} AS page")
         .groupBy("page")

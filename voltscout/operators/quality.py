@@ -11,9 +11,8 @@ from voltscout.functions.cells import flag, number, present
 from voltscout.functions.geo import is_located
 from voltscout.functions.sql import identifier, literal, named
 from voltscout.functions.text import match_key
-from voltscout.operators.groups import BROADCAST_IDS, broadcast_if_small
+from voltscout.operators.groups import broadcast_if_small, look_up
 from voltscout.operators.states import IS_KNOWN_STATE, with_state
-from voltscout.workspace import checkpoint
 
 NO_FAULTS = "ok"
 
@@ -73,8 +72,7 @@ def preview(table: DataFrame, n: int = 5) -> DataFrame:
 def with_faults(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """The raw stations with ``reasons``: the rules that a row breaks, joined by commas, or ``ok``."""
     repeated = raw.where("id IS NOT NULL").groupBy("id").agg(*named(id_rows="count(*)")).where("id_rows > 1")
-    counted = raw.join(broadcast_if_small(checkpoint(repeated), BROADCAST_IDS), "id", "left")
-    rows = with_state(counted, broadcast_if_small(aliases)).selectExpr(
+    rows = with_state(look_up(raw, repeated, ["id"], "left"), broadcast_if_small(aliases)).selectExpr(
         "*", f"{number('latitude')} AS north", f"{number('longitude')} AS east"
     )
     faults = ", ".join(f"IF({rule}, NULL, {literal(fault)})" for fault, rule in STATION_RULES.items())

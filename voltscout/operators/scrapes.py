@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltscout.functions.cells import number
 from voltscout.functions.sql import named
 from voltscout.operators.cleaning import clean_fleet
-from voltscout.operators.groups import first_row, in_sequence, stack, top_k
+from voltscout.operators.groups import first_row, in_sequence, look_up, stack, top_k
 from voltscout.sources.html_grid import grid_rows
 from voltscout.workspace import checkpoint
 
@@ -82,7 +82,7 @@ def changes_between_runs(snapshots: DataFrame) -> DataFrame:
     )
     change = "CASE WHEN old_quantity IS NULL THEN 'added' WHEN new_quantity IS NULL THEN 'removed' ELSE 'changed' END"
     return (
-        quantities.join(sides, "seen_in")
+        look_up(quantities, sides, ["seen_in"])
         .groupBy(*pair, *entry)
         .agg(*both)
         .where("old_quantity IS DISTINCT FROM new_quantity")
@@ -97,12 +97,14 @@ def merge_into_fleet(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     pair, values = ["model", "manufacturer"], ["quantity", "market_share"]
     starts = snapshots.groupBy("run_id").agg(*named(started_at="min(captured_at)"))
-    scraped = clean_fleet(records_seen(snapshots), ["run_id"]).dropna(subset=pair).join(starts, "run_id")
+    scraped = checkpoint(clean_fleet(records_seen(snapshots), ["run_id"]).dropna(subset=pair).distinct())
+    dated = look_up(scraped, starts, ["run_id"])
     newest_first = [F.desc(name) for name in ("started_at", "run_id", *values)]
-    winners = checkpoint(first_row(scraped, newest_first, pair).select(*pair, *values, "run_id"))
+    winners = checkpoint(first_row(dated, newest_first, pair).select(*pair, *values, "run_id"))
 
     known = stored.selectExpr(*pair, "true AS known").distinct()
     merged = winners.join(known, pair, "left").selectExpr(
         *pair, *values, "IF(known, 'updated', 'inserted') AS origin", "run_id"
     )
-    return stack([merged, stored.join(winners, pair, "left_anti").selectExpr(*pair, *values, "'kept' AS origin")])
+    kept = look_up(stored, winners, pair, "left_anti").selectExpr(*pair, *values, "'kept' AS origin")
+    return stack([merged, kept])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from voltscout.operators import changes
+from voltscout.operators.groups import look_up, stack
 from voltscout.sources.outputs import Output
 from voltscout.workspace import checkpoint
 
@@ -35,17 +36,21 @@ class StationStore:
         self.invalid.append(changes.invalid_updates(updates), batch_id)
         self.updates.append(changes.latest_entries(updates), batch_id)
 
-    def entries(self, ids: DataFrame | None = None) -> DataFrame:
-        """The current entries of all stations, deleted ones too, or only of those in ``ids``."""
-        version = self.copies.latest()
-        stored = self.copies.read(version)
-        paths = [self.updates.path(batch_id) for batch_id in self.updates.numbers() if batch_id >= version]
-        pending = self.spark.read.schema(stored.schema).parquet(*paths) if paths else stored.limit(0)
-        if ids is None:
-            return changes.merge(stored, pending)
-        known = checkpoint(stored.union(pending).join(ids, "id", "left_semi"))
-        return changes.merge(known.where("update_id IS NULL"), known)
+    def entries(self) -> DataFrame:
+        """The current entries of all stations, deleted ones too."""
+        return changes.merge(*self._parts())
+
+    def entries_of(self, ids: DataFrame) -> DataFrame:
+        """The current entries of some stations, found without merging the others."""
+        known = checkpoint(look_up(stack(self._parts()), ids, ["id"], "left_semi"))
+        return checkpoint(changes.merge(known.where("update_id IS NULL"), known))
 
     def stations(self) -> DataFrame:
         """The current station list."""
         return changes.live_stations(self.entries())
+
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        version = self.copies.latest()
+        stored = self.copies.read(version)
+        paths = [self.updates.path(batch_id) for batch_id in self.updates.numbers() if batch_id >= version]
+        return stored, self.spark.read.schema(stored.schema).parquet(*paths) if paths else stored.limit(0)

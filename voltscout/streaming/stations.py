@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from voltscout.operators import changes, scoring
 from voltscout.operators.cleaning import in_country
-from voltscout.operators.groups import BROADCAST_IDS, broadcast_if_small, stack
+from voltscout.operators.groups import stack
 from voltscout.operators.states import with_state
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
@@ -40,7 +40,7 @@ def rank_states(updates: DataFrame, stations: DataFrame, aliases: DataFrame, out
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
         winners = checkpoint(changes.latest_entries(batch))
-        before = checkpoint(store.entries(broadcast_if_small(winners.select("id"), BROADCAST_IDS)))
+        before = store.entries_of(winners.select("id"))
         after = changes.latest_entries(stack([before, winners]))
         moves = stack([_counted(changes.live_stations(before), -1), _counted(changes.live_stations(after), 1)])
         # The counts go first: once the store has this batch, the old versions are out of reach.

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from voltscout.functions.sql import literals
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach. Only a local session may go without naming one."""
@@ -35,9 +38,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from that copy."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder and continue from that copy, unless it is such a copy."""
+    if rows not in _checkpoints:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints.add(rows)
+    return rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
