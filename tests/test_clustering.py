@@ -152,14 +152,14 @@ def test_regions_follow_from_the_centres(spark, rough_dir):
 
 
 def test_archetypes_follow_the_surroundings_of_the_stations(spark):
-    places = [(-23.5, -46.6), (-15.0, -50.0), (-5.0, -40.0)]
+    places = [(-23.5, -46.6), (-22.5, -47.0), (-21.0, -45.0), (-19.0, -40.0)]
     stations = [("BR", north + i / 1000, east, 22.0) for north, east in places for i in range(9)]
     features = frame(spark, FEATURES, stations)
-    register = [(1, -23.5, -46.6, 9_000_000), (2, -5.0, -40.0, None)]
+    register = [(1, -23.5, -46.6, 9_000_000), (2, -21.0, -45.0, None), (3, -23.499, -46.6, 500)]
     towns = frame(spark, "town_id bigint, latitude double, longitude double, population bigint", register)
     sales = frame(spark, "town_id bigint, total double", [(1, 70.0), (1, 30.0), (None, 5.0)])
     towns = towns.selectExpr("*", "'Acre' AS state_name")
-    described = regions.archetypes(clusters.fit(features, [3]), features, towns, sales)
-    expected = [(0, "metropolitan", 100.0), (1, "highway", 0.0), (2, "emerging", 0.0)]
+    described = regions.archetypes(clusters.fit(features, [4]), features, towns, sales)
+    expected = [(0, "metropolitan", 100.0), (1, "highway", 0.0), (2, "emerging", 0.0), (3, "misplaced", 0.0)]
     found = described.select("cluster", "archetype", "units_sold", "strategy")
     assert_same_rows(found, [(*row, regions.STRATEGIES[row[1]]) for row in expected])

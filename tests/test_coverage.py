@@ -4,14 +4,16 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.brute_force import chains, distances_km, located, located_in_brazil, number
-from tests.support import assert_same_rows, frame, raw_stations, rows, stored_rows
+from tests.support import assert_same_rows, duck, frame, raw_stations, rows, stored_rows
 from voltscout.functions.geo import point_in_space
-from voltscout.operators import coverage, linking, proximity
+from voltscout.operators import coverage, linking, proximity, repairs
 from voltscout.plans import cleaning
 from voltscout.plans import coverage as jobs
+from voltscout.plans.views_sql import VIEWS
 
 TOWNS = "town_id bigint, state_name string, latitude double, longitude double, population bigint"
 TINY = proximity.Sizes(page_rows=7, task_pages=5, task_queries=40, broadcast_rows=30)
@@ -71,6 +73,15 @@ def test_a_town_is_a_desert_when_there_is_no_station_at_all(spark):
     assert rows(coverage.deserts(towns, raw_stations(spark))) == [(1, "Acre", None, None, None, True)]
 
 
+def test_slips_in_a_position_are_undone_where_that_reaches_a_town(spark):
+    towns = frame(spark, TOWNS, [(1, "Parana", -25.0, -50.0, 9)])
+    listed = [(-25, -50), (-50, -25), (-50, -25), (25, -50), (25, 50), (10, 130), (0, 0)]
+    raw = raw_stations(spark, *({"latitude": north, "longitude": east} for north, east in listed))
+    fixed = [(slip, -25.0, -50.0, 1) for slip in ("swapped", "swapped", "latitude_sign", "both_signs")]
+    found = repairs.misplaced_stations(raw, towns).drop("id", "latitude", "longitude")
+    assert_same_rows(found, [*fixed, (None, None, None, None)])
+
+
 @pytest.fixture(scope="module")
 def stations(rough_dir):
     brazilian = located_in_brazil(stored_rows(rough_dir, "charging_stations"))
@@ -96,6 +107,32 @@ def test_corridors(spark, rough_dir, stations):
     assert_same_rows(jobs.charging_corridors(spark, rough_dir), expected)
 
 
+def standings(listings):
+    table = pd.DataFrame(listings).query("state != 'Nao informado'").groupby("state")
+    ids, power, fast = table.has_id.sum(), table.kw.mean(), table.fast.mean()
+    scores = 55 * ids / ids.max() + 25 * fast + 20 * power / power.max()
+    order = sorted(scores.index, key=lambda state: (-round(scores[state], 9), state))
+    return {state: (rank, int(ids[state]), float(scores[state])) for rank, state in enumerate(order, 1)}
+
+
+def test_the_repaired_ranking(spark, rough_dir):
+    columns = "state, matched_by, latitude, longitude, id IS NOT NULL AS has_id, coalesce(kw, 0) AS kw, fast"
+    listed = duck(rough_dir).sql(f"{VIEWS} SELECT {columns} FROM brazil").to_arrow_table().to_pylist()
+    towns = sorted(located(stored_rows(rough_dir, "towns")), key=lambda town: town["town_id"])
+    placed, town_places = located(listed), np.array([town["at"] for town in towns])
+    for row in placed:
+        km = distances_km(row["at"], town_places)
+        if row["matched_by"] != "alias" and km.min() <= 50:
+            row["state"] = towns[km.argmin()]["state_name"]
+    repaired = [row for row in listed if not located([row])] + [
+        min(site, key=lambda row: (-row["has_id"], -row["kw"], -row["fast"], row["state"]))
+        for site in chains(placed, 0.025)
+    ]
+    before, after, absent = standings(listed), standings(repaired), (None, None, None)
+    expected = [(state, *before.get(state, absent), *after.get(state, absent)) for state in before | after]
+    assert_same_rows(jobs.repaired_state_ranking(spark, rough_dir), expected)
+
+
 def test_dense_areas(spark, rough_dir, stations):
     places = np.array([row["at"] for row in stations])
     is_core = [(distances_km(place, places) <= 2).sum() >= 20 for place in places]

@@ -1,5 +1,7 @@
 """Streams and stored outputs under late data, restarts and failures."""
 
+import os
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -11,6 +13,7 @@ from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
 from voltscout.sources.tables import Tables
+from voltscout.streaming.feeds import open_feed
 
 NOON = datetime(2026, 3, 31, 12)
 
@@ -92,6 +95,16 @@ def test_late_reports_are_set_apart_once(spark, small_dir, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out/late_updates").select("update_id")) == [(2,)]
 
 
+def test_a_feed_file_that_was_replaced_is_refused(spark, small_dir, tmp_path):
+    feed = shutil.copyfile(f"{small_dir}/station_updates.parquet", tmp_path / "station_updates.parquet")
+    output = Output.at(spark, tmp_path / "out")
+    for _ in range(2):
+        assert open_feed(str(feed), output).isStreaming
+    os.utime(feed, (0, 0))
+    with pytest.raises(ValueError, match="make the feed a folder"):
+        open_feed(str(feed), output)
+
+
 def test_a_change_at_midnight_belongs_to_the_new_month(spark, small_dir, tmp_path):
     listed = [{"id": 1, "country_code": "BR", "state_province": "x"}]
     feed = [update(1, 2, "delete", 0), update(2, 1, "upsert", 12, country_code="BR", state_province="y")]

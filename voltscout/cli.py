@@ -5,62 +5,92 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
 from voltscout.plans import project
 from voltscout.plans.catalog import jobs
 from voltscout.session import build_session
 from voltscout.sources.outputs import Output
 
+# How the text of a setting is read, by the type of the parameter's default.
+_READERS = {int: int, float: float, tuple: json.loads, datetime: datetime.fromisoformat}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. Bad arguments and missing inputs end it with a one-line message."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
-    elif args.command == "import":
-        project.import_project(build_session(), args.project_dir, args.data_dir, args.download_dir)
-    elif args.command == "publish":
-        report = project.publish_report(build_session(), args.project_dir, args.output, args.download_dir)
-        print(report.first().executive_summary)
-    else:
-        job = jobs()[args.job]
-        try:
-            options = _job_options(job, args.set, args.output)
-        except ValueError as error:
-            parser.error(str(error))
-        spark = build_session()
-        result = job(spark, args.data_dir, **options)
-        if args.output:
-            result = Output.at(spark, args.output).versions("result").write(result)
-        result.show(truncate=60)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("voltscout").setLevel(logging.INFO)
+    try:
+        args.handle(args)
+    except (ValueError, OSError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voltscout", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: %(default)s)")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, handle: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=handle.__doc__)
+        added.set_defaults(handle=handle)
+        return added
 
-    run = commands.add_parser("run", help="run a job on a data folder")
+    command("list", _list)
+    run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="folder for the result and for whatever else the job writes")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-
-    publish = commands.add_parser("publish", help="publish the report of a project folder")
-    load = commands.add_parser("import", help="turn a project folder into a data folder")
-    for command, target in ((publish, "output"), (load, "data_dir")):
-        command.add_argument("project_dir")
-        command.add_argument(target)
-        command.add_argument("--download-dir", help="folder that is searched before the project's own files")
+    for on_project, target in ((command("publish", _publish), "output"), (command("import", _import), "data_dir")):
+        on_project.add_argument("project_dir")
+        on_project.add_argument(target)
+        on_project.add_argument("--download-dir", help="folder that is searched before the project's own files")
     return parser
 
 
+def _list(args: argparse.Namespace) -> None:
+    """List the jobs."""
+    for name, job in jobs().items():
+        print(f"{name:34}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run a job on a data folder."""
+    job = jobs()[args.job]
+    options = _job_options(job, args.set, args.output)
+    result = job(_session(args), args.data_dir, **options)
+    if args.output:
+        result = Output.at(result.sparkSession, args.output).versions("result").write(result)
+    result.show(truncate=60)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the report of a project folder."""
+    report = project.publish_report(_session(args), args.project_dir, args.output, args.download_dir)
+    print(report.first().executive_summary)
+
+
+def _import(args: argparse.Namespace) -> None:
+    """Turn a project folder into a new data folder."""
+    project.import_project(_session(args), args.project_dir, args.data_dir, args.download_dir)
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.log_level)
+    return spark
+
+
 def _job_options(job: Callable, settings: Sequence[str], output: str | None) -> dict[str, object]:
-    """Keyword arguments from ``NAME=VALUE`` settings, each read as the type of its default."""
+    """Keyword arguments from ``NAME=VALUE`` settings."""
     parameters = inspect.signature(job).parameters.values()
     defaults = {option.name: option.default for option in parameters if option.default is not option.empty}
     options = {"output_dir": output} if "output_dir" in defaults else {}
@@ -69,10 +99,7 @@ def _job_options(job: Callable, settings: Sequence[str], output: str | None) ->
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
         try:
-            if isinstance(defaults[name], datetime):
-                options[name] = datetime.fromisoformat(text)
-            else:
-                options[name] = text if isinstance(defaults[name], str | None) else json.loads(text)
+            options[name] = _READERS.get(type(defaults[name]), str)(text)
         except ValueError:
             raise ValueError(f"{text!r} is not a value for {name}, whose default is {defaults[name]}") from None
     return options

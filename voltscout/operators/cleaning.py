@@ -104,9 +104,13 @@ def in_country(raw: DataFrame, country: str = BRAZIL) -> DataFrame:
     return raw.where(in_any_case("country_code", [country]))
 
 
-def located_stations(raw: DataFrame) -> DataFrame:
-    """The raw stations that have a real position, with ``latitude`` and ``longitude`` as numbers."""
+def with_position(raw: DataFrame) -> DataFrame:
+    """The raw stations with ``latitude`` and ``longitude`` as numbers."""
     position = f"struct({number('latitude')} AS latitude, {number('longitude')} AS longitude)"
-    # Behind a generator the filter reads the parsed numbers, instead of parsing again for each test.
-    parsed = raw.selectExpr("* EXCEPT (latitude, longitude)", f"inline(array({position}))")
-    return parsed.where(is_located())
+    # Behind a generator a filter reads the parsed numbers, instead of parsing again for each of its tests.
+    return raw.selectExpr("* EXCEPT (latitude, longitude)", f"inline(array({position}))")
+
+
+def located_stations(raw: DataFrame) -> DataFrame:
+    """The stations of ``with_position`` whose position is a real one."""
+    return with_position(raw).where(is_located())

@@ -15,7 +15,7 @@ from voltscout.functions.geo import wkt_point
 from voltscout.functions.sql import literal, named
 from voltscout.operators import kmeans
 from voltscout.operators.cleaning import BRAZIL
-from voltscout.operators.groups import Keys, attach, broadcast_if_small, spread, stack
+from voltscout.operators.groups import Keys, attach, look_up, stack
 from voltscout.workspace import checkpoint, small_table
 
 Centre = tuple[float, float, float]
@@ -62,9 +62,9 @@ def fit(
     features: DataFrame, ks: Sequence[int] = (CLUSTERS,), starts: int = kmeans.STARTS, seed: int = kmeans.SEED
 ) -> DataFrame:
     """Fit every country on its own scale, for each k; clusters are numbered by ascending centre."""
-    features = checkpoint(spread(features.selectExpr("country_code AS group", *FEATURES)))
-    scales = broadcast_if_small(checkpoint(scaler(features, ["group"])))
-    points = features.join(scales, "group").selectExpr("group", *_Z_COLUMNS)
+    features = checkpoint(features).selectExpr("country_code AS group", *FEATURES)
+    scales = checkpoint(scaler(features, ["group"]))
+    points = look_up(features, scales, ["group"]).selectExpr("group", *_Z_COLUMNS)
     centres = (
         f"centre[{axis}] * {name}_scale + {name}_mean AS {column}"
         for axis, (name, column) in enumerate(zip(FEATURES, CENTRE_COLUMNS))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from voltscout.functions.cells import number
 from voltscout.functions.geo import chord, chord_for, is_located, point_in_space
+from voltscout.functions.numeric import percent_of
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import proximity
 from voltscout.operators.cleaning import IS_FAST, located_stations
@@ -19,6 +21,7 @@ from voltscout.operators.states import IS_KNOWN_STATE, with_state
 from voltscout.workspace import checkpoint, small_table
 
 DESERT_KM = 50.0
+SITE_KM = 0.025
 
 _POSITION = ["latitude", "longitude"]
 _POINT = f"{point_in_space()} AS point"
@@ -52,10 +55,25 @@ def deserts(towns: DataFrame, raw: DataFrame, desert_km: float = DESERT_KM) -> D
     )
 
 
+def people_in_reach(towns: DataFrame, raw: DataFrame, radii_km: Sequence[float]) -> DataFrame:
+    """For each state and radius, the percentage of its people whose town has a station, or a fast one, that near."""
+    distances = town_distances(towns, raw, max(radii_km), nearest_km="true", nearest_fast_km=IS_FAST)
+    shares = {
+        name: percent_of(f"sum(IF({distance} <= radius_km, people, 0))", "sum(people)")
+        for name, distance in [("share_near_station", "nearest_km"), ("share_near_fast", "nearest_fast_km")]
+    }
+    radii = f"explode(array_distinct(array({literals(map(float, radii_km))})))"
+    return (
+        distances.selectExpr("*", "greatest(population, 0) AS people", f"{radii} AS radius_km")
+        .groupBy("state", "radius_km")
+        .agg(*named(population="sum(people)", **shares))
+    )
+
+
 def with_nearest_town(rows: DataFrame, towns: DataFrame, max_km: float) -> DataFrame:
     """Add the nearest ``town`` (a struct) and its ``distance_km``; both are null beyond ``max_km``."""
     targets = positions(towns.where(is_located()), value="min((town_id, state_name, population))")
-    queries = rows.select(*_POSITION).distinct().selectExpr("*", _POINT)
+    queries = rows.where(is_located()).select(*_POSITION).distinct().selectExpr("*", _POINT)
     found = proximity.nearest(queries, targets, max_km).selectExpr(*_POSITION, "value AS town", "distance_km")
     return look_up(rows, found, _POSITION, "left")
 
@@ -69,7 +87,7 @@ def recover_states(raw: DataFrame, aliases: DataFrame, towns: DataFrame, max_km:
     )
 
 
-def sites(raw: DataFrame, max_km: float = 0.025) -> DataFrame:
+def sites(raw: DataFrame, max_km: float = SITE_KM) -> DataFrame:
     """Listings merged into physical sites, each named by its southernmost position."""
     stations = located_stations(raw).selectExpr(*_POSITION, "id", f"{number('power_kw')} AS kw", f"{IS_FAST} AS fast")
     return _chains(

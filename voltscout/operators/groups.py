@@ -136,11 +136,21 @@ def in_sequence(
     ranges = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*by, *order, "_range")
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     numbered = checkpoint(ranges.sortWithinPartitions(*by, *order).withColumns(places))
-    range_keys = ["_range", *by]
     one_task_each = numbered.repartitionById(numbered.rdd.getNumPartitions(), "_range")
-    local = _walk(one_task_each, ["_place"], range_keys, running, previous)
+    local = _walk(one_task_each, ["_place"], ["_range", *by], running, previous)
 
-    summaries = numbered.groupBy(*range_keys).agg(
+    corrected = {
+        "rank": "rank + coalesce(_carried.rank, 0)",
+        **{name: f"coalesce({name} + _carried.{name}, {name}, _carried.{name})" for name in running},
+        **{name: f"IF(rank = 1, _carried.{name}, {name})" for name in previous},
+    }
+    joined = look_up(local, _carried_over(numbered, by, running, previous), ["_range", *by], "left")
+    return joined.select(*map(identifier, rows.columns), *named(**corrected))
+
+
+def _carried_over(numbered: DataFrame, by: Keys, running: Mapping[str, str], previous: Mapping[str, str]) -> DataFrame:
+    """What earlier ranges hand to a range. Only its first group can have begun earlier, so one row at most."""
+    summaries = numbered.groupBy("_range", *by).agg(
         *named(rank="count(*)"),
         *named(**{name: f"sum({source})" for name, source in running.items()}),
         *named(**{name: f"max_by({source}, _place)" for name, source in previous.items()}),
@@ -151,13 +161,7 @@ def in_sequence(
         *(F.sum(name).over(earlier).alias(name) for name in ["rank", *running]),
         *(F.lag(name).over(in_order).alias(name) for name in previous),
     )
-    corrected = {
-        "rank": "rank + coalesce(_carried.rank, 0)",
-        **{name: f"coalesce({name} + _carried.{name}, {name}, _carried.{name})" for name in running},
-        **{name: f"IF(rank = 1, _carried.{name}, {name})" for name in previous},
-    }
-    joined = join_groups(local, summaries.select(*range_keys, carried.alias("_carried")), range_keys)
-    return joined.select(*map(identifier, rows.columns), *named(**corrected))
+    return summaries.select("_range", *by, carried.alias("_carried")).where("_carried.rank IS NOT NULL")
 
 
 def _walk(

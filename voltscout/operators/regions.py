@@ -7,20 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltscout.functions.geo import chord, is_located, point_in_space
-from voltscout.functions.numeric import percent_of
+from voltscout.functions.numeric import percent_of, two_places
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import clusters
 from voltscout.operators.cleaning import located_stations
 from voltscout.operators.clusters import CENTRE_COLUMNS, Centre
 from voltscout.operators.coverage import with_nearest_town
 from voltscout.operators.demand import with_units_sold
-from voltscout.operators.groups import side_by_side
+from voltscout.operators.groups import side_by_side, with_totals
 from voltscout.workspace import checkpoint
 
+# A station is metropolitan near a large city, else emerging near any town, else on a highway,
+# unless it is so far from every town that its coordinates must be wrong.
+METRO_POPULATION = 300_000
+METRO_KM = 25
+TOWN_KM = 10
+REMOTE_KM = 300
+
 STRATEGIES = {
     "metropolitan": "Add capacity at the busiest sites and sell workplace and overnight charging.",
     "highway": "Close the longest gaps with high-power chargers so that long trips need no detour.",
     "emerging": "Enter early with a few inexpensive chargers per town and follow sales as they grow.",
+    "misplaced": "Correct the coordinates of these stations before drawing any conclusion from them.",
 }
 
 
@@ -38,39 +46,26 @@ def priorities(model: DataFrame, raw: DataFrame, towns: DataFrame, sales: DataFr
     )
 
 
-def archetypes(
-    model: DataFrame,
-    features: DataFrame,
-    towns: DataFrame,
-    sales: DataFrame,
-    town_km: float = 10.0,
-    metro_population: int = 300_000,
-) -> DataFrame:
-    """Name each cluster after the setting that its stations favour more than the country's do.
+def archetypes(model: DataFrame, features: DataFrame, towns: DataFrame, sales: DataFrame) -> DataFrame:
+    """Give each cluster the shares of its stations in each setting, an ``archetype`` and a ``strategy``.
 
-    A station is on a highway if no town is within ``town_km``, metropolitan if the nearest town has
-    ``metro_population`` people, and otherwise in an emerging city. A cluster whose stations all
-    have placeholder positions has no archetype.
+    The archetype is the setting that is most over-represented in the cluster compared with the whole
+    country. A cluster that is mostly made of bad coordinates is called ``misplaced`` instead.
     """
     centres = clusters.centres_of(model)
-    stations = checkpoint(
-        clusters.assign(features, centres).where(is_located()).select("cluster", "latitude", "longitude")
-    )
-    setting = f"""CASE WHEN town IS NULL THEN 'highway'
-                       WHEN town.population >= {metro_population:d} THEN 'metropolitan' ELSE 'emerging' END"""
-    counts = (
-        with_nearest_town(stations, towns, town_km)
-        .groupBy("cluster")
-        .agg(*named(located="count(*)", **{name: f"count_if({setting} = '{name}')" for name in STRATEGIES}))
-    )
-    # The cluster's part of all stations in a setting; the greatest part marks the favoured setting.
+    sums = {name: f"sum(IF(setting = '{name}', count, 0))" for name in STRATEGIES}
+    counts = _settings(clusters.assign(features, centres), towns).groupBy("cluster").agg(*named(n="sum(count)", **sums))
+    # Over-representation ranks like the cluster's part of all stations in that setting.
+    totals = {f"all_{name}": f"sum({name})" for name in STRATEGIES}
     parts = ", ".join(
-        f"struct(try_divide({name}, sum({name}) OVER ()) AS part, {name} AS n, '{name}' AS name)" for name in STRATEGIES
+        f"struct(try_divide({name}, all_{name}) AS part, {name} AS stations, '{name}' AS name)"
+        for name in STRATEGIES
+        if name != "misplaced"
     )
-    described = counts.selectExpr(
+    described = with_totals(checkpoint(counts), **totals).selectExpr(
         "cluster",
-        *(f"{percent_of(name, 'located')} AS {name}_share" for name in STRATEGIES),
-        f"greatest({parts}).name AS archetype",
+        *(f"{percent_of(name, 'n')} AS {name}_share" for name in STRATEGIES),
+        f"IF(misplaced > n / 2, 'misplaced', greatest({parts}).name) AS archetype",
     )
     sizes = model.select("cluster", *CENTRE_COLUMNS, "stations")
     strategies = literals(text for pair in STRATEGIES.items() for text in pair)
@@ -81,6 +76,17 @@ def archetypes(
     )
 
 
+def _settings(labelled: DataFrame, towns: DataFrame) -> DataFrame:
+    """Each cluster's ``count`` of stations per spot of about a square kilometre, with the spot's ``setting``."""
+    spot = named(latitude=two_places("latitude"), longitude=two_places("longitude"))
+    spots = checkpoint(labelled.groupBy("cluster", *spot).count())
+    cities = towns.where(f"population >= {METRO_POPULATION}")
+    near_city = with_nearest_town(spots, cities, METRO_KM).selectExpr(*spots.columns, "town IS NOT NULL AS in_metro")
+    setting = f"""CASE WHEN in_metro THEN 'metropolitan' WHEN distance_km <= {TOWN_KM} THEN 'emerging'
+                       WHEN town IS NOT NULL THEN 'highway' ELSE 'misplaced' END"""
+    return with_nearest_town(near_city, towns, REMOTE_KM).selectExpr("cluster", "count", f"{setting} AS setting")
+
+
 def _demand(towns: DataFrame, sales: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     placed = _in_regions(with_units_sold(towns.where(is_located()), sales), centres)
     return placed.groupBy("cluster").agg(*named(n_towns="count(*)", units_sold="sum(units_sold)"))

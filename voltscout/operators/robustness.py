@@ -47,7 +47,7 @@ def score_intervals(raw: DataFrame, aliases: DataFrame, resamples: int = 200, se
     traits = list(scoring.TRAITS)
     spelled = raw.groupBy("state_province", *named(**scoring.TRAITS)).count()
     kinds = checkpoint(with_state(spelled, aliases).groupBy("state", *traits).agg(*named(n_rows="sum(count)")))
-    exact = _score_kinds(kinds, []).select("state", "stations", "score")
+    exact = scoring.score_kinds(kinds).select("state", "stations", "score")
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -64,7 +64,7 @@ def score_intervals(raw: DataFrame, aliases: DataFrame, resamples: int = 200, se
         .selectExpr("state", *traits, "posexplode(drawn) AS (resample, n_rows)")
         .where("n_rows > 0")
     )
-    scores = _score_kinds(drawn, ["resample"])
+    scores = scoring.score_kinds(drawn, ["resample"])
     bounds = scores.groupBy("state").agg(
         *named(score_low="percentile(score, 0.05)", score_high="percentile(score, 0.95)")
     )
@@ -73,8 +73,3 @@ def score_intervals(raw: DataFrame, aliases: DataFrame, resamples: int = 200, se
     return with_totals(states, contests="sum(wins)").selectExpr(
         "* EXCEPT (wins, contests)", "coalesce(wins / contests, 0D) AS win_share"
     )
-
-
-def _score_kinds(kinds: DataFrame, by: list[str]) -> DataFrame:
-    metrics = scoring.tally_kinds(kinds).groupBy(*by, "state").agg(*named(**scoring.METRICS))
-    return scoring.score(metrics, by)

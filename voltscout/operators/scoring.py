@@ -105,6 +105,11 @@ def score(metrics: DataFrame, by: Keys = (), weights: Weights = DEFAULT_WEIGHTS)
     return contenders(metrics, by).selectExpr("*", f"{weighted_score(*map(literal, weights))} AS score")
 
 
+def score_kinds(kinds: DataFrame, by: Keys = ()) -> DataFrame:
+    """The scores of the states, from rows of ``n_rows`` stations that share their state and ``TRAITS``."""
+    return score(tally_kinds(kinds).groupBy(*by, "state").agg(*named(**METRICS)), by)
+
+
 def weighted_score(stations: str, fast_rate: str, power: str) -> str:
     """The score of a row of ``contenders`` under three weights."""
     return f"{stations} * relative_stations + {fast_rate} * fast_dc_rate / 100 + {power} * relative_power"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voltscout.functions.sql import literal, named
@@ -58,19 +59,22 @@ def heavy_models(fleet: DataFrame, min_share: float = 0.005, counters: int = 400
     if min_share * counters <= 1:
         raise ValueError(f"Finding a share of {min_share} takes more than {counters} counters")
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, total = pd.Series(dtype="float64"), 0.0
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, total = pa.schema({"model": pa.string(), "units": pa.float64()}).empty_table(), 0.0
         for batch in batches:
-            total += batch["quantity"].sum()
-            kept = kept.add(batch.groupby("model", sort=False)["quantity"].sum(), fill_value=0.0)
-            if len(kept) > counters:
-                floor = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > floor] - floor
+            total += batch["units"].to_numpy().sum()
+            seen = pa.concat_tables([kept, pa.table(batch).cast(kept.schema)])
+            models, sums = seen.group_by("model", use_threads=False).aggregate([("units", "sum")]).columns
+            units = sums.to_numpy()
+            if len(units) > counters:
+                units = units - np.partition(units, -counters - 1)[-counters - 1]
+            kept = pa.table({"model": models, "units": units}).filter(units > 0)
+        yield from kept.to_batches()
         # The row without a model carries the task's exact total.
-        yield pd.DataFrame({"model": [*kept.index, None], "units": [*kept, total]})
+        yield pa.record_batch({"model": [None], "units": [total]}, schema=kept.schema)
 
-    counted = fleet.where("model IS NOT NULL AND quantity > 0").select("model", "quantity")
-    summaries = counted.mapInPandas(summarise, "model string, units double")
+    counted = fleet.where("model IS NOT NULL AND quantity > 0").selectExpr("model", "quantity AS units")
+    summaries = counted.mapInArrow(summarise, "model string, units double")
     merged = checkpoint(summaries.groupBy("model").agg(*named(units="sum(units)")))
     return with_totals(merged, total_units="sum(units) FILTER (WHERE model IS NULL)").where(
         f"model IS NOT NULL AND units >= {literal(min_share - 1 / counters)} * total_units"

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from voltscout.operators import clusters, regions
+from voltscout.operators.cleaning import BRAZIL
 from voltscout.operators.clusters import CLUSTERS, KNOWN_CENTRES, MAX_CLUSTERS, Centre
+from voltscout.operators.groups import spread
 from voltscout.operators.kmeans import SEED
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
@@ -26,7 +28,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """The centres, sizes and inertias of the best of ten k-means starts."""
-    return _model(Tables(spark, data_dir), k, seed)
+    return _model(_features(Tables(spark, data_dir)), k, seed)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
@@ -38,12 +40,11 @@ def station_clustering(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = CLUSTERS, seed: int = SEED
 ) -> DataFrame:
     """The whole clustering study: write ``centres``, ``clustered_stations`` and ``map_points``."""
-    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    model = output.versions("centres").write(_model(tables, k, seed))
+    features, output = _features(Tables(spark, data_dir)), Output.at(spark, output_dir)
+    model = output.versions("centres").write(_model(features, k, seed))
     centres = clusters.centres_of(model)
-    labelled = clusters.assign(clusters.complete_features(tables.stations), centres)
-    stored = output.versions("clustered_stations").write(labelled)
-    output.versions("map_points").write(clusters.map_layer(stored, centres))
+    labelled = output.versions("clustered_stations").write(clusters.assign(features, centres))
+    output.versions("map_points").write(clusters.map_layer(labelled, centres))
     return model
 
 
@@ -63,8 +64,7 @@ def cluster_count_choice(
 
 def country_clustering(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """The clusters of every country, each on its own scale."""
-    features = clusters.complete_features(Tables(spark, data_dir).stations, country=None)
-    return clusters.fit(features, [k], seed=seed).drop("k")
+    return clusters.fit(_features(Tables(spark, data_dir), country=None), [k], seed=seed).drop("k")
 
 
 def cluster_assign(spark: SparkSession, data_dir: str, centres: Sequence[Centre] = KNOWN_CENTRES) -> DataFrame:
@@ -87,20 +87,25 @@ def kmeans_refine(
 def priority_regions(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """The regions around the learned centres, ordered for investment by vehicles sold per station."""
     tables = Tables(spark, data_dir)
-    model = checkpoint(_model(tables, k, seed))
+    model = checkpoint(_model(_features(tables), k, seed))
     return regions.priorities(model, tables.brazilian_stations, tables.towns, tables.outlet_sales)
 
 
 def cluster_archetypes(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Each learned cluster as metropolitan, highway or emerging, with a strategy for it."""
     tables = Tables(spark, data_dir)
-    model = checkpoint(_model(tables, k, seed))
-    return regions.archetypes(model, clusters.complete_features(tables.stations), tables.towns, tables.outlet_sales)
+    features = _features(tables)
+    return regions.archetypes(checkpoint(_model(features, k, seed)), features, tables.towns, tables.outlet_sales)
 
 
-def _model(tables: Tables, k: int, seed: int) -> DataFrame:
-    return clusters.fit(clusters.complete_features(tables.stations), [k], seed=seed).drop("country_code", "k")
+def _features(tables: Tables, country: str | None = BRAZIL) -> DataFrame:
+    """The points of a fit, parsed once for all the passes over them."""
+    return checkpoint(clusters.complete_features(spread(tables.stations), country))
+
+
+def _model(features: DataFrame, k: int, seed: int) -> DataFrame:
+    return clusters.fit(features, [k], seed=seed).drop("country_code", "k")
 
 
 def _sweep(tables: Tables, max_k: int, seed: int) -> DataFrame:
-    return clusters.fit(clusters.complete_features(tables.stations), range(1, max_k + 1), seed=seed)
+    return clusters.fit(_features(tables), range(1, max_k + 1), seed=seed)

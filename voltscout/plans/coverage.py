@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscout.operators import coverage
-from voltscout.operators.coverage import DESERT_KM
+from voltscout.operators import coverage, repairs
+from voltscout.operators.coverage import DESERT_KM, SITE_KM
 from voltscout.sources.tables import Tables
 
 
@@ -15,6 +17,12 @@ def charging_deserts(spark: SparkSession, data_dir: str, desert_km: float = DESE
     return coverage.deserts(tables.towns, tables.brazilian_stations, desert_km)
 
 
+def population_coverage(spark: SparkSession, data_dir: str, radii_km: Sequence[float] = (5, 10, 25, 50)) -> DataFrame:
+    """The share of each state's people who live within a few distances of a station and of a fast charger."""
+    tables = Tables(spark, data_dir)
+    return coverage.people_in_reach(tables.towns, tables.brazilian_stations, radii_km)
+
+
 def new_station_siting(spark: SparkSession, data_dir: str, picks: int = 10, reach_km: float = DESERT_KM) -> DataFrame:
     """The desert towns in which new stations would bring charging within reach of the most people."""
     tables = Tables(spark, data_dir)
@@ -27,11 +35,23 @@ def state_from_coordinates(spark: SparkSession, data_dir: str, max_km: float = 5
     return coverage.recover_states(tables.brazilian_stations, tables.aliases, tables.towns, max_km)
 
 
-def station_sites(spark: SparkSession, data_dir: str, max_km: float = 0.025) -> DataFrame:
+def station_sites(spark: SparkSession, data_dir: str, max_km: float = SITE_KM) -> DataFrame:
     """Listings that stand metres apart merged into physical sites, which exposes double counts."""
     return coverage.sites(Tables(spark, data_dir).brazilian_stations, max_km)
 
 
+def misplaced_stations(spark: SparkSession, data_dir: str, remote_km: float = 300.0) -> DataFrame:
+    """The stations listed far from every town, with the swap or sign that would bring each back."""
+    tables = Tables(spark, data_dir)
+    return repairs.misplaced_stations(tables.brazilian_stations, tables.towns, remote_km)
+
+
+def repaired_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the state ranking changes once unknown states are recovered and double listings are merged."""
+    tables = Tables(spark, data_dir)
+    return repairs.repaired_ranking(tables.brazilian_stations, tables.aliases, tables.towns)
+
+
 def charging_corridors(spark: SparkSession, data_dir: str, hop_km: float = 50.0) -> DataFrame:
     """The networks of fast chargers that can be crossed in short hops."""
     tables = Tables(spark, data_dir)

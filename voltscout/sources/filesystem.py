@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return client.isFile(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    client, location = _open(spark, path)
+    return client.getFileStatus(location).getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder; none if it does not exist."""
     client, location = _open(spark, folder)

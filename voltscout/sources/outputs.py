@@ -73,9 +73,9 @@ class Versions(_NumberedFolders):
         return self.path(latest)
 
     @contextmanager
-    def publish(self) -> Iterator[str]:
+    def publish(self, version: int | None = None) -> Iterator[str]:
         """A new folder to write in any format; it becomes current if the block ends without error."""
-        with self._staged(self.latest() + 1) as staging:
+        with self._staged(self.latest() + 1 if version is None else version) as staging:
             yield staging
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:

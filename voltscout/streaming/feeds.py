@@ -25,15 +25,20 @@ def open_feed(path: str, output: Output, batches: int = BATCHES) -> DataFrame:
     spark = output.spark
     table = spark.read.parquet(path)
     if filesystem.is_file(spark, path):
-        pieces = output.versions("feed")
-        if pieces.latest() < 0:
-            with pieces.publish() as folder:
-                table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-        path = pieces.current_path()
+        path = _split_once(table, filesystem.modified_at(spark, path), output.versions("feed"), batches)
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
 
+def _split_once(table: DataFrame, modified_at: int, copies: Versions, pieces: int) -> str:
+    if copies.latest() < 0:
+        with copies.publish(modified_at) as folder:
+            table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(folder)
+    elif copies.latest() != modified_at:
+        raise ValueError("The feed's file changed after the stream began; to add data, make the feed a folder")
+    return copies.path(modified_at)
+
+
 def resumable(stream: DataFrame, output: Output) -> DataStreamWriter:
     """A writer that records its progress in ``output``."""
     return stream.writeStream.option("checkpointLocation", output.path("progress"))
