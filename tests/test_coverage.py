@@ -10,7 +10,7 @@ import pytest
 from tests.brute_force import chains, distances_km, located, located_in_brazil, number
 from tests.support import assert_same_rows, duck, frame, raw_stations, rows, stored_rows
 from voltscout.functions.geo import point_in_space
-from voltscout.operators import coverage, linking, proximity, repairs
+from voltscout.operators import coverage, linking, proximity, repairs, siting
 from voltscout.plans import cleaning
 from voltscout.plans import coverage as jobs
 from voltscout.plans.views_sql import VIEWS
@@ -176,4 +176,4 @@ def test_siting_is_exact_with_a_short_shortlist_and_stops_without_gain(spark):
     towns = frame(spark, TOWNS, data)
     expected = greedy_picks(located([row.asDict() for row in towns.collect()]), 20)
     assert 3 < len(expected) < 20
-    assert_same_rows(coverage.site_new_stations(towns, raw_stations(spark), picks=20, shortlist=3), expected)
+    assert_same_rows(siting.site_new_stations(towns, raw_stations(spark), picks=20, shortlist=3), expected)

@@ -1,6 +1,7 @@
 """What the jobs ask of the cluster: pruned scans, no Python where SQL will do, and a shared folder."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.support import physical_plan
 from voltscout import workspace
 from voltscout.plans import cleaning, files, ranking, report, sales
+from voltscout.plans.catalog import jobs
 
 
 def test_the_ranking_reads_six_columns_of_one_country(spark, small_dir):
@@ -32,6 +34,11 @@ def test_the_report_is_assembled_without_python_or_products(spark, small_dir):
     assert not re.search("Python|Pandas|NestedLoop|Cartesian", physical_plan(report.analysis_report(spark, small_dir)))
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", guide, re.MULTILINE) == list(jobs())
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -55,7 +55,9 @@ def test_the_study_writes_previews_profiles_and_names(spark, small_dir, tmp_path
     output = Output.at(spark, tmp_path)
     sizes = dict(vehicle_fleet_preview=5, national_sales_preview=5, vehicle_fleet_profile=4, national_sales_profile=14)
     assert {name: output.versions(name).read().count() for name in sizes} == sizes
-    assert {row.column_name for row in output.versions("distinct_names").read().collect()} == {"modelo", "fabricante"}
+    fleet = Tables(spark, small_dir).fleet.collect()
+    names = {(column, row[column]) for row in fleet for column in ("manufacturer", "model")}
+    assert_same_rows(output.versions("distinct_names").read(), names)
 
 
 def test_the_forecast_beats_repeating_last_year(spark, rough_dir):

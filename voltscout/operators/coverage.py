@@ -1,36 +1,23 @@
-"""The geography of the network: deserts, sites, corridors, metropolitan areas and where to build."""
+"""Distances between towns and stations: who has charging nearby, and which town a station stands in."""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from voltscout.functions.cells import number
-from voltscout.functions.geo import chord, chord_for, is_located, point_in_space
+from voltscout.functions.geo import is_located
 from voltscout.functions.numeric import percent_of
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import proximity
 from voltscout.operators.cleaning import IS_FAST, located_stations
-from voltscout.operators.groups import broadcast_if_small, look_up, side_by_side, stack
-from voltscout.operators.linking import cube_id, with_component
+from voltscout.operators.groups import broadcast_if_small, look_up, side_by_side
+from voltscout.operators.proximity import POINT, POSITION, positions
 from voltscout.operators.states import IS_KNOWN_STATE, with_state
-from voltscout.workspace import checkpoint, small_table
+from voltscout.workspace import checkpoint
 
 DESERT_KM = 50.0
-SITE_KM = 0.025
-
-_POSITION = ["latitude", "longitude"]
-_POINT = f"{point_in_space()} AS point"
-_PICKS = "pick int, town_id bigint, state string, new_towns bigint, new_population bigint"
-
-
-def positions(rows: DataFrame, **figures: str) -> DataFrame:
-    """One row per distinct position, with its ``point`` and some aggregates of the rows there."""
-    return checkpoint(rows.groupBy(*_POSITION).agg(*named(**figures)).selectExpr("*", _POINT))
 
 
 def town_distances(towns: DataFrame, raw: DataFrame, max_km: float = math.inf, **kinds: str) -> DataFrame:
@@ -40,8 +27,8 @@ def town_distances(towns: DataFrame, raw: DataFrame, max_km: float = math.inf, *
     """
     stations = positions(located_stations(raw), **{name: f"bool_or({test})" for name, test in kinds.items()})
     targets = stations.unpivot("point", list(kinds), "kind", "value").where("value")
-    places = towns.where(is_located()).selectExpr("town_id", "state_name AS state", "population", *_POSITION)
-    queries = places.selectExpr("town_id", _POINT, f"explode(array({literals(kinds)})) AS kind")
+    places = towns.where(is_located()).selectExpr("town_id", "state_name AS state", "population", *POSITION)
+    queries = places.selectExpr("town_id", POINT, f"explode(array({literals(kinds)})) AS kind")
     distances = proximity.nearest(queries, targets, max_km, ["kind"]).selectExpr(
         "town_id", *(f"IF(kind = {literal(name)}, distance_km, NULL) AS {name}" for name in kinds)
     )
@@ -73,139 +60,15 @@ def people_in_reach(towns: DataFrame, raw: DataFrame, radii_km: Sequence[float])
 def with_nearest_town(rows: DataFrame, towns: DataFrame, max_km: float) -> DataFrame:
     """Add the nearest ``town`` (a struct) and its ``distance_km``; both are null beyond ``max_km``."""
     targets = positions(towns.where(is_located()), value="min((town_id, state_name, population))")
-    queries = rows.where(is_located()).select(*_POSITION).distinct().selectExpr("*", _POINT)
-    found = proximity.nearest(queries, targets, max_km).selectExpr(*_POSITION, "value AS town", "distance_km")
-    return look_up(rows, found, _POSITION, "left")
+    queries = rows.where(is_located()).select(*POSITION).distinct().selectExpr("*", POINT)
+    found = proximity.nearest(queries, targets, max_km).selectExpr(*POSITION, "value AS town", "distance_km")
+    return look_up(rows, found, POSITION, "left")
 
 
 def recover_states(raw: DataFrame, aliases: DataFrame, towns: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Give each located station of unknown state the state of the nearest town within ``max_km``."""
     stateless = with_state(raw, broadcast_if_small(aliases)).where(f"NOT {IS_KNOWN_STATE}")
-    stations = checkpoint(located_stations(stateless).select("id", *_POSITION))
+    stations = checkpoint(located_stations(stateless).select("id", *POSITION))
     return with_nearest_town(stations, towns, max_km).selectExpr(
-        "id", *_POSITION, "town.town_id", "town.state_name AS state", "distance_km"
-    )
-
-
-def sites(raw: DataFrame, max_km: float = SITE_KM) -> DataFrame:
-    """Listings merged into physical sites, each named by its southernmost position."""
-    stations = located_stations(raw).selectExpr(*_POSITION, "id", f"{number('power_kw')} AS kw", f"{IS_FAST} AS fast")
-    return _chains(
-        stations, max_km, n_rows="count(*)", ids="count(DISTINCT id)", max_power_kw="max(kw)", has_fast="bool_or(fast)"
-    )
-
-
-def corridors(raw: DataFrame, aliases: DataFrame, hop_km: float = 50.0) -> DataFrame:
-    """Networks of fast chargers that can be crossed in hops of ``hop_km``, with their extent."""
-    stations = with_state(located_stations(raw.where(IS_FAST)), broadcast_if_small(aliases))
-    return _chains(
-        stations.selectExpr(*_POSITION, f"IF({IS_KNOWN_STATE}, state, NULL) AS state"),
-        hop_km,
-        north="max(latitude)",
-        west="min(longitude)",
-        east="max(longitude)",
-        n_rows="count(*)",
-        states="count(DISTINCT state)",
-    )
-
-
-def _chains(stations: DataFrame, max_km: float, **figures: str) -> DataFrame:
-    return (
-        with_component(checkpoint(stations.selectExpr("*", _POINT)), max_km)
-        .groupBy("component")
-        .agg(*named(corner="min((latitude, longitude))", **figures))
-        .select("corner.*", *figures)
-    )
-
-
-def dense_areas(raw: DataFrame, radius_km: float = 2.0, min_rows: int = 20) -> DataFrame:
-    """Areas of high station density, by exact DBSCAN on the globe.
-
-    A row with ``min_rows`` rows within the radius is core. Chains of core rows form the areas, and
-    any other row joins the area of the nearest core row within the radius.
-    """
-    marked = checkpoint(_with_core_flag(positions(located_stations(raw), n_rows="count(*)"), radius_km, min_rows))
-    core = checkpoint(with_component(marked.where("is_core"), radius_km))
-    targets = core.selectExpr("point", "(latitude, longitude, component) AS value")
-    border = proximity.nearest(marked.where("NOT is_core"), targets, radius_km)
-    figures = {
-        "core_rows": "sum(n_rows) FILTER (WHERE is_core)",
-        "n_rows": "sum(n_rows)",
-        "mean_latitude": "sum(latitude * n_rows) / sum(n_rows)",
-        "mean_longitude": "sum(longitude * n_rows) / sum(n_rows)",
-    }
-    return (
-        stack([core, border.select(*marked.columns, "value.component")])
-        .groupBy("component")
-        .agg(*named(corner="min((latitude, longitude)) FILTER (WHERE is_core)", **figures))
-        .select("corner.*", *figures)
-    )
-
-
-def _with_core_flag(places: DataFrame, radius_km: float, min_rows: int) -> DataFrame:
-    """Add ``is_core``. Enough rows in one cube make all of them core, so only the rest count neighbours."""
-    in_cubes = places.selectExpr("*", f"{cube_id(radius_km)} AS cube")
-    full_cubes = in_cubes.groupBy("cube").agg(*named(total="sum(n_rows)")).where(f"total >= {min_rows:d}")
-    known = look_up(in_cubes, full_cubes, ["cube"], "left").drop("cube")
-    targets = places.selectExpr("point", "n_rows AS value")
-    counted = proximity.sum_within(known.where("total IS NULL").drop("total"), targets, radius_km, min_rows)
-    return stack([known.where("total IS NOT NULL"), counted]).selectExpr(
-        *places.columns, f"total >= {min_rows:d} AS is_core"
-    )
-
-
-def site_new_stations(
-    towns: DataFrame, raw: DataFrame, picks: int = 10, reach_km: float = DESERT_KM, shortlist: int = 200
-) -> DataFrame:
-    """Pick desert towns one by one, each bringing the most uncovered people within ``reach_km``.
-
-    A town's gain can only fall as others are picked. So one search ranks all towns, and picks are
-    made among the ``shortlist`` best for as long as the winner still beats the earlier gain of the
-    best town outside it; only then is the search repeated. The picks are exactly the greedy ones.
-    """
-    desert = town_distances(towns, raw, reach_km, nearest_km="true").where("nearest_km IS NULL")
-    places = positions(
-        desert,
-        town_id="min(town_id)",
-        state="min_by(state, town_id)",
-        n_towns="count(*)",
-        value="sum(greatest(population, 0))",
+        "id", *POSITION, "town.town_id", "town.state_name AS state", "distance_km"
     )
-    uncovered, chosen = places, []
-    while len(chosen) < picks:
-        gains = proximity.sum_within(places.select("town_id", "state", "point"), uncovered, reach_km)
-        ranked = gains.orderBy(F.desc("total"), "town_id").take(shortlist + 1)
-        if not ranked:
-            break
-        candidates, outsiders = ranked[:shortlist], ranked[shortlist:]
-        points = ", ".join(
-            f"named_struct('x', {literal(x)}, 'y', {literal(y)}, 'z', {literal(z)}, 'place', {place})"
-            for place, (x, y, z) in enumerate(candidate.point for candidate in candidates)
-        )
-        in_reach = f"filter(array({points}), c -> {chord('point', 'c')} <= {literal(chord_for(reach_km))}).place"
-        reached = uncovered.withColumn("reached_by", F.expr(in_reach))
-        # n circles cut the globe into at most n * n + 1 patches, however many towns there are.
-        patches = reached.groupBy("reached_by").agg(*named(towns="sum(n_towns)", people="sum(value)")).collect()
-
-        taken = _greedy_picks(candidates, outsiders, patches, picks - len(chosen))
-        chosen += [(candidates[place].town_id, candidates[place].state, *gain) for place, gain in taken.items()]
-        if len(chosen) < picks:
-            uncovered = checkpoint(reached.where(f"NOT arrays_overlap(reached_by, array({literals(taken)}))"))
-    return small_table(towns.sparkSession, [(pick, *row) for pick, row in enumerate(chosen, 1)], _PICKS)
-
-
-def _greedy_picks(
-    candidates: list[Row], outsiders: list[Row], patches: list[Row], wanted: int
-) -> dict[int, tuple[int, int]]:
-    """The places in ``candidates`` that are certain to be picked next, with their towns and people."""
-    taken = {}
-    while len(taken) < wanted:
-        gains = Counter()
-        for patch in patches:
-            gains.update(dict.fromkeys(patch.reached_by, patch.people))
-        loss, town_id, best = min((-gains[place], town.town_id, place) for place, town in enumerate(candidates))
-        if loss == 0 or any((-town.total, town.town_id) < (loss, town_id) for town in outsiders):
-            break
-        taken[best] = (sum(patch.towns for patch in patches if best in patch.reached_by), gains[best])
-        patches = [patch for patch in patches if best not in patch.reached_by]
-    return taken

@@ -13,7 +13,7 @@ from voltscout.functions.sql import literals, named
 from voltscout.functions.text import base_name
 from voltscout.operators import report, scoring
 from voltscout.operators.cleaning import clean_fleet, in_country
-from voltscout.operators.groups import first_row, stack
+from voltscout.operators.groups import first_row, look_up, spread, stack
 from voltscout.operators.sales import month_rows
 from voltscout.sources import landed
 from voltscout.sources.layouts import FLEET, LAYOUTS, SALES, STATIONS
@@ -59,7 +59,7 @@ def missing_inputs(chosen: DataFrame) -> DataFrame:
 def consumed_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """The chosen files, with their text, of the deliveries that have all three inputs."""
     complete = chosen.join(missing_inputs(chosen), _BY, "left_anti")
-    return complete.join(files.select("file_id", "file_text"), "file_id")
+    return look_up(spread(files.select("file_id", "file_text")), complete, ["file_id"])
 
 
 def report_deliveries(files: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -95,5 +95,5 @@ def _figures(opened: DataFrame, aliases: DataFrame) -> DataFrame:
         .groupBy(*_BY, "month_idx")
         .agg(*named(month="max(month)", units=nearest_whole("coalesce(sum(units), 0D)")))
     )
-    metrics = scoring.state_metrics(scoring.tally_places(stations, aliases, _BY), _BY)
-    return report.headline_figures(fleet, yearly, monthly, stations, scoring.ranking(metrics, _BY, limit=1), _BY)
+    metrics = checkpoint(scoring.state_metrics(scoring.tally_places(stations, aliases, _BY), _BY))
+    return report.headline_figures(fleet, yearly, monthly, metrics, scoring.ranking(metrics, _BY, limit=1), _BY)

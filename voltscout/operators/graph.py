@@ -22,11 +22,12 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_ROWS) -> DataF
 
     The edges are cut into ranges of about ``task_edges`` and each range is contracted on its own.
     Only nodes that occur in several ranges leave edges behind, and that much smaller graph is
-    solved the same way. The number of passes does not depend on the length of a chain.
+    solved the same way. A chain within one range collapses at once, however long it is.
     """
     edges = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
     load = edges.count() / task_edges
-    ranges = math.ceil(max(min(load, max(edges.sparkSession.sparkContext.defaultParallelism, 2)), load / _MAX_STRETCH))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    ranges = math.ceil(max(min(load, cores), load / _MAX_STRETCH))
     schema = "node bigint, component bigint"
     if ranges <= 1:
         return checkpoint(edges.repartition(1).mapInArrow(_contract, schema))

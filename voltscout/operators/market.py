@@ -30,12 +30,11 @@ def best_sellers(fleet: DataFrame, name: str, k: int, by: Keys = ()) -> DataFram
     return top_k(sums, k, [F.desc("units"), name], by).select(*by, "rank", name, "units")
 
 
-def scaled_best_sellers(fleet: DataFrame, name: str, k: int) -> DataFrame:
-    """``best_sellers`` with their units ``scaled`` from 0 for the last to 1 for the first."""
-    kept = Window.partitionBy()
+def with_scaled_units(top: DataFrame, by: Keys = ()) -> DataFrame:
+    """Add to a top list its units ``scaled`` from 0 for the last to 1 for the first, or 0 if all are equal."""
+    kept = Window.partitionBy(*by)
     least, greatest = F.min("units").over(kept), F.max("units").over(kept)
-    scaled = F.coalesce(F.try_divide(F.col("units") - least, greatest - least), F.lit(0.0))
-    return best_sellers(fleet, name, k).withColumn("scaled", scaled)
+    return top.withColumn("scaled", F.coalesce(F.try_divide(F.col("units") - least, greatest - least), F.lit(0.0)))
 
 
 def largest_rows(fleet: DataFrame, k: int = TOP_MODELS, by: Keys = ()) -> DataFrame:

@@ -6,7 +6,7 @@ same search, run on these summaries, tells which few pages can matter to a query
 are then cogrouped with just those pages. A task sees a bounded number of both: pages that many
 queries need are salted.
 
-All inputs have a ``point`` column from ``geo.point_in_space``, and targets have distinct points.
+Queries and targets have a ``point`` column, and those of the targets are distinct, as from ``positions``.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voltscout.functions.geo import AXES, chord_for, great_circle_km, z_order
+from voltscout.functions.geo import AXES, chord_for, great_circle_km, point_in_space, z_order
 from voltscout.functions.sql import literal, named
 from voltscout.operators import boxes
 from voltscout.operators.groups import Keys, broadcast_if_small, shuffle_tasks, stack
 from voltscout.workspace import checkpoint
 
+POSITION = ("latitude", "longitude")
+POINT = f"{point_in_space()} AS point"
+
 
 class Sizes(NamedTuple):
     """How a search divides its work."""
@@ -40,6 +43,11 @@ class Sizes(NamedTuple):
 DEFAULT_SIZES = Sizes()
 
 
+def positions(rows: DataFrame, **figures: str) -> DataFrame:
+    """One row per distinct position, with its ``point`` and some aggregates of the rows there."""
+    return checkpoint(rows.groupBy(*POSITION).agg(*named(**figures)).selectExpr("*", POINT))
+
+
 def nearest(
     queries: DataFrame, targets: DataFrame, max_km: float = math.inf, by: Keys = (), sizes: Sizes = DEFAULT_SIZES
 ) -> DataFrame:

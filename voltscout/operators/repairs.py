@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltscout.functions.geo import is_located, point_in_space
+from voltscout.functions.geo import is_located
 from voltscout.functions.sql import literal, named
 from voltscout.operators import scoring
+from voltscout.operators.areas import SITE_KM
 from voltscout.operators.cleaning import with_position
-from voltscout.operators.coverage import SITE_KM, with_nearest_town
+from voltscout.operators.coverage import with_nearest_town
 from voltscout.operators.groups import broadcast_if_small, first_row, in_sequence, look_up, side_by_side, stack
 from voltscout.operators.linking import with_component
+from voltscout.operators.proximity import POINT, POSITION
 from voltscout.operators.states import with_state
 from voltscout.workspace import checkpoint
 
@@ -23,26 +25,24 @@ SLIPS = {
     "both_signs": ("-latitude", "-longitude"),
 }
 
-_POSITION = ["latitude", "longitude"]
-
 
 def misplaced_stations(raw: DataFrame, towns: DataFrame, remote_km: float = 300.0, fix_km: float = 50.0) -> DataFrame:
     """The located stations with no town within ``remote_km``, and the ``slip`` that probably put them there.
 
     A slip is proposed, with the corrected position, if undoing it brings a town within ``fix_km``.
     """
-    stations = checkpoint(with_position(raw).where(is_located()).select("id", *_POSITION))
+    stations = checkpoint(with_position(raw).where(is_located()).select("id", *POSITION))
     remote = checkpoint(with_nearest_town(stations, towns, remote_km).where("town IS NULL").select(*stations.columns))
     guesses = ", ".join(
         f"struct({order} AS preference, {literal(slip)} AS slip, {north} AS latitude, {east} AS longitude)"
         for order, (slip, (north, east)) in enumerate(SLIPS.items())
     )
-    tried = remote.select(*_POSITION).distinct().selectExpr("struct(*) AS listed", f"inline(array({guesses}))")
+    tried = remote.select(*POSITION).distinct().selectExpr("struct(*) AS listed", f"inline(array({guesses}))")
     plausible = with_nearest_town(tried, towns, fix_km).where("town IS NOT NULL")
     fixes = first_row(plausible, ["preference"], ["listed"]).selectExpr(
         "listed.*", "slip", "latitude AS fixed_latitude", "longitude AS fixed_longitude", "town.town_id"
     )
-    return look_up(remote, fixes, _POSITION, "left")
+    return look_up(remote, fixes, POSITION, "left")
 
 
 def repaired_ranking(raw: DataFrame, aliases: DataFrame, towns: DataFrame, state_km: float = 50.0) -> DataFrame:
@@ -53,14 +53,14 @@ def repaired_ranking(raw: DataFrame, aliases: DataFrame, towns: DataFrame, state
     """
     stations = checkpoint(
         with_state(with_position(raw), broadcast_if_small(aliases)).select(
-            "state", "matched_by", *_POSITION, *named(**scoring.TRAITS)
+            "state", "matched_by", *POSITION, *named(**scoring.TRAITS)
         )
     )
     doubtful = with_nearest_town(stations.where("matched_by <> 'alias'"), towns, state_km)
     recovered = doubtful.withColumn("state", F.coalesce("town.state_name", "state")).select(*stations.columns)
     restated = stack([stations.where("matched_by = 'alias'"), recovered])
 
-    placed = checkpoint(restated.where(is_located()).selectExpr("*", f"{point_in_space()} AS point"))
+    placed = checkpoint(restated.where(is_located()).selectExpr("*", POINT))
     best_listing = [F.desc("has_id"), F.desc("kw"), F.desc("is_fast"), "state"]
     sites = first_row(with_component(placed, SITE_KM), best_listing, ["component"])
     repaired = stack([sites, restated.where(f"NOT {is_located()}")])

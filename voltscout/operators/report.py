@@ -105,14 +105,14 @@ class Provenance:
 
 
 def headline_figures(
-    fleet: DataFrame, yearly: DataFrame, monthly: DataFrame, stations: DataFrame, ranked: DataFrame, by: Keys = ()
+    fleet: DataFrame, yearly: DataFrame, monthly: DataFrame, metrics: DataFrame, ranked: DataFrame, by: Keys = ()
 ) -> DataFrame:
     """The headline figures, and the few more that the narrative quotes, in one row per group."""
     parts = [
         market.summary(fleet, by),
         sales.compound_growth(yearly, by).selectExpr(*by, "cagr AS growth_cagr", "first_units", "last_units"),
         sales.best_month(monthly, by).selectExpr(*by, "month AS best_month", "units AS best_month_units"),
-        stations.groupBy(*by).agg(*named(br_station_count="count(*)")),
+        metrics.groupBy(*by).agg(*named(br_station_count="sum(n_rows)")),
         recommended_state(ranked, by),
     ]
     return side_by_side(parts, by)
@@ -176,18 +176,22 @@ class Report:
         self.fleet = clean_fleet(raw_fleet)
         self.yearly = clean_sales(raw_sales, months=months)
         self.monthly = sales.month_totals(self.yearly, months=months)
-        self.stations = in_country(raw_stations)
-        self.aliases = aliases
+        self.tallies = scoring.tally_places(in_country(raw_stations), aliases)
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        """The metrics of all states."""
+        return checkpoint(scoring.state_metrics(self.tallies))
 
     @cached_property
     def ranked(self) -> DataFrame:
         """The best states."""
-        return checkpoint(scoring.ranking(scoring.state_metrics(scoring.tally_places(self.stations, self.aliases))))
+        return checkpoint(scoring.ranking(self.metrics))
 
     @cached_property
     def figures(self) -> DataFrame:
         """One row of all single figures."""
-        return with_defaults(headline_figures(self.fleet, self.yearly, self.monthly, self.stations, self.ranked))
+        return with_defaults(headline_figures(self.fleet, self.yearly, self.monthly, self.metrics, self.ranked))
 
     def kpis(self) -> DataFrame:
         """One row of the 13 headline figures."""

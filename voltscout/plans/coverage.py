@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscout.operators import coverage, repairs
-from voltscout.operators.coverage import DESERT_KM, SITE_KM
+from voltscout.operators import areas, coverage, repairs, siting
+from voltscout.operators.areas import SITE_KM
+from voltscout.operators.coverage import DESERT_KM
 from voltscout.sources.tables import Tables
 
 
@@ -26,7 +27,7 @@ def population_coverage(spark: SparkSession, data_dir: str, radii_km: Sequence[f
 def new_station_siting(spark: SparkSession, data_dir: str, picks: int = 10, reach_km: float = DESERT_KM) -> DataFrame:
     """The desert towns in which new stations would bring charging within reach of the most people."""
     tables = Tables(spark, data_dir)
-    return coverage.site_new_stations(tables.towns, tables.brazilian_stations, picks, reach_km)
+    return siting.site_new_stations(tables.towns, tables.brazilian_stations, picks, reach_km)
 
 
 def state_from_coordinates(spark: SparkSession, data_dir: str, max_km: float = 50.0) -> DataFrame:
@@ -37,7 +38,7 @@ def state_from_coordinates(spark: SparkSession, data_dir: str, max_km: float = 5
 
 def station_sites(spark: SparkSession, data_dir: str, max_km: float = SITE_KM) -> DataFrame:
     """Listings that stand metres apart merged into physical sites, which exposes double counts."""
-    return coverage.sites(Tables(spark, data_dir).brazilian_stations, max_km)
+    return areas.sites(Tables(spark, data_dir).brazilian_stations, max_km)
 
 
 def misplaced_stations(spark: SparkSession, data_dir: str, remote_km: float = 300.0) -> DataFrame:
@@ -55,9 +56,9 @@ def repaired_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def charging_corridors(spark: SparkSession, data_dir: str, hop_km: float = 50.0) -> DataFrame:
     """The networks of fast chargers that can be crossed in short hops."""
     tables = Tables(spark, data_dir)
-    return coverage.corridors(tables.brazilian_stations, tables.aliases, hop_km)
+    return areas.corridors(tables.brazilian_stations, tables.aliases, hop_km)
 
 
 def metro_density_clusters(spark: SparkSession, data_dir: str, radius_km: float = 2.0, min_rows: int = 20) -> DataFrame:
     """Metropolitan charging areas outlined by station density, of any number and shape."""
-    return coverage.dense_areas(Tables(spark, data_dir).brazilian_stations, radius_km, min_rows)
+    return areas.dense_areas(Tables(spark, data_dir).brazilian_stations, radius_km, min_rows)

@@ -43,7 +43,7 @@ def top_manufacturers(spark: SparkSession, data_dir: str, k: int = CHART_MANUFAC
 
 def minmax_scale(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The largest manufacturers with their units rescaled to 0..1, to colour a chart by."""
-    return market.scaled_best_sellers(Tables(spark, data_dir).fleet, "manufacturer", k)
+    return market.with_scaled_units(top_manufacturers(spark, data_dir, k))
 
 
 def top_models_grouped(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

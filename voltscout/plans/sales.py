@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltscout.functions.sql import literal
 from voltscout.operators import market, prediction, quality, sales, sketches
-from voltscout.operators.groups import in_sequence, stack
+from voltscout.operators.groups import in_sequence, stack, top_k
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
+from voltscout.workspace import checkpoint
 
 _SHEET = ["sheet_id"]
 
@@ -80,20 +81,18 @@ def sales_trends_study(spark: SparkSession, data_dir: str, output_dir: str | Non
     Also writes a preview and a profile of both inputs, and the distinct names in the fleet.
     """
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    inputs = {name: tables.raw(name) for name in ("vehicle_fleet", "national_sales")}
-    for name, raw in inputs.items():
+    for name in ("vehicle_fleet", "national_sales"):
+        raw = tables.raw(name)
         output.versions(f"{name}_preview").write(quality.preview(raw))
         output.versions(f"{name}_profile").write(quality.profile(raw))
-    names = quality.distinct_values(inputs["vehicle_fleet"], ["fabricante", "modelo"])
-    output.versions("distinct_names").write(names)
-
-    sections = [
-        market.scaled_best_sellers(tables.fleet, name, k).selectExpr(
-            f"{literal(name)} AS section", "rank AS position", f"{name} AS label", "units", "scaled"
-        )
-        for name in ("manufacturer", "model")
-    ]
+
+    names = tables.fleet.unpivot("quantity", ["manufacturer", "model"], "section", "label")
+    sums = checkpoint(market.units_by(names, "section", "label"))
+    output.versions("distinct_names").write(sums.drop("units"))
+    leaders = top_k(sums.where("label IS NOT NULL"), k, [F.desc("units"), "label"], ["section"])
     years = in_sequence(sales.finished_years(tables.national_sales), ["year", "total"]).selectExpr(
-        "'year' AS section", "int(rank) AS position", "string(year) AS label", "total AS units"
+        "'year' AS section", "rank", "string(year) AS label", "total AS units"
+    )
+    return stack([market.with_scaled_units(leaders, ["section"]), years]).selectExpr(
+        "section", "int(rank) AS position", "label", "units", "scaled"
     )
-    return stack([*sections, years])
