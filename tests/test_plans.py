@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, rows
 from voltscout import workspace
 from voltscout.plans import cleaning, files, ranking, report, sales
 from voltscout.plans.catalog import jobs
@@ -34,6 +34,23 @@ def test_the_report_is_assembled_without_python_or_products(spark, small_dir):
     assert not re.search("Python|Pandas|NestedLoop|Cartesian", physical_plan(report.analysis_report(spark, small_dir)))
 
 
+@pytest.mark.parametrize("name", ["top_states", "kmeans_fit", "charging_corridors", "station_map_sample"])
+def test_jobs_survive_losing_everything_that_executors_hold(spark, small_dir, monkeypatch, name):
+    expected = jobs()[name](spark, small_dir)
+    context, reliable_checkpoint = spark.sparkContext._jsc, type(expected).checkpoint
+
+    def checkpoint_and_lose_executors(table):
+        saved = reliable_checkpoint(table)
+        runtime = context.sc().env()
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        for cached_id in context.getPersistentRDDs():
+            runtime.blockManager().master().removeRdd(cached_id, True)
+        return saved
+
+    monkeypatch.setattr(type(expected), "checkpoint", checkpoint_and_lose_executors)
+    assert_same_rows(jobs()[name](spark, small_dir), rows(expected))
+
+
 def test_the_guide_describes_every_job():
     guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
     assert re.findall(r"^### (\w+)$", guide, re.MULTILINE) == list(jobs())

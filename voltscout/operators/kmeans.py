@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from voltscout.functions.sql import literal, literals, named
-from voltscout.operators.groups import broadcast_if_small, look_up, stack
+from voltscout.operators.groups import look_up, stack
 from voltscout.workspace import cached, checkpoint
 
 STARTS = 10
@@ -31,8 +31,8 @@ _SPACINGS = tuple(2.0**power for power in (20, 4, 0, -1, -2, -3, -4, -5, -6, -8,
 # A model is finished only if another step would lower its inertia by less than this fraction.
 _MIN_GAIN = 0.001
 _MAX_STEPS = 300
-# A model takes about a kilobyte.
-_BROADCAST_MODELS = 20_000
+# The models of a group take a few kilobytes.
+_BROADCAST_GROUPS = 5_000
 
 _BLOCKS = "group string, block binary"
 _PARTIALS = (
@@ -91,9 +91,9 @@ def refine(points: DataFrame, centres: np.ndarray, steps: int) -> list[tuple[np.
     """
     with cached(points.selectExpr("'' AS group", "*").mapInPandas(_to_blocks, _BLOCKS)) as blocks:
         for step in range(steps + 1):
-            model = ", ".join(f"array({literals(centre)})" for centre in centres)
-            with_model = blocks.selectExpr("*", f"{len(centres)} AS k", f"array({model}) AS centres")
-            found = {row.cluster: row for row in _measure(with_model, centres.shape[1]).collect()}
+            listed = ", ".join(f"array({literals(centre)})" for centre in centres)
+            models = f"array(struct({len(centres)} AS k, array({listed}) AS centres)) AS models"
+            found = {row.cluster: row for row in _measure(blocks.selectExpr("*", models), centres.shape[1]).collect()}
             moved = np.array([found[i].mean if i in found else centre for i, centre in enumerate(centres)])
             if step == steps or np.array_equal(moved, centres):
                 break
@@ -104,28 +104,33 @@ def refine(points: DataFrame, centres: np.ndarray, steps: int) -> list[tuple[np.
 
 def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -> DataFrame:
     """The mean and ``weight`` of the points in each cell of each group's grid."""
-    cell = f"xxhash64({', '.join(f'floor({name} / spacing)' for name in features)})"
+
+    def cell(spacing: str) -> str:
+        return f"xxhash64({', '.join(f'floor({name} / {spacing})' for name in features)})"
+
+    coarsest, *finer = map(literal, _SPACINGS)
+    affordable = (
+        f"IF(approx_count_distinct(cell_{i}, 0.15) <= {grid_cells:d}, {spacing}, NULL)"
+        for i, spacing in enumerate(finer)
+    )
     spacings = (
-        points.selectExpr("*", f"explode(array({literals(_SPACINGS)})) AS spacing")
-        .groupBy("group", "spacing")
-        .agg(*named(cells=f"approx_count_distinct({cell}, 0.1)"))
-        .where(f"cells <= {grid_cells:d} OR spacing = {literal(_SPACINGS[0])}")
+        points.selectExpr("group", *(f"{cell(spacing)} AS cell_{i}" for i, spacing in enumerate(finer)))
         .groupBy("group")
-        .agg(*named(spacing="min(spacing)"))
+        .agg(*named(spacing=f"least({coarsest}, {', '.join(affordable)})"))
     )
     # Clamping makes the mean of equal values exact.
     means = {name: f"least(greatest(avg({name}), min({name})), max({name}))" for name in features}
     return (
         look_up(points, spacings, ["group"])
-        .groupBy("group", *named(cell=cell))
+        .groupBy("group", *named(cell=cell("spacing")))
         .agg(*named(weight="count(*)", **means))
     )
 
 
 def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFrame:
     """Measure each model's ``clusters`` on all points; give its next ``centres``, their ``shift`` and ``gain``."""
-    models = broadcast_if_small(models.select("group", "k", "centres"), _BROADCAST_MODELS)
-    clusters = _measure(blocks.join(models, "group"), dimensions)
+    per_group = models.groupBy("group").agg(*named(models="collect_list((k, centres))"))
+    clusters = _measure(look_up(blocks, per_group, ["group"], max_rows=_BROADCAST_GROUPS), dimensions)
     # A cluster that lost its points, or that the grid could not seed, restarts at a far point.
     spares = "sort_array(collect_list(far) FILTER (WHERE far.farthest > 0), false).outlier"
     moved = " + ".join(f"pow(mean[{axis}] - centre[{axis}], 2)" for axis in range(dimensions))
@@ -139,11 +144,11 @@ def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFr
     )
 
 
-def _measure(blocks_with_centres: DataFrame, dimensions: int) -> DataFrame:
+def _measure(blocks_with_models: DataFrame, dimensions: int) -> DataFrame:
     """The size, inertia, mean and farthest point of every cluster that has points."""
     mean = ", ".join(f"centre[{axis}] + sum(offsets[{axis}]) / sum(n)" for axis in range(dimensions))
     return (
-        blocks_with_centres.mapInPandas(_measure_blocks, _PARTIALS)
+        blocks_with_models.mapInPandas(_measure_blocks, _PARTIALS)
         .groupBy("group", "k", "cluster", "centre")
         .agg(*named(n="sum(n)", inertia="sum(inertia)", mean=f"array({mean})", far="max((farthest, outlier))"))
     )
@@ -158,19 +163,24 @@ def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _measure_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        partials = []
-        for row in batch.itertuples():
-            centres = np.stack(row.centres)
-            places = np.frombuffer(row.block).reshape(centres.shape[1], -1)
-            distances = _squared_distances(places, centres)
-            labels = distances.argmin(axis=0)
-            for cluster in np.flatnonzero(np.bincount(labels)):
-                members = np.flatnonzero(labels == cluster)
-                own, costs, centre = places.take(members, 1), distances[cluster, members], centres[cluster]
-                totals = (len(members), (own - centre[:, None]).sum(axis=1), costs.sum())
-                farthest = (costs.max(), own[:, costs.argmax()].copy())
-                partials.append((row.group, row.k, cluster, centre, *totals, *farthest))
-        yield pd.DataFrame(partials)
+        yield pd.DataFrame(
+            (row.group, model["k"], *partial)
+            for row in batch.itertuples()
+            for model in row.models
+            for partial in _cluster_sums(row.block, np.stack(model["centres"]))
+        )
+
+
+def _cluster_sums(block: bytes, centres: np.ndarray) -> Iterator[tuple]:
+    """One block's part of each cluster that has points in it, as in ``_PARTIALS``."""
+    places = np.frombuffer(block).reshape(centres.shape[1], -1)
+    distances = _squared_distances(places, centres)
+    labels = distances.argmin(axis=0)
+    for cluster in np.flatnonzero(np.bincount(labels)):
+        members = np.flatnonzero(labels == cluster)
+        own, costs, centre = places.take(members, 1), distances[cluster, members], centres[cluster]
+        offsets, outlier = (own - centre[:, None]).sum(axis=1), own[:, costs.argmax()].copy()
+        yield cluster, centre, len(members), offsets, costs.sum(), costs.max(), outlier
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
