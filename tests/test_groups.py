@@ -36,7 +36,7 @@ def test_sequences_are_right_whether_or_not_groups_are_split(spark, uncoalesced,
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_look_up_equals_a_plain_join(spark, without_auto_broadcast, how):
     left = spark.range(3000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS k")
-    right = spark.range(0, 3000, 2).selectExpr("id AS k", "explode(array('a', 'b')) AS name")
+    right = spark.range(0, 3000, 2).selectExpr("int(id) AS k", "explode(array('a', 'b')) AS name")
     assert_same_rows(groups.look_up(left, right, ["k"], how, max_rows=10), rows(left.join(right, "k", how)))
 
 
@@ -76,6 +76,11 @@ def test_only_a_counted_small_table_is_broadcast(spark, without_auto_broadcast):
     assert "Broadcast" not in plan(19)
 
 
+def test_a_few_rows_of_long_text_are_not_broadcast(spark, without_auto_broadcast):
+    wordy = spark.range(20).selectExpr("id", "repeat(string(id), 1000000) AS text")
+    assert "Broadcast" not in physical_plan(spark.range(50).join(groups.broadcast_if_small(wordy), "id"))
+
+
 @pytest.mark.parametrize("task_edges", [150, 100_000])
 def test_components_of_long_shuffled_chains_and_a_star(spark, task_edges):
     nodes = random.Random(2).sample(range(-5000, 5000), 1200)

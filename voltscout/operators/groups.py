@@ -16,8 +16,9 @@ Order = Sequence[Column | str]
 
 # The most rows of one group that a single task is asked to sort or write.
 TASK_ROWS = 100_000
-# The most rows of a narrow table that are copied to every executor, about 20 MB.
+# The most rows, and the most bytes of text in them, that are copied to every executor.
 BROADCAST_ROWS = 100_000
+BROADCAST_TEXT_BYTES = 16 * 2**20
 # The largest k for which Spark trims the groups of a ranking window before the shuffle.
 _TRIMMED_K = 1000
 
@@ -53,9 +54,11 @@ def look_up(
     the keys that would overfill a task, and these are salted across all tasks.
     """
     table = checkpoint(table)
-    if table.count() <= max_rows:
+    if _is_small(table, max_rows):
         return join_groups(rows, F.broadcast(table), by, how)
-    tasks, key = shuffle_tasks(rows), f"xxhash64({', '.join(map(identifier, by))})"
+    # Both sides must agree on what is hot, so they hash their keys as the same types.
+    typed_keys = (f"try_cast({identifier(name)} AS {kind})" for name, kind in rows.dtypes if name in by)
+    tasks, key = shuffle_tasks(rows), f"xxhash64({', '.join(typed_keys)})"
     [hot] = rows.selectExpr(f"{key} AS key").freqItems(["key"], support=max(0.5 / tasks, 1e-4)).first()
     salts = f"IF({key} IN ({literals(hot or [None])}), {tasks}, 1)"
     # Equal rows have equal hashes, so the salt comes from where a row is and not from what it holds.
@@ -97,7 +100,13 @@ def first_row(rows: DataFrame, order: Order, by: Keys = ()) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``rows`` for a broadcast join if a count proves it small, and for a sort-merge join if not."""
-    return rows.hint("broadcast" if rows.count() <= max_rows else "merge")
+    return rows.hint("broadcast" if _is_small(rows, max_rows) else "merge")
+
+
+def _is_small(rows: DataFrame, max_rows: int) -> bool:
+    texts = "".join(f", string({identifier(name)})" for name, kind in rows.dtypes if "string" in kind)
+    count, text_bytes = rows.selectExpr("count(*)", f"coalesce(sum(octet_length(concat_ws(''{texts}))), 0)").first()
+    return count <= max_rows and text_bytes <= BROADCAST_TEXT_BYTES
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -53,41 +53,38 @@ def open_files(files: DataFrame) -> DataFrame:
     Adds ``kind``, ``raw_header``, ``header``, the data ``records`` as arrays of cells, an
     ``outcome`` (ignored, unreadable, missing_column or loaded) and the ``reason`` for a rejection.
     """
+    header = _per_layout(
+        lambda layout: f"transform(raw_header, name -> {stripped('name')})" if layout.strip_header else "raw_header"
+    )
+    required = _per_layout(lambda layout: f"array({literals(layout.required)})")
+    damage = """CASE WHEN size(cells) = 0 THEN 'no header' WHEN cut_off THEN 'unclosed quote'
+                     WHEN exists(cells, record -> size(record) > size(header))
+                     THEN 'record longer than the header' END"""
+    outcome = """CASE WHEN kind = 'other' THEN 'ignored' WHEN damage IS NOT NULL THEN 'unreadable'
+                      WHEN size(absent) > 0 THEN 'missing_column' ELSE 'loaded' END"""
+    reason = "coalesce(damage, IF(size(absent) > 0, 'missing columns: ' || array_join(absent, ', '), NULL))"
+    return (
+        _split(files)
+        .selectExpr("*", "get(cells, 0) AS raw_header", "slice(cells, 2, size(cells)) AS records")
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("*", f"array_except({required}, header) AS absent", f"{damage} AS damage")
+        .selectExpr("* EXCEPT (cells, cut_off, absent, damage)", f"{outcome} AS outcome", f"{reason} AS reason")
+    )
+
+
+def _split(files: DataFrame) -> DataFrame:
+    """Add each file's ``kind``, the ``cells`` of all its lines, and whether it is ``cut_off`` inside a quote."""
     kind = _per_layout(lambda layout: literal(layout.kind))
     lines = f"array_remove(regexp_extract_all(file_text, {_RECORD}), '')"
     contents = (
         f"struct(transform(lines, line -> {_fields('line')}) AS cells, "
         f"try_element_at(lines, -1) RLIKE {_ENDS_IN_OPEN_QUOTE} AS cut_off)"
     )
-    header = _per_layout(
-        lambda layout: f"transform(raw_header, name -> {stripped('name')})" if layout.strip_header else "raw_header"
-    )
-    required = _per_layout(lambda layout: f"array({literals(layout.required)})")
     return (
         files.selectExpr("*", f"coalesce({kind}, 'other') AS kind")
         .selectExpr("*", f"IF(kind = 'other', NULL, {lines}) AS lines")
         # A generator keeps later filters from being pushed down with a copy of the splitting.
-        .selectExpr("*", f"inline(array({contents}))")
-        .selectExpr("*", "get(cells, 0) AS raw_header")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr(
-            "*",
-            f"array_except({required}, header) AS absent",
-            """CASE WHEN size(cells) = 0 THEN 'no header'
-                    WHEN cut_off THEN 'unclosed quote'
-                    WHEN exists(cells, record -> size(record) > size(header))
-                    THEN 'record longer than the header' END AS damage""",
-        )
-        .selectExpr(
-            *files.columns,
-            "kind",
-            "raw_header",
-            "header",
-            "slice(cells, 2, size(cells)) AS records",
-            """CASE WHEN kind = 'other' THEN 'ignored' WHEN damage IS NOT NULL THEN 'unreadable'
-                    WHEN size(absent) > 0 THEN 'missing_column' ELSE 'loaded' END AS outcome""",
-            "coalesce(damage, IF(size(absent) > 0, 'missing columns: ' || array_join(absent, ', '), NULL)) AS reason",
-        )
+        .selectExpr("* EXCEPT (lines)", f"inline(array({contents}))")
     )
 
 
