@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltscout.functions.sql import literals
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _checkpoints: WeakSet[DataFrame] = WeakSet()
 
@@ -38,14 +39,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from that copy, unless it is such a copy."""
+    """Compute ``rows`` once into the shared folder and continue from that copy, unless it is such a copy.
+
+    The copy needs none of the shuffles that led to it, so Spark may free their disk space at once.
+    """
     if rows not in _checkpoints:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        with setting(rows.sparkSession, _RELEASE_SHUFFLES_SETTING, "true"):
+            rows = rows.checkpoint()
         _checkpoints.add(rows)
     return rows
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of constants. Unlike ``createDataFrame``, reading them starts no Python workers."""
     structs = ", ".join(f"struct({literals(row)})" for row in rows)
