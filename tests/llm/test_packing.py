@@ -12,7 +12,7 @@ from voltscout.llm import jobs, packing
 from voltscout.llm.texts import Texts
 from voltscout.llm.tokenizing import Encoder
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "'s", "é", "😀", "the", "1", "."]
+FRAGMENTS = [*"  \n\t\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\x85\x1c\x00é😀1.", "'s", "the"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -64,7 +64,9 @@ def test_formats_match_like_plain_patterns():
     assert {kind for own in found for kind, *_ in own} == set(PATTERNS)
 
 
-@pytest.mark.parametrize(("skips", "fixed", "error"), [([], [], 1e-5), ([(0, 5)], [3], 1e-5), ([(0, 5), (1, 6)], [], 0.03)])
+@pytest.mark.parametrize(
+    ("skips", "fixed", "error"), [([], [], 1e-5), ([(0, 5)], [3], 1e-5), ([(0, 5), (1, 6)], [], 0.03)]
+)
 def test_message_passing_against_all_labellings(skips, fixed, error):
     rng, tokens = np.random.default_rng(0), np.arange(7)
     weights = crf.Weights(rng.normal(size=(7, 3)), rng.normal(size=(3, 3)), 1.5 * (np.eye(3) - 1))
@@ -103,7 +105,8 @@ def test_a_label_reaches_distant_and_similar_mentions_in_its_own_document(tagger
 
 def test_odd_and_very_long_rows(spark, tagger):
     long = "a" * 500_000 + " " + "1" * 500_000 + " word" * 100_000 + " "
-    docs = documents(spark, [*ODD_DOCS, (1, long + "me@example.org"), (2, "My name is Zoé Quill. Call +1 202 555 0100.")])
+    letter = "My name is Zoé Quill. Call +1 202 555 0100."
+    docs = documents(spark, [*ODD_DOCS, (1, long + "me@example.org"), (2, letter)])
     redacted = pii.redact_personal_data(docs, tagger, "?")
     assert redacted.columns == docs.columns
     assert_same_rows(redacted.select("doc_id", "text"), [*ODD_DOCS, (1, long + "?"), (2, "My name is ?. Call ?.")])

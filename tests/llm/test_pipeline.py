@@ -22,7 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
         1005: f"{other} password=madeupvalue",
     }
     added = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
-    folder = with_more_rows(tmp_path, corpus_dir, documents=added + added[:1], benchmark=[{"item_id": 99, "text": item}])
+    folder = with_more_rows(tmp_path, corpus_dir, documents=added + added[:1], benchmark=[{"text": item}])
     sequences = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
 
     stages = [Output.at(spark, tmp_path / "out").versions(name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -34,8 +34,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
 
     texts, packed = dict(rows(stages[-1].select("doc_id", "text"))), {}
     for sequence in sorted(sequences):
+        stored = np.frombuffer(sequence.ids, "<u4")
         for piece in sequence.pieces:
-            packed.setdefault(piece.doc_id, []).extend(np.frombuffer(sequence.ids, "<u4")[piece.offset :][: piece.length])
+            packed.setdefault(piece.doc_id, []).extend(stored[piece.offset :][: piece.length])
     assert packed == {doc_id: [*ids, 0] for doc_id, ids in zip(texts, plain_ids(texts.values()))}
 
 

@@ -26,7 +26,7 @@ JUNK = {
 @pytest.fixture(scope="module")
 def docs(spark):
     both = CLEAN.upper().replace(" ", "### ")
-    return documents(spark, [*enumerate(JUNK.values()), (50, both), (0, CLEAN), (None, CLEAN), (None, CLEAN), *ODD_DOCS])
+    return documents(spark, [*enumerate(JUNK.values()), (50, both), (0, CLEAN), *[(None, CLEAN)] * 2, *ODD_DOCS])
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,8 @@ def ledger(spark, docs):
 
 
 def test_measurements_by_hand(spark):
-    texts = ["a b c d e f g h x a b c d e f g h", "é#\u00a0<\n \né#\u00a0<\n \né#\u00a0< ", "a " * 8, "a " * 9, "ab " * 10**6, None]
+    texts = ["a b c d e f g h x a b c d e f g h", "é#\u00a0<\n \né#\u00a0<\n \né#\u00a0< ", "a " * 8, "a " * 9]
+    texts += ["ab " * 10**6, None]
     measured = quality.measure(documents(spark, enumerate(texts), 1)).orderBy("doc_id")
     assert rows(measured.select("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == [
         (17, 17, 0, 0, 16),
@@ -87,7 +88,8 @@ def test_the_job_matches_its_statement(spark, corpus_dir, empty_corpus_dir):
 
 
 def test_verdicts_agree_with_the_labels(spark, data_dir):
-    kept, labels = dict(rows(jobs.quality_verdicts(spark, data_dir).select("doc_id", "kept"))), stored_rows(data_dir, "labels")
+    kept = dict(rows(jobs.quality_verdicts(spark, data_dir).select("doc_id", "kept")))
+    labels = stored_rows(data_dir, "labels")
     clean = [kept[row["doc_id"]] for row in labels if row["quality"] and not row["toxic"]]
     junk = [kept[row["doc_id"]] for row in labels if not row["quality"]]
     assert sum(clean) > 0.95 * len(clean) and sum(junk) < 0.05 * len(junk)

@@ -42,7 +42,8 @@ def test_ties_and_unusable_rules(spark):
 
 def test_colliding_hash_prefixes_decide_nothing(spark):
     def address(most):
-        return ".".join(rng.choices("abcd", k=rng.randint(2, most))), "/" + "".join(rng.choices("xy/", k=rng.randrange(6)))
+        host = ".".join(rng.choices("abcd", k=rng.randint(2, most)))
+        return host, "/" + "".join(rng.choices("xy/", k=rng.randrange(6)))
 
     rng = random.Random(0)
     rules = {address(4): rng.choice(urls.VERDICTS) for _ in range(600)}

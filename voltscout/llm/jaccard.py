@@ -202,7 +202,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tuning: Tuning)
     side = "IF(component = main, outer + pmod(hash(node), inner), pmod(hash(node), outer))"
     placed = look_up(divided, divided.groupBy("cell").agg(*sides), ["cell"]).selectExpr("*", f"{side} AS side")
     paired = placed.selectExpr("*", "explode(sequence(0, IF(component = main, outer, outer + inner) - 1)) AS other")
-    return paired.selectExpr("cell", "node", "component", "least(side, other) AS row", "greatest(side, other) AS column")
+    return paired.select("cell", "node", "component", *named(row="least(side, other)", column="greatest(side, other)"))
 
 
 def _link_tile(tile: pa.Table, orders: TokenOrders, similarity: Similarity, n_orders: int) -> pa.Table:

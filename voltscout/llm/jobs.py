@@ -117,4 +117,5 @@ def _span_summary(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     counts = {f"n_{kind}": f"bigint(size({of([kind])}))" for kind in base_kinds}
-    return found.select("doc_id", *named(**counts, base_sha256=f"sha2({listed(of(base_kinds))}, 256)", spans=listed("spans")))
+    digest = f"sha2({listed(of(base_kinds))}, 256)"
+    return found.select("doc_id", *named(**counts, base_sha256=digest, spans=listed("spans")))

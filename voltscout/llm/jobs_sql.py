@@ -45,7 +45,8 @@ WITH rules(host, path, verdict) AS (
            ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
 addresses AS (
     SELECT page_id, CASE WHEN contains(url, '://') THEN url[strpos(url, '://') + 3:] ELSE '' END AS rest,
-           translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           translate(regexp_extract(rest, '^[^/?#]*'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(rest[length(host) + 1:], '^[^?#]*') AS path
     FROM pages)
 SELECT page_id, a.host, a.path, winner.rule, coalesce(winner.verdict, 'allow') AS verdict
