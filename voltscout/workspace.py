@@ -46,7 +46,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if rows not in _checkpoints:
         shared_folder(rows.sparkSession)
         with setting(rows.sparkSession, _RELEASE_SHUFFLES_SETTING, "true"):
-            rows = rows.checkpoint()
+            # A DataFrame reads that setting when it is made.
+            rows = rows.select("*").checkpoint()
         _checkpoints.add(rows)
     return rows
 
