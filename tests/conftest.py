@@ -61,6 +61,11 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_dir(data_dir, tmp_path_factory) -> str:
     """The tables with more nulls, repeated rows and hot keys, shuffled and split into several files."""

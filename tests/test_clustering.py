@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import (
@@ -92,11 +93,31 @@ def test_few_distinct_points_each_get_a_cluster_and_no_inertia(spark):
     assert (curve[1], curve[3], curve[5]) == (pytest.approx(len(data)), 0, 0)
 
 
-def test_clusters_that_a_coarse_grid_hides_are_still_found(spark):
+def test_tight_clusters_are_told_apart(spark):
     rng = np.random.default_rng(1)
     blobs = np.vstack([rng.normal(centre, 0.001, (50, 2)) for centre in [(0.1, 0.1), (0.1, 0.4), (0.4, 0.1)]])
     points = frame(spark, "group string, a double, b double", [("g", *point) for point in blobs.tolist()])
-    assert [row.n for row in kmeans.fit(points, [3], grid_cells=1).collect()] == [50, 50, 50]
+    assert [row.n for row in kmeans.fit(points, [3]).collect()] == [50, 50, 50]
+
+
+def test_a_fit_depends_neither_on_partitions_nor_on_a_broadcast(spark, monkeypatch):
+    data = [("g", *point) for point in np.random.default_rng(3).normal(size=(60, 2)).tolist()]
+    points = frame(spark, "group string, a double, b double", data)
+    expected = rows(kmeans.fit(points.coalesce(1), [3], starts=2).select("n", "inertia"))
+    monkeypatch.setattr(kmeans, "_BROADCAST_CENTRES", 0)
+    assert_same_rows(kmeans.fit(points.repartition(5), [3], starts=2).select("n", "inertia"), expected)
+
+
+def test_three_wild_rows_do_not_spoil_the_fit_of_many(spark, large_dir):
+    raw = pq.read_table(f"{large_dir}/charging_stations.parquet")[:30_000].to_pylist()
+    parsed = [[number(row[name]) for name in clusters.FEATURES] for row in raw if row["country_code"] == "BR"]
+    # These errors of scale are made up for the test.
+    wild = [[-235505200.0, -46.6, 22.0], [-23.5, -466333090.0, 22.0], [-23.5, -46.6, 99999999999.0]]
+    points = np.array([values for values in parsed if None not in values] + wild)
+    models = clusters.fit(frame(spark, FEATURES, [("BR", *point) for point in points.tolist()]), [10, 14]).collect()
+    for k in (10, 14):
+        found = sum(row.inertia for row in models if row.k == k)
+        assert found <= 1.1 * best_inertia(points / scale_of(points), k)
 
 
 def test_the_knee_is_at_the_true_number_of_clusters(spark):
@@ -163,3 +184,11 @@ def test_archetypes_follow_the_surroundings_of_the_stations(spark):
     expected = [(0, "metropolitan", 100.0), (1, "highway", 0.0), (2, "emerging", 0.0), (3, "misplaced", 0.0)]
     found = described.select("cluster", "archetype", "units_sold", "strategy")
     assert_same_rows(found, [(*row, regions.STRATEGIES[row[1]]) for row in expected])
+
+
+def test_stations_just_inside_and_outside_a_town_differ_in_setting(spark):
+    features = frame(spark, FEATURES, [("BR", -20 + km / 111.195, -45.0, 22.0) for km in (9.9, 10.1)])
+    towns = frame(spark, "town_id bigint, latitude double, longitude double, population bigint", [(1, -20.0, -45.0, 9)])
+    towns, sales = towns.selectExpr("*", "'Acre' AS state_name"), frame(spark, "town_id bigint, total double", [])
+    described = regions.archetypes(clusters.fit(features, [1], starts=1), features, towns, sales)
+    assert rows(described.select("emerging_share", "highway_share")) == [(50.0, 50.0)]

@@ -3,51 +3,51 @@
 An elbow curve is 14 values of k times 10 starts. With MLlib, each of those fits would scan the
 points dozens of times, and so would the fit of every country. Here they all share a few scans:
 
-1. Spark aggregates each group's points onto the finest grid that has a bounded number of cells.
-2. The starts compete on those weighted cells, in one task per group and k.
-3. The winners take exact Lloyd steps over all points, together, until their centres stand still.
-
-The counts and inertias that come out are exact for the centres that come out.
+1. Each start draws candidate centres by k-means||: in a few rounds over all points, those far from
+   its candidates so far are the likeliest to join them.
+2. Weighted by the points nearest to them, a start's candidates are merged into k first centres.
+3. All starts take exact Lloyd steps over all points, together, until their centres stand still.
+4. For each group and k, the start with the least inertia on all points wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltscout.functions.sql import literal, literals, named
-from voltscout.operators.groups import look_up, stack
+from voltscout.operators.groups import first_row, look_up, stack
 from voltscout.workspace import cached, checkpoint
 
 STARTS = 10
 SEED = 42
-GRID_CELLS = 8192
 
-# Grid spacings in z-units, as powers of two. The first holds any data set; the last merges nothing.
-_SPACINGS = tuple(2.0**power for power in (20, 4, 0, -1, -2, -3, -4, -5, -6, -8, -12, -30))
+_DRAWING_ROUNDS = 3
+# Each round draws this many candidates per cluster.
+_OVERSAMPLING = 4
 # A model is finished only if another step would lower its inertia by less than this fraction.
 _MIN_GAIN = 0.001
 _MAX_STEPS = 300
-# The models of a group take a few kilobytes.
-_BROADCAST_GROUPS = 5_000
+# The most centres, of some tens of bytes each, that are copied to every executor.
+_BROADCAST_CENTRES = 500_000
 
-_BLOCKS = "group string, block binary"
+_MODEL = ["group", "k", "start"]
+_BLOCKS = "group string, n_points int, block binary"
+_MODELS = "group string, k int, start int, centres array<array<double>>"
+_DRAWS = "group string, start int, priority double, point array<double>"
 _PARTIALS = (
-    "group string, k int, cluster int, centre array<double>, n bigint, offsets array<double>, "
+    "group string, k int, start int, cluster int, centre array<double>, n bigint, offsets array<double>, "
     "inertia double, farthest double, outlier array<double>"
 )
 
 
 def fit(
-    points: DataFrame,
-    ks: Sequence[int],
-    starts: int = STARTS,
-    seed: int = SEED,
-    tolerance: float = 0.01,
-    grid_cells: int = GRID_CELLS,
+    points: DataFrame, ks: Sequence[int], starts: int = STARTS, seed: int = SEED, tolerance: float = 0.01
 ) -> DataFrame:
     """Cluster ``points``, which has a text ``group`` and standardised features, for each k.
 
@@ -55,32 +55,22 @@ def fit(
     points ``n`` and its ``inertia``. Each centre is within ``tolerance`` of the mean of its points.
     There are fewer than k clusters only if there are fewer distinct points.
     """
-    features = [name for name in points.columns if name != "group"]
-
-    def compete(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("cell")
-        group, k = cells["group"].iloc[0], int(cells["k"].iloc[0])
-        rng = np.random.default_rng([seed, k])
-        places, weights = cells[features].to_numpy().T.copy(), cells["weight"].to_numpy(float)
-        _, centres = min((_one_start(places, weights, k, rng) for _ in range(starts)), key=lambda run: run[0])
-        return pd.DataFrame({"group": [group], "k": [k], "centres": [centres.tolist()]})
-
+    dimensions, draws = len(points.columns) - 1, _OVERSAMPLING * max(ks)
     still = f"shift <= {literal(tolerance)} AND gain < {literal(_MIN_GAIN)} AND size(centres) = size(clusters)"
     settled = []
     with cached(points.mapInPandas(_to_blocks, _BLOCKS)) as blocks:
-        models = checkpoint(
-            _grid_summary(points, features, grid_cells)
-            .selectExpr("*", f"explode(array({literals(ks)})) AS k")
-            .repartition(points.sparkSession.sparkContext.defaultParallelism, "group", "k")
-            .groupBy("group", "k")
-            .applyInPandas(compete, "group string, k int, centres array<array<double>>")
-        )
+        groups = blocks.select("group").distinct()
+        few = groups.count() * starts * max(sum(ks), _DRAWING_ROUNDS * draws) <= _BROADCAST_CENTRES
+        meet = partial(_with_models, blocks, few)
+        candidates = _measure(meet(_draw_candidates(groups, meet, starts, draws, seed)), dimensions)
+        models = _first_centres(candidates, ks, seed)
         for _ in range(_MAX_STEPS):
-            stepped = checkpoint(_lloyd_step(blocks, models, len(features)))
+            stepped = checkpoint(_lloyd_step(meet(models), dimensions))
             settled.append(stepped.where(still))
             models = stepped.where(f"NOT ({still})")
             if models.isEmpty():
-                return stack(settled).selectExpr("group", "k", "inline(clusters)")
+                best = first_row(stack(settled), ["inertia", "start"], ["group", "k"])
+                return best.selectExpr("group", "k", "inline(clusters)")
     raise RuntimeError(f"The centres still move after {_MAX_STEPS} steps; try a larger tolerance")
 
 
@@ -92,7 +82,7 @@ def refine(points: DataFrame, centres: np.ndarray, steps: int) -> list[tuple[np.
     with cached(points.selectExpr("'' AS group", "*").mapInPandas(_to_blocks, _BLOCKS)) as blocks:
         for step in range(steps + 1):
             listed = ", ".join(f"array({literals(centre)})" for centre in centres)
-            models = f"array(struct({len(centres)} AS k, array({listed}) AS centres)) AS models"
+            models = f"array(struct({len(centres)} AS k, 0 AS start, array({listed}) AS centres)) AS models"
             found = {row.cluster: row for row in _measure(blocks.selectExpr("*", models), centres.shape[1]).collect()}
             moved = np.array([found[i].mean if i in found else centre for i, centre in enumerate(centres)])
             if step == steps or np.array_equal(moved, centres):
@@ -102,44 +92,54 @@ def refine(points: DataFrame, centres: np.ndarray, steps: int) -> list[tuple[np.
     return [(centre, *sizes.get(cluster, (0, 0.0))) for cluster, centre in enumerate(centres)]
 
 
-def _grid_summary(points: DataFrame, features: Sequence[str], grid_cells: int) -> DataFrame:
-    """The mean and ``weight`` of the points in each cell of each group's grid."""
-
-    def cell(spacing: str) -> str:
-        return f"xxhash64({', '.join(f'floor({name} / {spacing})' for name in features)})"
+def _with_models(blocks: DataFrame, few: bool, models: DataFrame) -> DataFrame:
+    """Each block of points with the ``models`` of its group."""
+    per_group = models.groupBy("group").agg(*named(models="collect_list((k, start, centres))"))
+    return blocks.join(F.broadcast(per_group), "group") if few else look_up(blocks, per_group, ["group"], max_rows=0)
 
-    coarsest, *finer = map(literal, _SPACINGS)
-    affordable = (
-        f"IF(approx_count_distinct(cell_{i}, 0.15) <= {grid_cells:d}, {spacing}, NULL)"
-        for i, spacing in enumerate(finer)
-    )
-    spacings = (
-        points.selectExpr("group", *(f"{cell(spacing)} AS cell_{i}" for i, spacing in enumerate(finer)))
-        .groupBy("group")
-        .agg(*named(spacing=f"least({coarsest}, {', '.join(affordable)})"))
-    )
-    # Clamping makes the mean of equal values exact.
-    means = {name: f"least(greatest(avg({name}), min({name})), max({name}))" for name in features}
-    return (
-        look_up(points, spacings, ["group"])
-        .groupBy("group", *named(cell=cell("spacing")))
-        .agg(*named(weight="count(*)", **means))
-    )
 
-
-def _lloyd_step(blocks: DataFrame, models: DataFrame, dimensions: int) -> DataFrame:
-    """Measure each model's ``clusters`` on all points; give its next ``centres``, their ``shift`` and ``gain``."""
-    per_group = models.groupBy("group").agg(*named(models="collect_list((k, centres))"))
-    clusters = _measure(look_up(blocks, per_group, ["group"], max_rows=_BROADCAST_GROUPS), dimensions)
-    # A cluster that lost its points, or that the grid could not seed, restarts at a far point.
+def _draw_candidates(
+    groups: DataFrame, meet: Callable[[DataFrame], DataFrame], starts: int, draws: int, seed: int
+) -> DataFrame:
+    """One model per group and start, whose centres are its candidates."""
+    none = "CAST(array() AS ARRAY<ARRAY<DOUBLE>>) AS centres"
+    models = groups.selectExpr("group", "0 AS k", f"explode(sequence(0, {starts - 1:d})) AS start", none)
+    for number in range(_DRAWING_ROUNDS):
+        offers = meet(models).mapInPandas(partial(_draw_from_blocks, draws, (seed, number)), _DRAWS)
+        ranked = offers.selectExpr("*", "dense_rank() OVER (PARTITION BY group, start ORDER BY priority DESC) AS rank")
+        earlier = models.selectExpr("group", "start", "explode(centres) AS point")
+        held = stack([earlier, ranked.where(f"rank <= {draws:d}")])
+        models = checkpoint(held.groupBy("group", "start").agg(*named(k="0", centres="sort_array(collect_set(point))")))
+    return models
+
+
+def _first_centres(candidates: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
+    """A model for each group, k and start, from the few dozen measured candidates of that start."""
+
+    def merge(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("cluster")
+        group, start = own["group"].iloc[0], int(own["start"].iloc[0])
+        places, weights = np.stack(own["mean"]).T.copy(), own["n"].to_numpy(float)
+        centres = [_merged(places, weights, k, np.random.default_rng([seed, k, start])).tolist() for k in ks]
+        return pd.DataFrame({"group": group, "k": list(ks), "start": start, "centres": centres})
+
+    spread_out = candidates.repartition(candidates.sparkSession.sparkContext.defaultParallelism, "group", "start")
+    return spread_out.groupBy("group", "start").applyInPandas(merge, _MODELS)
+
+
+def _lloyd_step(blocks_with_models: DataFrame, dimensions: int) -> DataFrame:
+    """Measure each model's ``clusters`` and ``inertia``; give its next ``centres``, their ``shift`` and ``gain``."""
+    clusters = _measure(blocks_with_models, dimensions)
+    # A cluster that lost its points restarts at a far point.
     spares = "sort_array(collect_list(far) FILTER (WHERE far.farthest > 0), false).outlier"
     moved = " + ".join(f"pow(mean[{axis}] - centre[{axis}], 2)" for axis in range(dimensions))
-    return clusters.groupBy("group", "k").agg(
+    return clusters.groupBy(*_MODEL).agg(
         *named(
             clusters="collect_list((centre, n, inertia))",
             centres=f"sort_array(slice(concat(collect_list(mean), {spares}), 1, k))",
             shift=f"sqrt(max({moved}))",
             gain=f"coalesce(try_divide(sum(n * ({moved})), sum(inertia)), 0D)",
+            inertia="sum(inertia)",
         )
     )
 
@@ -149,7 +149,7 @@ def _measure(blocks_with_models: DataFrame, dimensions: int) -> DataFrame:
     mean = ", ".join(f"centre[{axis}] + sum(offsets[{axis}]) / sum(n)" for axis in range(dimensions))
     return (
         blocks_with_models.mapInPandas(_measure_blocks, _PARTIALS)
-        .groupBy("group", "k", "cluster", "centre")
+        .groupBy(*_MODEL, "cluster", "centre")
         .agg(*named(n="sum(n)", inertia="sum(inertia)", mean=f"array({mean})", far="max((farthest, outlier))"))
     )
 
@@ -158,29 +158,61 @@ def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pack each batch's points by group, so that models are joined to blocks and not to every point."""
     for batch in batches:
         groups = batch.set_index("group").groupby("group")
-        yield pd.DataFrame([(group, rows.to_numpy().T.tobytes()) for group, rows in groups])
+        yield pd.DataFrame([(group, len(rows), rows.to_numpy().T.tobytes()) for group, rows in groups])
+
+
+def _draw_from_blocks(draws: int, seed: tuple[int, int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each block's points of highest priority: a point's cost divided by an exponential waiting time.
+
+    The highest of all blocks are a draw without replacement in proportion to cost. The times come from
+    the points themselves, so the draw does not depend on how they are partitioned.
+    """
+    for batch in batches:
+        for row in batch.itertuples():
+            places = np.frombuffer(row.block).reshape(-1, row.n_points)
+            hashes = pd.util.hash_pandas_object(pd.DataFrame(places.T, dtype=np.float32), index=False).to_numpy()
+            offers = []
+            for model in row.models:
+                salt = np.random.default_rng([*seed, model["start"]]).integers(2**64, dtype=np.uint64)
+                waits = -np.log(((pd.util.hash_array(hashes ^ salt) >> 12) + 0.5) / 2**52)
+                costs = _nearest(places, model["centres"])[1] if len(model["centres"]) else 1.0
+                priorities, chosen = (part[-draws:] for part in np.unique(costs / waits, return_index=True))
+                offers += [(row.group, model["start"], *offer) for offer in zip(priorities, places.T[chosen].tolist())]
+            yield pd.DataFrame(offers)
 
 
 def _measure_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame(
-            (row.group, model["k"], *partial)
-            for row in batch.itertuples()
-            for model in row.models
-            for partial in _cluster_sums(row.block, np.stack(model["centres"]))
-        )
+        for row in batch.itertuples():
+            places = np.frombuffer(row.block).reshape(-1, row.n_points)
+            yield pd.DataFrame(
+                (row.group, model["k"], model["start"], *sums)
+                for model in row.models
+                for sums in _cluster_sums(places, np.stack(model["centres"]))
+            )
 
 
-def _cluster_sums(block: bytes, centres: np.ndarray) -> Iterator[tuple]:
+def _cluster_sums(places: np.ndarray, centres: np.ndarray) -> Iterator[tuple]:
     """One block's part of each cluster that has points in it, as in ``_PARTIALS``."""
-    places = np.frombuffer(block).reshape(centres.shape[1], -1)
-    distances = _squared_distances(places, centres)
-    labels = distances.argmin(axis=0)
-    for cluster in np.flatnonzero(np.bincount(labels)):
-        members = np.flatnonzero(labels == cluster)
-        own, costs, centre = places.take(members, 1), distances[cluster, members], centres[cluster]
-        offsets, outlier = (own - centre[:, None]).sum(axis=1), own[:, costs.argmax()].copy()
-        yield cluster, centre, len(members), offsets, costs.sum(), costs.max(), outlier
+    labels, costs = _nearest(places, centres)
+    sizes, farthest, outliers = np.bincount(labels), np.zeros(len(centres)), np.zeros(len(centres), int)
+    np.maximum.at(farthest, labels, costs)
+    far = np.flatnonzero(costs == farthest[labels])
+    outliers[labels[far]] = far
+    offsets = np.column_stack([np.bincount(labels, values - own[labels]) for values, own in zip(places, centres.T)])
+    columns = np.arange(len(centres)), centres, sizes, offsets, np.bincount(labels, costs), farthest, places.T[outliers]
+    return zip(*(column[np.flatnonzero(sizes)].tolist() for column in columns))
+
+
+def _nearest(places: np.ndarray, centres: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each place's nearest centre, the lower on a tie, and the squared distance to it."""
+    labels, least = np.zeros(places.shape[1], int), np.full(places.shape[1], np.inf)
+    for cluster, centre in enumerate(centres):
+        offsets = places - centre[:, None]
+        costs = np.einsum("ij,ij->j", offsets, offsets)
+        np.putmask(labels, costs < least, cluster)
+        np.minimum(least, costs, out=least)
+    return labels, least
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -188,8 +220,8 @@ def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((values - centres[:, [axis]]) ** 2 for axis, values in enumerate(places))
 
 
-def _one_start(places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
-    """Greedy k-means++ seeding and Lloyd steps on weighted cells; gives the inertia and the centres."""
+def _merged(places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Up to k centres for weighted candidates, by greedy k-means++ and Lloyd steps."""
     centres = places.T[rng.choice(len(weights), 1, p=weights / weights.sum())]
     costs = _squared_distances(places, centres)[0] * weights
     while len(centres) < k and costs.any():
@@ -200,10 +232,9 @@ def _one_start(places: np.ndarray, weights: np.ndarray, k: int, rng: np.random.G
 
     labels = None
     for _ in range(_MAX_STEPS):
-        distances = _squared_distances(places, centres)
-        labels, before = distances.argmin(axis=0), labels
+        labels, before = _squared_distances(places, centres).argmin(axis=0), labels
         if np.array_equal(labels, before):
             break
         mass, *sums = (np.bincount(labels, weights * values, len(centres)) for values in (1.0, *places))
         centres[mass > 0] = np.column_stack(sums)[mass > 0] / mass[mass > 0, None]
-    return float(distances.min(axis=0) @ weights), centres[np.lexsort(centres.T[::-1])]
+    return centres[np.lexsort(centres.T[::-1])]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltscout.functions.geo import chord, is_located, point_in_space
-from voltscout.functions.numeric import percent_of, two_places
+from voltscout.functions.numeric import percent_of
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import clusters
 from voltscout.operators.cleaning import located_stations
@@ -77,9 +77,8 @@ def archetypes(model: DataFrame, features: DataFrame, towns: DataFrame, sales: D
 
 
 def _settings(labelled: DataFrame, towns: DataFrame) -> DataFrame:
-    """Each cluster's ``count`` of stations per spot of about a square kilometre, with the spot's ``setting``."""
-    spot = named(latitude=two_places("latitude"), longitude=two_places("longitude"))
-    spots = checkpoint(labelled.groupBy("cluster", *spot).count())
+    """Each cluster's ``count`` of stations per position, with the ``setting`` there."""
+    spots = checkpoint(labelled.groupBy("cluster", "latitude", "longitude").count())
     cities = towns.where(f"population >= {METRO_POPULATION}")
     near_city = with_nearest_town(spots, cities, METRO_KM).selectExpr(*spots.columns, "town IS NOT NULL AS in_metro")
     setting = f"""CASE WHEN in_metro THEN 'metropolitan' WHEN distance_km <= {TOWN_KM} THEN 'emerging'
