@@ -87,3 +87,13 @@ def test_the_forecast_follows_trend_and_season_and_ignores_the_forecast_year(spa
     with_odd_sheets = rows(forecast(history + odd, 1.0))
     assert {(sheet, value) for sheet, _, value in with_odd_sheets if sheet != 1} == {(2, 0.0), (3, 0.0)}
     assert_same_rows(forecast(history + odd, 5000.0), with_odd_sheets)
+
+
+def test_every_earlier_year_moves_the_forecast(spark):
+    def january(five_years_back):
+        years = {year: 10.0 for year in (-(2**31), *range(2019, 2027))} | {2021: five_years_back}
+        table = frame(spark, SHEETS, [(1, year, *[units] * 12) for year, units in years.items()])
+        return prediction.forecast_sales(table).first().forecast
+
+    assert january(10.0) == pytest.approx(10.0)
+    assert january(500.0) != pytest.approx(10.0, rel=0.01)

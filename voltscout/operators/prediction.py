@@ -40,57 +40,59 @@ _TOWN_TERMS = {
 }
 
 
-def forecast_sales(sales: DataFrame, history: int = 3, decay: float = 0.2) -> DataFrame:
+def forecast_sales(sales: DataFrame, decay: float = 0.2) -> DataFrame:
     """Forecast the latest year's months, from earlier years only, for the sheets active the year before.
 
     A forecast is the sheet's level times the market's growth and seasonal pattern. Single months of
-    one outlet are mostly noise, so only the level is the sheet's own: a mean over ``history`` years,
-    each weighing ``decay`` times the next.
+    one outlet are mostly noise, so only the level is the sheet's own. All three are learned from all
+    earlier years, each of which weighs ``decay`` times the next.
     """
-    yearly = checkpoint(by_month(sales, ["sheet_id", "year"], "avg"))
-    ages = range(max(history, 2) + 1)
-    recent = checkpoint(
-        with_totals(yearly, latest="max(year)")
-        .selectExpr("*", "bigint(latest) - year AS age")
-        .where(f"age <= {ages[-1]}")
-        .groupBy("sheet_id", "latest")
-        .agg(*named(**{f"age_{age}": f"max(month_units) FILTER (WHERE age = {age})" for age in ages}))
-        .where("age_1 IS NOT NULL")
-    )
-    growth, season = _market_pattern(recent)
+    yearly = with_totals(checkpoint(by_month(sales, ["sheet_id", "year"], "avg")), latest="max(year)")
+    yearly = yearly.selectExpr("*", "bigint(latest) - year AS age")
+    growth, season = _market_pattern(yearly.where("age > 0"), decay)
+    usual_months = f"array({literals(season)})"
 
     def over_history(term: str, discount: float) -> str:
-        sums = (
-            f"{literal((decay / discount) ** age)} * coalesce(aggregate("
-            f"zip_with(age_{age}, season, (units, usual) -> {term}), 0D, (a, b) -> a + coalesce(b, 0D)), 0D)"
-            for age in range(1, history + 1)
-        )
-        return " + ".join(sums)
-
-    level = f"try_divide({over_history('units', 1.0)}, {over_history('IF(units IS NULL, NULL, usual)', growth)})"
+        months = f"zip_with(month_units, {usual_months}, (units, usual) -> coalesce({term}, 0D))"
+        return f"sum(pow({literal(discount)}, age) * aggregate({months}, 0D, (a, b) -> a + b)) FILTER (WHERE age > 0)"
+
+    # The two discounts differ by the growth, and neither may rise above the decay.
+    sold = over_history("units", decay * min(growth, 1.0))
+    expected = over_history("IF(units IS NULL, NULL, usual)", decay / max(growth, 1.0))
+    figures = named(
+        active="bool_or(age = 1)",
+        reported="max(month_units) FILTER (WHERE age = 0)",
+        level=f"greatest(try_divide({sold}, {expected}), 0D)",
+    )
     return (
-        recent.selectExpr("*", f"array({literals(season)}) AS season")
-        .selectExpr("sheet_id", "latest", "age_0", "season", f"greatest({level}, 0D) AS level")
-        .selectExpr("*", "posexplode(season) AS (place, usual)")
+        yearly.groupBy("sheet_id", "latest")
+        .agg(*figures)
+        .where("active")
+        .selectExpr("*", f"posexplode({usual_months}) AS (place, usual)")
         .selectExpr(
             "sheet_id",
             "latest AS year",
             "place + 1 AS month_idx",
-            "age_0[place] AS actual",
+            "reported[place] AS actual",
             "level * usual AS forecast",
         )
     )
 
 
-def _market_pattern(recent: DataFrame) -> tuple[float, list[float]]:
-    """Last year's like-for-like growth, and its mean units in each month."""
-    both = "FILTER (WHERE age_1 + age_2 IS NOT NULL)"
+def _market_pattern(earlier: DataFrame, decay: float) -> tuple[float, list[float]]:
+    """The like-for-like growth from one year to the next, and the mean units in each month."""
+    by_year, both = "OVER (PARTITION BY sheet_id ORDER BY year)", "FILTER (WHERE units + earlier IS NOT NULL)"
+    sums = named(
+        usual="try_divide(sum(weight * units), sum(weight) FILTER (WHERE units IS NOT NULL))",
+        after=f"sum(weight * units) {both}",
+        before=f"sum(weight * earlier) {both}",
+    )
     months = (
-        recent.selectExpr("posexplode(arrays_zip(age_1, coalesce(age_2, array()))) AS (place, pair)")
-        .selectExpr("place", "pair.*")
-        .toDF("place", "age_1", "age_2")
+        earlier.selectExpr("*", f"IF(lag(age) {by_year} = age + 1, lag(month_units) {by_year}, NULL) AS year_before")
+        .selectExpr(f"pow({literal(decay)}, age) AS weight", "year_before", "posexplode(month_units) AS (place, units)")
+        .selectExpr("*", "year_before[place] AS earlier")
         .groupBy("place")
-        .agg(*named(usual="avg(age_1)", after=f"sum(age_1) {both}", before=f"sum(age_2) {both}"))
+        .agg(*sums)
         .collect()
     )
     after, before = (sum(month[name] or 0.0 for month in months) for name in ("after", "before"))
