@@ -87,10 +87,11 @@ def test_faults_are_listed_in_order(spark, aliases):
 
 def test_accepted_and_quarantined_rows_add_up_to_the_input(spark, small_dir, tmp_path):
     station_quarantine(spark, small_dir, str(tmp_path))
-    accepted, set_aside = (Output.at(spark, tmp_path).versions(name).read() for name in ("accepted", "quarantine"))
+    checked = Output.at(spark, tmp_path).versions("checked").current_path()
+    accepted, set_aside = (spark.read.parquet(f"{checked}/verdict={name}") for name in ("accepted", "quarantine"))
     assert set_aside.where("reasons = 'ok'").isEmpty()
     original = [row.values() for row in stored_rows(small_dir, "charging_stations")]
-    assert_same_rows(accepted.unionByName(set_aside.drop("reasons")), original)
+    assert_same_rows(accepted.unionByName(set_aside).drop("reasons"), original)
 
 
 @pytest.mark.parametrize("tables", ["rough_dir", "empty_dir"])

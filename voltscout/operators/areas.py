@@ -11,10 +11,10 @@ from voltscout.functions.cells import number
 from voltscout.functions.sql import named
 from voltscout.operators import proximity
 from voltscout.operators.cleaning import IS_FAST, located_stations
-from voltscout.operators.groups import broadcast_if_small, look_up, stack
+from voltscout.operators.groups import look_up, stack
 from voltscout.operators.linking import cube_id, with_component
 from voltscout.operators.proximity import POINT, POSITION, positions
-from voltscout.operators.states import IS_KNOWN_STATE, with_state
+from voltscout.operators.states import IS_KNOWN_STATE, look_up_state
 from voltscout.workspace import checkpoint
 
 SITE_KM = 0.025
@@ -30,7 +30,7 @@ def sites(raw: DataFrame, max_km: float = SITE_KM) -> DataFrame:
 
 def corridors(raw: DataFrame, aliases: DataFrame, hop_km: float = 50.0) -> DataFrame:
     """Networks of fast chargers that can be crossed in hops of ``hop_km``, with their extent."""
-    stations = with_state(located_stations(raw.where(IS_FAST)), broadcast_if_small(aliases))
+    stations = located_stations(look_up_state(raw.where(IS_FAST), aliases))
     return _chains(
         stations.selectExpr(*POSITION, f"IF({IS_KNOWN_STATE}, state, NULL) AS state"),
         hop_km,

@@ -1,4 +1,4 @@
-"""From raw text cells to typed fleet, sales and station rows. Nothing here shuffles."""
+"""From raw text cells to typed fleet, sales and station rows. Only distinct spellings are shuffled."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from voltscout.functions.geo import is_located
 from voltscout.functions.numeric import row_sum
 from voltscout.functions.sql import identifier, literal
 from voltscout.functions.text import stripped
-from voltscout.operators.groups import Keys, broadcast_if_small
-from voltscout.operators.states import with_state
+from voltscout.operators.groups import Keys
+from voltscout.operators.states import look_up_state
 
 BRAZIL = "BR"
 UNKNOWN_CITY = "Nao informada"
@@ -88,7 +88,7 @@ def clean_sheets(raw: DataFrame) -> DataFrame:
 def clean_stations(raw: DataFrame, aliases: DataFrame, keep: Keys = ()) -> DataFrame:
     """Typed station rows with a canonical state, a default city and 0 for unknown power."""
     require_columns(raw.columns, STATION_COLUMNS)
-    return with_state(raw, broadcast_if_small(aliases)).selectExpr(
+    return look_up_state(raw, aliases).selectExpr(
         "id",
         *keep,
         f"{CITY} AS city",

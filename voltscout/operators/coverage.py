@@ -12,9 +12,9 @@ from voltscout.functions.numeric import percent_of
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import proximity
 from voltscout.operators.cleaning import IS_FAST, located_stations
-from voltscout.operators.groups import broadcast_if_small, look_up, side_by_side
+from voltscout.operators.groups import look_up, side_by_side
 from voltscout.operators.proximity import POINT, POSITION, positions
-from voltscout.operators.states import IS_KNOWN_STATE, with_state
+from voltscout.operators.states import IS_KNOWN_STATE, look_up_state
 from voltscout.workspace import checkpoint
 
 DESERT_KM = 50.0
@@ -67,7 +67,7 @@ def with_nearest_town(rows: DataFrame, towns: DataFrame, max_km: float) -> DataF
 
 def recover_states(raw: DataFrame, aliases: DataFrame, towns: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Give each located station of unknown state the state of the nearest town within ``max_km``."""
-    stateless = with_state(raw, broadcast_if_small(aliases)).where(f"NOT {IS_KNOWN_STATE}")
+    stateless = look_up_state(raw, aliases).where(f"NOT {IS_KNOWN_STATE}")
     stations = checkpoint(located_stations(stateless).select("id", *POSITION))
     return with_nearest_town(stations, towns, max_km).selectExpr(
         "id", *POSITION, "town.town_id", "town.state_name AS state", "distance_km"

@@ -13,7 +13,7 @@ from voltscout.operators import statistics
 from voltscout.operators.cleaning import CITY, COUNTRY, IS_FAST, located_stations
 from voltscout.operators.groups import in_sequence, side_by_side, stack, top_k, with_totals
 from voltscout.operators.scoring import tally_places
-from voltscout.operators.states import IS_KNOWN_STATE, state_spellings, with_state
+from voltscout.operators.states import IS_KNOWN_STATE, look_up_state, state_spellings, with_state
 from voltscout.workspace import checkpoint
 
 
@@ -104,9 +104,8 @@ def map_sample(raw: DataFrame, aliases: DataFrame, size: int = 200, seed: int =
     built from their gaps, and no copy after the ``size``-th could ever be drawn.
     """
     row = ["state_province", "id", "latitude", "longitude"]
-    distinct = located_stations(raw).groupBy(*row).agg(*named(copies="count(*)"))
-    keyed = distinct.selectExpr("*", f"xxhash64({seed:d}, {', '.join(row)}) AS digest")
-    stations = checkpoint(with_state(keyed, aliases).select("state", *row[1:], "copies", "digest"))
+    distinct = located_stations(look_up_state(raw, aliases)).groupBy("state", *row).agg(*named(copies="count(*)"))
+    stations = checkpoint(distinct.selectExpr("*", f"xxhash64({seed:d}, {', '.join(row)}) AS digest"))
 
     uniform = "(shiftrightunsigned(xxhash64(digest, copy), 11) + 1) / pow(2, 53)"
     gaps = f"transform(sequence(1, least(copies, {size:d})), copy -> -ln({uniform}) / (copies - copy + 1))"

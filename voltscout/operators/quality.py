@@ -11,8 +11,8 @@ from voltscout.functions.cells import flag, number, present
 from voltscout.functions.geo import is_located
 from voltscout.functions.sql import identifier, literal, named
 from voltscout.functions.text import match_key
-from voltscout.operators.groups import broadcast_if_small, look_up
-from voltscout.operators.states import IS_KNOWN_STATE, with_state
+from voltscout.operators.groups import look_up
+from voltscout.operators.states import IS_KNOWN_STATE, look_up_state
 
 NO_FAULTS = "ok"
 
@@ -24,7 +24,7 @@ STATION_RULES = {
     "repeated_id": "id_rows IS NULL",
     "bad_country": f"{present('country_code')} RLIKE {_TWO_LETTERS}",
     "no_state": IS_KNOWN_STATE,
-    "no_city": f"{match_key(present('city'))} <> ''",
+    "no_city": "nameless IS NULL",
     "bad_position": is_located("north", "east"),
     "bad_power": f"{number('power_kw')} > 0",
     "bad_flag": f"{flag('is_fast_dc')} IS NOT NULL",
@@ -72,9 +72,10 @@ def preview(table: DataFrame, n: int = 5) -> DataFrame:
 def with_faults(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """The raw stations with ``reasons``: the rules that a row breaks, joined by commas, or ``ok``."""
     repeated = raw.where("id IS NOT NULL").groupBy("id").agg(*named(id_rows="count(*)")).where("id_rows > 1")
-    rows = with_state(look_up(raw, repeated, ["id"], "left"), broadcast_if_small(aliases)).selectExpr(
-        "*", f"{number('latitude')} AS north", f"{number('longitude')} AS east"
-    )
+    cities = raw.select("city").distinct().selectExpr("city", f"{match_key(present('city'))} AS city_key")
+    nameless = cities.where("coalesce(city_key, '') = ''").selectExpr("city", "true AS nameless")
+    rows = look_up(look_up(look_up_state(raw, aliases), repeated, ["id"], "left"), nameless, ["city"], "left")
+    rows = rows.selectExpr("*", f"{number('latitude')} AS north", f"{number('longitude')} AS east")
     faults = ", ".join(f"IF({rule}, NULL, {literal(fault)})" for fault, rule in STATION_RULES.items())
     return rows.selectExpr("*", f"concat_ws(',', {faults}) AS faults").selectExpr(
         *map(identifier, raw.columns), f"IF(faults = '', {literal(NO_FAULTS)}, faults) AS reasons"

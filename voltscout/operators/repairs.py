@@ -11,10 +11,10 @@ from voltscout.operators import scoring
 from voltscout.operators.areas import SITE_KM
 from voltscout.operators.cleaning import with_position
 from voltscout.operators.coverage import with_nearest_town
-from voltscout.operators.groups import broadcast_if_small, first_row, in_sequence, look_up, side_by_side, stack
+from voltscout.operators.groups import first_row, in_sequence, look_up, side_by_side, stack
 from voltscout.operators.linking import with_component
 from voltscout.operators.proximity import POINT, POSITION
-from voltscout.operators.states import with_state
+from voltscout.operators.states import look_up_state
 from voltscout.workspace import checkpoint
 
 # The usual slips in typing a position, most likely first, each with the latitude and longitude that undo it.
@@ -52,9 +52,7 @@ def repaired_ranking(raw: DataFrame, aliases: DataFrame, towns: DataFrame, state
     ``state_km``. Listings of one physical site count once, as the most powerful one that has an id.
     """
     stations = checkpoint(
-        with_state(with_position(raw), broadcast_if_small(aliases)).select(
-            "state", "matched_by", *POSITION, *named(**scoring.TRAITS)
-        )
+        with_position(look_up_state(raw, aliases)).select("state", "matched_by", *POSITION, *named(**scoring.TRAITS))
     )
     doubtful = with_nearest_town(stations.where("matched_by <> 'alias'"), towns, state_km)
     recovered = doubtful.withColumn("state", F.coalesce("town.state_name", "state")).select(*stations.columns)

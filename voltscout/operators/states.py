@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltscout.functions.cells import present
 from voltscout.functions.sql import literal, literals, named
 from voltscout.functions.text import match_key, stripped, title_case
-from voltscout.operators.groups import first_row, with_totals
+from voltscout.operators.groups import first_row, look_up, with_totals
 from voltscout.workspace import checkpoint, small_table
 
 UNKNOWN_STATE = "Nao informado"
@@ -50,8 +50,8 @@ def with_state(rows: DataFrame, aliases: DataFrame, aliases_apply: str = "true")
     """Add the canonical ``state`` of ``state_province``, its ``state_key`` and the rule, ``matched_by``.
 
     Placeholders become the unknown state, known spellings take their name from ``aliases`` on rows
-    where ``aliases_apply`` holds, and anything else is kept in title case. Where possible, aggregate
-    by the raw spelling first, so that each is resolved only once.
+    where ``aliases_apply`` holds, and anything else is kept in title case. This is costly per row,
+    so it is meant for aggregates; ``look_up_state`` is for whole station lists.
     """
     keyed = rows.selectExpr("*", f"coalesce({match_key(present('state_province'))}, '') AS state_key")
     lookup = aliases.selectExpr("alias_key AS _alias", "state_name AS _name")
@@ -64,6 +64,12 @@ def with_state(rows: DataFrame, aliases: DataFrame, aliases_apply: str = "true")
     )
 
 
+def look_up_state(stations: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add ``state`` and ``matched_by`` by resolving each distinct spelling once, so filters still reach the scan."""
+    spellings = with_state(stations.select("state_province").distinct(), aliases).drop("state_key")
+    return look_up(stations, spellings, ["state_province"], "left")
+
+
 def state_spellings(stations: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every distinct ``state_province`` with its number of rows and what it resolves to."""
     return with_state(stations.groupBy("state_province").agg(*named(n_rows="count(*)")), aliases)

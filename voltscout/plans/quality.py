@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voltscout.functions.sql import literal, named
 from voltscout.operators import quality, sales
 from voltscout.operators.cleaning import MONTHS
-from voltscout.operators.groups import spread, stack
+from voltscout.operators.groups import stack
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
-from voltscout.workspace import checkpoint
 
 # The text columns of each table that are meant to hold numbers.
 NUMERIC_COLUMNS = {
@@ -53,14 +52,14 @@ def sales_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the raw stations into ``accepted`` and ``quarantine``, and count the rows per set of faults."""
-    tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    no_faults = literal(quality.NO_FAULTS)
-    checked = checkpoint(quality.with_faults(spread(tables.stations), tables.aliases))
-    accepted = output.versions("accepted").write(checked.where(f"reasons = {no_faults}").drop("reasons"))
-    set_aside = output.versions("quarantine").write(checked.where(f"reasons <> {no_faults}"))
-    verdicts = stack([accepted.selectExpr(f"{no_faults} AS reasons"), set_aside.select("reasons")])
-    return verdicts.groupBy("reasons").agg(*named(n_rows="count(*)"))
+    """Write the raw stations to ``checked``, split by ``verdict``, and count the rows per set of faults."""
+    tables, editions = Tables(spark, data_dir), Output.at(spark, output_dir).versions("checked")
+    checked = quality.with_faults(tables.stations, tables.aliases)
+    verdict = f"IF(reasons = {literal(quality.NO_FAULTS)}, 'accepted', 'quarantine') AS verdict"
+    with editions.publish() as folder:
+        checked.selectExpr("*", verdict).write.partitionBy("verdict").parquet(folder)
+    written = spark.read.schema(checked.schema).parquet(editions.current_path())
+    return written.groupBy("reasons").agg(*named(n_rows="count(*)"))
 
 
 def _per_table(results: Mapping[str, DataFrame]) -> DataFrame:
