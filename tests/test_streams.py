@@ -7,13 +7,22 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import TABLES, assert_matches_sql, assert_same_rows, raw_stations, rows, store, stored_rows
+from tests.support import (
+    TABLES,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    raw_stations,
+    rows,
+    store,
+    stored_rows,
+)
 from voltscout.plans import updates, updates_sql
 from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
 from voltscout.sources.tables import Tables
-from voltscout.streaming.feeds import open_feed
+from voltscout.streaming.feeds import catch_up, each_batch, open_feed
 
 NOON = datetime(2026, 3, 31, 12)
 
@@ -50,7 +59,7 @@ def test_a_restart_repeats_its_last_batch_harmlessly_and_takes_in_older_data(spa
     assert_same_rows(job(spark, data, str(output)), rows(job(spark, small_dir)))
 
 
-@pytest.mark.parametrize("failing_write", ["counts/v000002", "station_changes/batch=000001", "ranking/v000001"])
+@pytest.mark.parametrize("failing_write", ["counts/v000002", "stations/v000002", "ranking/v000001"])
 def test_the_ranking_resumes_after_a_failure_inside_a_batch(spark, small_dir, tmp_path, monkeypatch, failing_write):
     rename = filesystem.rename
 
@@ -68,10 +77,10 @@ def test_the_ranking_resumes_after_a_failure_inside_a_batch(spark, small_dir, tm
     assert Output.at(spark, tmp_path).versions("ranking").numbers() == [0, 1, 2]
 
 
-@pytest.mark.parametrize("compact_after", [1, 20])
-def test_late_updates_undo_neither_a_newer_change_nor_a_delete(spark, small_dir, tmp_path, compact_after):
-    stations = StationStore(Output.at(spark, tmp_path), compact_after)
-    stations.create(raw_stations(spark, {"id": 1}, {"id": 1}, {"id": 2}, {"id": 3, "city": "Kept"}, {}, {}))
+@pytest.mark.parametrize("buckets", [1, 20])
+def test_late_updates_undo_neither_a_newer_change_nor_a_delete(spark, small_dir, tmp_path, buckets):
+    stations = StationStore(Output.at(spark, tmp_path))
+    stations.create(raw_stations(spark, {"id": 1}, {"id": 1}, {"id": 2}, {"id": 3, "city": "Kept"}, {}, {}), buckets)
     batches = [
         [update(1, 1, "upsert", 5, city="New"), update(2, 2, "delete", 5), update(3, 3, "UPSERT", 5)],
         [update(4, 1, "upsert", 1, city="Old"), update(5, 2, "upsert", 1), update(6, None, "delete", 9)],
@@ -86,6 +95,47 @@ def test_late_updates_undo_neither_a_newer_change_nor_a_delete(spark, small_dir,
     assert_same_rows(stations.invalid.read().select("update_id"), [(3,), (6,)])
 
 
+def test_a_batch_reads_and_rewrites_only_the_buckets_that_it_touches(spark, small_dir, tmp_path):
+    stations, listed = StationStore(Output.at(spark, tmp_path / "out")), Tables(spark, small_dir).stations
+    stations.create(listed, buckets=16)
+    change = update(1, listed.where("id IS NOT NULL").first().id, "upsert", 0, city="New")
+    feed = Tables(spark, store(tmp_path, small_dir, station_updates=[change])).raw("station_updates")
+    before, _ = stations.merge(feed, 0)
+    [rewritten] = (tmp_path / "out/stations/v000001").glob("bucket=*")
+    assert {path.split("/")[-2] for path in before.inputFiles()} == {rewritten.name}
+    assert "Join" not in physical_plan(stations.stations())
+    assert rows(stations.stations().where(f"id = {change['id']}").select("city")) == [("New",)]
+
+
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_a_feed_may_start_as_an_empty_folder(spark, small_dir, tmp_path, job):
+    feed, output = FEEDS[job], str(tmp_path / "output")
+    data = data_without(feed, tmp_path, small_dir)
+    (tmp_path / f"{feed}.parquet").mkdir()
+    at_first = job(spark, data, output).toArrow()
+    assert bool(len(at_first)) == (job in (updates.stations_upsert, updates.stream_state_ranking))
+    store(tmp_path, small_dir, **{feed: stored_rows(small_dir, feed)})
+    later = job(spark, data, output).toArrow()
+    assert later.schema.types == at_first.schema.types and later.to_pylist() not in ([], at_first.to_pylist())
+
+
+def test_no_batch_is_larger_than_its_limit(spark, small_dir, tmp_path):
+    for number in range(7):
+        tables = Tables(spark, store(tmp_path, small_dir, station_updates=[update(number, 1, "delete", 0)]))
+    output, sizes = Output.at(spark, tmp_path / "out"), []
+    two_files = int(filesystem.total_bytes(spark, tables.path("station_updates")) * 2.5 / 7)
+    feed = open_feed(tables, "station_updates", output, batches=1, batch_bytes=two_files)
+    catch_up(each_batch(feed, output, lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [2, 2, 2, 1]
+
+
+def test_a_station_with_a_third_of_a_days_updates_counts_once(spark, small_dir, tmp_path):
+    for first in (0, 300):
+        feed = [update(number, number if number % 3 else -1, "upsert", 0) for number in range(first, first + 300)]
+        data = store(tmp_path, small_dir, station_updates=feed)
+    assert rows(updates.stream_station_activity(spark, data)) == [(date(2026, 3, 31), 600, 0, 401, 0)]
+
+
 def test_late_reports_are_set_apart_once(spark, small_dir, tmp_path):
     on_time = update(1, 7, "upsert", 11, timedelta(hours=48))
     late = update(2, 8, "delete", 11, timedelta(hours=48, microseconds=1))
@@ -99,10 +149,10 @@ def test_a_feed_file_that_was_replaced_is_refused(spark, small_dir, tmp_path):
     feed = shutil.copyfile(f"{small_dir}/station_updates.parquet", tmp_path / "station_updates.parquet")
     output = Output.at(spark, tmp_path / "out")
     for _ in range(2):
-        assert open_feed(str(feed), output).isStreaming
+        assert open_feed(Tables(spark, str(tmp_path)), "station_updates", output).isStreaming
     os.utime(feed, (0, 0))
     with pytest.raises(ValueError, match="make the feed a folder"):
-        open_feed(str(feed), output)
+        open_feed(Tables(spark, str(tmp_path)), "station_updates", output)
 
 
 def test_a_change_at_midnight_belongs_to_the_new_month(spark, small_dir, tmp_path):

@@ -48,13 +48,6 @@ def latest_entries(updates: DataFrame) -> DataFrame:
     return first_row(entries, [F.desc("changed_at"), F.desc("update_id")], ["id"])
 
 
-def merge(entries: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply updates to entries. Neither their order, nor batching, nor repeats affect the result."""
-    touched = checkpoint(valid_updates(updates).select("id").distinct())
-    rivals = entries.where("update_id IS NOT NULL").join(touched, "id", "left_semi")
-    return stack([look_up(entries, touched, ["id"], "left_anti"), latest_entries(stack([rivals, updates]))])
-
-
 def live_stations(entries: DataFrame) -> DataFrame:
     """The stations that exist, each with the ``update_id`` that last changed it."""
     return entries.where("change_kind = 'upsert'").select("id", *STATION_CELLS, "update_id")

@@ -33,41 +33,41 @@ def state_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stations_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the station list, bring it up to date from its change feed and return it."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    catch_up(stations.apply_updates(open_feed(tables.path("station_updates"), output), tables.stations, output))
+    catch_up(stations.apply_updates(open_feed(tables, "station_updates", output), tables.stations, output))
     return StationStore(output).stations()
 
 
 def stream_state_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the state ranking current as stations change, and return the latest one."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    updates = open_feed(tables.path("station_updates"), output)
+    updates = open_feed(tables, "station_updates", output)
     catch_up(stations.rank_states(updates, tables.stations, tables.aliases, output))
-    return output.versions("ranking").read()
+    return stations.latest_ranking(output, tables.aliases)
 
 
 def stream_station_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count station changes per day, ignoring resends and keeping late reports apart."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    catch_up(stations.count_activity(open_feed(tables.path("station_updates"), output), output))
-    return output.versions("daily").read()
+    catch_up(stations.count_activity(open_feed(tables, "station_updates", output), output))
+    return output.versions("daily").read(schema=stations.DAILY_SCHEMA)
 
 
 def stream_state_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep yearly units per state and manufacturer current as sheet rows arrive."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    catch_up(sales.total_by_state(open_feed(tables.path("sales_sheets"), output), tables.towns, output))
-    return output.versions("state_sales").read()
+    catch_up(sales.total_by_state(open_feed(tables, "sales_sheets", output), tables.towns, output))
+    return output.versions("state_sales").read(schema=sales.TOTALS_SCHEMA)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each CSV file once as it lands, setting bad ones aside, and return the load log."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    catch_up(ingest.load_files(open_feed(tables.path("landed_files"), output), output))
-    return output.batches("load_log").read().drop("batch")
+    catch_up(ingest.load_files(open_feed(tables, "landed_files", output), output))
+    return output.batches("load_log").read(ingest.LOAD_LOG_SCHEMA).drop("batch")
 
 
 def stream_grid_harvest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Harvest fleet records while snapshots arrive, and return all that were written."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
-    catch_up(ingest.harvest_grids(open_feed(tables.path("grid_snapshots"), output), output))
-    return spark.read.parquet(output.path("records"))
+    catch_up(ingest.harvest_grids(open_feed(tables, "grid_snapshots", output), output))
+    return spark.read.schema(ingest.RECORDS_SCHEMA).parquet(output.path("records"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,26 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return client.getFileStatus(location).getModificationTime()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    client, location = _open(spark, path)
+    return client.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    client, location = _open(spark, path)
+    with closing(client.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    client, location = _open(spark, path)
+    with closing(client.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder; none if it does not exist."""
     client, location = _open(spark, folder)

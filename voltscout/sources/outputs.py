@@ -82,8 +82,10 @@ class Versions(_NumberedFolders):
         """Publish ``rows`` as Parquet and read them back. Repeating a given version changes nothing."""
         return self._write_once(rows, self.latest() + 1 if version is None else version)
 
-    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
-        """A Parquet version, by default the current one."""
+    def read(self, version: int | None = None, schema: StructType | str | None = None) -> DataFrame:
+        """A Parquet version, by default the current one. Given a schema, that is empty before the first."""
+        if schema and version is None and not self.numbers():
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.current_path() if version is None else self.path(version))
 
@@ -97,8 +99,10 @@ class Batches(_NumberedFolders):
         """Add a batch and read it back. Repeating a batch changes nothing."""
         return self._write_once(rows, batch_id)
 
-    def read(self) -> DataFrame:
+    def read(self, schema_if_empty: str | None = None) -> DataFrame:
         """The rows of all batches, each with the number of its ``batch``."""
+        if schema_if_empty and not self.numbers():
+            return self.spark.createDataFrame([], f"{schema_if_empty}, batch int")
         return self.spark.read.parquet(self.folder)
 
 

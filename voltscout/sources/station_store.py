@@ -1,56 +1,85 @@
-"""The stored station list, kept current without rewriting it for every batch of updates."""
+"""The stored station list, kept current by rewriting only the buckets that a batch of updates touches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltscout.operators import changes
-from voltscout.operators.groups import look_up, stack
+from voltscout.operators.groups import broadcast_if_small, stack
+from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output
 from voltscout.workspace import checkpoint
 
+BUCKET_ROWS = 1_000_000
+MIN_BUCKETS = 8
+
+_MANIFEST = "_manifest.json"
+
 
 class StationStore:
-    """A full copy of the stations plus the batches of updates that came after it.
+    """The merged station table in hash buckets of ``id``, each sorted by ``id``.
 
-    Version ``n`` of the copy includes all batches before batch ``n``. Reading applies the later
-    batches, and after ``compact_after`` of them they are folded into a new copy.
+    Version ``n`` includes all batches before batch ``n``. Its folder holds the buckets that changed,
+    and a manifest that names the version in which each bucket was last written.
     """
 
-    def __init__(self, output: Output, compact_after: int = 20):
+    def __init__(self, output: Output):
         self.spark = output.spark
-        self.copies = output.versions("stations")
-        self.updates = output.batches("station_changes")
+        self.versions = output.versions("stations")
         self.invalid = output.batches("invalid_updates")
-        self.compact_after = compact_after
 
-    def create(self, stations: DataFrame) -> None:
-        """Store the initial list, unless an earlier run did."""
-        if self.copies.latest() < 0:
-            self.copies.write(changes.as_entries(stations), 0)
+    def create(self, stations: DataFrame, buckets: int | None = None) -> None:
+        """Store the initial list, unless an earlier run did. By default the buckets are sized from it."""
+        if self.versions.latest() < 0:
+            entries = changes.as_entries(stations)
+            buckets = buckets or max(MIN_BUCKETS, math.ceil(stations.count() / BUCKET_ROWS))
+            self._publish(entries, 0, {"buckets": buckets, "schema": entries.schema.jsonValue(), "written_in": {}})
 
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Add one batch of the feed and set its invalid updates aside. Repeating a batch changes nothing."""
-        if batch_id - self.copies.latest() >= self.compact_after:
-            self.copies.write(self.entries(), batch_id)
+    def merge(self, updates: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Apply one batch of the feed and set its invalid updates aside. Repeating a batch changes nothing.
+
+        Gives the entries of the stations that it names, as they were before and as they are after.
+        """
         self.invalid.append(changes.invalid_updates(updates), batch_id)
-        self.updates.append(changes.latest_entries(updates), batch_id)
+        manifest, winners = self._manifest(batch_id), checkpoint(changes.latest_entries(updates))
+        touched = winners.select(_bucket(manifest)).distinct().collect()
+        stored = self._read(manifest, (f"bucket={bucket}" for [bucket] in touched))
+        ids = broadcast_if_small(winners.select("id"), BUCKET_ROWS)
+        before = stored.join(ids, "id", "left_semi")
+        after = changes.latest_entries(stack([before, winners]))
+        if not self.versions.has(batch_id + 1):
+            self._publish(stack([stored.join(ids, "id", "left_anti"), after]), batch_id + 1, manifest)
+        return before, after
 
-    def entries(self) -> DataFrame:
-        """The current entries of all stations, deleted ones too."""
-        return changes.merge(*self._parts())
+    def stations(self) -> DataFrame:
+        """The current station list, read as it is stored."""
+        manifest = self._manifest(self.versions.latest())
+        return changes.live_stations(self._read(manifest, manifest["written_in"]))
 
-    def entries_of(self, ids: DataFrame) -> DataFrame:
-        """The current entries of some stations, found without merging the others."""
-        known = checkpoint(look_up(stack(self._parts()), ids, ["id"], "left_semi"))
-        return checkpoint(changes.merge(known.where("update_id IS NULL"), known))
+    def _manifest(self, version: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.versions.path(version)}/{_MANIFEST}"))
 
-    def stations(self) -> DataFrame:
-        """The current station list."""
-        return changes.live_stations(self.entries())
-
-    def _parts(self) -> tuple[DataFrame, DataFrame]:
-        version = self.copies.latest()
-        stored = self.copies.read(version)
-        paths = [self.updates.path(batch_id) for batch_id in self.updates.numbers() if batch_id >= version]
-        return stored, self.spark.read.schema(stored.schema).parquet(*paths) if paths else stored.limit(0)
+    def _read(self, manifest: dict, folders: Iterable[str]) -> DataFrame:
+        written_in, schema = manifest["written_in"], StructType.fromJson(manifest["schema"])
+        paths = [f"{self.versions.path(written_in[folder])}/{folder}" for folder in folders if folder in written_in]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _publish(self, entries: DataFrame, version: int, manifest: dict) -> None:
+        # Rebalancing spreads a bucket that one repeated id has swollen over several tasks.
+        arranged = entries.select("*", _bucket(manifest)).hint("rebalance", "bucket")
+        with self.versions.publish(version) as staging:
+            arranged.sortWithinPartitions("bucket", "id").write.partitionBy("bucket").parquet(staging)
+            folders = (name for name in filesystem.child_names(self.spark, staging) if name.startswith("bucket="))
+            manifest = manifest | {"written_in": manifest["written_in"] | dict.fromkeys(folders, version)}
+            filesystem.write_text(self.spark, f"{staging}/{_MANIFEST}", json.dumps(manifest))
+
+
+def _bucket(manifest: dict) -> Column:
+    """Stations without an id can never change, so they have a bucket of their own."""
+    return F.expr(f"IF(id IS NULL, -1, pmod(xxhash64(id), {manifest['buckets']:d})) AS bucket")

@@ -9,31 +9,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltscout.functions.sql import named
+from voltscout.operators.changes import STATION_CELLS
+from voltscout.operators.cleaning import MONTHS
 from voltscout.operators.groups import Keys
 from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output, Versions
+from voltscout.sources.tables import Tables
 
 BATCHES = 3
+BATCH_BYTES = 8 * 2**30
 
+_PIECE_ROWS = 1_000_000
 
-def open_feed(path: str, output: Output, batches: int = BATCHES) -> DataFrame:
-    """A Parquet table as a stream that works off its backlog in about ``batches`` batches.
 
-    A folder is followed in place, so files that land later are picked up too. A single file can be
-    neither followed nor divided by a stream, so the first run splits a copy into ``output``.
+def _texts(*names: str) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+# The tables that can be followed as streams.
+SCHEMAS = {
+    "station_updates": "update_id bigint, id bigint, change_kind string, changed_at timestamp_ntz, "
+    f"published_at timestamp_ntz, {_texts(*STATION_CELLS)}",
+    "sales_sheets": f"sheet_id bigint, town_id bigint, {_texts('fabricante', 'ano', *MONTHS, 'total')}",
+    "landed_files": "file_id bigint, delivery_id bigint, file_path string, landed_at timestamp_ntz, file_text string",
+    "grid_snapshots": "snapshot_id bigint, run_id bigint, grid_id bigint, captured_at timestamp_ntz, "
+    "scroll_top bigint, html string",
+}
+
+
+def open_feed(
+    tables: Tables, name: str, output: Output, batches: int = BATCHES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A Parquet table as a stream whose batches hold one file, or several of at most ``batch_bytes`` in all.
+
+    A small backlog is still worked off in about ``batches`` batches; pass 1 for a stream that runs on.
+    A folder is followed in place, even an empty one, so files that land later are picked up too. A single
+    file can be neither followed nor divided by a stream, so the first run splits a copy into ``output``.
     """
-    spark = output.spark
-    table = spark.read.parquet(path)
+    spark, path = output.spark, tables.path(name)
     if filesystem.is_file(spark, path):
-        path = _split_once(table, filesystem.modified_at(spark, path), output.versions("feed"), batches)
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+        path = _split_once(tables.raw(name), filesystem.modified_at(spark, path), output.versions("feed"), batches)
+    share = math.ceil(filesystem.total_bytes(spark, path) / batches) if batches > 1 else 0
+    limit = min(share or batch_bytes, batch_bytes)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def _split_once(table: DataFrame, modified_at: int, copies: Versions, pieces: int) -> str:
     if copies.latest() < 0:
         with copies.publish(modified_at) as folder:
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(folder)
+            table.write.option("maxRecordsPerFile", min(math.ceil(table.count() / pieces), _PIECE_ROWS)).parquet(folder)
     elif copies.latest() != modified_at:
         raise ValueError("The feed's file changed after the stream began; to add data, make the feed a folder")
     return copies.path(modified_at)
@@ -58,9 +82,12 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def add_to_totals(totals: Versions, increments: DataFrame, by: Keys, version: int) -> DataFrame:
-    """Publish ``version`` as the version before plus ``increments``, so a repeated batch adds nothing."""
+def add_to_totals(totals: Versions, increments: DataFrame, by: Keys, version: int, keep: str = "true") -> DataFrame:
+    """Publish ``version`` as the version before plus ``increments``, so a repeated batch adds nothing.
+
+    Only the totals that meet the condition ``keep`` are carried on.
+    """
     if version > 0:
         increments = increments.unionByName(totals.read(version - 1, increments.schema))
     sums = {name: f"sum({name})" for name in increments.columns if name not in by}
-    return totals.write(increments.groupBy(*by).agg(*named(**sums)), version)
+    return totals.write(increments.groupBy(*by).agg(*named(**sums)).where(keep), version)

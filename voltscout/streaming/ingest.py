@@ -12,6 +12,9 @@ from voltscout.sources.outputs import Output
 from voltscout.streaming.feeds import each_batch, resumable
 from voltscout.workspace import cached
 
+RECORDS_SCHEMA = "run_id bigint, " + ", ".join(f"{name} string" for name in scrapes.RECORD_COLUMNS)
+LOAD_LOG_SCHEMA = "file_id bigint, kind string, outcome string, records bigint"
+
 
 def harvest_grids(snapshots: DataFrame, output: Output) -> DataStreamWriter:
     """Append each grid row of a run to ``records`` the first time that it is seen.

@@ -11,6 +11,8 @@ from voltscout.operators.states import UNKNOWN_STATE
 from voltscout.sources.outputs import Output
 from voltscout.streaming.feeds import add_to_totals, each_batch
 
+TOTALS_SCHEMA = "state string, manufacturer string, year int, units double, n_rows bigint"
+
 
 def total_by_state(sheets: DataFrame, towns: DataFrame, output: Output) -> DataStreamWriter:
     """Keep ``state_sales`` current: units and rows per state, manufacturer and year.

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from voltscout.functions.sql import named
 from voltscout.operators import changes, scoring
 from voltscout.operators.cleaning import in_country
 from voltscout.operators.groups import stack
-from voltscout.operators.states import with_state
+from voltscout.operators.states import look_up_state
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
 from voltscout.streaming.feeds import add_to_totals, each_batch
-from voltscout.workspace import cached, checkpoint
+from voltscout.workspace import cached
 
 LATE_HOURS = 48
+DAILY_SCHEMA = "day date, upserts bigint, deletes bigint, stations bigint, late_updates bigint"
 
 _PLACE_AND_KIND = ["state_province", "city", *scoring.TRAITS]
 
@@ -30,8 +32,8 @@ def rank_states(updates: DataFrame, stations: DataFrame, aliases: DataFrame, out
     """Publish a new version of ``ranking`` after every batch of updates.
 
     The ranking is computed from ``counts`` of alike stations per place. A batch takes the old
-    version of each changed station out of the counts and puts the new one in, so only changed
-    stations are shuffled. The counts are whole numbers and cannot drift as a sum of powers would.
+    version of each changed station out of the counts and puts the new one in, and reads only those
+    stations' buckets of the store. The counts are whole numbers and cannot drift as a sum of powers would.
     """
     store, counts = StationStore(output), output.versions("counts")
     store.create(stations)
@@ -39,19 +41,25 @@ def rank_states(updates: DataFrame, stations: DataFrame, aliases: DataFrame, out
         add_to_totals(counts, _counted(stations, 1), _PLACE_AND_KIND, 0)
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        winners = checkpoint(changes.latest_entries(batch))
-        before = store.entries_of(winners.select("id"))
-        after = changes.latest_entries(stack([before, winners]))
+        before, after = store.merge(batch, batch_id)
         moves = stack([_counted(changes.live_stations(before), -1), _counted(changes.live_stations(after), 1)])
-        # The counts go first: once the store has this batch, the old versions are out of reach.
-        current = add_to_totals(counts, moves, _PLACE_AND_KIND, batch_id + 1)
-        store.merge(batch, batch_id)
-        tallies = scoring.tally_kinds(with_state(current.where("n_rows > 0"), aliases))
-        output.versions("ranking").write(scoring.ranking(scoring.state_metrics(tallies)), batch_id)
+        add_to_totals(counts, moves, _PLACE_AND_KIND, batch_id + 1, keep="n_rows > 0")
+        output.versions("ranking").write(_ranking(output, aliases), batch_id)
 
     return each_batch(updates, output, rerank)
 
 
+def latest_ranking(output: Output, aliases: DataFrame) -> DataFrame:
+    """What ``rank_states`` published last; before any update, the ranking of the initial list."""
+    published = output.versions("ranking")
+    return published.read() if published.numbers() else _ranking(output, aliases)
+
+
+def _ranking(output: Output, aliases: DataFrame) -> DataFrame:
+    tallies = scoring.tally_kinds(look_up_state(output.versions("counts").read(), aliases))
+    return scoring.ranking(scoring.state_metrics(tallies))
+
+
 def _counted(stations: DataFrame, sign: int) -> DataFrame:
     traits = (f"{trait} AS {name}" for name, trait in scoring.TRAITS.items())
     return in_country(stations).selectExpr("state_province", "city", *traits, f"{sign}L AS n_rows")
@@ -61,25 +69,28 @@ def count_activity(updates: DataFrame, output: Output, late_hours: int = LATE_HO
     """Keep ``daily`` counts of changes current, and append late reports to ``late_updates``.
 
     A timely update is passed on twice, as itself and as a sighting of its station on that day. One
-    stateful step drops repeats of both, after which even the distinct stations are a plain sum.
+    stateful aggregate finds the new ones of both, after which even the distinct stations are a plain
+    sum. Unlike ``dropDuplicates`` it combines before the shuffle, so a busy station burdens no task.
     There is no watermark, because a resend may come at any time.
     """
     facts = (
         changes.valid_updates(updates)
-        .selectExpr("*", "date(changed_at) AS day")
+        .selectExpr("*", "struct(*) AS update", "date(changed_at) AS day")
         .selectExpr("*", f"published_at > changed_at + INTERVAL {late_hours:d} HOURS AS late")
         .selectExpr("*", "explode(IF(late, array('late'), array(change_kind, 'station'))) AS fact")
-        .selectExpr("*", "IF(fact = 'station', id, update_id) AS subject")
-        .dropDuplicates(["fact", "day", "subject"])
+        # In a stream this time is that of the batch, and stays the same when the batch is repeated.
+        .selectExpr("*", "IF(fact = 'station', id, update_id) AS subject", "current_timestamp() AS seen_at")
+        .groupBy("fact", "day", "subject")
+        .agg(*named(is_new="min(seen_at) = max(seen_at)", late_update="first(IF(late, update, NULL))"))
     )
     counted = {"upserts": "upsert", "deletes": "delete", "stations": "station", "late_updates": "late"}
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as new_facts:
+        with cached(batch.where("is_new")) as new_facts:
             # Spark saves the state only if the batch is read in full, also when both writes are skipped.
             new_facts.count()
-            output.batches("late_updates").append(new_facts.where("late").select(*updates.columns), batch_id)
+            output.batches("late_updates").append(new_facts.where("fact = 'late'").select("late_update.*"), batch_id)
             ones = (f"bigint(fact = '{fact}') AS {name}" for name, fact in counted.items())
             add_to_totals(output.versions("daily"), new_facts.selectExpr("day", *ones), ["day"], batch_id)
 
-    return each_batch(facts, output, add)
+    return each_batch(facts, output, add).outputMode("update")
