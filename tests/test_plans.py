@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, physical_plan, rows
 from voltscout import workspace
 from voltscout.plans import cleaning, files, ranking, report, sales
 from voltscout.plans.catalog import jobs
+from voltscout.sources.outputs import Versions
 
 
 def test_the_ranking_reads_six_columns_of_one_country(spark, small_dir):
@@ -30,6 +31,39 @@ def test_sales_figures_take_one_shuffle(spark, small_dir, job):
     assert len(re.findall(r"\(\d+\) Exchange", physical_plan(job(spark, small_dir)))) == 1
 
 
+def test_a_filter_on_the_cleaned_stations_reaches_the_scan(spark, small_dir):
+    plan = physical_plan(cleaning.prepare_stations(spark, small_dir).where("id = 5"))
+    assert "EqualTo(id,5)" in plan and "java_method" not in plan
+
+
+@pytest.fixture
+def plans_of(spark, small_dir, monkeypatch, without_auto_broadcast):
+    """The plans of everything that a job checkpoints or writes as a table, and of its result."""
+    plans = []
+
+    def recorded(owner, name, place):
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: plans.append(physical_plan(given[place])) or method(*given))
+
+    def run(job):
+        result = job(spark, small_dir)
+        return [*plans, physical_plan(result)]
+
+    recorded(type(spark.range(0)), "checkpoint", 0)
+    recorded(Versions, "write", 1)
+    return run
+
+
+@pytest.mark.parametrize("job", [files.csv_scan, files.csv_scan_pruned, files.sales_file_scan, files.delivery_reports])
+def test_landed_files_are_parsed_once_and_before_any_join(plans_of, job):
+    [plan] = [plan for plan in plans_of(job) if "file_text" in plan]
+    assert plan.count("regexp_extract_all(file_text") == 1 and "Join" not in plan
+
+
+def test_the_report_scans_the_fleet_twice(plans_of):
+    assert sum(plan.count("vehicle_fleet.parquet]") for plan in plans_of(report.analysis_report)) == 2
+
+
 def test_the_report_is_assembled_without_python_or_products(spark, small_dir):
     assert not re.search("Python|Pandas|NestedLoop|Cartesian", physical_plan(report.analysis_report(spark, small_dir)))
 

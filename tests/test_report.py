@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,7 @@ def test_the_published_report_has_every_figure(published):
     assert states == [("Sao Paulo", 2, 2, 75.0, 50.0, 77.5), ("Rio de Janeiro", 1, 1, 150.0, 100.0, 72.5)]
     assert (len(document["insights"]), len(document["recommendations"])) == (5, 4)
     assert "Sao Paulo" in document["executive_summary"]
+    assert "hold 100.0% of" in document["insights"][2] and "from 30 to 60 vehicles" in document["insights"][3]
 
 
 def test_the_bundle_holds_the_consumed_bytes(spark, published):
@@ -83,7 +85,8 @@ def test_exports_can_start_from_an_indented_report(spark, published, tmp_path):
 
     states = report.dashboard_states_export(spark, "unused", str(tmp_path), 50.01, str(indented))
     assert rows(states) == [(2, "Rio de Janeiro", 1, 1, 150.0, 100.0, 72.5)]
-    assert list(json.loads(only_file(tmp_path, "top_states/v*/*.json").read_text())) == states.columns[1:]
+    [exported] = json.loads(only_file(tmp_path, "top_states/v*/part-*").read_text())
+    assert list(exported) == states.columns[1:]
 
 
 def test_awkward_names_survive_the_model_export(spark, small_dir, tmp_path):
@@ -108,9 +111,21 @@ def test_files_with_only_headers_give_the_defaults(spark, tmp_path, sales_header
 
 
 def test_the_report_survives_json(spark, small_dir):
-    built, loaded = report.analysis_report(spark, small_dir), report.report_json_roundtrip(spark, small_dir)
+    about = {"origin": "mirror", "generated_at": datetime(2026, 1, 2, tzinfo=UTC), "dataset_slug": "team/stations"}
+    about |= {"dataset_url": "https://example.org/data", "download_url": "https://example.org/data.zip"}
+    built, loaded = (job(spark, small_dir, **about) for job in (report.analysis_report, report.report_json_roundtrip))
     assert built.dtypes == loaded.dtypes
     assert built.collect() == loaded.collect()
+    meta = ("2026-01-02T00:00:00+00:00", "team/stations", "mirror", about["dataset_url"], about["download_url"])
+    assert loaded.first().meta[:5] == meta
+
+
+def test_a_report_is_stamped_now_and_lists_every_year(spark, small_dir, tmp_path):
+    years = [{"ano": str(year), "total": "1"} for year in range(12_000)]
+    data = store(tmp_path, small_dir, national_sales=years, vehicle_fleet=[], charging_stations=[], state_aliases=[])
+    started, document = datetime.now(UTC), report.analysis_report(spark, data).first()
+    assert started <= datetime.fromisoformat(document.meta.generated_at) <= datetime.now(UTC)
+    assert document.charts.yearly_sales.labels == [row["ano"] for row in years]
 
 
 def test_the_narrative_quotes_the_figures(spark, data_dir):

@@ -12,13 +12,15 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from voltscout.operators.report import Provenance
 from voltscout.plans import project
 from voltscout.plans.catalog import jobs
 from voltscout.session import build_session
 from voltscout.sources.outputs import Output
 
-# How the text of a setting is read, by the type of the parameter's default.
-_READERS = {int: int, float: float, tuple: json.loads, datetime: datetime.fromisoformat}
+# How the text of a setting is read, by the type of the parameter's default. Times are in ISO 8601.
+_READERS = {int: int, float: float, tuple: json.loads}
+_PROVENANCE_OPTIONS = ("origin", "dataset_slug", "dataset_url", "download_url")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,7 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output", help="folder for the result and for whatever else the job writes")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    for on_project, target in ((command("publish", _publish), "output"), (command("import", _import), "data_dir")):
+    publish = command("publish", _publish)
+    for name in _PROVENANCE_OPTIONS:
+        publish.add_argument(f"--{name.replace('_', '-')}", help="recorded in the report")
+    for on_project, target in ((publish, "output"), (command("import", _import), "data_dir")):
         on_project.add_argument("project_dir")
         on_project.add_argument(target)
         on_project.add_argument("--download-dir", help="folder that is searched before the project's own files")
@@ -74,7 +79,8 @@ def _run(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Publish the report of a project folder."""
-    report = project.publish_report(_session(args), args.project_dir, args.output, args.download_dir)
+    provenance = Provenance(**{name: getattr(args, name) for name in _PROVENANCE_OPTIONS})
+    report = project.publish_report(_session(args), args.project_dir, args.output, args.download_dir, provenance)
     print(report.first().executive_summary)
 
 
@@ -91,15 +97,16 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 def _job_options(job: Callable, settings: Sequence[str], output: str | None) -> dict[str, object]:
     """Keyword arguments from ``NAME=VALUE`` settings."""
-    parameters = inspect.signature(job).parameters.values()
-    defaults = {option.name: option.default for option in parameters if option.default is not option.empty}
+    parameters = inspect.signature(job).parameters
+    defaults = {name: option.default for name, option in parameters.items() if option.default is not option.empty}
     options = {"output_dir": output} if "output_dir" in defaults else {}
     for setting in settings:
         name, _, text = setting.partition("=")
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
+        is_time = parameters[name].annotation.startswith("datetime")
         try:
-            options[name] = _READERS.get(type(defaults[name]), str)(text)
+            options[name] = datetime.fromisoformat(text) if is_time else _READERS.get(type(defaults[name]), str)(text)
         except ValueError:
             raise ValueError(f"{text!r} is not a value for {name}, whose default is {defaults[name]}") from None
     return options

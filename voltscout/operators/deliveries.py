@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from voltscout.functions.numeric import nearest_whole
 from voltscout.functions.sql import literals, named
 from voltscout.functions.text import base_name
-from voltscout.operators import report, scoring
+from voltscout.operators import market, report, scoring
 from voltscout.operators.cleaning import clean_fleet, in_country
-from voltscout.operators.groups import first_row, look_up, spread, stack
+from voltscout.operators.groups import broadcast_if_small, first_row, side_by_side, spread, stack
 from voltscout.operators.sales import month_rows
 from voltscout.sources import landed
 from voltscout.sources.layouts import FLEET, LAYOUTS, SALES, STATIONS
@@ -23,22 +23,30 @@ from voltscout.workspace import checkpoint
 PLACES = {"download": "download/**/", "docs": "docs/", "root": ""}
 
 _BY = ["delivery_id"]
+_FILE = ["file_id"]
+# Bare file ids take 8 bytes each.
+_BROADCAST_IDS = 2_000_000
 
 
-def choose_inputs(files: DataFrame) -> DataFrame:
-    """For each delivery and input, the latest landing in the best place, or ``found_in`` missing.
-
-    Only paths are read, never contents.
-    """
+def candidate_files(files: DataFrame) -> DataFrame:
+    """The files with an input's ``file_name`` in one of the places, which is given as ``found_in``."""
     found_in = """CASE WHEN startswith(file_path, 'download/') THEN 'download'
                        WHEN file_path = 'docs/' || file_name THEN 'docs'
                        WHEN file_path = file_name THEN 'root' END"""
-    candidates = (
+    return (
         landed.files_named(files, LAYOUTS)
-        .selectExpr(*_BY, f"{base_name('file_path')} AS file_name", "file_id", "file_path", "landed_at")
+        .selectExpr("*", f"{base_name('file_path')} AS file_name")
         .selectExpr("*", f"{found_in} AS found_in")
         .where("found_in IS NOT NULL")
     )
+
+
+def choose_inputs(files: DataFrame) -> DataFrame:
+    """For each delivery and input, the latest landing in the best place, or ``found_in`` missing.
+
+    Only paths are read, never contents.
+    """
+    candidates = candidate_files(files).drop("file_text")
     names = literals(layout.file_name for layout in LAYOUTS)
     last_resort = files.select(*_BY).distinct().selectExpr(
         *_BY, f"explode(array({names})) AS file_name", "'missing' AS found_in"
@@ -58,17 +66,21 @@ def missing_inputs(chosen: DataFrame) -> DataFrame:
 
 def consumed_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """The chosen files, with their text, of the deliveries that have all three inputs."""
-    complete = chosen.join(missing_inputs(chosen), _BY, "left_anti")
-    return look_up(spread(files.select("file_id", "file_text")), complete, ["file_id"])
+    wanted = checkpoint(chosen.join(missing_inputs(chosen), _BY, "left_anti").select(*_FILE))
+    return candidate_files(files).join(broadcast_if_small(wanted, _BROADCAST_IDS), _FILE, "left_semi")
 
 
 def report_deliveries(files: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each delivery's ``outcome``, headline figures, ``source_files`` and ``problems``."""
+    """Each delivery's ``outcome``, headline figures, ``source_files`` and ``problems``.
+
+    Every candidate is reduced to its figures where it lies, and only those meet the list of chosen files.
+    """
     chosen = checkpoint(choose_inputs(files))
-    opened = checkpoint(landed.open_files(consumed_files(files, chosen)).drop("file_text"))
+    consumed = chosen.join(missing_inputs(chosen), _BY, "left_anti").select(*_BY, *_FILE, "file_name")
+    opened = landed.parse_once(spread(candidate_files(files).select(*_FILE, "file_path", "file_text")))
 
     not_found = missing_inputs(chosen).selectExpr("*", "'not found in ' || array_join(searched, ', ') AS reason")
-    notes = stack([chosen, not_found, landed.rejected(opened, [*_BY, "file_name"]).drop("outcome")])
+    notes = stack([chosen, not_found, landed.rejected(opened).drop("outcome").join(consumed, _FILE)])
     # A delivery has three inputs, so both lists are short.
     outcomes = notes.groupBy(*_BY).agg(
         *named(
@@ -78,22 +90,24 @@ def report_deliveries(files: DataFrame, aliases: DataFrame) -> DataFrame:
             problems="sort_array(collect_list((file_name, file_path, reason)) FILTER (WHERE reason IS NOT NULL))",
         )
     )
-    figures = report.with_defaults(outcomes.join(_figures(opened, aliases), _BY, "left"))
+    per_file = _figures(opened, aliases).join(consumed, _FILE).drop(*_FILE, "file_name")
+    figures = report.with_defaults(side_by_side([outcomes, per_file], _BY))
     kpis = (f"IF(outcome = 'ok', {name}, NULL) AS {name}" for name in report.KPI_TYPES)
     return figures.selectExpr(*_BY, "outcome", *kpis, "source_files", "problems")
 
 
 def _figures(opened: DataFrame, aliases: DataFrame) -> DataFrame:
-    fleet = clean_fleet(landed.records(opened, FLEET, _BY), _BY)
-    yearly = landed.records(opened, SALES, _BY)
-    stations = in_country(landed.records(opened, STATIONS, _BY))
+    """The headline figures that each file gives; those that other kinds of file give are null."""
+    models = market.condensed(clean_fleet(landed.records(opened, FLEET, _FILE), _FILE), _FILE)
+    yearly = landed.records(opened, SALES, _FILE)
+    stations = in_country(landed.records(opened, STATIONS, _FILE))
 
     # Months come from the header, so that a file without records still has them.
-    names = landed.sales_months(opened).selectExpr(*_BY, "posexplode(month_names) AS (place, month)")
+    names = landed.sales_months(opened).selectExpr(*_FILE, "posexplode(month_names) AS (place, month)")
     monthly = (
-        stack([names.selectExpr(*_BY, "place + 1 AS month_idx", "month"), month_rows(yearly, _BY)])
-        .groupBy(*_BY, "month_idx")
+        stack([names.selectExpr(*_FILE, "place + 1 AS month_idx", "month"), month_rows(yearly, _FILE)])
+        .groupBy(*_FILE, "month_idx")
         .agg(*named(month="max(month)", units=nearest_whole("coalesce(sum(units), 0D)")))
     )
-    metrics = checkpoint(scoring.state_metrics(scoring.tally_places(stations, aliases, _BY), _BY))
-    return report.headline_figures(fleet, yearly, monthly, metrics, scoring.ranking(metrics, _BY, limit=1), _BY)
+    metrics = checkpoint(scoring.state_metrics(scoring.tally_places(stations, aliases, _FILE), _FILE))
+    return report.headline_figures(models, yearly, monthly, metrics, scoring.ranking(metrics, _FILE, limit=1), _FILE)

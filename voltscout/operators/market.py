@@ -75,10 +75,16 @@ def top_model(fleet: DataFrame, by: Keys = (), **more: str) -> DataFrame:
     )
 
 
-def summary(fleet: DataFrame, by: Keys = ()) -> DataFrame:
-    """Totals, concentration and top model in one row per group, from one pass per name column."""
-    per_model = fleet.groupBy(*by, "model").agg(*named(quantity="max(quantity)"))
-    parts = [manufacturer_figures(fleet, by=by), top_model(per_model, by, total_models="count(model)")]
+def condensed(fleet: DataFrame, by: Keys = ()) -> DataFrame:
+    """The summed ``quantity`` and the ``largest`` single one of each manufacturer and model, from one pass."""
+    sums = named(quantity="sum(quantity)", largest="max(quantity)")
+    return checkpoint(fleet.groupBy(*by, "manufacturer", "model").agg(*sums))
+
+
+def summary(models: DataFrame, by: Keys = ()) -> DataFrame:
+    """Totals, concentration and top model of a ``condensed`` fleet, in one row per group."""
+    per_model = models.groupBy(*by, "model").agg(*named(quantity="max(largest)"))
+    parts = [manufacturer_figures(models, by=by), top_model(per_model, by, total_models="count(model)")]
     leading = ", ".join([*by, "total_units", "total_models"])
     return side_by_side(parts, by).selectExpr(*by, "total_units", "total_models", f"* EXCEPT ({leading})")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
 from string import Formatter
@@ -20,8 +20,6 @@ from voltscout.workspace import checkpoint
 
 CHART_MANUFACTURERS = 8
 NO_MONTH = "N/A"
-# The document lists every row of the national sheet, so that sheet has to be a short one.
-MAX_REPORT_YEARS = 10_000
 
 KPI_TYPES = {
     "total_units": "bigint",
@@ -94,22 +92,24 @@ _STYLES = {
 
 @dataclass(frozen=True)
 class Provenance:
-    """Where a report's data came from; ``source_files`` has the keys fleet, sales and stations."""
+    """What a report says of its data. The origin defaults to the folder read, and the time to now."""
 
-    origin: str
-    source_files: Mapping[str, str]
-    generated_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+    origin: str | None = None
+    generated_at: datetime | None = None
     dataset_slug: str | None = None
     dataset_url: str | None = None
     download_url: str | None = None
 
 
 def headline_figures(
-    fleet: DataFrame, yearly: DataFrame, monthly: DataFrame, metrics: DataFrame, ranked: DataFrame, by: Keys = ()
+    models: DataFrame, yearly: DataFrame, monthly: DataFrame, metrics: DataFrame, ranked: DataFrame, by: Keys = ()
 ) -> DataFrame:
-    """The headline figures, and the few more that the narrative quotes, in one row per group."""
+    """The headline figures, and the few more that the narrative quotes, in one row per group.
+
+    ``models`` is the fleet as ``market.condensed`` gives it.
+    """
     parts = [
-        market.summary(fleet, by),
+        market.summary(models, by),
         sales.compound_growth(yearly, by).selectExpr(*by, "cagr AS growth_cagr", "first_units", "last_units"),
         sales.best_month(monthly, by).selectExpr(*by, "month AS best_month", "units AS best_month_units"),
         metrics.groupBy(*by).agg(*named(br_station_count="sum(n_rows)")),
@@ -178,6 +178,11 @@ class Report:
         self.monthly = sales.month_totals(self.yearly, months=months)
         self.tallies = scoring.tally_places(in_country(raw_stations), aliases)
 
+    @cached_property
+    def models(self) -> DataFrame:
+        """The fleet per manufacturer and model, which serves every part but the list of largest rows."""
+        return market.condensed(self.fleet)
+
     @cached_property
     def metrics(self) -> DataFrame:
         """The metrics of all states."""
@@ -191,7 +196,7 @@ class Report:
     @cached_property
     def figures(self) -> DataFrame:
         """One row of all single figures."""
-        return with_defaults(headline_figures(self.fleet, self.yearly, self.monthly, self.metrics, self.ranked))
+        return with_defaults(headline_figures(self.models, self.yearly, self.monthly, self.metrics, self.ranked))
 
     def kpis(self) -> DataFrame:
         """One row of the 13 headline figures."""
@@ -208,7 +213,7 @@ class Report:
 
     def chart_series(self) -> DataFrame:
         """The points of the five charts, one per row."""
-        leaders = market.best_sellers(self.fleet, "manufacturer", CHART_MANUFACTURERS)
+        leaders = market.best_sellers(self.models, "manufacturer", CHART_MANUFACTURERS)
         years = sales.yearly_growth(self.yearly).selectExpr(
             "*", "explode(map('yearly_sales', double(units), 'yoy_growth', growth))"
         )
@@ -220,11 +225,8 @@ class Report:
         ]
         return stack(points.toDF("chart", "position", "label", "value", "fast_dc_rate") for points in series)
 
-    def document(self, provenance: Provenance) -> DataFrame:
-        """The whole report as one row of ``REPORT_SCHEMA``."""
-        if not self.yearly.offset(MAX_REPORT_YEARS).isEmpty():
-            raise ValueError(f"A report can list at most {MAX_REPORT_YEARS} yearly sales rows")
-
+    def document(self, folder: str, paths: Mapping[str, str], provenance: Provenance) -> DataFrame:
+        """The whole report as one row of ``REPORT_SCHEMA``; ``paths`` has the keys fleet, sales and stations."""
         points, charts = {}, []
         for chart in ("manufacturer_share", "yearly_sales", "yoy_growth", "monthly_sales", "state_stations"):
             value = "value" if chart == "yoy_growth" else truncated("value")
@@ -234,7 +236,7 @@ class Report:
 
         series = self.chart_series().agg(*named(**points))
         return side_by_side([self.figures, series, model_table(self.fleet), state_table(self.ranked)]).selectExpr(
-            f"{_meta(provenance)} AS meta",
+            f"{_meta(folder, paths, provenance)} AS meta",
             f"{_filled(SENTENCES['summary'])}[0] AS executive_summary",
             f"struct({', '.join(KPI_TYPES)}) AS kpis",
             f"struct({', '.join(charts)}) AS charts",
@@ -244,18 +246,17 @@ class Report:
         )
 
 
-def _meta(provenance: Provenance) -> str:
+def _meta(folder: str, paths: Mapping[str, str], provenance: Provenance) -> str:
     def fields(**values: str | None) -> str:
         return ", ".join(f"string({literal(value)}) AS {name}" for name, value in values.items())
 
     about = fields(
-        generated_at=in_utc(provenance.generated_at).isoformat(),
+        generated_at=in_utc(provenance.generated_at or datetime.now(timezone.utc)).isoformat(),
         dataset_slug=provenance.dataset_slug,
-        dataset_origin=provenance.origin,
+        dataset_origin=provenance.origin or folder,
         kaggle_url=provenance.dataset_url,
         kaggle_download_url=provenance.download_url,
     )
-    paths = provenance.source_files
     files = fields(
         carros_eletricos=paths["fleet"], monitoramento_vendas=paths["sales"], charging_stations=paths["stations"]
     )

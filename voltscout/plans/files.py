@@ -99,6 +99,6 @@ def json_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def _scan(spark: SparkSession, data_dir: str, output_dir: str | None, layout: Layout) -> DataFrame:
-    opened = landed.open_files(spread(landed.files_named(Tables(spark, data_dir).landed_files, [layout])))
+    opened = landed.parse_once(spread(landed.files_named(Tables(spark, data_dir).landed_files, [layout])))
     Output.at(spark, output_dir).versions(f"rejected_{layout.kind}_files").write(landed.rejected(opened))
     return landed.records(opened, layout)

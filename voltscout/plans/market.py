@@ -12,7 +12,7 @@ from voltscout.sources.tables import Tables
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and concentration of the market in one row."""
-    return market.summary(Tables(spark, data_dir).fleet)
+    return market.summary(market.condensed(Tables(spark, data_dir).fleet))
 
 
 def fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:

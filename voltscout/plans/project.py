@@ -8,25 +8,30 @@ from voltscout.functions.text import base_name
 from voltscout.operators.changes import STATION_CELLS
 from voltscout.operators.report import REPORT_SCHEMA, Provenance, Report
 from voltscout.operators.states import default_aliases
-from voltscout.sources import csv_files, exports
+from voltscout.sources import csv_files, exports, text_files
 from voltscout.sources.layouts import FLEET, LAYOUTS, SALES, STATIONS, Layout
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
 
 
 def publish_report(
-    spark: SparkSession, project_dir: str, output_dir: str | None = None, download_dir: str | None = None
+    spark: SparkSession,
+    project_dir: str,
+    output_dir: str | None = None,
+    download_dir: str | None = None,
+    provenance: Provenance | None = None,
 ) -> DataFrame:
-    """Publish the ``report`` as JSON and a ``bundle`` of the files that it consumed; return the report."""
+    """Publish the ``report`` as JSON and a ``bundle`` of the files that it consumed, in parts; return the report."""
     paths, output = _find_inputs(spark, project_dir, download_dir), Output.at(spark, output_dir)
     inputs = (csv_files.read_input(spark, path, layout) for layout, path in paths.items())
-    provenance = Provenance(download_dir or project_dir, {layout.kind: path for layout, path in paths.items()})
+    sources = download_dir or project_dir, {layout.kind: path for layout, path in paths.items()}
+    document = Report(*inputs, default_aliases(spark)).document(*sources, provenance or Provenance())
     editions = output.versions("report")
     with editions.publish() as folder:
-        exports.write_json(Report(*inputs, default_aliases(spark)).document(provenance), folder)
+        exports.write_json(document, folder)
 
-    files = spark.read.load(list(paths.values()), "binaryFile")
-    copies = files.selectExpr(f"{base_name('path')} AS file_name", "path AS file_path", "content")
+    parts = text_files.exact_parts(spark, list(paths.values()))
+    copies = parts.selectExpr(f"{base_name('file')} AS file_name", "file AS file_path", "part", "content")
     exports.publish_bundle(copies, output.versions("bundle"))
     return exports.read_json(spark, editions.current_path(), REPORT_SCHEMA)
 

@@ -14,7 +14,7 @@ from voltscout.sources.layouts import LAYOUTS
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
 
-# When the current edition of the report was issued.
+# The time that the display-ready fleet carries unless it is given another.
 ISSUED_AT = datetime(2026, 8, 3, 14, 5, 9, tzinfo=timezone.utc)
 
 
@@ -33,18 +33,35 @@ def report_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(Tables(spark, data_dir)).narrative()
 
 
-def analysis_report(spark: SparkSession, data_dir: str, generated_at: datetime = ISSUED_AT) -> DataFrame:
-    """The whole report as one nested row."""
+def analysis_report(
+    spark: SparkSession,
+    data_dir: str,
+    origin: str | None = None,
+    generated_at: datetime | None = None,
+    dataset_slug: str | None = None,
+    dataset_url: str | None = None,
+    download_url: str | None = None,
+) -> DataFrame:
+    """The whole report as one nested row. Its origin defaults to the data folder, and its time to now."""
     tables = Tables(spark, data_dir)
-    sources = {layout.kind: tables.path(layout.table) for layout in LAYOUTS}
-    return _report(tables).document(Provenance(data_dir, sources, generated_at))
+    paths = {layout.kind: tables.path(layout.table) for layout in LAYOUTS}
+    provenance = Provenance(origin, generated_at, dataset_slug, dataset_url, download_url)
+    return _report(tables).document(data_dir, paths, provenance)
 
 
 def report_json_roundtrip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, generated_at: datetime = ISSUED_AT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    origin: str | None = None,
+    generated_at: datetime | None = None,
+    dataset_slug: str | None = None,
+    dataset_url: str | None = None,
+    download_url: str | None = None,
 ) -> DataFrame:
     """Publish the ``report`` as JSON and load it again as the dashboard would."""
-    return _published(analysis_report(spark, data_dir, generated_at), Output.at(spark, output_dir), "report")
+    document = analysis_report(spark, data_dir, origin, generated_at, dataset_slug, dataset_url, download_url)
+    return _published(document, Output.at(spark, output_dir), "report")
 
 
 def dashboard_models_export(
@@ -78,7 +95,7 @@ def dashboard_states_export(
     min_fast_rate: float = 40.0,
     report_path: str | None = None,
 ) -> DataFrame:
-    """Export the ranked states that reach a fast-charge rate as the JSON ``top_states``, and read it back.
+    """Export the ranked states that reach a fast-charge rate as the JSON array ``top_states``, and read it back.
 
     Without the path of a published report, the report's state table is published first.
     """
@@ -88,12 +105,12 @@ def dashboard_states_export(
     else:
         document = _published_table(report.state_table(ranking.top_states(spark, data_dir)), output, "report_states")
     ranked = document.selectExpr("posexplode(tables.top_states)").selectExpr("pos + 1 AS rank", "col.*")
-    kept = scoring.with_fast_rate(ranked, min_fast_rate).drop("rank")
+    kept = scoring.with_fast_rate(ranked, min_fast_rate)
 
     export = output.versions("top_states")
     with export.publish() as folder:
-        exports.write_json(kept, folder)
-    records = exports.read_json(spark, export.current_path(), kept.schema)
+        exports.write_json_array(kept, folder, "rank")
+    records = exports.read_json(spark, export.current_path(), kept.drop("rank").schema, indented=True)
     return records.join(ranked.select("rank", "estado"), "estado").select(*ranked.columns)
 
 

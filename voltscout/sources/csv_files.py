@@ -1,16 +1,20 @@
-"""The report's inputs as CSV files in a project folder, read by Spark's CSV source."""
+"""The report's inputs as CSV files in a project folder, of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltscout.functions.cells import MISSING_TOKENS, present
-from voltscout.functions.sql import identifier, literal
+from voltscout.functions.sql import identifier, named
+from voltscout.functions.text import stripped
 from voltscout.operators.cleaning import require_columns
-from voltscout.sources import filesystem
+from voltscout.operators.groups import look_up
+from voltscout.sources import filesystem, landed, text_files
 from voltscout.sources.layouts import SALES, TOTAL_COLUMN, YEAR_COLUMN, Layout
+from voltscout.workspace import checkpoint
 
 
 def find_input(spark: SparkSession, file_name: str, project_dir: str, download_dir: str | None = None) -> str:
@@ -37,37 +41,35 @@ def read_input(
     *,
     optional: Sequence[str] = (),
     missing: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = True,
 ) -> DataFrame:
     """The layout's columns and the ``optional`` ones, null if absent, as raw text bound by header name.
 
-    A sales file gives ``ano``, its own months and ``total``. ``path`` may be a folder of files that
-    share a header. A file with quoted line breaks cannot be split between tasks, so pass
-    ``multiline=False`` for a very large file that has none.
+    A sales file gives ``ano``, its own months and ``total``. ``path`` may be a folder of files.
+    Files whose headers differ, an unclosed quote and a record longer than the header are errors.
     """
-    options = {"escape": '"', "multiLine": multiline}
-    first = spark.read.options(**options).csv(path).first() or ()
-    header = [(name or "").removeprefix("\ufeff") for name in first]
-    if layout.strip_header:
-        header = [name.strip() for name in header]
+    records = text_files.csv_records(spark, path).selectExpr("file", "place", f"{landed.fields('text')} AS cells")
+    headers = checkpoint(records.groupBy("file").agg(*named(place="min(place)", names="min_by(cells, place)")))
+    names = f"transform(names, name -> {stripped('name')})" if layout.strip_header else "names"
+    variants = headers.groupBy(F.expr(names)).agg(F.min("file")).take(2)
+    if len(variants) > 1:
+        raise ValueError(f"{variants[0][1]} and {variants[1][1]} have different headers")
+    header = variants[0][0] if variants else []
     require_columns(header, layout.required)
 
     cells = {name.lower(): _cell(header, name) for name in (*layout.required, *optional)}
     if layout == SALES:
         cells |= _sales_cells(header)
-    # One spare column catches records longer than the header, which Spark would cut silently.
-    schema = ", ".join(f"_{place} string" for place in range(len(header) + 1))
-    overlong = literal(f"{path} has a record longer than its header")
+    checked = f"IF(size(cells) > {len(header)}, raise_error(file || ' has a record longer than its header'), cells)"
     return (
-        spark.read.options(header=True, **options)
-        .csv(path, schema=schema)
-        .where(f"assert_true(_{len(header)} IS NULL, {overlong}) IS NULL")
+        look_up(records, headers.select("file", "place"), ["file", "place"], "left_anti")
+        # A generator splits and checks each record once, whichever of its cells are used later.
+        .selectExpr(f"explode(array({checked})) AS cells")
         .selectExpr(*(f"{present(cell, missing)} AS {identifier(name)}" for name, cell in cells.items()))
     )
 
 
 def _cell(header: Sequence[str], name: str) -> str:
-    return f"_{header.index(name)}" if name in header else "string(NULL)"
+    return f"get(cells, {header.index(name)})" if name in header else "string(NULL)"
 
 
 def _sales_cells(header: Sequence[str]) -> Mapping[str, str]:
@@ -75,6 +77,6 @@ def _sales_cells(header: Sequence[str]) -> Mapping[str, str]:
     for place, name in enumerate(header):
         if name != YEAR_COLUMN and name.lower() != TOTAL_COLUMN.lower():
             # Spark cannot tell apart names that differ only in case, so a repeat gets its place added.
-            cells[f"{name}.{place}" if name.lower() in taken else name] = f"_{place}"
+            cells[f"{name}.{place}" if name.lower() in taken else name] = f"get(cells, {place})"
             taken.add(name.lower())
     return cells | {"total": _cell(header, TOTAL_COLUMN)}

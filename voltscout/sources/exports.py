@@ -42,13 +42,20 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.json(path, ignoreNullFields=False)
 
 
+def write_json_array(few_rows: DataFrame, path: str, order: str) -> None:
+    """Write a top list as one JSON array, sorted by the column ``order``, which is left out."""
+    fields = ", ".join(identifier(name) for name in few_rows.columns if name != order)
+    items = f"sort_array(collect_list(struct({identifier(order)}, struct({fields}) AS item))).item"
+    few_rows.selectExpr(f"to_json({items}, map('ignoreNullFields', 'false'))").write.text(path)
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str, indented: bool = False) -> DataFrame:
     """Read JSON lines, or with ``indented`` one document or array per file."""
     return spark.read.json(path, schema, multiLine=indented, mode="FAILFAST")
 
 
 def publish_bundle(copies: DataFrame, bundle: Versions) -> DataFrame:
-    """Publish files, one per row with binary ``content``, as compressed ``files`` and a ``manifest``.
+    """Publish rows with the binary ``content`` of files or their parts, as compressed ``files`` and a ``manifest``.
 
     The manifest, which is returned, is computed from the stored copies, so it vouches for what can
     be read back.

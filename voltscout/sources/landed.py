@@ -18,6 +18,7 @@ from voltscout.functions.text import base_name, stripped
 from voltscout.operators.cleaning import dated_rows
 from voltscout.operators.groups import Keys
 from voltscout.sources.layouts import LAYOUTS, SALES, TOTAL_COLUMN, YEAR_COLUMN, Layout
+from voltscout.workspace import checkpoint
 
 # A quote opens a field only at its start; inside, a doubled quote stands for one.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -30,7 +31,13 @@ _QUOTED_FIELD = literal(rf'(?s)\A"({_QUOTED_TEXT})"?(.*)')
 _ENDS_IN_OPEN_QUOTE = literal(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
-def _fields(line: str) -> str:
+def ends_in_open_quote(line: str) -> str:
+    """Whether a record goes on after this text, because a quoted field is not closed yet."""
+    return f"({line} RLIKE {_ENDS_IN_OPEN_QUOTE})"
+
+
+def fields(line: str) -> str:
+    """The unquoted cells of one record."""
     inside, after = (f"regexp_extract(field, {_QUOTED_FIELD}, {group})" for group in (1, 2))
     unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
     with_quotes = f"transform(regexp_extract_all(',' || {line}, {_NEXT_FIELD}), field -> {unquoted})"
@@ -72,13 +79,24 @@ def open_files(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(files: DataFrame) -> DataFrame:
+    """``open_files``, stored for several readers without the text and without the cells that ``records`` skips."""
+    needed = _per_layout(lambda layout: "header" if layout == SALES else f"array({literals(layout.required)})")
+    places = f"transform({needed}, name -> int(array_position(header, name)) - 1)"
+    picked = "transform(records, record -> transform(places, place -> get(record, place)))"
+    kept = f"CASE WHEN outcome <> 'loaded' THEN NULL WHEN header = {needed} THEN records ELSE {picked} END"
+    opened = open_files(files).selectExpr("*", f"{places} AS places")
+    dropped = "file_text, raw_header, header, records, places"
+    return checkpoint(opened.selectExpr(f"* EXCEPT ({dropped})", f"{kept} AS records", f"{needed} AS header"))
+
+
 def _split(files: DataFrame) -> DataFrame:
     """Add each file's ``kind``, the ``cells`` of all its lines, and whether it is ``cut_off`` inside a quote."""
     kind = _per_layout(lambda layout: literal(layout.kind))
     lines = f"array_remove(regexp_extract_all(file_text, {_RECORD}), '')"
     contents = (
-        f"struct(transform(lines, line -> {_fields('line')}) AS cells, "
-        f"try_element_at(lines, -1) RLIKE {_ENDS_IN_OPEN_QUOTE} AS cut_off)"
+        f"struct(transform(lines, line -> {fields('line')}) AS cells, "
+        f"{ends_in_open_quote('try_element_at(lines, -1)')} AS cut_off)"
     )
     return (
         files.selectExpr("*", f"coalesce({kind}, 'other') AS kind")
