@@ -21,7 +21,8 @@ def html_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct grid rows of each scrape, with how often its overlapping snapshots showed them."""
-    return html_grid_rows(spark, data_dir).groupBy("run_id", "markup").agg(*named(sightings="count(*)"))
+    sightings = named(sightings="count(DISTINCT snapshot_id, position)")
+    return html_grid_rows(spark, data_dir).groupBy("run_id", "markup").agg(*sightings)
 
 
 def html_grid_records(spark: SparkSession, data_dir: str) -> DataFrame:
