@@ -30,8 +30,9 @@ TABLES = {
     "state_aliases": ("alias_key", "state_name"),
     "grid_snapshots": ("snapshot_id", "run_id", "grid_id", "captured_at", "scroll_top"),
     "landed_files": ("file_id", "delivery_id", "file_path", "landed_at", "file_text"),
+    "roads": ("road_id",),
 }
-UNIQUE_TABLES = ("towns", "state_aliases", "landed_files")
+UNIQUE_TABLES = ("towns", "state_aliases", "landed_files", "roads")
 RESENT_TABLES = ("station_updates", "grid_snapshots")
 HOT_KEYS = {
     "charging_stations": "id",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltscout.operators import areas, coverage, repairs, siting
+from voltscout.operators import areas, coverage, highways, repairs, siting
 from voltscout.operators.areas import SITE_KM
 from voltscout.operators.coverage import DESERT_KM
 from voltscout.sources.tables import Tables
@@ -62,3 +62,9 @@ def charging_corridors(spark: SparkSession, data_dir: str, hop_km: float = 50.0)
 def metro_density_clusters(spark: SparkSession, data_dir: str, radius_km: float = 2.0, min_rows: int = 20) -> DataFrame:
     """Metropolitan charging areas outlined by station density, of any number and shape."""
     return areas.dense_areas(Tables(spark, data_dir).brazilian_stations, radius_km, min_rows)
+
+
+def highway_charging_gaps(spark: SparkSession, data_dir: str, reach_km: float = 2.0) -> DataFrame:
+    """Every road's length, its fast chargers and the longest stretch without one."""
+    tables = Tables(spark, data_dir)
+    return highways.charging_gaps(tables.raw("roads"), tables.brazilian_stations, reach_km)
