@@ -19,8 +19,12 @@ FRAGMENTS = [*"  \n\t\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\x85\x1c\x00é😀1.",
 def test_encoding_by_words_equals_encoding_whole_texts(spark, name):
     rng = random.Random(0)
     texts = ["".join(rng.choices([*FRAGMENTS, "<|endoftext|>"], k=rng.randrange(12))) for _ in range(5000)]
-    ids, counts = Encoder(spark, tokenizer_path(name)).encode(Texts([text.encode() for text in texts]))
-    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(texts, name)
+    texts += [f" {letter * size}" for letter in "aÀí×\x00" for size in range(40)]
+    encoder = Encoder(spark, tokenizer_path(name))
+    # The second time, most words are remembered.
+    for _ in range(2):
+        ids, counts = encoder.encode(Texts([text.encode() for text in texts]))
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(texts, name)
 
 
 @pytest.mark.parametrize(("length", "run_bytes"), [(64, 300), (1000, 1), (1024, packing.RUN_BYTES)])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +21,15 @@ from voltscout.llm.texts import SEPARATOR, Texts, byte_class
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many words of at most this many bytes, which takes about 80 MB.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 32
-_WORDS_PER_CALL = 128
-_BREAK = byte_class(rb"[ \n]")
-_PRINTING = byte_class(rb"[\x21-\xFE]")
+# A worker remembers up to this many words, of at most so many bytes and ids, in 90 MB for 16-bit ids.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 2**21, 22, 10
+
+_BREAK, _PRINTING = byte_class(rb"[ \n]"), byte_class(rb"[\x21-\xFE]")
+_STOP, _ASCII_LETTER = byte_class(rb"[.,;:!?]"), byte_class(rb"[A-Za-z]")
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++")
+# The characters that stand for unprintable bytes in a byte-level vocabulary; other bytes stand for themselves.
+_STAND_INS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_BYTE_LETTERS = [_STAND_INS.get(byte, byte) for byte in range(256)]
 
 
 class Encoder:
@@ -40,23 +44,21 @@ class Encoder:
         self._definition = file.read_text(encoding="utf-8")
         self._by_word = _splits_at_words(json.loads(self._definition))
         # Each worker process gets a copy of its own, which outlives the task.
-        self._memory = spark.sparkContext.broadcast({SEPARATOR: b""})
+        self._worker_state = spark.sparkContext.broadcast({})
         self.version = f"{file.stem}@{xxhash.xxh32_hexdigest(self._definition.encode())}"
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, without added special tokens, and how many each text has."""
         if not self._by_word:
-            each = [self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts.each]
-            return np.concatenate(each).astype(ID_TYPE), np.array([len(ids) for ids in each])
+            return _flattened([self._encode_text(text) for text in texts.each])
 
         cuts = _word_cuts(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.raw)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded, numbers = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False)), words.indices.to_numpy()
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        places = arrays.ranges(arrays.bounds(sizes)[numbers], sizes[numbers])
+        ids, starts, sizes = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        numbers = words.indices.to_numpy()
         before = arrays.bounds(sizes[numbers])[np.searchsorted(cuts, texts.bounds)]
-        return np.frombuffer(b"".join(encoded), ID_TYPE)[places], np.diff(before)
+        return ids[arrays.ranges(starts[numbers], sizes[numbers])], np.diff(before)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -65,37 +67,64 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        memory = self._memory.value
-        encoded = list(map(memory.get, words))
-        for new in batched((place for place, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
-            pieces = [words[place].decode() for place in new]
-            tokens = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(tokens.ids, ID_TYPE).tobytes()
-            limits = ID_TYPE.itemsize * np.searchsorted(tokens.word_ids, np.arange(len(new) + 1))
-            for place, (start, end) in zip(new, pairwise(limits.tolist())):
-                encoded[place] = ids[start:end]
-                if len(memory) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_BYTES:
-                    memory[words[place]] = encoded[place]
-        return encoded
+    @cached_property
+    def _memory(self) -> np.ndarray:
+        """A table in which each word has one possible slot, and drives out the word that was there."""
+        id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
+        slot = [("word", f"S{_SLOT_BYTES + 1}"), ("size", np.uint8), ("ids", id_type, _SLOT_IDS)]
+        return self._worker_state.value.setdefault("memory", np.zeros(_SLOTS, slot))
+
+    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and the start and size of each distinct word's part of it."""
+        # The mark at the end tells a whole word from the start of one that is too long to be remembered.
+        marked = (words + np.array(SEPARATOR, object)).astype(self._memory.dtype["word"])
+        slots = np.fromiter(map(hash, words), np.int64, len(words)) % _SLOTS
+        known = self._memory.take(slots)
+        new = np.flatnonzero(known["word"] != marked)
+        ids, new_sizes = _flattened([self._encode_word(word) for word in words[new]])
+
+        learned = np.zeros(len(new), known.dtype)
+        learned["word"], learned["size"] = marked[new], new_sizes
+        learned["ids"] = np.pad(ids, (0, _SLOT_IDS))[arrays.bounds(new_sizes)[:-1, None] + np.arange(_SLOT_IDS)]
+        fitting = np.strings.endswith(marked[new], SEPARATOR) & (new_sizes <= _SLOT_IDS)
+        self._memory.put(slots[new[fitting]], learned[fitting])
+
+        starts, sizes = len(ids) + _SLOT_IDS * np.arange(len(words)), known["size"].astype(np.int64)
+        starts[new], sizes[new] = arrays.bounds(new_sizes)[:-1], new_sizes
+        return np.concatenate([ids, known["ids"].ravel()]), starts, sizes
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        """A run of letters is not split any further, so it can go straight to the tokenizer's merges."""
+        if _LATIN_WORD.fullmatch(word):
+            letters = word.decode("latin-1").translate(_BYTE_LETTERS)
+            return [token.id for token in self._tokenizer.model.tokenize(letters)]
+        return self._encode_text(word.removesuffix(SEPARATOR))
+
+    def _encode_text(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+
+def _flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
 
 
 def _splits_at_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     spanning = any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+        token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[\w|/]+>", token["content"])
         for token in definition.get("added_tokens", [])
     )
     return byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or spanning)
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """The ends of the texts, and every space or line break that follows a character which is surely no space."""
+    """The ends of the texts, spaces and line breaks after what is surely no space, and stops after letters."""
     cut = np.append(texts.flags(_BREAK), True)
     cut[1:] &= texts.flags(_PRINTING)
     # All white space beyond ASCII starts with one of these bytes.
     cut[2:] &= texts.data[:-1] != 0xC2
     cut[3:] &= (texts.data[:-2] < 0xE1) | (texts.data[:-2] > 0xE3)
+    cut[1:-1] |= texts.flags(_STOP)[1:] & texts.flags(_ASCII_LETTER)[:-1]
     cut[texts.bounds] = cut[texts.bounds[1:] - 1] = True
     return np.flatnonzero(cut)
