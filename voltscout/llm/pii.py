@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltscout.functions.sql import literal
 from voltscout.llm import spans
 from voltscout.llm.pii_examples import planted_examples
 from voltscout.llm.spans import Span
@@ -77,7 +78,7 @@ def train_tagger(annotated: DataFrame, max_examples: int = 2_000, max_chars: int
     return Tagger.train([(text, found or []) for text, found in _sample(rows, max_examples)])
 
 
-def bootstrap_tagger(docs: DataFrame, max_examples: int = 2_000, max_chars: int = 400, seed: int = 0) -> Tagger:
+def bootstrap_tagger(docs: DataFrame, max_examples: int = 3_000, max_chars: int = 600, seed: int = 0) -> Tagger:
     """Learn without annotations, from invented people planted in a sample of bounded size and length.
 
     The kinds are ``pii_examples.PERSONAL_KINDS``. An empty table gives a tagger too.
@@ -101,7 +102,10 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, placeholder: str = spa
 
 
 def _sample(rows: DataFrame, count: int) -> list:
-    return rows.orderBy(F.xxhash64("text"), "text").limit(count).collect()
+    """Up to ``count`` distinct rows, chosen by hash. Tasks thin them out first, so few leave each one."""
+    share = min(2 * count / max(rows.count(), 1), 1.0)
+    drawn = rows.where(f"shiftrightunsigned(xxhash64(text), 11) / pow(2, 53) < {literal(share)}").distinct()
+    return drawn.orderBy(F.xxhash64("text"), "text").limit(count).collect()
 
 
 def _find(tagger: Tagger, texts: Texts) -> list[list[Span]]:

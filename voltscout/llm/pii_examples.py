@@ -57,6 +57,9 @@ def _example(passage: str, rng: random.Random) -> Example:
     kinds = ("person", "thing", "thing", *rng.sample(list(FORMATS), 2)) if rng.random() < 0.8 else ()
     phrases = [(opening, kind, value) for kind in kinds for opening, value in _mentions(kind, rng)]
     sentences = [(sentence, "", "") for sentence in re.split(r"(?<=[.!?]) ", passage) if sentence]
+    # Sentences of one word show that it takes a known title, not any short word and a stop, to announce a name.
+    if rng.random() < 0.3:
+        phrases.insert(0, (f"{_filler('*', rng)}.", "thing", _filler("*", rng)))
     sources = [iter(phrases)] * len(phrases) + [iter(sentences)] * len(sentences)
     rng.shuffle(sources)
     text, found = "", []
