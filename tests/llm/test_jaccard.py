@@ -1,6 +1,7 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -20,14 +21,19 @@ def shingle_set(text, width):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
+def plain_links(sets, similarity):
+    for one, other in combinations(range(len(sets)), 2):
+        shared = len(sets[one] & sets[other])
+        if shared and shared >= Fraction(str(similarity.threshold)) * (len(sets[one]) + len(sets[other]) - shared):
+            yield one, other
+
+
 def plain_components(data, similarity):
     sets = [shingle_set(text, similarity.shingle_words) for _, text in data]
     groups = [{row} for row in range(len(data))]
-    for one, other in combinations(range(len(data)), 2):
-        shared = len(sets[one] & sets[other])
-        if shared and shared >= Fraction(str(similarity.threshold)) * (len(sets[one]) + len(sets[other]) - shared):
-            for row in (merged := groups[one] | groups[other]):
-                groups[row] = merged
+    for one, other in plain_links(sets, similarity):
+        for row in (merged := groups[one] | groups[other]):
+            groups[row] = merged
     names = [min((data[row][0] for row in group if data[row][0] is not None), default=None) for group in groups]
     return [(doc_id, len(own), name) for (doc_id, _), own, name in zip(data, sets, names)]
 
@@ -55,6 +61,10 @@ def test_components_are_exact_however_the_work_is_cut(spark, similarity, tuning)
     joined = jaccard.jaccard_join(docs, similarity, tuning)
     assert_same_rows(joined.members().drop("copy_of"), expected)
 
+    pairs = plain_links([shingle_set(text, similarity.shingle_words) for _, text in data], similarity)
+    degrees = Counter(row for pair in pairs for row in pair)
+    assert_same_rows(joined.link_counts(), [(doc_id, degrees[row]) for row, (doc_id, _) in enumerate(data)])
+
     survivors = joined.survivors()
     assert survivors.columns == docs.columns
     blank = [(doc_id,) for doc_id, size, _ in expected if not size]

@@ -13,6 +13,7 @@ See Rong et al., "Efficient and scalable processing of string similarity join" (
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -30,6 +31,7 @@ from voltscout.operators.groups import broadcast_if_small, first_row, join_group
 from voltscout.workspace import checkpoint
 
 _DIGEST = f"unhex(left(sha2({TEXT}, 256), 32))"
+_ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _LINK_COLUMNS = ("src", "dst", "shared", "total")
 
 
@@ -76,6 +78,7 @@ class NearDuplicates:
     _docs: DataFrame
     _classes: DataFrame
     _links: DataFrame
+    _count_links: Callable[[], DataFrame]
 
     def members(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, and ``copy_of``: the least id with its text."""
@@ -90,6 +93,16 @@ class NearDuplicates:
             links = look_up(links, self._classes.selectExpr(f"node AS {end}", f"copy_of AS {name}"), [end])
         return links.selectExpr("doc_id", "other_id", "shared / total AS similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Every row's ``doc_id`` and ``n_links``: how many other rows it is itself similar to, copies included.
+
+        The pairs are counted inside the tiles and never become rows. Yet all of them must be verified, so
+        unlike the components this takes time with the square of a group of different near copies.
+        """
+        counted = self._classes.join(self._count_links(), "node", "left")
+        counted = counted.selectExpr("digest", "IF(size = 0, 0, coalesce(others, 0) + copies - 1) AS n_links")
+        return look_up(self._docs.selectExpr("doc_id", f"{_DIGEST} AS digest"), counted, ["digest"]).drop("digest")
+
     def survivors(self) -> DataFrame:
         """One whole row of each component, one with its least id. Rows without words all stay."""
         crowded = self._classes.where("size > 0 AND (copies > 1 OR NOT leads)").select("digest", "copy_of", "leads")
@@ -116,10 +129,19 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = SIMILARITY, tuning: T
     fetched = join_groups(texts, broadcast_if_small(checkpoint(wanted)), ["doc_id", "digest"])
     needed = checkpoint(first_row(fetched, ["doc_id"], ["node"]).select("node", "text"))
 
-    def verified(tiles: DataFrame) -> DataFrame:
+    def in_tiles(tiles: DataFrame, work: Callable[[_Tile], np.ndarray], *columns: str) -> DataFrame:
+        def run(rows: pa.Table) -> pa.Table:
+            return pa.table(list(work(_Tile(rows, orders, similarity, tuning.orders))), names=columns)
+
         filled = needed.join(broadcast_if_small(tiles), "node").groupBy("cell", "row", "column")
-        schema = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS)
-        return filled.applyInArrow(lambda tile: _link_tile(tile, orders, similarity, tuning.orders), schema).distinct()
+        return filled.applyInArrow(run, ", ".join(f"{name} bigint" for name in columns))
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        return in_tiles(tiles, _Tile.spanning_links, *_LINK_COLUMNS).distinct()
+
+    def count_links() -> DataFrame:
+        counts = in_tiles(checkpoint(_all_tiles(members, nodes)), _Tile.link_counts, "node", "others")
+        return counts.groupBy("node").agg(*named(others="sum(others)"))
 
     members = checkpoint(_with_sides(members, tuning))
     links = checkpoint(verified(_first_tiles(members)))
@@ -128,7 +150,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = SIMILARITY, tuning: T
     if not remaining.isEmpty():
         links = checkpoint(links.union(verified(remaining)))
         components = connected_components(links)
-    return NearDuplicates(docs, checkpoint(_named_components(nodes, components)), links)
+    return NearDuplicates(docs, checkpoint(_named_components(nodes, components)), links, count_links)
 
 
 def _prefixes(docs: DataFrame, orders: TokenOrders, similarity: Similarity) -> DataFrame:
@@ -157,8 +179,7 @@ def _cells(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         "token", "node", "size", reach
     )
     by_size = "PARTITION BY token ORDER BY size, node"
-    partnered = f"""lead(size) OVER ({by_size}) <= reach
-        OR max(reach) OVER ({by_size} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= size"""
+    partnered = f"lead(size) OVER ({by_size}) <= reach OR max(reach) OVER ({by_size} {_ROWS_BEFORE}) >= size"
     rare = rare.selectExpr("*", f"{partnered} AS partnered").where("partnered").drop("partnered")
     # A common token may be in a third of all prefixes, so its postings are aggregated and never gathered.
     common = prefixes.selectExpr("node", "size", "size(rare) AS oddity", "posexplode(common) AS (later, token)")
@@ -205,32 +226,62 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tuning: Tuning)
     return paired.select("cell", "node", "component", *named(row="least(side, other)", column="greatest(side, other)"))
 
 
-def _link_tile(tile: pa.Table, orders: TokenOrders, similarity: Similarity, n_orders: int) -> pa.Table:
-    """Links that connect all similar texts of a tile; texts that are connected already are not compared."""
-    sets = orders.token_sets(Texts(tile["text"].cast(pa.large_binary()).to_pylist()))
-    sizes = np.array([len(tokens) for tokens in sets])
-    lengths, (shared, total) = similarity.prefix_lengths(sizes), similarity.ratio
-    filters = [
-        _bit_rows([shingles.prefix(tokens, length, order) for tokens, length in zip(sets, lengths)])
-        for order in range(n_orders)
-    ]
-    whole, nodes, groups = _bit_rows(sets), tile["node"].to_numpy(), tile["component"].to_numpy().copy()
-
-    links = []
-    for one, size in enumerate(sizes[:-1]):
-        others = one + np.flatnonzero(groups[one:] != groups[one])
-        others = others[total * np.minimum(sizes[others], size) >= shared * np.maximum(sizes[others], size)]
-        if not len(others):
-            continue
-        for prefixes in filters:
+def _all_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Tiles in which every two sides of a cell meet. Each member brings its ``copies`` and its ``earlier`` cells."""
+    earlier = f"collect_list(cell) OVER (PARTITION BY node ORDER BY cell {_ROWS_BEFORE})"
+    return (
+        members.join(nodes.select("node", "copies"), "node")
+        .selectExpr("*", f"{earlier} AS earlier", "pmod(hash(node), sides) AS side")
+        .selectExpr("*", "explode(sequence(0, sides - 1)) AS other")
+        .selectExpr("*", "least(side, other) AS row", "greatest(side, other) AS column")
+    )
+
+
+class _Tile:
+    """The texts that meet in one task, with their shingles and their prefixes under every order as rows of bits."""
+
+    def __init__(self, rows: pa.Table, orders: TokenOrders, similarity: Similarity, n_orders: int) -> None:
+        sets = orders.token_sets(Texts(rows["text"].cast(pa.large_binary()).to_pylist()))
+        self._rows, self._ratio, self._whole = rows, similarity.ratio, _bit_rows(sets)
+        self._nodes, self._sizes = rows["node"].to_numpy(), np.array([len(tokens) for tokens in sets])
+        lengths = similarity.prefix_lengths(self._sizes)
+        self._filters = [
+            _bit_rows([shingles.prefix(tokens, length, order) for tokens, length in zip(sets, lengths)])
+            for order in range(n_orders)
+        ]
+
+    def spanning_links(self) -> np.ndarray:
+        """Links that connect all similar texts; texts that are connected already are not compared."""
+        groups, links = self._rows["component"].to_numpy().copy(), []
+        for one in range(len(groups) - 1):
+            unconnected = one + np.flatnonzero(groups[one:] != groups[one])
+            for other, overlap, union in self._similar(one, unconnected) if len(unconnected) else ():
+                if groups[other] != groups[one]:
+                    groups[groups == groups[other]] = groups[one]
+                    links.append((*sorted(self._nodes[[one, other]]), overlap, union))
+        return np.array(links, np.int64).reshape(-1, len(_LINK_COLUMNS)).T
+
+    def link_counts(self) -> np.ndarray:
+        """Each node and its similar rows here. A pair counts only in its first common cell, where its sides meet."""
+        side, other_side, copies = (self._rows[name].to_numpy() for name in ("side", "other", "copies"))
+        earlier = _bit_rows([np.array(cells, np.int64) for cells in self._rows["earlier"].to_pylist()])
+        counts = np.zeros(len(copies), np.int64)
+        for one in range(len(copies) - 1):
+            others = one + 1 + np.flatnonzero(side[one + 1 :] == other_side[one])
+            similar = self._similar(one, others[~(earlier[others] & earlier[one]).any(axis=1)])[:, 0]
+            counts[one] += copies[similar].sum()
+            counts[similar] += copies[one]
+        return np.array([self._nodes, counts])
+
+    def _similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those others that pass the length filter, every order's filter and verification, with overlap and union."""
+        (shared, total), sizes = self._ratio, self._sizes
+        others = others[total * np.minimum(sizes[others], sizes[one]) >= shared * np.maximum(sizes[others], sizes[one])]
+        for prefixes in self._filters:
             others = others[(prefixes[others] & prefixes[one]).any(axis=1)]
-        overlaps = np.bitwise_count(whole[others] & whole[one]).sum(axis=1, dtype=np.int64)
-        unions = size + sizes[others] - overlaps
-        for other, overlap, union in np.column_stack([others, overlaps, unions])[total * overlaps >= shared * unions]:
-            if groups[other] != groups[one]:
-                groups[groups == groups[other]] = groups[one]
-                links.append((*sorted(nodes[[one, other]]), overlap, union))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, len(_LINK_COLUMNS)).T), names=_LINK_COLUMNS)
+        overlaps = np.bitwise_count(self._whole[others] & self._whole[one]).sum(axis=1, dtype=np.int64)
+        unions = sizes[one] + sizes[others] - overlaps
+        return np.column_stack([others, overlaps, unions])[total * overlaps >= shared * unions]
 
 
 def _bit_rows(sets: list[np.ndarray]) -> np.ndarray:
