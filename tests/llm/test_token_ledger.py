@@ -6,8 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_DOCS, documents, plain_ids, prose
+from tests.llm.support import ODD_DOCS, documents, id_and_text, plain_ids, prose
 from tests.support import assert_same_rows, frame
+from voltscout.llm import jobs
 from voltscout.llm.token_ledger import TokenLedger, count_tokens, negated
 from voltscout.sources.outputs import Output, Versions
 
@@ -78,3 +79,10 @@ def test_a_stop_between_journal_and_totals_loses_nothing(spark, ledger, tmp_path
     restarted = TokenLedger(Output.at(spark, tmp_path))
     restarted.add(frame(spark, ENTRIES, [SECOND]), 1)
     assert_same_rows(restarted.totals(), [("web", "en", "v1", 2, 10, 7)])
+
+
+def test_the_job_commits_only_what_changed_in_the_corpus(spark, small_dir, corpus_dir, empty_corpus_dir, tmp_path):
+    folders = (corpus_dir, small_dir, empty_corpus_dir)
+    sizes = [sum(row.n_docs for row in jobs.token_totals(spark, folder, str(tmp_path)).collect()) for folder in folders]
+    assert sizes == [len(id_and_text(folder)) for folder in folders]
+    assert {row.doc_id for row in spark.read.parquet(f"{tmp_path}/journal/batch=000001").collect()} == {*dict(ODD_DOCS)}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltscout.functions.sql import literals, named
 from voltscout.llm import chat, decontamination, jaccard, packing, pii, quality, repeats, secrets, urls
+from voltscout.llm.token_ledger import TokenLedger, count_tokens
 from voltscout.llm.tokenizing import ID_TYPE, Encoder
 from voltscout.operators.groups import look_up, spread
 from voltscout.sources.outputs import Output
@@ -94,6 +95,15 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str,
     return urls.judge_urls(Tables(spark, data_dir).raw("pages"), listed)
 
 
+def token_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Bring the token ledger in ``output_dir`` in line with the documents, and give its totals."""
+    encoder, ledger = Encoder(spark, tokenizer_path), TokenLedger(Output.at(spark, output_dir))
+    ledger.synchronize(count_tokens(_documents(spark, data_dir), encoder), encoder.version)
+    return ledger.totals()
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item and the passage."""
     return decontamination.find_contamination(_documents(spark, data_dir), Tables(spark, data_dir).raw("benchmark"))

@@ -69,6 +69,12 @@ class TokenLedger:
         """Take back whatever each ``doc_id`` and ``tokenizer`` holds; unknown and repeated keys do no harm."""
         self.add(negated(self._held(self._nothing if self._journal.has(batch_id) else keys)), batch_id)
 
+    def synchronize(self, entries: DataFrame, tokenizer: str) -> None:
+        """Commit, as the next batch, how a whole corpus differs from what is held for this tokenizer."""
+        batches = self._journal.numbers()
+        held = self._journal.read().where(f"tokenizer = {literal(tokenizer)}") if batches else self._nothing
+        self.add(_typed(entries).unionByName(negated(held)), max(batches, default=-1) + 1)
+
     def totals(self, batch_id: int | None = None) -> DataFrame:
         """The totals after a batch, by default the last. A group of which nothing is left has no row."""
         self._roll_forward()
