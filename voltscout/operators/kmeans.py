@@ -6,8 +6,8 @@ points dozens of times, and so would the fit of every country. Here they all sha
 1. Each start draws candidate centres by k-means||: in a few rounds over all points, those far from
    its candidates so far are the likeliest to join them.
 2. Weighted by the points nearest to them, a start's candidates are merged into k first centres.
-3. All starts take exact Lloyd steps over all points, together, until their centres stand still.
-4. For each group and k, the start with the least inertia on all points wins.
+3. All starts take Lloyd steps over all points, together, until a step no longer lowers their inertia.
+4. For each group and k, the start with the least inertia on all points wins once its centres stand still.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltscout.functions.sql import literal, literals, named
-from voltscout.operators.groups import first_row, look_up, stack
+from voltscout.operators.groups import look_up, stack
 from voltscout.workspace import cached, checkpoint
 
 STARTS = 10
@@ -33,6 +33,8 @@ _OVERSAMPLING = 4
 # A model is finished only if another step would lower its inertia by less than this fraction.
 _MIN_GAIN = 0.001
 _MAX_STEPS = 300
+# A centre moves this many times as far as to its mean. Any factor below 2 lowers the inertia; above 1, sooner.
+_STRIDE = 1.5
 # The most centres, of some tens of bytes each, that are copied to every executor.
 _BROADCAST_CENTRES = 500_000
 
@@ -56,7 +58,7 @@ def fit(
     There are fewer than k clusters only if there are fewer distinct points.
     """
     dimensions, draws = len(points.columns) - 1, _OVERSAMPLING * max(ks)
-    still = f"shift <= {literal(tolerance)} AND gain < {literal(_MIN_GAIN)} AND size(centres) = size(clusters)"
+    won = f"leads AND all_converged AND shift <= {literal(tolerance)}"
     settled = []
     with cached(points.mapInPandas(_to_blocks, _BLOCKS)) as blocks:
         groups = blocks.select("group").distinct()
@@ -66,11 +68,10 @@ def fit(
         models = _first_centres(candidates, ks, seed)
         for _ in range(_MAX_STEPS):
             stepped = checkpoint(_lloyd_step(meet(models), dimensions))
-            settled.append(stepped.where(still))
-            models = stepped.where(f"NOT ({still})")
+            settled.append(stepped.where(won))
+            models = stepped.where(f"(leads OR NOT converged) AND NOT ({won})")
             if models.isEmpty():
-                best = first_row(stack(settled), ["inertia", "start"], ["group", "k"])
-                return best.selectExpr("group", "k", "inline(clusters)")
+                return stack(settled).selectExpr("group", "k", "inline(clusters)")
     raise RuntimeError(f"The centres still move after {_MAX_STEPS} steps; try a larger tolerance")
 
 
@@ -128,20 +129,30 @@ def _first_centres(candidates: DataFrame, ks: Sequence[int], seed: int) -> DataF
 
 
 def _lloyd_step(blocks_with_models: DataFrame, dimensions: int) -> DataFrame:
-    """Measure each model's ``clusters`` and ``inertia``; give its next ``centres``, their ``shift`` and ``gain``."""
-    clusters = _measure(blocks_with_models, dimensions)
+    """Measure each model's ``clusters``; give its next ``centres`` and how it stands among the starts of its k."""
+    clusters = _measure(blocks_with_models, dimensions).repartition("group", "k")
     # A cluster that lost its points restarts at a far point.
     spares = "sort_array(collect_list(far) FILTER (WHERE far.farthest > 0), false).outlier"
     moved = " + ".join(f"pow(mean[{axis}] - centre[{axis}], 2)" for axis in range(dimensions))
-    return clusters.groupBy(*_MODEL).agg(
+    beyond = f"zip_with(centre, mean, (here, there) -> here + {literal(_STRIDE)} * (there - here))"
+    # Overshooting would never land on a cluster of equal points.
+    stepped = f"IF(10 * n * ({moved}) < inertia, {beyond}, mean)"
+    models = clusters.groupBy(*_MODEL).agg(
         *named(
             clusters="collect_list((centre, n, inertia))",
-            centres=f"sort_array(slice(concat(collect_list(mean), {spares}), 1, k))",
+            centres=f"sort_array(slice(concat(collect_list({stepped}), {spares}), 1, k))",
             shift=f"sqrt(max({moved}))",
             gain=f"coalesce(try_divide(sum(n * ({moved})), sum(inertia)), 0D)",
             inertia="sum(inertia)",
         )
     )
+    converged = f"gain < {literal(_MIN_GAIN)} AND size(centres) = size(clusters)"
+    return models.selectExpr(
+        "*",
+        f"{converged} AS converged",
+        f"bool_and({converged}) OVER (PARTITION BY group, k) AS all_converged",
+        "row_number() OVER (PARTITION BY group, k ORDER BY float(inertia), start) = 1 AS leads",
+    )
 
 
 def _measure(blocks_with_models: DataFrame, dimensions: int) -> DataFrame:
