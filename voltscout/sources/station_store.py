@@ -14,12 +14,13 @@ from voltscout.operators import changes
 from voltscout.operators.groups import broadcast_if_small, stack
 from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output
-from voltscout.workspace import checkpoint
+from voltscout.workspace import checkpoint, setting
 
 BUCKET_ROWS = 1_000_000
 MIN_BUCKETS = 8
 
 _MANIFEST = "_manifest.json"
+_MERGE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 class StationStore:
@@ -71,9 +72,10 @@ class StationStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _publish(self, entries: DataFrame, version: int, manifest: dict) -> None:
-        # Rebalancing spreads a bucket that one repeated id has swollen over several tasks.
+        # Rebalancing spreads a bucket that one repeated id has swollen over several tasks. Merging small
+        # buckets into one task, which it would do too, only slows the writing down.
         arranged = entries.select("*", _bucket(manifest)).hint("rebalance", "bucket")
-        with self.versions.publish(version) as staging:
+        with self.versions.publish(version) as staging, setting(self.spark, _MERGE_TASKS_SETTING, "false"):
             arranged.sortWithinPartitions("bucket", "id").write.partitionBy("bucket").parquet(staging)
             folders = (name for name in filesystem.child_names(self.spark, staging) if name.startswith("bucket="))
             manifest = manifest | {"written_in": manifest["written_in"] | dict.fromkeys(folders, version)}
