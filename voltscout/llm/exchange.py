@@ -15,15 +15,16 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from voltscout.llm import arrays
+from voltscout.operators.groups import shuffle_tasks
 
-MESSAGES = "block bigint, shard bigint, payload binary"
+MESSAGES = "block bigint, shard int, payload binary"
 
 
 def ask(block: int, questions: np.ndarray, shards: np.ndarray) -> pa.Table:
     """The messages that take each of a block's questions to its shard."""
     numbers, sizes = np.unique(shards, return_counts=True)
     payloads = _packed(questions[np.argsort(shards, kind="stable")], sizes)
-    return pa.table({"block": np.full(len(numbers), block), "shard": numbers.astype(np.int64), "payload": payloads})
+    return pa.table({"block": np.full(len(numbers), block), "shard": numbers.astype(np.int32), "payload": payloads})
 
 
 def answer(messages: DataFrame, question_type: np.dtype, respond: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -33,7 +34,8 @@ def answer(messages: DataFrame, question_type: np.dtype, respond: Callable[[np.n
         questions, sizes = _unpacked(received["payload"], question_type)
         return received.set_column(2, "payload", _packed(respond(questions), sizes))
 
-    return messages.groupBy("shard").applyInArrow(reply, MESSAGES)
+    # Shards are of one size, so they are dealt out in turn; hashing would give some tasks several times their share.
+    return messages.repartitionById(shuffle_tasks(messages), "shard").groupBy("shard").applyInArrow(reply, MESSAGES)
 
 
 def answers(replies: pa.Table, shards: np.ndarray, answer_type: np.dtype) -> np.ndarray:
