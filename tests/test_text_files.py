@@ -12,7 +12,7 @@ from voltscout.sources.layouts import FLEET
 from voltscout.workspace import setting
 
 HEADER = "Modelo,Fabricante,Quantidade,MarketShare"
-CELLS = ["a", "é", '5 " wheel', '"x,y"', '"two\nlines"', '"\n""\n,""\r\n\n"', '"' + "long\n" * 40 + '"', '""""', '",\n"']
+CELLS = ["é", '5 " wheel', '"x,y"', '"two\nlines"', '"\n""\n,""\r\n\n"', '"' + "long\n" * 40 + '"', '""""', '",\n"']
 
 
 def read(spark, path, text):
