@@ -76,9 +76,12 @@ def test_only_a_counted_small_table_is_broadcast(spark, without_auto_broadcast):
     assert "Broadcast" not in plan(19)
 
 
-def test_a_few_rows_of_long_text_are_not_broadcast(spark, without_auto_broadcast):
-    wordy = spark.range(20).selectExpr("id", "repeat(string(id), 1000000) AS text")
-    assert "Broadcast" not in physical_plan(spark.range(50).join(groups.broadcast_if_small(wordy), "id"))
+@pytest.mark.parametrize(
+    "value", ["repeat(string(id), 1000000)", "binary(repeat(string(id), 1000000))", "struct(array_repeat(id, 300000))"]
+)
+def test_a_few_rows_of_long_values_are_not_broadcast(spark, without_auto_broadcast, value):
+    bulky = spark.range(20).selectExpr("id", f"{value} AS value")
+    assert "Broadcast" not in physical_plan(spark.range(50).join(groups.broadcast_if_small(bulky), "id"))
 
 
 @pytest.mark.parametrize("task_edges", [150, 100_000])

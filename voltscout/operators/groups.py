@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -16,7 +17,7 @@ Order = Sequence[Column | str]
 
 # The most rows of one group that a single task is asked to sort or write.
 TASK_ROWS = 100_000
-# The most rows, and the most bytes of text in them, that are copied to every executor.
+# The most rows, and the most bytes of texts, blobs and lists in them, that are copied to every executor.
 BROADCAST_ROWS = 100_000
 BROADCAST_TEXT_BYTES = 16 * 2**20
 # The largest k for which Spark trims the groups of a ranking window before the shuffle.
@@ -104,7 +105,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 
 
 def _is_small(rows: DataFrame, max_rows: int) -> bool:
-    texts = "".join(f", string({identifier(name)})" for name, kind in rows.dtypes if "string" in kind)
+    unbounded = (name for name, kind in rows.dtypes if re.search("string|binary|array<|map<", kind))
+    texts = "".join(f", string({identifier(name)})" for name in unbounded)
     count, text_bytes = rows.selectExpr("count(*)", f"coalesce(sum(octet_length(concat_ws(''{texts}))), 0)").first()
     return count <= max_rows and text_bytes <= BROADCAST_TEXT_BYTES
 
