@@ -17,11 +17,13 @@ from tests.support import (
     store,
     stored_rows,
 )
+from voltscout.operators import scrapes
 from voltscout.plans import updates, updates_sql
 from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
 from voltscout.sources.tables import Tables
+from voltscout.streaming import ingest
 from voltscout.streaming.feeds import catch_up, each_batch, open_feed
 
 NOON = datetime(2026, 3, 31, 12)
@@ -136,6 +138,21 @@ def test_a_station_with_a_third_of_a_days_updates_counts_once(spark, small_dir,
     assert rows(updates.stream_station_activity(spark, data)) == [(date(2026, 3, 31), 600, 0, 401, 0)]
 
 
+def test_rows_that_every_snapshot_shows_are_combined_before_the_shuffle(spark, small_dir, tmp_path, capsys):
+    shown = max(stored_rows(small_dir, "grid_snapshots"), key=lambda snapshot: len(snapshot["html"] or ""))
+    for first in (0, 100):
+        repeats = [{**shown, "snapshot_id": number} for number in range(first, first + 100)]
+        tables = Tables(spark, store(tmp_path, small_dir, grid_snapshots=repeats))
+    output = Output.at(spark, tmp_path / "out")
+    query = ingest.harvest_grids(open_feed(tables, "grid_snapshots", output), output).trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.split("Exchange")[-1]
+    records = output.batches("records")
+    assert records.numbers() == [0, 1] and not records.read().isEmpty()
+    assert_same_rows(records.read().drop("batch"), rows(scrapes.harvest(tables.snapshots)))
+
+
 def test_late_reports_are_set_apart_once(spark, small_dir, tmp_path):
     on_time = update(1, 7, "upsert", 11, timedelta(hours=48))
     late = update(2, 8, "delete", 11, timedelta(hours=48, microseconds=1))

@@ -27,10 +27,8 @@ def records_seen(snapshots: DataFrame) -> DataFrame:
 
 
 def harvest(snapshots: DataFrame) -> DataFrame:
-    """The raw fleet records of each run; rows with the same markup count once. Works on streams."""
-    seen = records_seen(snapshots).drop("snapshot_id")
-    once = seen.dropDuplicates(["run_id", "row_key"]) if seen.isStreaming else seen.distinct()
-    return once.drop("row_key")
+    """The raw fleet records of each run; rows with the same markup count once."""
+    return records_seen(snapshots).drop("snapshot_id").distinct().drop("row_key")
 
 
 def runs(snapshots: DataFrame) -> DataFrame:

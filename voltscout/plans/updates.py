@@ -70,4 +70,4 @@ def stream_grid_harvest(spark: SparkSession, data_dir: str, output_dir: str | No
     """Harvest fleet records while snapshots arrive, and return all that were written."""
     tables, output = Tables(spark, data_dir), Output.at(spark, output_dir)
     catch_up(ingest.harvest_grids(open_feed(tables, "grid_snapshots", output), output))
-    return spark.read.schema(ingest.RECORDS_SCHEMA).parquet(output.path("records"))
+    return output.batches("records").read(ingest.RECORDS_SCHEMA).drop("batch")

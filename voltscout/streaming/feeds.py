@@ -15,6 +15,7 @@ from voltscout.operators.groups import Keys
 from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output, Versions
 from voltscout.sources.tables import Tables
+from voltscout.workspace import cached
 
 BATCHES = 3
 BATCH_BYTES = 8 * 2**30
@@ -63,14 +64,30 @@ def _split_once(table: DataFrame, modified_at: int, copies: Versions, pieces: in
     return copies.path(modified_at)
 
 
-def resumable(stream: DataFrame, output: Output) -> DataStreamWriter:
-    """A writer that records its progress in ``output``."""
-    return stream.writeStream.option("checkpointLocation", output.path("progress"))
+def each_batch(stream: DataFrame, output: Output, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands every batch and its number to ``handle``, and records its progress in ``output``."""
+    return stream.writeStream.option("checkpointLocation", output.path("progress")).foreachBatch(handle)
 
 
-def each_batch(stream: DataFrame, output: Output, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A resumable writer that hands every batch and its number to ``handle``."""
-    return resumable(stream, output).foreachBatch(handle)
+def each_batch_of_new_keys(
+    stream: DataFrame, by: Keys, output: Output, handle: Callable[[DataFrame, int], None], **values: str
+) -> DataStreamWriter:
+    """``each_batch`` with one row for each key that no earlier batch held, and its aggregates ``values``.
+
+    Unlike ``dropDuplicates``, a stateful aggregate combines before the shuffle, so a frequent key burdens
+    no task. There is no watermark, because a resend may come at any time.
+    """
+    # In a stream this time is that of the batch, and stays the same when the batch is repeated.
+    timed = stream.selectExpr("*", "current_timestamp() AS _seen_at")
+    keys = timed.groupBy(*by).agg(*named(_is_new="min(_seen_at) = max(_seen_at)", **values))
+
+    def only_new(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.where("_is_new").drop("_is_new")) as new:
+            # Spark saves the state only if the batch is read in full, also when a repeat skips its writes.
+            new.count()
+            handle(new, batch_id)
+
+    return each_batch(keys, output, only_new).outputMode("update")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -9,7 +9,7 @@ from voltscout.operators import scrapes
 from voltscout.sources import landed
 from voltscout.sources.layouts import LAYOUTS
 from voltscout.sources.outputs import Output
-from voltscout.streaming.feeds import each_batch, resumable
+from voltscout.streaming.feeds import each_batch, each_batch_of_new_keys
 from voltscout.workspace import cached
 
 RECORDS_SCHEMA = "run_id bigint, " + ", ".join(f"{name} string" for name in scrapes.RECORD_COLUMNS)
@@ -19,9 +19,14 @@ LOAD_LOG_SCHEMA = "file_id bigint, kind string, outcome string, records bigint"
 def harvest_grids(snapshots: DataFrame, output: Output) -> DataStreamWriter:
     """Append each grid row of a run to ``records`` the first time that it is seen.
 
-    There is no watermark, because a snapshot is never too late. The state is one digest per row.
+    A snapshot is never too late. The state holds each row's digest and cells, and not its markup.
     """
-    return resumable(scrapes.harvest(snapshots), output).format("parquet").option("path", output.path("records"))
+    seen = scrapes.records_seen(snapshots).drop("snapshot_id")
+
+    def append(new_rows: DataFrame, batch_id: int) -> None:
+        output.batches("records").append(new_rows.drop("row_key"), batch_id)
+
+    return each_batch_of_new_keys(seen, seen.columns, output, append)
 
 
 def load_files(files: DataFrame, output: Output) -> DataStreamWriter:

@@ -12,8 +12,7 @@ from voltscout.operators.groups import stack
 from voltscout.operators.states import look_up_state
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
-from voltscout.streaming.feeds import add_to_totals, each_batch
-from voltscout.workspace import cached
+from voltscout.streaming.feeds import add_to_totals, each_batch, each_batch_of_new_keys
 
 LATE_HOURS = 48
 DAILY_SCHEMA = "day date, upserts bigint, deletes bigint, stations bigint, late_updates bigint"
@@ -68,29 +67,22 @@ def _counted(stations: DataFrame, sign: int) -> DataFrame:
 def count_activity(updates: DataFrame, output: Output, late_hours: int = LATE_HOURS) -> DataStreamWriter:
     """Keep ``daily`` counts of changes current, and append late reports to ``late_updates``.
 
-    A timely update is passed on twice, as itself and as a sighting of its station on that day. One
-    stateful aggregate finds the new ones of both, after which even the distinct stations are a plain
-    sum. Unlike ``dropDuplicates`` it combines before the shuffle, so a busy station burdens no task.
-    There is no watermark, because a resend may come at any time.
+    A timely update is passed on twice, as itself and as a sighting of its station on that day. Only
+    the new ones of both are counted, so even the distinct stations are a plain sum.
     """
     facts = (
         changes.valid_updates(updates)
         .selectExpr("*", "struct(*) AS update", "date(changed_at) AS day")
         .selectExpr("*", f"published_at > changed_at + INTERVAL {late_hours:d} HOURS AS late")
         .selectExpr("*", "explode(IF(late, array('late'), array(change_kind, 'station'))) AS fact")
-        # In a stream this time is that of the batch, and stays the same when the batch is repeated.
-        .selectExpr("*", "IF(fact = 'station', id, update_id) AS subject", "current_timestamp() AS seen_at")
-        .groupBy("fact", "day", "subject")
-        .agg(*named(is_new="min(seen_at) = max(seen_at)", late_update="first(IF(late, update, NULL))"))
+        .selectExpr("*", "IF(fact = 'station', id, update_id) AS subject")
     )
     counted = {"upserts": "upsert", "deletes": "delete", "stations": "station", "late_updates": "late"}
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where("is_new")) as new_facts:
-            # Spark saves the state only if the batch is read in full, also when both writes are skipped.
-            new_facts.count()
-            output.batches("late_updates").append(new_facts.where("fact = 'late'").select("late_update.*"), batch_id)
-            ones = (f"bigint(fact = '{fact}') AS {name}" for name, fact in counted.items())
-            add_to_totals(output.versions("daily"), new_facts.selectExpr("day", *ones), ["day"], batch_id)
+    def add(new_facts: DataFrame, batch_id: int) -> None:
+        output.batches("late_updates").append(new_facts.where("fact = 'late'").select("late_update.*"), batch_id)
+        ones = (f"bigint(fact = '{fact}') AS {name}" for name, fact in counted.items())
+        add_to_totals(output.versions("daily"), new_facts.selectExpr("day", *ones), ["day"], batch_id)
 
-    return each_batch(facts, output, add).outputMode("update")
+    key = ["fact", "day", "subject"]
+    return each_batch_of_new_keys(facts, key, output, add, late_update="first(IF(late, update, NULL))")
