@@ -57,9 +57,7 @@ def look_up(
     table = checkpoint(table)
     if _is_small(table, max_rows):
         return join_groups(rows, F.broadcast(table), by, how)
-    # Both sides must agree on what is hot, so they hash their keys as the same types.
-    typed_keys = (f"try_cast({identifier(name)} AS {kind})" for name, kind in rows.dtypes if name in by)
-    tasks, key = shuffle_tasks(rows), f"xxhash64({', '.join(typed_keys)})"
+    tasks, key = shuffle_tasks(rows), key_hash(rows, by)
     [hot] = rows.selectExpr(f"{key} AS key").freqItems(["key"], support=max(0.5 / tasks, 1e-4)).first()
     salts = f"IF({key} IN ({literals(hot or [None])}), {tasks}, 1)"
     # Equal rows have equal hashes, so the salt comes from where a row is and not from what it holds.
@@ -68,6 +66,12 @@ def look_up(
     return join_groups(salted, copies, [*by, "_salt"], how).drop("_salt")
 
 
+def key_hash(rows: DataFrame, by: Keys) -> str:
+    """SQL for a hash of the keys as the types that ``rows`` gives them, on which both sides of a join agree."""
+    typed_keys = (f"try_cast({identifier(name)} AS {kind})" for name, kind in rows.dtypes if name in by)
+    return f"xxhash64({', '.join(typed_keys)})"
+
+
 def attach(rows: DataFrame, per_group: DataFrame, by: Keys = ()) -> DataFrame:
     """Put the one row that ``per_group`` holds for each group beside all rows of that group."""
     if by:
