@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -24,8 +24,12 @@ _PROVENANCE_OPTIONS = ("origin", "dataset_slug", "dataset_url", "download_url")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments and missing inputs end it with a one-line message."""
-    parser = _parser()
+    """Run one command."""
+    execute(_parser(), arguments)
+
+
+def execute(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run the command that the arguments name. Bad arguments and missing inputs end it with a one-line message."""
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("voltscout").setLevel(logging.INFO)
@@ -35,8 +39,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="voltscout", description=__doc__)
+def job_parser(
+    program: str, description: str, catalog: Mapping[str, Callable]
+) -> tuple[argparse.ArgumentParser, Callable[..., argparse.ArgumentParser]]:
+    """A parser with the commands ``list`` and ``run`` for these jobs, and a function that adds further commands."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    parser.set_defaults(catalog=catalog)
     parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: %(default)s)")
     commands = parser.add_subparsers(required=True)
 
@@ -47,10 +55,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     run = command("run", _run)
-    run.add_argument("job", choices=jobs(), metavar="job")
+    run.add_argument("job", choices=catalog, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="folder for the result and for whatever else the job writes")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    return parser, command
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser, command = job_parser("voltscout", __doc__, jobs())
     publish = command("publish", _publish)
     for name in _PROVENANCE_OPTIONS:
         publish.add_argument(f"--{name.replace('_', '-')}", help="recorded in the report")
@@ -63,13 +76,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(args: argparse.Namespace) -> None:
     """List the jobs."""
-    for name, job in jobs().items():
+    for name, job in args.catalog.items():
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run a job on a data folder."""
-    job = jobs()[args.job]
+    job = args.catalog[args.job]
     options = _job_options(job, args.set, args.output)
     result = job(_session(args), args.data_dir, **options)
     if args.output:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,11 +26,12 @@ from voltscout.plans import (
 MODULES = (cleaning, quality, market, sales, ranking, network, coverage, clustering, report, files, scrapes, updates)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules."""
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the job modules that take a session."""
     return {
         name: job
-        for module in MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(job).parameters
     }
