@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_DOCS, documents, id_and_text, plain_ids, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows
 from voltscout.llm import jobs
 from voltscout.llm.token_ledger import TokenLedger, count_tokens, negated
 from voltscout.sources.outputs import Output, Versions
@@ -39,7 +39,10 @@ def test_counts_are_those_of_the_tokenizer(spark, encoder, ledger):
     assert_same_rows(ledger.totals(), recount(expected))
 
 
-def test_totals_follow_inserts_revisions_and_deletes(spark, ledger):
+@pytest.mark.parametrize(("compact_after", "compacted"), [(32, []), (2, [1, 3])])
+def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path, compact_after, compacted):
+    output = Output.at(spark, tmp_path)
+    ledger = TokenLedger(output, compact_after)
     rng, held, history = random.Random(0), {}, []
     for batch_id in range(5):
         keys = [(rng.choice([None, *range(25)]), rng.choice(["v1", "v2"])) for _ in range(30)]
@@ -54,6 +57,9 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, ledger):
         history.append(recount(entry for own in held.values() for entry in own))
     for batch_id, expected in enumerate(history):
         assert_same_rows(ledger.totals(batch_id), expected)
+    assert output.versions("holdings").numbers() == compacted
+    for batch_id in compacted:
+        assert_same_rows(recount(rows(output.versions("holdings").read(batch_id))), history[batch_id])
 
 
 def test_a_batch_counts_once_and_an_emptied_group_goes(spark, ledger):

@@ -1,7 +1,8 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas.
 
 A batch of deltas is committed by renaming it into the ``journal``, whole or not at all. Each version of
-the ``totals`` is the one before plus one batch, so the corpus is never counted again.
+the ``totals`` is the one before plus one batch, so the corpus is never counted again. Revisions and
+deletes look up what a document holds; for them the journal is now and then netted into ``holdings``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from voltscout.workspace import checkpoint, small_table
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
+COMPACT_AFTER = 32
 
 _ENTRY = {"doc_id": "bigint"} | dict.fromkeys(GROUP, "string") | dict.fromkeys(MEASURES, "bigint")
 _KEY = ["doc_id", "tokenizer"]
@@ -42,11 +44,13 @@ class TokenLedger:
 
     Batch ids must rise, as those of ``foreachBatch`` do, and a batch that is given again changes nothing.
     A null id, source or language is a value like any other, and a null measure is 0. An empty batch is
-    committed and leaves the totals as they are. Further columns are ignored.
+    committed and leaves the totals as they are. Further columns are ignored. However long the journal
+    grows, a look-up reads one netted table and fewer than ``compact_after`` batches.
     """
 
-    def __init__(self, output: Output) -> None:
+    def __init__(self, output: Output, compact_after: int = COMPACT_AFTER) -> None:
         self._journal, self._totals = output.batches("journal"), output.versions("totals")
+        self._holdings, self._compact_after = output.versions("holdings"), compact_after
         self._nothing = small_table(output.spark, [], ", ".join(f"{name}: {kind}" for name, kind in _ENTRY.items()))
 
     def add(self, deltas: DataFrame, batch_id: int) -> None:
@@ -71,9 +75,8 @@ class TokenLedger:
 
     def synchronize(self, entries: DataFrame, tokenizer: str) -> None:
         """Commit, as the next batch, how a whole corpus differs from what is held for this tokenizer."""
-        batches = self._journal.numbers()
-        held = self._journal.read().where(f"tokenizer = {literal(tokenizer)}") if batches else self._nothing
-        self.add(_typed(entries).unionByName(negated(held)), max(batches, default=-1) + 1)
+        held = self._entries().where(f"tokenizer = {literal(tokenizer)}")
+        self.add(_typed(entries).unionByName(negated(held)), max(self._journal.numbers(), default=-1) + 1)
 
     def totals(self, batch_id: int | None = None) -> DataFrame:
         """The totals after a batch, by default the last. A group of which nothing is left has no row."""
@@ -81,14 +84,24 @@ class TokenLedger:
         return self._totals.read(batch_id) if self._totals.numbers() else self._nothing.drop("doc_id")
 
     def _held(self, keys: DataFrame) -> DataFrame:
-        """The journal's entries for these keys. Its files are sorted by id, so the id range skips most pages."""
+        """The entries for these keys. Their files are sorted by id, so the id range skips most pages."""
         if not self._journal.numbers():
             return self._nothing
         keys = checkpoint(keys.select(*_KEY).distinct())
         least, greatest = map(literal, keys.selectExpr("min(doc_id)", "max(doc_id)").first())
-        near = self._journal.read().where(f"doc_id IS NULL OR doc_id BETWEEN {least} AND {greatest}")
+        near = self._entries().where(f"doc_id IS NULL OR doc_id BETWEEN {least} AND {greatest}")
         return look_up(near, keys, _KEY)
 
+    def _entries(self) -> DataFrame:
+        """The last holdings and the batches since, or new holdings if those batches have become many."""
+        compacted = self._holdings.latest()
+        since = [batch_id for batch_id in self._journal.numbers() if batch_id > compacted]
+        start = [self._holdings.path(compacted)] if compacted >= 0 else []
+        entries = self._journal.spark.read.schema(self._nothing.schema).parquet(*start, *map(self._journal.path, since))
+        if not since or len(since) < self._compact_after:
+            return entries
+        return self._holdings.write(_netted(entries, "doc_id").sort("doc_id"), since[-1])
+
     def _roll_forward(self) -> None:
         """Fold in every committed batch that the totals lack, also one whose writer stopped right after it."""
         for batch_id in self._journal.numbers()[len(self._totals.numbers()) :]:
