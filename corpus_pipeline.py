@@ -52,9 +52,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is published as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is published as Parquet and read again.
+
+    All results of one run have the same version number. With ``resume``, the last run in ``output_dir``
+    goes on after the stages that it has published, which are not checked against the input again.
+    """
     docs, output = Tables(spark, sf_dir).raw("documents"), Output.at(spark, output_dir)
+    last_run = max(output.versions(name).latest() for name, _ in STAGES)
+    version = max(last_run, 0) if resume else last_run + 1
     for name, stage in STAGES:
-        docs = output.versions(name).write(stage(spark, docs, sf_dir))
+        results = output.versions(name)
+        docs = results.read(version) if results.has(version) else results.write(stage(spark, docs, sf_dir), version)
     return docs
