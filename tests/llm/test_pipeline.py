@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_DOCS, documents, edited, plain_ids, prose, with_more_rows
@@ -48,5 +49,23 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, corpus_dir):
     assert len(packed.first().pieces) == 9
 
 
+def test_a_stopped_run_resumes_after_its_last_published_stage(spark, small_dir, tmp_path, monkeypatch):
+    def below(limit):
+        return lambda _spark, docs, _folder: docs.where(f"doc_id < {limit}")
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run(first, second, resume):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, small_dir, str(tmp_path), resume).selectExpr("max(doc_id)").first()[0]
+
+    assert run(below(5), below(99), resume=True) == 4
+    with pytest.raises(InterruptedError):
+        run(below(9), stop, resume=False)
+    assert run(stop, below(99), resume=True) == run(stop, stop, resume=True) == 8
+    assert run(below(3), below(99), resume=False) == 2
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
