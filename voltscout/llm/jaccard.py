@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from voltscout.functions.sql import named
 from voltscout.llm import arrays, shingles
 from voltscout.llm.shingles import TokenOrders
+from voltscout.llm.sieve import join_listed
 from voltscout.llm.texts import TEXT, Texts, keyed, per_text
 from voltscout.operators.graph import connected_components
-from voltscout.operators.groups import broadcast_if_small, first_row, join_groups, look_up
+from voltscout.operators.groups import broadcast_if_small, first_row, look_up
 from voltscout.workspace import checkpoint
 
 _DIGEST = f"unhex(left(sha2({TEXT}, 256), 32))"
@@ -106,7 +107,7 @@ class NearDuplicates:
     def survivors(self) -> DataFrame:
         """One whole row of each component, one with its least id. Rows without words all stay."""
         crowded = self._classes.where("size > 0 AND (copies > 1 OR NOT leads)").select("digest", "copy_of", "leads")
-        rows = look_up(keyed(self._docs, doc_id="doc_id", digest=_DIGEST), crowded, ["digest"], "left")
+        rows = join_listed(keyed(self._docs, doc_id="doc_id", digest=_DIGEST), crowded, ["digest"], "left")
         chosen = first_row(rows.where("leads AND doc_id <=> copy_of"), [F.expr("to_json(doc)")], ["digest"])
         return rows.where("leads IS NULL").union(chosen).select("doc.*")
 
@@ -126,7 +127,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = SIMILARITY, tuning: T
     members = checkpoint(_cells(prefixes, similarity))
 
     wanted = nodes.join(members, "node", "left_semi").selectExpr("node", "digest", "copy_of AS doc_id")
-    fetched = join_groups(texts, broadcast_if_small(checkpoint(wanted)), ["doc_id", "digest"])
+    fetched = join_listed(texts, wanted, ["doc_id", "digest"])
     needed = checkpoint(first_row(fetched, ["doc_id"], ["node"]).select("node", "text"))
 
     def in_tiles(tiles: DataFrame, work: Callable[[_Tile], np.ndarray], *columns: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from voltscout.functions.sql import literal, named
 from voltscout.llm import arrays
+from voltscout.llm.sieve import join_listed
 from voltscout.llm.texts import TEXT, Texts, Words, byte_class, keyed, per_text
-from voltscout.operators.groups import look_up
 from voltscout.sources.outputs import Output
 
 WINDOW_WORDS = 8
@@ -131,7 +131,7 @@ def verdicts(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
 def keep(docs: DataFrame, ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The documents, repeated rows included, but for those that the policy rejects in the ledger."""
     rejected = ledger.where(f"NOT {policy.keeps}").selectExpr("doc_id", "text_hash", "true AS rejected").distinct()
-    judged = look_up(keyed(docs, doc_id="doc_id", text_hash=_TEXT_HASH), rejected, ["doc_id", "text_hash"], "left")
+    judged = join_listed(keyed(docs, doc_id="doc_id", text_hash=_TEXT_HASH), rejected, ["doc_id", "text_hash"], "left")
     return judged.where("rejected IS NULL").select("doc.*")
 
 
