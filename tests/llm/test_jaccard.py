@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_DOCS, documents, edited, id_and_text, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, frame, rows
 from voltscout.llm import jaccard, jobs, shingles
 from voltscout.llm.jaccard import Similarity, Tuning
 
@@ -86,6 +86,13 @@ def test_a_pair_right_on_the_threshold_links_and_long_texts_count_whole(spark):
     assert [row.component_id for row in members.orderBy("doc_id").collect()] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_one_row_survives_whichever_ids_are_tied(spark):
+    ids = {"least tied": [1, 1, 2], "later tied": [3, 4, 4], "only nulls": [None, None], "nulls last": [None, None, 5]}
+    data = [(doc_id, text, f"source {place}") for text, own in ids.items() for place, doc_id in enumerate(own)]
+    docs = frame(spark, "doc_id bigint, text string, source string", data).repartition(3)
+    assert_same_rows(jaccard.jaccard_join(docs, tuning=TINY).survivors(), [data[row] for row in (0, 3, 6, 10)])
+
+
 def test_further_orders_keep_similar_pairs_and_prune_others():
     def passes(shared, orders):
         tokens = rng.integers(2**50, size=200 - shared, dtype=np.uint64)

@@ -106,10 +106,14 @@ class NearDuplicates:
 
     def survivors(self) -> DataFrame:
         """One whole row of each component, one with its least id. Rows without words all stay."""
-        crowded = self._classes.where("size > 0 AND (copies > 1 OR NOT leads)").select("digest", "copy_of", "leads")
-        rows = join_listed(keyed(self._docs, doc_id="doc_id", digest=_DIGEST), crowded, ["digest"], "left")
-        chosen = first_row(rows.where("leads AND doc_id <=> copy_of"), [F.expr("to_json(doc)")], ["digest"])
-        return rows.where("leads IS NULL").union(chosen).select("doc.*")
+        crowded = self._classes.where("size > 0 AND (copies > 1 OR NOT leads)")
+        rows = keyed(self._docs, doc_id="doc_id", digest=_DIGEST)
+        fates = crowded.selectExpr("digest", "copy_of", "leads AND NOT tied AS stays")
+        certain = join_listed(rows, fates, ["digest"], "left").where("stays IS NULL OR stays AND doc_id <=> copy_of")
+        # Only rows that share both the text and its least id have to meet for one of them to be chosen.
+        ties = crowded.where("leads AND tied").selectExpr("copy_of AS doc_id", "digest")
+        chosen = first_row(join_listed(rows, ties, ties.columns), [F.expr("to_json(doc)")], ["digest"])
+        return certain.select("doc.*").union(chosen.select("doc.*"))
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = SIMILARITY, tuning: Tuning = TUNING) -> NearDuplicates:
@@ -155,7 +159,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = SIMILARITY, tuning: T
 
 
 def _prefixes(docs: DataFrame, orders: TokenOrders, similarity: Similarity) -> DataFrame:
-    """One node per distinct text, with its size and the ``rare`` and ``common`` tokens of its first prefix."""
+    """One node per distinct text, with its size and the ``rare`` and ``common`` tokens of its first prefix.
+
+    It is ``tied`` if several rows have its least id: then the first of those rows is not also the last.
+    """
 
     def describe(texts: Texts) -> list[tuple]:
         sets = orders.token_sets(texts)
@@ -166,9 +173,12 @@ def _prefixes(docs: DataFrame, orders: TokenOrders, similarity: Similarity) -> D
         return described
 
     prefix = per_text(describe, "struct<size: bigint, rare: array<bigint>, common: array<bigint>>")
-    rows = docs.select("doc_id", *named(digest=_DIGEST), prefix.alias("prefix"))
-    merged = rows.groupBy("digest").agg(*named(copy_of="min(doc_id)", copies="count(*)", prefix="first(prefix)"))
-    return merged.selectExpr("monotonically_increasing_id() AS node", "digest", "copy_of", "copies", "prefix.*")
+    rows = docs.select("doc_id", *named(digest=_DIGEST, place="monotonically_increasing_id()"), prefix.alias("prefix"))
+    first, last = (f"min_by(place, (doc_id IS NULL, doc_id, {sign}place))" for sign in "+-")
+    merged = rows.groupBy("digest").agg(
+        *named(copy_of="min(doc_id)", copies="count(*)", tied=f"{first} <> {last}", prefix="first(prefix)")
+    )
+    return merged.selectExpr("monotonically_increasing_id() AS node", "digest", "copy_of", "copies", "tied", "prefix.*")
 
 
 def _cells(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
