@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltscout.functions.sql import named
 from voltscout.llm import arrays
-from voltscout.llm.texts import TEXT, blocks
+from voltscout.llm.texts import TEXT, blocks, small_batches
 from voltscout.llm.tokenizing import ID_TYPE, Encoder
 from voltscout.operators.groups import in_sequence, look_up
 from voltscout.workspace import checkpoint
@@ -46,8 +46,9 @@ def pack(
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     tokenized = texts.mapInArrow(partial(_tokenize, encoder, end_id, run_bytes), _RUNS)
-    # Stored with their partition, so that the offsets hold even if a retry would deal the rows differently.
-    runs = checkpoint(tokenized.withColumn("partition", F.spark_partition_id()))
+    with small_batches(docs):
+        # Stored with their partition, so that the offsets hold even if a retry would deal the rows differently.
+        runs = checkpoint(tokenized.withColumn("partition", F.spark_partition_id()))
     totals = checkpoint(runs.groupBy("partition").agg(*named(total="sum(n_tokens)")))
     sums = in_sequence(totals, ["partition"], running={"reached": "total"})
     placed = look_up(runs, sums.selectExpr("partition", "reached - total AS before"), ["partition"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,8 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from voltscout.llm import arrays
+from voltscout.workspace import setting
 
 BLOCK_BYTES = 2**20
+BATCH_BYTES = 8 * 2**20
 # No UTF-8 text holds this byte.
 SEPARATOR = b"\xff"
 # A document's text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD.
@@ -124,6 +127,11 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[s
         yield slice(first, end), Texts(column[first:end].to_pylist())
 
 
+def small_batches(docs: DataFrame) -> AbstractContextManager:
+    """During the actions of a block, Spark hands a task about ``BATCH_BYTES`` of whole rows at a time."""
+    return setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def per_text(compute: Callable[[Texts], Sequence], result_type: str, block_bytes: int = BLOCK_BYTES) -> Column:
     """A column with what ``compute`` gives for each document's text. Only the text leaves the JVM."""
     spark_type = DataType.fromDDL(result_type)

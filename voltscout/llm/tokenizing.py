@@ -21,8 +21,8 @@ from voltscout.llm.texts import SEPARATOR, Texts, byte_class
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers up to this many words, of at most so many bytes and ids, in 90 MB for 16-bit ids.
-_SLOTS, _SLOT_BYTES, _SLOT_IDS = 2**21, 22, 10
+# A worker remembers up to this many words, of at most so many bytes and ids, in 45 MB for 16-bit ids.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 2**20, 22, 10
 
 _BREAK, _PRINTING = byte_class(rb"[ \n]"), byte_class(rb"[\x21-\xFE]")
 _STOP, _ASCII_LETTER = byte_class(rb"[.,;:!?]"), byte_class(rb"[A-Za-z]")
@@ -62,10 +62,12 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        state = self._worker_state.value
+        if "tokenizer" not in state:
+            state["tokenizer"] = tokenizer = Tokenizer.from_str(self._definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        return state["tokenizer"]
 
     @cached_property
     def _memory(self) -> np.ndarray:
