@@ -11,36 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltscout.llm import decontamination, jaccard, packing, quality, secrets
+from voltscout.llm.texts import portioned
 from voltscout.llm.tokenizing import Encoder
-from voltscout.operators.groups import spread
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the current quality policy keeps; it rejects null, empty and very short texts."""
-    return quality.keep(docs, quality.write_ledger(spread(docs), Output.at(spark, None)))
+    return quality.keep(docs, quality.write_ledger(portioned(docs), Output.at(spark, None)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row with the least id of each group linked at 0.8 on five-word shingles; blank texts link with none."""
-    return jaccard.jaccard_join(spread(docs), jaccard.Similarity(shingle_words=5, threshold=0.8)).survivors()
+    return jaccard.jaccard_join(portioned(docs), jaccard.Similarity(shingle_words=5, threshold=0.8)).survivors()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no item of the folder's ``benchmark`` table, null and empty texts among them."""
-    return decontamination.decontaminate(spread(docs), Tables(spark, sf_dir).raw("benchmark"))
+    return decontamination.decontaminate(portioned(docs), Tables(spark, sf_dir).raw("benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a placeholder for each secret and ``n_chars`` to match; a null text stays null."""
-    redacted = secrets.redact_secrets(spread(docs))
+    redacted = secrets.redact_secrets(portioned(docs))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of 1,024 token ids with their boundary records; a null or empty text is one end-of-text id."""
-    return packing.pack(spread(docs), Encoder(spark))
+    return packing.pack(portioned(docs), Encoder(spark))
 
 
 STAGES = [

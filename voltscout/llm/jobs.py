@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltscout.functions.sql import literals, named
 from voltscout.llm import chat, decontamination, jaccard, packing, pii, quality, repeats, secrets, urls
+from voltscout.llm.texts import portioned
 from voltscout.llm.token_ledger import TokenLedger, count_tokens
 from voltscout.llm.tokenizing import ID_TYPE, Encoder
-from voltscout.operators.groups import look_up, spread
+from voltscout.operators.groups import look_up
 from voltscout.sources.outputs import Output
 from voltscout.sources.tables import Tables
 from voltscout.workspace import small_table
@@ -116,7 +117,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tables(spark, data_dir).raw("documents"))
+    return portioned(Tables(spark, data_dir).raw("documents"))
 
 
 def _span_summary(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

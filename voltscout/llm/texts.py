@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,10 +17,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from voltscout.llm import arrays
-from voltscout.workspace import setting
+from voltscout.operators.groups import spread
 
 BLOCK_BYTES = 2**20
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # No UTF-8 text holds this byte.
 SEPARATOR = b"\xff"
 # A document's text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD.
@@ -120,16 +120,25 @@ class Words:
 
 
 def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, Texts]]:
-    """Cut a column without nulls into blocks of whole texts; only a block's last text may overshoot the size."""
+    """Cut a column without nulls into even blocks of whole texts, of about that size but for their last text."""
     column = column.cast(pa.large_binary())
-    numbers = arrays.bounds(pc.binary_length(column).to_numpy() + 1)[:-1] // block_bytes
+    bounds = arrays.bounds(pc.binary_length(column).to_numpy() + 1)
+    # A batch ends just beyond its size, which would otherwise leave a sliver as a block of its own.
+    numbers = bounds[:-1] * round(bounds[-1] / block_bytes) // max(bounds[-1], 1)
     for first, end in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(column)]):
         yield slice(first, end), Texts(column[first:end].to_pylist())
 
 
-def small_batches(docs: DataFrame) -> AbstractContextManager:
-    """During the actions of a block, Spark hands a task about ``BATCH_BYTES`` of whole rows at a time."""
-    return setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+def portioned(docs: DataFrame) -> DataFrame:
+    """The documents shared among all cores, and handed to Python about ``BATCH_BYTES`` of whole rows at a time.
+
+    Spark's own batches are sixteen times as large, and a task holds several copies of each. It reads the size
+    only when an action runs, so that stays set in the session; a size that the session already names is kept.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(docs)
 
 
 def per_text(compute: Callable[[Texts], Sequence], result_type: str, block_bytes: int = BLOCK_BYTES) -> Column:
