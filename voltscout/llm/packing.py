@@ -23,7 +23,7 @@ from voltscout.llm.tokenizing import ID_TYPE, Encoder
 from voltscout.operators.groups import in_sequence, look_up
 from voltscout.workspace import checkpoint
 
-RUN_BYTES = 2 * 2**20
+RUN_BYTES = 2**20
 
 _RUNS = "offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, ids binary"
 _PIECE_FIELDS = ("offset", "length", "doc_id", "start", "doc_tokens")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
+import sys
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -67,6 +69,7 @@ class Encoder:
             state["tokenizer"] = tokenizer = Tokenizer.from_str(self._definition)
             tokenizer.no_truncation()
             tokenizer.no_padding()
+            _release_freed_memory()
         return state["tokenizer"]
 
     @cached_property
@@ -106,6 +109,13 @@ class Encoder:
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
 
+def _release_freed_memory() -> None:
+    """Give back what earlier tasks and the reading of the vocabulary have freed; allocators keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
 
