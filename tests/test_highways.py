@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tests.brute_force import located, located_in_brazil
-from tests.support import assert_same_rows, frame, raw_stations, rows, stored_rows
+from tests.support import assert_same_rows, frame, physical_plan, raw_stations, rows, stored_rows
 from voltscout.operators import highways
+from voltscout.operators.groups import look_up
 from voltscout.plans import coverage
 
 ROADS = "road_id bigint, road_name string, path array<struct<latitude: double, longitude: double>>"
@@ -66,3 +67,21 @@ def test_the_job_agrees_with_all_pairs(spark, rough_dir):
             expected[road["road_id"]] = pytest.approx(plain_gaps(unit_vectors(vertices), chargers), abs=1e-4)
     found = {row[0]: row[2:] for row in rows(coverage.highway_charging_gaps(spark, rough_dir))}
     assert found == expected and sum(n_rows for _, n_rows, _ in found.values()) > 100
+
+
+def test_a_crowded_place_is_cut_into_tiles_without_changing_the_gaps(spark, monkeypatch):
+    monkeypatch.setattr(highways, "_TILE_ROADS", 2)
+    monkeypatch.setattr(highways, "_TILE_CHARGERS", 16)
+    rng = np.random.default_rng(4)
+    paths, places = rng.normal((-23.5, -46.6), 0.01, (7, 4, 2)), rng.normal((-23.5, -46.6), 0.02, (400, 2))
+    roads = frame(spark, ROADS, [(i, None, list(map(tuple, path))) for i, path in enumerate(paths.tolist())])
+    fast = [{"latitude": north, "longitude": east, "is_fast_dc": "1"} for north, east in places.tolist()]
+    found = {row[0]: row[2:] for row in rows(highways.charging_gaps(roads, raw_stations(spark, *fast), 2.0))}
+    expected = (plain_gaps(unit_vectors(path), unit_vectors(places)) for path in paths)
+    assert found == {i: pytest.approx(gaps, abs=1e-6) for i, gaps in enumerate(expected)}
+
+
+def test_a_table_that_explodes_beyond_its_estimate_is_not_broadcast(spark):
+    cubes = spark.range(10).selectExpr("explode(sequence(id * 100, id * 100 + 99)) AS id")
+    found = look_up(spark.range(2000), cubes, ["id"], max_rows=100)
+    assert "Broadcast" not in physical_plan(found) and found.count() == 1000

@@ -63,7 +63,8 @@ def look_up(
     # Equal rows have equal hashes, so the salt comes from where a row is and not from what it holds.
     salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return join_groups(salted, copies, [*by, "_salt"], how).drop("_salt")
+    # Spark's estimate of the table's size ignores rows added by ``explode``, so it might still choose a broadcast.
+    return join_groups(salted, copies.hint("merge"), [*by, "_salt"], how).drop("_salt")
 
 
 def key_hash(rows: DataFrame, by: Keys) -> str:

@@ -1,25 +1,32 @@
 """Fast chargers along roads, and the stretches between them.
 
 A road is a line of great-circle arcs. Arcs and chargers meet in an equi-join on small cubes of space,
-so a charger is measured only against the arcs that pass near it.
+so a charger is measured only against the arcs that pass near it. A crowded cube is cut into tiles of a few
+roads and a bounded number of chargers, and only one number per road and charger leaves a tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from voltscout.functions.geo import AXES, EARTH_RADIUS_KM, chord, chord_for, great_circle_km, is_located, point_in_space
 from voltscout.functions.sql import literal, named
 from voltscout.operators.cleaning import IS_FAST, located_stations
-from voltscout.operators.groups import in_sequence, look_up
+from voltscout.operators.groups import in_sequence, shuffle_tasks
 from voltscout.operators.proximity import POSITION, positions
 from voltscout.workspace import checkpoint
 
 # Points of a road whose distances to a charger differ by less than this are equally near.
 _TIE_KM = 1e-9
 _RADIUS = literal(EARTH_RADIUS_KM)
+# The most roads and charger positions that are measured against each other at once.
+_TILE_ROADS = 32
+_TILE_CHARGERS = 1024
 
 
 def charging_gaps(roads: DataFrame, raw: DataFrame, reach_km: float) -> DataFrame:
@@ -30,8 +37,9 @@ def charging_gaps(roads: DataFrame, raw: DataFrame, reach_km: float) -> DataFram
     """
     arcs = checkpoint(_arcs(roads))
     chargers = positions(located_stations(raw.where(IS_FAST)), n_rows="count(*)")
-    stops = in_sequence(checkpoint(_stops(arcs, chargers, reach_km)), ["km"], ["road_id"], previous={"before": "km"})
-    between = named(n_rows="sum(n_rows)", widest="max(km - coalesce(before, 0D))", last="max(km)")
+    sections = checkpoint(_sections(_tiles(arcs, chargers, reach_km), dict(roads.dtypes)["road_id"], reach_km))
+    stops = in_sequence(sections, ["first"], ["road_id"], previous={"before": "last"})
+    between = named(n_rows="sum(n_rows)", widest="max(greatest(gap, first - coalesce(before, 0D)))", last="max(last)")
     return (
         arcs.groupBy("road_id", "road_name")
         .agg(*named(length_km="max(end_km)"))
@@ -78,8 +86,8 @@ def _arcs(roads: DataFrame) -> DataFrame:
     )
 
 
-def _stops(arcs: DataFrame, chargers: DataFrame, reach_km: float) -> DataFrame:
-    """For each road and each position in its reach, the ``km`` along the road and the ``n_rows`` there."""
+def _tiles(arcs: DataFrame, chargers: DataFrame, reach_km: float) -> DataFrame:
+    """Lists of ``arcs`` and ``chargers``. A charger meets all the arcs of a road in its reach in a single row."""
     # A charger in reach is at most half a cube from one of the marks that are set along the arc.
     step = 2 * max(reach_km, 1.0)
     side = literal(2 * reach_km + step)
@@ -91,18 +99,81 @@ def _stops(arcs: DataFrame, chargers: DataFrame, reach_km: float) -> DataFrame:
         .selectExpr("*", f"explode(sequence(1, {marks})) AS number")
         .selectExpr("*", f"{mark} AS mark", "explode(sequence(0, 7)) AS corner")
         .selectExpr("* EXCEPT (number, mark, corner)", f"xxhash64({corner}) AS cube")
-        .distinct()
     )
     own_cube = ", ".join(f"floor(point.{axis} / {side})" for axis in AXES)
     placed = chargers.selectExpr("*", f"xxhash64({own_cube}) AS cube")
-    along = f"{_RADIUS} * atan2({_dot('point', 'heading')}, {_dot('point', 'middle')})"
-    nearest = f"min((rint(off_road / {literal(_TIE_KM)}), end_km - arc_km / 2 + past_middle)).col2"
+    charger_lists = (
+        in_sequence(placed, POSITION, ["cube"])
+        .groupBy("cube", *named(charger_part=f"(rank - 1) DIV {_TILE_CHARGERS:d}"))
+        .agg(*named(chargers="collect_list(struct(n_rows, point.*))"))
+    )
+    arc_lists = (
+        passing.selectExpr("*", "dense_rank() OVER (PARTITION BY cube ORDER BY road_id) AS road")
+        .groupBy("cube", *named(road_part=f"(road - 1) DIV {_TILE_ROADS:d}"))
+        .agg(*named(arcs="sort_array(collect_set((road, end_km, arc_km, middle, heading, road_id)))"))
+    )
+    tiles = charger_lists.join(arc_lists.hint("merge"), "cube")
+    return tiles.repartition(shuffle_tasks(arcs), "cube", "charger_part", "road_part").select("arcs", "chargers")
+
+
+def _sections(tiles: DataFrame, id_type: str, reach_km: float) -> DataFrame:
+    """Each kilometre of road with chargers: their ``n_rows``, the ``first`` and ``last`` and the widest ``gap``."""
+    schema = f"road_id {id_type}, section double, n_rows bigint, kms array<double>"
+    gap = "array_max(zip_with(kms, slice(kms, 2, size(kms)), (here, next) -> next - here))"
     return (
-        look_up(placed, passing.join(placed.select("cube").distinct(), "cube", "left_semi"), ["cube"])
-        .selectExpr("*", f"least(greatest({along}, -arc_km / 2), arc_km / 2) AS past_middle")
-        .selectExpr("*", f"{_on_arc('past_middle')} AS foot")
-        .selectExpr("*", f"{chord('point', 'foot')} AS off_road")
-        .where(f"off_road <= {literal(chord_for(reach_km) + _TIE_KM)}")
-        .groupBy("road_id", *POSITION, "n_rows")
-        .agg(*named(km=nearest))
+        tiles.mapInArrow(partial(_stops, reach_km), schema)
+        .repartition("road_id", "section")
+        .groupBy("road_id", "section")
+        .agg(*named(n_rows="sum(n_rows)", kms="sort_array(flatten(collect_list(kms)))"))
+        .selectExpr("road_id", "n_rows", "kms[0] AS first", "element_at(kms, -1) AS last", f"{gap} AS gap")
     )
+
+
+def _stops(reach_km: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tile, road and ``section``, the ``kms`` along the road at which chargers count, and their ``n_rows``."""
+    for batch in batches:
+        for arcs, chargers in zip(batch["arcs"], batch["chargers"]):
+            arcs, (n_rows, *axes) = arcs.values, (field.to_numpy() for field in chargers.values.flatten())
+            arc, charger, km = _nearest_on_roads(arcs, np.stack(axes), reach_km)
+            if len(km):
+                road = arcs.field("road").to_numpy()[arc]
+                order = np.lexsort((np.floor(km), road))
+                section = np.floor(km[order])
+                starts = _run_starts(road[order], section)
+                yield pa.record_batch(
+                    {
+                        "road_id": arcs.field("road_id").take(arc[order[starts]]),
+                        "section": section[starts],
+                        "n_rows": np.add.reduceat(n_rows[charger[order]], starts),
+                        "kms": pa.ListArray.from_arrays(np.append(starts, len(km)).astype(np.int32), km[order]),
+                    }
+                )
+
+
+def _nearest_on_roads(arcs: pa.StructArray, points: np.ndarray, reach_km: float) -> tuple[np.ndarray, ...]:
+    """For each road and point in its reach: an arc of the road, the point's number and its km along the road."""
+    road, end_km, arc_km = (arcs.field(name).to_numpy() for name in ("road", "end_km", "arc_km"))
+    middle, heading = (np.stack([axis.to_numpy() for axis in arcs.field(n).flatten()]) for n in ("middle", "heading"))
+    # Only a point near an arc's middle can be near the arc. The extra ten metres cover rounding.
+    widest_angle = np.minimum((arc_km / 2 + reach_km + 0.01) / EARTH_RADIUS_KM, np.pi)
+    upward = points.T @ middle
+    point, arc = np.nonzero(upward >= EARTH_RADIUS_KM * np.cos(widest_angle))
+
+    places, forward, half = points.take(point, 1), heading.take(arc, 1), arc_km[arc] / 2
+    past_middle = np.clip(EARTH_RADIUS_KM * np.arctan2((places * forward).sum(axis=0), upward[point, arc]), -half, half)
+    angle = past_middle / EARTH_RADIUS_KM
+    feet = EARTH_RADIUS_KM * (middle.take(arc, 1) * np.cos(angle) + forward * np.sin(angle))
+    off_road = np.sqrt(((places - feet) ** 2).sum(axis=0))
+    near = off_road <= chord_for(reach_km) + _TIE_KM
+    point, arc, km = point[near], arc[near], (end_km[arc] - half + past_middle)[near]
+
+    starts, distance = _run_starts(point, road[arc]), np.rint(off_road[near] / _TIE_KM)
+    least = np.repeat(np.minimum.reduceat(distance, starts), np.diff(np.append(starts, len(km))))
+    return arc[starts], point[starts], np.minimum.reduceat(np.where(distance == least, km, np.inf), starts)
+
+
+def _run_starts(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Where the runs of equal pairs of values begin."""
+    is_new = np.ones(len(first), bool)
+    is_new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return np.flatnonzero(is_new)
