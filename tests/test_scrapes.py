@@ -1,16 +1,18 @@
 """The scraper's jobs, against a tree built with the standard library's HTML parser."""
 
 import csv
+import tracemalloc
 from collections import defaultdict
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.brute_force import number, percentage, present
 from tests.support import assert_same_rows, frame, rows, stored_rows
 from voltscout.plans import scrapes, updates
-from voltscout.sources import exports
+from voltscout.sources import exports, html_grid
 from voltscout.sources.html_grid import find_rows
 
 ROW, CELL = '<div role="row" class="row">', '<div class="pivotTableCellWrap">'
@@ -142,3 +144,17 @@ def test_the_newest_record_replaces_stored_rows_and_merging_again_changes_nothin
     assert_same_rows(scrapes.fleet_upsert(spark, rough_dir, str(tmp_path)), expected)
     again = scrapes.fleet_upsert(spark, rough_dir, str(tmp_path)).drop("origin", "run_id")
     assert_same_rows(again, [row[:4] for row in expected])
+
+
+def test_a_large_batch_is_parsed_whole_in_little_memory():
+    html = f"{ROW}{CELL}{'x' * 500}</div></div>" * 10
+    batch, seen = pa.record_batch({"snapshot_id": range(501), "html": [html] * 500 + [None]}), [0] * 501
+    tracemalloc.start()
+    try:
+        for portion in html_grid.parse_in_portions(20_000, iter([batch])):
+            for snapshot in portion["snapshot_id"].to_pylist():
+                seen[snapshot] += 1
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert seen == [10] * 500 + [1] and peak < batch.nbytes / 4

@@ -7,11 +7,14 @@ nested ``div`` tags. This is the one step of the scraper's work that runs in Pyt
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import partial
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from voltscout.operators.groups import Keys, spread
 
@@ -19,6 +22,11 @@ from voltscout.operators.groups import Keys, spread
 ROW_MARK = "row"
 CELL_CLASS = "pivotTableCellWrap"
 
+# Parsed rows take many times the memory of their markup, so they go back to Spark after this many characters.
+PORTION_CHARS = 2**20
+
+_ROW = pa.struct([("position", pa.int32()), ("markup", pa.string()), ("cells", pa.list_(pa.string()))])
+
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
         | (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -77,14 +85,22 @@ def find_rows(html: str) -> list[tuple[str, list[str]]]:
 
 def grid_rows(snapshots: DataFrame, keep: Keys) -> DataFrame:
     """Each grid row's ``position``, ``markup`` and ``cells``; a snapshot without any gives one row of nulls."""
-
-    @F.arrow_udf("array<struct<markup: string, cells: array<string>>>")
-    def rows_of(html: pa.Array) -> pa.Array:
-        row = pa.struct([("markup", pa.string()), ("cells", pa.list_(pa.string()))])
-        return pa.array([find_rows(fragment or "") for fragment in html.to_pylist()], pa.list_(row))
-
-    return (
-        spread(snapshots.select(*keep, "html"))
-        .select(*keep, F.posexplode_outer(rows_of("html")))
-        .selectExpr(*keep, "pos + 1 AS position", "col.*")
-    )
+    schema = StructType([*snapshots.select(*keep).schema, *from_arrow_type(_ROW)])
+    return spread(snapshots.select(*keep, "html")).mapInArrow(partial(parse_in_portions, PORTION_CHARS), schema)
+
+
+def parse_in_portions(portion_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``html`` by its grid rows, holding those of only a few snapshots at a time."""
+    for batch in batches:
+        owners, found, chars = [], [], 0
+        for place, fragment in enumerate(batch["html"]):
+            html = fragment.as_py() or ""
+            rows = [(position, *row) for position, row in enumerate(find_rows(html), 1)] or [(None, None, None)]
+            owners += [place] * len(rows)
+            found += rows
+            chars += len(html)
+            if chars >= portion_chars or place == len(batch) - 1:
+                kept = batch.drop_columns("html").take(owners)
+                columns = [*kept.columns, *pa.array(found, _ROW).flatten()]
+                yield pa.record_batch(columns, [*kept.column_names, *_ROW.names])
+                owners, found, chars = [], [], 0
