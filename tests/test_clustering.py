@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -192,3 +193,13 @@ def test_stations_just_inside_and_outside_a_town_differ_in_setting(spark):
     towns, sales = towns.selectExpr("*", "'Acre' AS state_name"), frame(spark, "town_id bigint, total double", [])
     described = regions.archetypes(clusters.fit(features, [1], starts=1), features, towns, sales)
     assert rows(described.select("emerging_share", "highway_share")) == [(50.0, 50.0)]
+
+
+@pytest.mark.parametrize(("gathered", "n_blocks"), [(500_000, 5), (1000, 20)])
+def test_scattered_points_of_a_group_share_few_blocks(monkeypatch, gathered, n_blocks):
+    monkeypatch.setattr(kmeans, "_GATHERED_POINTS", gathered)
+    points = pd.DataFrame({"group": list("abcde") * 800, "x": np.arange(4000.0)})
+    blocks = pd.concat(kmeans._to_blocks(points[first : first + 100] for first in range(0, 4000, 100)))
+    assert len(blocks) == n_blocks
+    unpacked = [(group, x) for group, _, block in blocks.to_numpy() for x in np.frombuffer(block).tolist()]
+    assert_same_rows(unpacked, points.to_numpy().tolist())

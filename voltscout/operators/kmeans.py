@@ -12,11 +12,13 @@ points dozens of times, and so would the fit of every country. Here they all sha
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,9 @@ _MAX_STEPS = 300
 _STRIDE = 1.5
 # The most centres, of some tens of bytes each, that are copied to every executor.
 _BROADCAST_CENTRES = 500_000
+# A task gathers this many points before it packs them by group, into blocks small enough for the processor's cache.
+_GATHERED_POINTS = 500_000
+_BLOCK_POINTS = 10_000
 
 _MODEL = ["group", "k", "start"]
 _BLOCKS = "group string, n_points int, block binary"
@@ -106,7 +111,7 @@ def _draw_candidates(
     none = "CAST(array() AS ARRAY<ARRAY<DOUBLE>>) AS centres"
     models = groups.selectExpr("group", "0 AS k", f"explode(sequence(0, {starts - 1:d})) AS start", none)
     for number in range(_DRAWING_ROUNDS):
-        offers = meet(models).mapInPandas(partial(_draw_from_blocks, draws, (seed, number)), _DRAWS)
+        offers = meet(models).mapInArrow(partial(_draw_from_blocks, draws, (seed, number)), _DRAWS)
         ranked = offers.selectExpr("*", "dense_rank() OVER (PARTITION BY group, start ORDER BY priority DESC) AS rank")
         earlier = models.selectExpr("group", "start", "explode(centres) AS point")
         held = stack([earlier, ranked.where(f"rank <= {draws:d}")])
@@ -159,60 +164,92 @@ def _measure(blocks_with_models: DataFrame, dimensions: int) -> DataFrame:
     """The size, inertia, mean and farthest point of every cluster that has points."""
     mean = ", ".join(f"centre[{axis}] + sum(offsets[{axis}]) / sum(n)" for axis in range(dimensions))
     return (
-        blocks_with_models.mapInPandas(_measure_blocks, _PARTIALS)
+        blocks_with_models.mapInArrow(_measure_blocks, _PARTIALS)
         .groupBy(*_MODEL, "cluster", "centre")
         .agg(*named(n="sum(n)", inertia="sum(inertia)", mean=f"array({mean})", far="max((farthest, outlier))"))
     )
 
 
 def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pack each batch's points by group, so that models are joined to blocks and not to every point."""
+    """Pack points by group, so that models are joined to blocks and not to every point.
+
+    Every block gets its own copy of the models, so the points of a small group are gathered from many batches.
+    """
+    gathered, count = defaultdict(list), 0
     for batch in batches:
-        groups = batch.set_index("group").groupby("group")
-        yield pd.DataFrame([(group, len(rows), rows.to_numpy().T.tobytes()) for group, rows in groups])
+        values = batch.drop(columns="group").to_numpy()
+        for group, own in batch.groupby("group").indices.items():
+            gathered[group].append(values[own])
+        count += len(batch)
+        if count >= _GATHERED_POINTS:
+            yield from _packed(gathered)
+            gathered, count = defaultdict(list), 0
+    yield from _packed(gathered)
+
 
+def _packed(gathered: dict[str, list[np.ndarray]]) -> Iterator[pd.DataFrame]:
+    for group, parts in gathered.items():
+        points = np.concatenate(parts)
+        for block in np.split(points, range(_BLOCK_POINTS, len(points), _BLOCK_POINTS)):
+            yield pd.DataFrame([(group, len(block), block.T.tobytes())])
 
-def _draw_from_blocks(draws: int, seed: tuple[int, int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[tuple]]]:
+    """Each block's group, places and models (k, start, centres), as views that copy nothing from the batch."""
+    for batch in batches:
+        for group, n_points, block, models in zip(*batch.select(["group", "n_points", "block", "models"]).columns):
+            places = np.frombuffer(block.as_buffer()).reshape(-1, n_points.as_py())
+            ks, starts, centres = models.values.flatten()
+            arrays = (own.values.flatten().to_numpy().reshape(-1, len(places)) for own in centres)
+            yield group.as_py(), places, list(zip(ks.to_pylist(), starts.to_pylist(), arrays))
+
+
+def _as_batch(schema: str, group: str, parts: Sequence[Sequence[np.ndarray]]) -> pa.RecordBatch:
+    """The rows of one group, from parts that each hold all the other columns; a matrix becomes a column of lists."""
+    columns = []
+    for values in map(np.concatenate, zip(*parts)):
+        if values.ndim > 1:
+            bounds = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+            values = pa.ListArray.from_arrays(bounds, values.ravel())
+        columns.append(values)
+    names = [field.split()[0] for field in schema.split(",")]
+    return pa.record_batch([pa.repeat(group, len(columns[0])), *columns], names)
+
+
+def _draw_from_blocks(draws: int, seed: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's points of highest priority: a point's cost divided by an exponential waiting time.
 
     The highest of all blocks are a draw without replacement in proportion to cost. The times come from
     the points themselves, so the draw does not depend on how they are partitioned.
     """
-    for batch in batches:
-        for row in batch.itertuples():
-            places = np.frombuffer(row.block).reshape(-1, row.n_points)
-            hashes = pd.util.hash_pandas_object(pd.DataFrame(places.T, dtype=np.float32), index=False).to_numpy()
-            offers = []
-            for model in row.models:
-                salt = np.random.default_rng([*seed, model["start"]]).integers(2**64, dtype=np.uint64)
-                waits = -np.log(((pd.util.hash_array(hashes ^ salt) >> 12) + 0.5) / 2**52)
-                costs = _nearest(places, model["centres"])[1] if len(model["centres"]) else 1.0
-                priorities, chosen = (part[-draws:] for part in np.unique(costs / waits, return_index=True))
-                offers += [(row.group, model["start"], *offer) for offer in zip(priorities, places.T[chosen].tolist())]
-            yield pd.DataFrame(offers)
-
-
-def _measure_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row in batch.itertuples():
-            places = np.frombuffer(row.block).reshape(-1, row.n_points)
-            yield pd.DataFrame(
-                (row.group, model["k"], model["start"], *sums)
-                for model in row.models
-                for sums in _cluster_sums(places, np.stack(model["centres"]))
-            )
+    for group, places, models in _unpacked(batches):
+        hashes = pd.util.hash_pandas_object(pd.DataFrame(places.T, dtype=np.float32), index=False).to_numpy()
+        offers = []
+        for _, start, centres in models:
+            salt = np.random.default_rng([*seed, start]).integers(2**64, dtype=np.uint64)
+            waits = -np.log(((pd.util.hash_array(hashes ^ salt) >> 12) + 0.5) / 2**52)
+            costs = _nearest(places, centres)[1] if len(centres) else 1.0
+            priorities, chosen = (part[-draws:] for part in np.unique(costs / waits, return_index=True))
+            offers.append((np.full(len(chosen), start, np.int32), priorities, places.T[chosen]))
+        yield _as_batch(_DRAWS, group, offers)
+
+
+def _measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group, places, models in _unpacked(batches):
+        yield _as_batch(_PARTIALS, group, [_cluster_sums(places, *model) for model in models])
 
 
-def _cluster_sums(places: np.ndarray, centres: np.ndarray) -> Iterator[tuple]:
-    """One block's part of each cluster that has points in it, as in ``_PARTIALS``."""
+def _cluster_sums(places: np.ndarray, k: int, start: int, centres: np.ndarray) -> list[np.ndarray]:
+    """One block's part of each cluster that has points in it, as the columns of ``_PARTIALS`` after the group."""
     labels, costs = _nearest(places, centres)
     sizes, farthest, outliers = np.bincount(labels), np.zeros(len(centres)), np.zeros(len(centres), int)
     np.maximum.at(farthest, labels, costs)
     far = np.flatnonzero(costs == farthest[labels])
     outliers[labels[far]] = far
     offsets = np.column_stack([np.bincount(labels, values - own[labels]) for values, own in zip(places, centres.T)])
-    columns = np.arange(len(centres)), centres, sizes, offsets, np.bincount(labels, costs), farthest, places.T[outliers]
-    return zip(*(column[np.flatnonzero(sizes)].tolist() for column in columns))
+    numbers = np.broadcast_arrays(np.int32(k), np.int32(start), np.arange(len(centres), dtype=np.int32))
+    columns = *numbers, centres, sizes, offsets, np.bincount(labels, costs), farthest, places.T[outliers]
+    return [column[np.flatnonzero(sizes)] for column in columns]
 
 
 def _nearest(places: np.ndarray, centres: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
