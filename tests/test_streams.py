@@ -19,7 +19,7 @@ from tests.support import (
 )
 from voltscout.operators import scrapes
 from voltscout.plans import updates, updates_sql
-from voltscout.sources import filesystem
+from voltscout.sources import filesystem, station_store
 from voltscout.sources.outputs import Output
 from voltscout.sources.station_store import StationStore
 from voltscout.sources.tables import Tables
@@ -188,3 +188,23 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
     table.write(spark.range(1))
     assert (table.numbers(), rows(table.read())) == ([0, 1], [(0,)])
+
+
+def test_a_batch_shuffles_few_of_the_stations_that_it_leaves_alone(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(station_store, "SMALL_FILE_BYTES", 0)
+    stations = StationStore(Output.at(spark, tmp_path / "out"))
+    stations.create(raw_stations(spark, *({"id": number} for number in range(2000))))
+    batch = [update(number, number, "upsert", 0) for number in range(40)]
+    feed = Tables(spark, store(tmp_path, small_dir, station_updates=batch)).raw("station_updates")
+    hint, shuffled = type(feed).hint, []
+
+    def recorded(table, name, *columns):
+        if name == "rebalance":
+            shuffled.append(table.count())
+        return hint(table, name, *columns)
+
+    monkeypatch.setattr(type(feed), "hint", recorded)
+    stations.merge(feed, 0)
+    assert 40 <= sum(shuffled) < 200
+    expected = [(number, number if number < 40 else None) for number in range(2000)]
+    assert_same_rows(stations.stations().select("id", "update_id"), expected)

@@ -9,18 +9,12 @@ from __future__ import annotations
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voltscout.functions.sql import named
-from voltscout.operators.groups import BROADCAST_ROWS, Keys, key_hash, look_up, stack
+from voltscout.operators.groups import BROADCAST_ROWS, FILTER_WORDS, KEYS_PER_WORD, Keys, look_up, sift, stack
 from voltscout.workspace import checkpoint
 
-# The most words in a filter, which then takes about 50 MB on each executor.
-FILTER_WORDS = 2**20
-
-_BITS_PER_KEY = 4
-# With so many keys in a word, one unlisted row in 200 passes; with the most, one in six.
-_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
+# With so many keys in a word, one unlisted row in six passes.
+_MOST_KEYS_PER_WORD = 16
 
 
 def join_listed(rows: DataFrame, listed: DataFrame, by: Keys, how: Literal["inner", "left"] = "inner") -> DataFrame:
@@ -29,18 +23,6 @@ def join_listed(rows: DataFrame, listed: DataFrame, by: Keys, how: Literal["inne
     count = listed.count()
     if not BROADCAST_ROWS < count <= _MOST_KEYS_PER_WORD * FILTER_WORDS:
         return look_up(rows, listed, by, how, BROADCAST_ROWS)
-    passed, unlisted = sift(rows, listed, by, min(count // _KEYS_PER_WORD + 1, FILTER_WORDS))
+    passed, unlisted = sift(rows, listed, by, min(count // KEYS_PER_WORD + 1, FILTER_WORDS))
     joined = look_up(passed, listed, by, how, BROADCAST_ROWS)
     return stack([joined, unlisted]) if how == "left" else joined
-
-
-def sift(rows: DataFrame, listed: DataFrame, by: Keys, words: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys may be listed and those whose keys are not; null is a key like any other."""
-    key = key_hash(rows, by)
-    # A shift takes only the low six bits of its distance.
-    bits = " | ".join(f"shiftleft(1L, hash({key}, {number}))" for number in range(_BITS_PER_KEY))
-    marks = named(_word=f"pmod({key}, {words:d})", _bits=bits)
-    table = checkpoint(listed.select(*marks).groupBy("_word").agg(*named(_set="bit_or(_bits)")))
-    probed = rows.select("*", *marks).join(F.broadcast(table), "_word", "left")
-    passes = F.expr("(_set & _bits) <=> _bits")
-    return tuple(probed.where(side).drop("_word", "_bits", "_set") for side in (passes, ~passes))

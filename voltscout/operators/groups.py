@@ -22,6 +22,11 @@ BROADCAST_ROWS = 100_000
 BROADCAST_TEXT_BYTES = 16 * 2**20
 # The largest k for which Spark trims the groups of a ranking window before the shuffle.
 _TRIMMED_K = 1000
+# The most 64-bit words in a Bloom filter, which then takes about 50 MB on each executor.
+FILTER_WORDS = 2**20
+# With so many keys in a word, one unlisted row in 200 passes.
+KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -73,6 +78,18 @@ def key_hash(rows: DataFrame, by: Keys) -> str:
     return f"xxhash64({', '.join(typed_keys)})"
 
 
+def sift(rows: DataFrame, listed: DataFrame, by: Keys, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be listed and those whose keys are not; null is a key like any other."""
+    key = key_hash(rows, by)
+    # A shift takes only the low six bits of its distance.
+    bits = " | ".join(f"shiftleft(1L, hash({key}, {number}))" for number in range(_BITS_PER_KEY))
+    marks = named(_word=f"pmod({key}, {words:d})", _bits=bits)
+    table = checkpoint(listed.select(*marks).groupBy("_word").agg(*named(_set="bit_or(_bits)")))
+    probed = rows.select("*", *marks).join(F.broadcast(table), "_word", "left")
+    passes = F.expr("(_set & _bits) <=> _bits")
+    return tuple(probed.where(side).drop("_word", "_bits", "_set") for side in (passes, ~passes))
+
+
 def attach(rows: DataFrame, per_group: DataFrame, by: Keys = ()) -> DataFrame:
     """Put the one row that ``per_group`` holds for each group beside all rows of that group."""
     if by:

@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltscout.operators import changes
-from voltscout.operators.groups import broadcast_if_small, stack
+from voltscout.operators.groups import FILTER_WORDS, KEYS_PER_WORD, broadcast_if_small, sift, stack
 from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output
-from voltscout.workspace import checkpoint
+from voltscout.workspace import checkpoint, setting
 
 BUCKET_ROWS = 1_000_000
 MIN_BUCKETS = 8
+# Files below this size are gathered when their bucket is rewritten, so that they do not pile up.
+SMALL_FILE_BYTES = 2**20
 
+# A task sorts what it reads, and the rows in this much Parquet still fit in its memory.
+_SPLIT_SETTING, _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes", "16m"
 _MANIFEST = "_manifest.json"
 
 
 class StationStore:
-    """The merged station table in hash buckets of ``id``, each sorted by ``id``.
+    """The merged station table in hash buckets of ``id``, whose files are sorted by ``id``.
 
     Version ``n`` includes all batches before batch ``n``. Its folder holds the buckets that changed,
     and a manifest that names the version in which each bucket was last written.
@@ -45,16 +49,20 @@ class StationStore:
         """Apply one batch of the feed and set its invalid updates aside. Repeating a batch changes nothing.
 
         Gives the entries of the stations that it names, as they were before and as they are after.
+        A Bloom filter tells them from most other rows, which are copied within their buckets without a shuffle.
         """
         self.invalid.append(changes.invalid_updates(updates), batch_id)
         manifest, winners = self._manifest(batch_id), checkpoint(changes.latest_entries(updates))
-        touched = winners.select(_bucket(manifest)).distinct().collect()
-        stored = self._read(manifest, (f"bucket={bucket}" for [bucket] in touched))
+        touched = dict(winners.groupBy(_bucket(manifest)).count().collect())
+        stored = self._read(manifest, (f"bucket={bucket}" for bucket in touched))
+        marked = stored.selectExpr("*", f"_metadata.file_size < {SMALL_FILE_BYTES:d} AS _stray")
+        suspects, others = sift(marked, winners, ["id"], min(sum(touched.values()) // KEYS_PER_WORD + 1, FILTER_WORDS))
         ids = broadcast_if_small(winners.select("id"), BUCKET_ROWS)
-        before = stored.join(ids, "id", "left_semi")
+        before = suspects.drop("_stray").join(ids, "id", "left_semi")
         after = changes.latest_entries(stack([before, winners]))
         if not self.versions.has(batch_id + 1):
-            self._publish(stack([stored.join(ids, "id", "left_anti"), after]), batch_id + 1, manifest)
+            moved = [suspects.drop("_stray").join(ids, "id", "left_anti"), others.where("_stray").drop("_stray"), after]
+            self._publish(stack(moved), batch_id + 1, manifest, others.where("NOT _stray").drop("_stray"))
         return before, after
 
     def stations(self) -> DataFrame:
@@ -70,10 +78,13 @@ class StationStore:
         paths = [f"{self.versions.path(written_in[folder])}/{folder}" for folder in folders if folder in written_in]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _publish(self, entries: DataFrame, version: int, manifest: dict) -> None:
+    def _publish(self, entries: DataFrame, version: int, manifest: dict, in_place: DataFrame | None = None) -> None:
+        """Write ``entries``, which are shuffled into their buckets, and ``in_place``, which was read from them."""
         # Rebalancing spreads a bucket that one repeated id has swollen over several tasks.
         arranged = entries.select("*", _bucket(manifest)).hint("rebalance", "bucket")
-        with self.versions.publish(version) as staging:
+        if in_place is not None:
+            arranged = stack([in_place.select("*", _bucket(manifest)), arranged])
+        with self.versions.publish(version) as staging, setting(arranged.sparkSession, _SPLIT_SETTING, _SPLIT_SIZE):
             arranged.sortWithinPartitions("bucket", "id").write.partitionBy("bucket").parquet(staging)
             folders = (name for name in filesystem.child_names(self.spark, staging) if name.startswith("bucket="))
             manifest = manifest | {"written_in": manifest["written_in"] | dict.fromkeys(folders, version)}
