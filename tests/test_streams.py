@@ -208,3 +208,10 @@ def test_a_batch_shuffles_few_of_the_stations_that_it_leaves_alone(spark, small_
     assert 40 <= sum(shuffled) < 200
     expected = [(number, number if number < 40 else None) for number in range(2000)]
     assert_same_rows(stations.stations().select("id", "update_id"), expected)
+
+
+def test_a_crowded_filter_does_not_change_the_merged_table(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(station_store, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(station_store, "FILTER_WORDS", 32)
+    monkeypatch.setattr(station_store, "broadcast_if_small", lambda ids, _: ids.hint("merge"))
+    assert_matches_sql(updates.stations_upsert(spark, rough_dir), rough_dir, updates_sql.STATIONS_UPSERT)
