@@ -203,3 +203,18 @@ def test_scattered_points_of_a_group_share_few_blocks(monkeypatch, gathered, n_b
     assert len(blocks) == n_blocks
     unpacked = [(group, x) for group, _, block in blocks.to_numpy() for x in np.frombuffer(block).tolist()]
     assert_same_rows(unpacked, points.to_numpy().tolist())
+
+
+def test_only_stations_near_the_border_of_a_setting_are_searched_singly(spark, monkeypatch):
+    rng, sites = np.random.default_rng(5), np.array([(-3.0, -45.0), (-3.0, -44.7)])
+    places = np.vstack([rng.normal(sites[0], 0.03, (9000, 2)), rng.normal(sites[1], 0.1, (1000, 2))])
+    labelled = frame(spark, "cluster int, latitude double, longitude double", [(0, *at) for at in places.tolist()])
+    register = [(1, "Acre", *sites[0].tolist(), 900_000), (2, "Acre", *sites[1].tolist(), 900)]
+    towns = frame(spark, "town_id int, state_name string, latitude double, longitude double, population int", register)
+    search, searched = regions.with_nearest_town, []
+    monkeypatch.setattr(regions, "with_nearest_town", lambda *given: searched.append(given[0]) or search(*given))
+    found = regions._settings(labelled, towns).groupBy("setting").sum("count")
+    to_city, to_town = (distances_km(site, places) for site in sites)
+    expected = np.select([to_city <= 25, to_town <= 10], ["metropolitan", "emerging"], "highway")
+    assert_same_rows(found, Counter(expected.tolist()).items())
+    assert sum(queries.count() for queries in searched) < len(places) / 4

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltscout.functions.geo import chord, is_located, point_in_space
+from voltscout.functions.geo import EARTH_RADIUS_KM, chord, is_located, point_in_space
 from voltscout.functions.numeric import percent_of
 from voltscout.functions.sql import literal, literals, named
 from voltscout.operators import clusters
@@ -14,7 +15,7 @@ from voltscout.operators.cleaning import located_stations
 from voltscout.operators.clusters import CENTRE_COLUMNS, Centre
 from voltscout.operators.coverage import with_nearest_town
 from voltscout.operators.demand import with_units_sold
-from voltscout.operators.groups import side_by_side, with_totals
+from voltscout.operators.groups import look_up, side_by_side, stack, with_totals
 from voltscout.workspace import checkpoint
 
 # A station is metropolitan near a large city, else emerging near any town, else on a highway,
@@ -24,6 +25,13 @@ METRO_KM = 25
 TOWN_KM = 10
 REMOTE_KM = 300
 
+# Stations are judged by the cell of a grid, in which no point is farther from the middle than the margin.
+_CELL_DEGREES = 0.02
+_CELL_COLUMNS = round(360 / _CELL_DEGREES) + 1
+_CELL_MARGIN_KM = 0.71 * math.radians(_CELL_DEGREES) * EARTH_RADIUS_KM
+# The most cell numbers that are copied to every executor.
+_BROADCAST_CELLS = 1_000_000
+
 STRATEGIES = {
     "metropolitan": "Add capacity at the busiest sites and sell workplace and overnight charging.",
     "highway": "Close the longest gaps with high-power chargers so that long trips need no detour.",
@@ -77,13 +85,38 @@ def archetypes(model: DataFrame, features: DataFrame, towns: DataFrame, sales: D
 
 
 def _settings(labelled: DataFrame, towns: DataFrame) -> DataFrame:
-    """Each cluster's ``count`` of stations per position, with the ``setting`` there."""
-    spots = checkpoint(labelled.groupBy("cluster", "latitude", "longitude").count())
-    cities = towns.where(f"population >= {METRO_POPULATION}")
-    near_city = with_nearest_town(spots, cities, METRO_KM).selectExpr(*spots.columns, "town IS NOT NULL AS in_metro")
-    setting = f"""CASE WHEN in_metro THEN 'metropolitan' WHEN distance_km <= {TOWN_KM} THEN 'emerging'
-                       WHEN town IS NOT NULL THEN 'highway' ELSE 'misplaced' END"""
-    return with_nearest_town(near_city, towns, REMOTE_KM).selectExpr("cluster", "count", f"{setting} AS setting")
+    """Each cluster's ``count`` of stations per cell or position, with the ``setting`` there.
+
+    One search settles all stations of a cell, unless the border between two settings may run through it.
+    Only the stations of such cells are searched for one by one.
+    """
+    row, column = (f"floor(({name}) / {literal(_CELL_DEGREES)})" for name in ("latitude + 90", "longitude + 180"))
+    stations = labelled.selectExpr("*", f"IF({is_located()}, {row} * {_CELL_COLUMNS} + {column}, NULL) AS cell")
+    middle = named(
+        latitude=f"least((cell DIV {_CELL_COLUMNS} + 0.5D) * {literal(_CELL_DEGREES)} - 90, 90D)",
+        longitude=f"((cell % {_CELL_COLUMNS} + 0.5D) * {literal(_CELL_DEGREES)}) % 360 - 180",
+    )
+    cells = stations.groupBy("cluster", "cell").count().select("*", *middle)
+    cells = checkpoint(_with_setting(cells, towns, _CELL_MARGIN_KM))
+    borders = cells.where("setting IS NULL").select("cell").distinct()
+    unsettled = look_up(stations, borders, ["cell"], "left_semi", _BROADCAST_CELLS)
+    spots = _with_setting(unsettled.groupBy("cluster", "latitude", "longitude").count(), towns, 0.0)
+    return stack([cells.where("setting IS NOT NULL"), spots]).select("cluster", "count", "setting")
+
+
+def _with_setting(places: DataFrame, towns: DataFrame, margin_km: float) -> DataFrame:
+    """Add the ``setting`` that all points within ``margin_km`` of a place share, or null if they may differ."""
+
+    def setting(farther_km: float) -> str:
+        return f"""CASE WHEN city_km <= {literal(METRO_KM - farther_km)} THEN 'metropolitan'
+                        WHEN distance_km <= {literal(TOWN_KM - farther_km)} THEN 'emerging'
+                        WHEN distance_km <= {literal(REMOTE_KM - farther_km)} THEN 'highway' ELSE 'misplaced' END"""
+
+    places, cities = checkpoint(places), towns.where(f"population >= {METRO_POPULATION}")
+    near_city = with_nearest_town(places, cities, METRO_KM + margin_km)
+    near_city = checkpoint(near_city.selectExpr(*places.columns, "distance_km AS city_km"))
+    shared = f"IF({setting(-margin_km)} = {setting(margin_km)}, {setting(0.0)}, NULL) AS setting"
+    return with_nearest_town(near_city, towns, REMOTE_KM + margin_km).selectExpr(*places.columns, shared)
 
 
 def _demand(towns: DataFrame, sales: DataFrame, centres: Sequence[Centre]) -> DataFrame:
