@@ -158,3 +158,9 @@ def test_a_large_batch_is_parsed_whole_in_little_memory():
     finally:
         tracemalloc.stop()
     assert seen == [10] * 500 + [1] and peak < batch.nbytes / 4
+
+
+def test_the_merged_fleet_does_not_depend_on_the_size_of_a_portion(spark, small_dir, monkeypatch):
+    expected = rows(scrapes.fleet_upsert(spark, small_dir))
+    monkeypatch.setattr(html_grid, "PORTION_CHARS", 1)
+    assert_same_rows(scrapes.fleet_upsert(spark, small_dir), expected)
