@@ -164,3 +164,8 @@ def test_the_merged_fleet_does_not_depend_on_the_size_of_a_portion(spark, small_
     expected = rows(scrapes.fleet_upsert(spark, small_dir))
     monkeypatch.setattr(html_grid, "PORTION_CHARS", 1)
     assert_same_rows(scrapes.fleet_upsert(spark, small_dir), expected)
+
+
+def test_the_stream_loses_no_record_between_portions(spark, rough_dir, runs, monkeypatch):
+    monkeypatch.setattr(html_grid, "PORTION_CHARS", 10_000)
+    assert_same_rows(updates.stream_grid_harvest(spark, rough_dir), harvest(runs))
