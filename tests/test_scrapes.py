@@ -3,6 +3,7 @@
 import csv
 import tracemalloc
 from collections import defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pyarrow as pa
@@ -10,10 +11,11 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import number, percentage, present
-from tests.support import assert_same_rows, frame, rows, stored_rows
+from tests.support import assert_same_rows, frame, rows, store, stored_rows
 from voltscout.plans import scrapes, updates
 from voltscout.sources import exports, html_grid
 from voltscout.sources.html_grid import find_rows
+from voltscout.workspace import BATCH_BYTES, BATCH_SETTING
 
 ROW, CELL = '<div role="row" class="row">', '<div class="pivotTableCellWrap">'
 
@@ -169,3 +171,33 @@ def test_the_merged_fleet_does_not_depend_on_the_size_of_a_portion(spark, small_
 def test_the_stream_loses_no_record_between_portions(spark, rough_dir, runs, monkeypatch):
     monkeypatch.setattr(html_grid, "PORTION_CHARS", 10_000)
     assert_same_rows(updates.stream_grid_harvest(spark, rough_dir), harvest(runs))
+
+
+@pytest.fixture
+def long_snapshots(spark, monkeypatch):
+    """Made-up snapshots that fill two batches on every core, and a parser that refuses an oversized batch."""
+    padding, parse = 2**18, html_grid.parse_in_portions
+
+    def parse_small_batches(portion_chars, batches):
+        for batch in batches:
+            if batch.nbytes > BATCH_BYTES + 2 * padding:
+                raise ValueError(f"A batch of {batch.nbytes} bytes reached the parser")
+            yield from parse(portion_chars, [batch])
+
+    def snapshot(number):
+        cells = "".join(f"{CELL}{text}</div>" for text in (f"M{number}", "MAKER", number, "1"))
+        html = f"<!--{'x' * padding}-->{ROW}{cells}</div>"
+        return {"snapshot_id": number, "run_id": 1, "captured_at": datetime(2026, 1, 1), "html": html}
+
+    monkeypatch.setattr(html_grid, "parse_in_portions", parse_small_batches)
+    spark.conf.unset(BATCH_SETTING)
+    yield [snapshot(number) for number in range(2 * BATCH_BYTES // padding * spark.sparkContext.defaultParallelism)]
+    spark.conf.unset(BATCH_SETTING)
+
+
+def test_long_snapshots_are_merged_into_the_fleet_in_small_batches(spark, small_dir, tmp_path, long_snapshots):
+    fleet = [{"modelo": "OLD", "fabricante": "MAKER", "quantidade": "7"}]
+    data = store(tmp_path, small_dir, grid_snapshots=long_snapshots, vehicle_fleet=fleet)
+    merged = scrapes.fleet_upsert(spark, data).select("model", "quantity", "origin")
+    inserted = [(f"M{number}", float(number), "inserted") for number in range(len(long_snapshots))]
+    assert_same_rows(merged, [("OLD", 7.0, "kept"), *inserted])

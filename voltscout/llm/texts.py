@@ -18,10 +18,9 @@ from pyspark.sql.types import DataType
 
 from voltscout.llm import arrays
 from voltscout.operators.groups import spread
+from voltscout.workspace import BATCH_BYTES, BATCH_SETTING, set_default
 
 BLOCK_BYTES = 2**20
-BATCH_BYTES = 4 * 2**20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # No UTF-8 text holds this byte.
 SEPARATOR = b"\xff"
 # A document's text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD.
@@ -135,9 +134,7 @@ def portioned(docs: DataFrame) -> DataFrame:
     Spark's own batches are sixteen times as large, and a task holds several copies of each. It reads the size
     only when an action runs, so that stays set in the session; a size that the session already names is kept.
     """
-    settings = docs.sparkSession.conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    set_default(docs.sparkSession, BATCH_SETTING, BATCH_BYTES)
     return spread(docs)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from voltscout.operators.groups import Keys, spread
+from voltscout.workspace import BATCH_BYTES, BATCH_SETTING, set_default
 
 # The role and class that mark a row of the grid, and the class that marks a cell.
 ROW_MARK = "row"
@@ -84,7 +85,12 @@ def find_rows(html: str) -> list[tuple[str, list[str]]]:
 
 
 def grid_rows(snapshots: DataFrame, keep: Keys) -> DataFrame:
-    """Each grid row's ``position``, ``markup`` and ``cells``; a snapshot without any gives one row of nulls."""
+    """Each grid row's ``position``, ``markup`` and ``cells``; a snapshot without any gives one row of nulls.
+
+    Snapshots reach Python about ``BATCH_BYTES`` at a time, so a worker's memory does not grow with their number.
+    Spark reads that size only when an action runs or a stream starts, so it stays set in the session.
+    """
+    set_default(snapshots.sparkSession, BATCH_SETTING, BATCH_BYTES)
     schema = StructType([*snapshots.select(*keep).schema, *from_arrow_type(_ROW)])
     return spread(snapshots.select(*keep, "html")).mapInArrow(partial(parse_in_portions, PORTION_CHARS), schema)
 

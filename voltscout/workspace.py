@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voltscout.functions.sql import literals
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Long texts are handed to a Python worker about this many bytes of whole rows at a time.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _checkpoints: WeakSet[DataFrame] = WeakSet()
@@ -63,6 +65,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def set_default(spark: SparkSession, key: str, value: str | int) -> None:
+    """Change a setting for the rest of the session, unless the session already names it."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of constants. Unlike ``createDataFrame``, reading them starts no Python workers."""
     structs = ", ".join(f"struct({literals(row)})" for row in rows)
