@@ -1,6 +1,7 @@
 """Streams and stored outputs under late data, restarts and failures."""
 
 import os
+import re
 import shutil
 from datetime import date, datetime, timedelta
 
@@ -215,3 +216,29 @@ def test_a_crowded_filter_does_not_change_the_merged_table(spark, rough_dir, mon
     monkeypatch.setattr(station_store, "FILTER_WORDS", 32)
     monkeypatch.setattr(station_store, "broadcast_if_small", lambda ids, _: ids.hint("merge"))
     assert_matches_sql(updates.stations_upsert(spark, rough_dir), rough_dir, updates_sql.STATIONS_UPSERT)
+
+
+def test_a_batch_ranks_its_updates_once_and_checkpoints_none_of_their_cells(spark, small_dir, tmp_path, monkeypatch):
+    stations = StationStore(Output.at(spark, tmp_path / "out"))
+    stations.create(raw_stations(spark, {"id": 1}, {"id": 2, "city": "Kept"}))
+    batch = [update(1, 1, "upsert", 5, city="New"), update(2, 1, "upsert", 1, city="Old"), update(3, 2, "moved", 9)]
+    feed = Tables(spark, store(tmp_path, small_dir, station_updates=batch)).raw("station_updates")
+    checkpoint, saved = type(feed).checkpoint, []
+    monkeypatch.setattr(type(feed), "checkpoint", lambda table: saved.append(table) or checkpoint(table))
+    _, after = stations.merge(feed, 0)
+    assert sum(len(re.findall(r"\(\d+\) Window\b", physical_plan(table))) for table in [*saved, after]) == 1
+    assert not any("city" in table.columns for table in saved)
+    assert_same_rows(stations.stations().select("id", "city", "update_id"), [(1, "New", 1), (2, "Kept", None)])
+
+
+def test_a_rewritten_bucket_is_smaller_than_plain_parquet(spark, small_dir, tmp_path):
+    stations = StationStore(Output.at(spark, tmp_path / "out"))
+    listed = ({"id": number, "station_name": f"Station {number}"} for number in range(20_000))
+    stations.create(raw_stations(spark, *listed), buckets=1)
+    feed = Tables(spark, store(tmp_path, small_dir, station_updates=[update(1, 0, "delete", 0)])).raw("station_updates")
+    stations.merge(feed, 0)
+    plain, rewritten = f"{tmp_path}/plain", stations.versions.path(1)
+    stations.stations().write.parquet(plain)
+    assert filesystem.total_bytes(spark, rewritten) < 0.7 * filesystem.total_bytes(spark, plain)
+    expected = [(number, f"Station {number}") for number in range(1, 20_000)]
+    assert_same_rows(stations.stations().select("id", "station_name"), expected)

@@ -23,6 +23,8 @@ SMALL_FILE_BYTES = 2**20
 
 # A task sorts what it reads, and the rows in this much Parquet still fit in its memory.
 _SPLIT_SETTING, _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes", "16m"
+# Buckets are rewritten batch after batch, so they are stored tightly; version 2 keeps sorted ids as differences.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 _MANIFEST = "_manifest.json"
 
 
@@ -52,14 +54,14 @@ class StationStore:
         A Bloom filter tells them from most other rows, which are copied within their buckets without a shuffle.
         """
         self.invalid.append(changes.invalid_updates(updates), batch_id)
-        manifest, winners = self._manifest(batch_id), checkpoint(changes.latest_entries(updates))
-        touched = dict(winners.groupBy(_bucket(manifest)).count().collect())
+        manifest, listed = self._manifest(batch_id), checkpoint(changes.valid_updates(updates).select("id").distinct())
+        touched = dict(listed.groupBy(_bucket(manifest)).count().collect())
         stored = self._read(manifest, (f"bucket={bucket}" for bucket in touched))
         marked = stored.selectExpr("*", f"_metadata.file_size < {SMALL_FILE_BYTES:d} AS _stray")
-        suspects, others = sift(marked, winners, ["id"], min(sum(touched.values()) // KEYS_PER_WORD + 1, FILTER_WORDS))
-        ids = broadcast_if_small(winners.select("id"), BUCKET_ROWS)
+        suspects, others = sift(marked, listed, ["id"], min(sum(touched.values()) // KEYS_PER_WORD + 1, FILTER_WORDS))
+        ids = broadcast_if_small(listed, BUCKET_ROWS)
         before = suspects.drop("_stray").join(ids, "id", "left_semi")
-        after = changes.latest_entries(stack([before, winners]))
+        after = changes.latest_entries(stack([before, updates]))
         if not self.versions.has(batch_id + 1):
             moved = [suspects.drop("_stray").join(ids, "id", "left_anti"), others.where("_stray").drop("_stray"), after]
             self._publish(stack(moved), batch_id + 1, manifest, others.where("NOT _stray").drop("_stray"))
@@ -85,7 +87,8 @@ class StationStore:
         if in_place is not None:
             arranged = stack([in_place.select("*", _bucket(manifest)), arranged])
         with self.versions.publish(version) as staging, setting(arranged.sparkSession, _SPLIT_SETTING, _SPLIT_SIZE):
-            arranged.sortWithinPartitions("bucket", "id").write.partitionBy("bucket").parquet(staging)
+            in_order = arranged.sortWithinPartitions("bucket", "id")
+            in_order.write.options(**_FILE_OPTIONS).partitionBy("bucket").parquet(staging)
             folders = (name for name in filesystem.child_names(self.spark, staging) if name.startswith("bucket="))
             manifest = manifest | {"written_in": manifest["written_in"] | dict.fromkeys(folders, version)}
             filesystem.write_text(self.spark, f"{staging}/{_MANIFEST}", json.dumps(manifest))
