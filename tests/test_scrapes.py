@@ -201,3 +201,10 @@ def test_long_snapshots_are_merged_into_the_fleet_in_small_batches(spark, small_
     merged = scrapes.fleet_upsert(spark, data).select("model", "quantity", "origin")
     inserted = [(f"M{number}", float(number), "inserted") for number in range(len(long_snapshots))]
     assert_same_rows(merged, [("OLD", 7.0, "kept"), *inserted])
+
+
+def test_long_snapshots_are_harvested_from_a_stream_in_small_batches(spark, small_dir, tmp_path, long_snapshots):
+    for arrivals in (long_snapshots[1:], long_snapshots[:2]):
+        data = store(tmp_path, small_dir, grid_snapshots=arrivals)
+    expected = [(1, f"M{number}", "MAKER", str(number), "1") for number in range(len(long_snapshots))]
+    assert_same_rows(updates.stream_grid_harvest(spark, data), expected)
