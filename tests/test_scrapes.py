@@ -1,6 +1,9 @@
 """The scraper's jobs, against a tree built with the standard library's HTML parser."""
 
 import csv
+import pickle
+import subprocess
+import sys
 import tracemalloc
 from collections import defaultdict
 from datetime import datetime
@@ -8,6 +11,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests import brute_force
 from tests.brute_force import number, percentage, present
@@ -162,6 +166,28 @@ def test_a_large_batch_is_parsed_whole_in_little_memory():
     assert seen == [10] * 500 + [1] and peak < batch.nbytes / 4
 
 
+def test_a_new_worker_parses_snapshots_without_loading_pandas():
+    batch = pa.record_batch({"snapshot_id": [1, 2], "html": [f"{ROW}{CELL}x</div></div>" * 2, None]})
+    worker = (
+        "import pickle, sys; parse, batch = pickle.load(sys.stdin.buffer); "
+        "print(sum(map(len, parse(1, [batch]))), 'pandas' in sys.modules)"
+    )
+    task = cloudpickle.dumps((html_grid.parse_in_portions, batch))
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task, timeout=60).split() == [b"3", b"False"]
+
+
+@pytest.mark.parametrize("portion_chars", [1, 300, 10**6])
+def test_parsed_rows_keep_wide_characters_empty_cells_and_nulls(portion_chars):
+    full, bare = f"{ROW}{CELL}Híbrido &#x1F697;</div>{CELL}</div>{CELL}比亚迪</div></div>", f"{ROW}</div>"
+    batch = pa.record_batch({"run_id": [1, 2, None, 4, 5] * 3, "html": [None, full + bare, full, "", bare] * 3})
+    parsed = pa.Table.from_batches(html_grid.parse_in_portions(portion_chars, [batch[:0], batch[:4], batch[4:]]))
+    parsed.validate(full=True)
+    cells, nothing = ["Híbrido \U0001f697", "", "比亚迪"], (None, None, None)
+    expected = [(1, *nothing), (2, 1, full, cells), (2, 2, bare, []), (None, 1, full, cells)]
+    expected += [(4, *nothing), (5, 1, bare, [])]
+    assert [tuple(row.values()) for row in parsed.to_pylist()] == expected * 3
+
+
 def test_the_merged_fleet_does_not_depend_on_the_size_of_a_portion(spark, small_dir, monkeypatch):
     expected = rows(scrapes.fleet_upsert(spark, small_dir))
     monkeypatch.setattr(html_grid, "PORTION_CHARS", 1)

@@ -7,10 +7,12 @@ nested ``div`` tags. This is the one step of the scraper's work that runs in Pyt
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence, Sized
 from functools import partial
 from html import unescape
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
@@ -27,6 +29,8 @@ CELL_CLASS = "pivotTableCellWrap"
 PORTION_CHARS = 2**20
 
 _ROW = pa.struct([("position", pa.int32()), ("markup", pa.string()), ("cells", pa.list_(pa.string()))])
+# Positions count from 1, so 0 can stand for a row of nulls.
+_NO_ROW = (0, "", ())
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -101,12 +105,35 @@ def parse_in_portions(portion_chars: int, batches: Iterator[pa.RecordBatch]) ->
         owners, found, chars = [], [], 0
         for place, fragment in enumerate(batch["html"]):
             html = fragment.as_py() or ""
-            rows = [(position, *row) for position, row in enumerate(find_rows(html), 1)] or [(None, None, None)]
+            rows = [(position, *row) for position, row in enumerate(find_rows(html), 1)] or [_NO_ROW]
             owners += [place] * len(rows)
             found += rows
             chars += len(html)
             if chars >= portion_chars or place == len(batch) - 1:
-                kept = batch.drop_columns("html").take(owners)
-                columns = [*kept.columns, *pa.array(found, _ROW).flatten()]
+                kept = batch.drop_columns("html").take(_integers(owners))
+                columns = [*kept.columns, *_row_columns(found)]
                 yield pa.record_batch(columns, [*kept.column_names, *_ROW.names])
                 owners, found, chars = [], [], 0
+
+
+def _row_columns(rows: Sequence[tuple[int, str, Sequence[str]]]) -> list[pa.Array]:
+    """The columns of ``_ROW``, built from buffers because ``pa.array`` would load pandas into every worker."""
+    positions, markups, cells = zip(*rows, strict=True)
+    texts = _strings(chain.from_iterable(cells))
+    lists = pa.Array.from_buffers(_ROW["cells"].type, len(rows), [None, _offsets(cells)], children=[texts])
+    present = pa.py_buffer(np.packbits(np.array(positions, bool), bitorder="little"))
+    columns = [_integers(positions), _strings(markups), lists]
+    return pa.Array.from_buffers(_ROW, len(rows), [present], children=columns).flatten()
+
+
+def _integers(numbers: Sequence[int]) -> pa.Array:
+    return pa.Array.from_buffers(pa.int32(), len(numbers), [None, pa.py_buffer(np.array(numbers, np.int32))])
+
+
+def _strings(texts: Iterable[str]) -> pa.Array:
+    encoded = [text.encode() for text in texts]
+    return pa.Array.from_buffers(pa.string(), len(encoded), [None, _offsets(encoded), pa.py_buffer(b"".join(encoded))])
+
+
+def _offsets(parts: Iterable[Sized]) -> pa.Buffer:
+    return pa.py_buffer(np.fromiter(accumulate(map(len, parts), initial=0), np.int32))
