@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -118,6 +118,19 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files during ``work``."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    # Spark soon forgets the stages that it skipped.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with a tolerance for floats."""
     actual = rows(actual) if isinstance(actual, DataFrame) else actual

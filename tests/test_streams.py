@@ -5,6 +5,7 @@ import re
 import shutil
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,6 +16,7 @@ from tests.support import (
     physical_plan,
     raw_stations,
     rows,
+    rows_read,
     store,
     stored_rows,
 )
@@ -242,3 +244,43 @@ def test_a_rewritten_bucket_is_smaller_than_plain_parquet(spark, small_dir, tmp_
     assert filesystem.total_bytes(spark, rewritten) < 0.7 * filesystem.total_bytes(spark, plain)
     expected = [(number, f"Station {number}") for number in range(1, 20_000)]
     assert_same_rows(stations.stations().select("id", "station_name"), expected)
+
+
+def feed_of(spark, folder, small_dir, *batch):
+    return Tables(spark, store(folder, small_dir, station_updates=list(batch))).raw("station_updates")
+
+
+def test_a_batch_reads_the_stored_stations_once(spark, small_dir, tmp_path):
+    stations = StationStore(Output.at(spark, tmp_path / "out"))
+    stations.create(raw_stations(spark, *({"id": number} for number in range(10_000))), buckets=2)
+    feed = feed_of(spark, tmp_path, small_dir, *(update(number, number, "delete", 0) for number in range(20)))
+    assert 10_000 <= rows_read(spark, lambda: stations.merge(feed, 0)) < 11_000
+    assert_same_rows(stations.stations().select("id"), [(number,) for number in range(20, 10_000)])
+
+
+def test_a_batch_may_name_no_station_only_new_ones_or_all(spark, small_dir, tmp_path):
+    stations = StationStore(Output.at(spark, tmp_path / "out"))
+    stations.create(raw_stations(spark, {"id": 1, "city": "A"}, {"id": 1}, {}, {}), buckets=1)
+    listed = [(1, "A", None), (1, None, None)]
+    steps = [
+        ([], listed),
+        ([update(1, None, "delete", 0), update(2, 1, None, 0)], listed),
+        ([update(3, 2, "upsert", 0, city="B")] * 2, [*listed, (2, "B", 3)]),
+        ([update(4, 1, "upsert", 0), update(5, 2, "delete", 0)], [(1, None, 4)]),
+    ]
+    for batch_id, (batch, expected) in enumerate(steps):
+        stations.merge(feed_of(spark, tmp_path / str(batch_id), small_dir, *batch), batch_id)
+        assert_same_rows(stations.stations().select("id", "city", "update_id"), expected + [(None, None, None)] * 2)
+
+
+def test_small_files_are_gathered_once_they_pile_up_and_stay_sorted(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(station_store, "SPARE_FILES", 2)
+    stations, file_counts = StationStore(Output.at(spark, tmp_path / "out")), []
+    stations.create(raw_stations(spark, *({"id": -number} for number in range(1, 100))), buckets=1)
+    for number in range(3):
+        stations.merge(feed_of(spark, tmp_path / str(number), small_dir, update(number, number, "upsert", 0)), number)
+        files = list(tmp_path.glob(f"out/stations/v{number + 1:06d}/bucket=0/*.parquet"))
+        file_counts.append(len(files))
+        assert all(ids == sorted(ids) for ids in (pq.read_table(path)["id"].to_pylist() for path in files))
+    assert max(file_counts) <= 3 and file_counts[-1] == 2
+    assert_same_rows(stations.stations().select("id"), [(number,) for number in range(-99, 3)])

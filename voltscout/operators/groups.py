Read the stored stations once per batch in stations_upsert

Symptom: Every batch read the buckets it touched three times: to find the named stations, to move rows and to copy the rest.
Evidence: On 2.0 million stations and 0.4 million updates the job read 31,451,011 rows in 31 scans and 62 stages and shuffled 697 MB; its largest task held 118 MB.
Fix: One pass, in 8 MB splits, writes both sides of the Bloom filter, and the joins read only the small side. Small files get their own scan and shuffle only once they pile up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1237 -> 1084 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 3.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 192 -> 192 MB; at 6 GB of input CPU 4751 -> 4770 s, shuffle 19.68 -> 19.68 GB, spill 0.00 -> 0.00 GB, read 41.83 -> 20.34 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 1144 -> 1219 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 192 -> 192 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +27,8 @@ FILTER_WORDS = 2**20
 # With so many keys in a word, one unlisted row in 200 passes.
 KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
+# The column that tells the two sides of a Bloom filter apart.
+PASSED = "_passed"
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -78,16 +80,23 @@ def key_hash(rows: DataFrame, by: Keys) -> str:
     return f"xxhash64({', '.join(typed_keys)})"
 
 
-def sift(rows: DataFrame, listed: DataFrame, by: Keys, words: int) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys may be listed and those whose keys are not; null is a key like any other."""
+def sift(
+    rows: DataFrame, listed: DataFrame, by: Keys, words: int, save: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be listed and those whose keys are not; null is a key like any other.
+
+    Every use of a side reads ``rows`` anew, unless ``save`` writes them, split by ``PASSED``, and reads them back.
+    """
     key = key_hash(rows, by)
     # A shift takes only the low six bits of its distance.
     bits = " | ".join(f"shiftleft(1L, hash({key}, {number}))" for number in range(_BITS_PER_KEY))
     marks = named(_word=f"pmod({key}, {words:d})", _bits=bits)
-    table = checkpoint(listed.select(*marks).groupBy("_word").agg(*named(_set="bit_or(_bits)")))
-    probed = rows.select("*", *marks).join(F.broadcast(table), "_word", "left")
-    passes = F.expr("(_set & _bits) <=> _bits")
-    return tuple(probed.where(side).drop("_word", "_bits", "_set") for side in (passes, ~passes))
+    table = listed.select(*marks).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
+    probed = rows.select("*", *marks).join(F.broadcast(table if save else checkpoint(table)), "_word", "left")
+    sifted = probed.withColumn(PASSED, F.expr("(_set & _bits) <=> _bits")).drop("_word", "_bits", "_set")
+    if save:
+        sifted = save(sifted)
+    return tuple(sifted.where(side).drop(PASSED) for side in (PASSED, f"NOT {PASSED}"))
 
 
 def attach(rows: DataFrame, per_group: DataFrame, by: Keys = ()) -> DataFrame:

@@ -37,6 +37,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return client.getContentSummary(location).getLength()
 
 
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their size."""
+    client, location = _open(spark, folder)
+    summary = client.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file."""
     client, location = _open(spark, path)

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltscout.operators import changes
-from voltscout.operators.groups import FILTER_WORDS, KEYS_PER_WORD, broadcast_if_small, sift, stack
+from voltscout.operators.groups import FILTER_WORDS, KEYS_PER_WORD, PASSED, broadcast_if_small, sift, stack
 from voltscout.sources import filesystem
 from voltscout.sources.outputs import Output
 from voltscout.workspace import checkpoint, setting
 
 BUCKET_ROWS = 1_000_000
 MIN_BUCKETS = 8
-# Files below this size are gathered when their bucket is rewritten, so that they do not pile up.
+# Files below this size are gathered once a bucket has ``SPARE_FILES`` more files than it could fill to that size.
 SMALL_FILE_BYTES = 2**20
+SPARE_FILES = 8
 
-# A task sorts what it reads, and the rows in this much Parquet still fit in its memory.
-_SPLIT_SETTING, _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes", "16m"
+# A task sorts all that it reads, suspects too, and the rows in this much Parquet still fit in its memory.
+_SPLIT_SETTING, _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes", "8m"
 # Buckets are rewritten batch after batch, so they are stored tightly; version 2 keeps sorted ids as differences.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 _MANIFEST = "_manifest.json"
@@ -51,49 +54,81 @@ class StationStore:
         """Apply one batch of the feed and set its invalid updates aside. Repeating a batch changes nothing.
 
         Gives the entries of the stations that it names, as they were before and as they are after.
-        A Bloom filter tells them from most other rows, which are copied within their buckets without a shuffle.
+        One pass over the touched buckets sets aside the suspects, the rows that a Bloom filter takes for those
+        stations, and copies the others without a shuffle. Only the suspects are read again.
         """
         self.invalid.append(changes.invalid_updates(updates), batch_id)
         manifest, listed = self._manifest(batch_id), checkpoint(changes.valid_updates(updates).select("id").distinct())
         touched = dict(listed.groupBy(_bucket(manifest)).count().collect())
-        stored = self._read(manifest, (f"bucket={bucket}" for bucket in touched))
-        marked = stored.selectExpr("*", f"_metadata.file_size < {SMALL_FILE_BYTES:d} AS _stray")
-        suspects, others = sift(marked, listed, ["id"], min(sum(touched.values()) // KEYS_PER_WORD + 1, FILTER_WORDS))
+        stored = self._read_for_copy(manifest, (f"bucket={bucket}" for bucket in touched))
+        words = min(sum(touched.values()) // KEYS_PER_WORD + 1, FILTER_WORDS)
+        is_new, sifted = not self.versions.has(batch_id + 1), f"_sifted/{uuid.uuid4().hex}"
+        suspects, _ = sift(stored, listed, ["id"], words, partial(self._save, manifest, sifted) if is_new else None)
         ids = broadcast_if_small(listed, BUCKET_ROWS)
-        before = suspects.drop("_stray").join(ids, "id", "left_semi")
+        before = suspects.join(ids, "id", "left_semi")
         after = changes.latest_entries(stack([before, updates]))
-        if not self.versions.has(batch_id + 1):
-            moved = [suspects.drop("_stray").join(ids, "id", "left_anti"), others.where("_stray").drop("_stray"), after]
-            self._publish(stack(moved), batch_id + 1, manifest, others.where("NOT _stray").drop("_stray"))
+        if is_new:
+            self._publish(stack([suspects.join(ids, "id", "left_anti"), after]), batch_id + 1, manifest, sifted)
         return before, after
 
     def stations(self) -> DataFrame:
         """The current station list, read as it is stored."""
         manifest = self._manifest(self.versions.latest())
-        return changes.live_stations(self._read(manifest, manifest["written_in"]))
+        return changes.live_stations(self._read(manifest, self._paths(manifest, manifest["written_in"]).values()))
 
     def _manifest(self, version: int) -> dict:
         return json.loads(filesystem.read_text(self.spark, f"{self.versions.path(version)}/{_MANIFEST}"))
 
-    def _read(self, manifest: dict, folders: Iterable[str]) -> DataFrame:
-        written_in, schema = manifest["written_in"], StructType.fromJson(manifest["schema"])
-        paths = [f"{self.versions.path(written_in[folder])}/{folder}" for folder in folders if folder in written_in]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _publish(self, entries: DataFrame, version: int, manifest: dict, in_place: DataFrame | None = None) -> None:
-        """Write ``entries``, which are shuffled into their buckets, and ``in_place``, which was read from them."""
-        # Rebalancing spreads a bucket that one repeated id has swollen over several tasks.
-        arranged = entries.select("*", _bucket(manifest)).hint("rebalance", "bucket")
-        if in_place is not None:
-            arranged = stack([in_place.select("*", _bucket(manifest)), arranged])
-        with self.versions.publish(version) as staging, setting(arranged.sparkSession, _SPLIT_SETTING, _SPLIT_SIZE):
-            in_order = arranged.sortWithinPartitions("bucket", "id")
-            in_order.write.options(**_FILE_OPTIONS).partitionBy("bucket").parquet(staging)
+    def _paths(self, manifest: dict, folders: Iterable[str]) -> dict[str, str]:
+        written_in = manifest["written_in"]
+        return {name: f"{self.versions.path(written_in[name])}/{name}" for name in folders if name in written_in}
+
+    def _read(self, manifest: dict, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
+
+    def _read_for_copy(self, manifest: dict, folders: Iterable[str]) -> DataFrame:
+        """The rows of these buckets. Only small files that have piled up are shuffled together."""
+        paths = self._paths(manifest, folders)
+        stored = self._read(manifest, paths.values())
+        crowded = [folder for folder, path in paths.items() if self._is_crowded(path)]
+        if not crowded:
+            return stored
+        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
+        stray = folder.isin(crowded) & (F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+        return stack([stored.where(~stray), _into_buckets(stored.where(stray), manifest).drop("bucket")])
+
+    def _is_crowded(self, bucket_path: str) -> bool:
+        files, size = filesystem.files_and_bytes(self.spark, bucket_path)
+        return (files - SPARE_FILES) * SMALL_FILE_BYTES > size
+
+    def _save(self, manifest: dict, sifted: str, rows: DataFrame) -> DataFrame:
+        """Write each side of a Bloom filter as buckets under the folder ``sifted``, and read both back."""
+        path, bucket = f"{self.versions.folder}/{sifted}", _bucket(manifest)
+        # The bucket becomes a column only after the sort, which keeps the sorted rows narrow.
+        _write(rows.sortWithinPartitions(PASSED, bucket, "id").select("*", bucket), path, PASSED, "bucket")
+        return self.spark.read.schema(rows.schema).parquet(path).drop("bucket")
+
+    def _publish(self, entries: DataFrame, version: int, manifest: dict, sifted: str | None = None) -> None:
+        """Shuffle ``entries`` into their buckets, beside the rows in ``sifted`` that did not pass the filter."""
+        with self.versions.publish(version) as staging:
+            if sifted and filesystem.exists(self.spark, copied := f"{self.versions.folder}/{sifted}/{PASSED}=false"):
+                filesystem.rename(self.spark, copied, staging)
+            _write(_into_buckets(entries, manifest).sortWithinPartitions("bucket", "id"), staging, "bucket")
             folders = (name for name in filesystem.child_names(self.spark, staging) if name.startswith("bucket="))
             manifest = manifest | {"written_in": manifest["written_in"] | dict.fromkeys(folders, version)}
             filesystem.write_text(self.spark, f"{staging}/{_MANIFEST}", json.dumps(manifest))
 
 
+def _into_buckets(entries: DataFrame, manifest: dict) -> DataFrame:
+    """Rebalancing spreads a bucket that one repeated id has swollen over several tasks."""
+    return entries.select("*", _bucket(manifest)).hint("rebalance", "bucket")
+
+
+def _write(in_order: DataFrame, path: str, *folders_by: str) -> None:
+    with setting(in_order.sparkSession, _SPLIT_SETTING, _SPLIT_SIZE):
+        in_order.write.options(**_FILE_OPTIONS).partitionBy(*folders_by).parquet(path, mode="append")
+
+
 def _bucket(manifest: dict) -> Column:
     """Stations without an id can never change, so they have a bucket of their own."""
     return F.expr(f"IF(id IS NULL, -1, pmod(xxhash64(id), {manifest['buckets']:d})) AS bucket")
