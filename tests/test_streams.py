@@ -1,5 +1,6 @@
 """Streams and stored outputs under late data, restarts and failures."""
 
+import json
 import os
 import re
 import shutil
@@ -284,3 +285,37 @@ def test_small_files_are_gathered_once_they_pile_up_and_stay_sorted(spark, small
         assert all(ids == sorted(ids) for ids in (pq.read_table(path)["id"].to_pylist() for path in files))
     assert max(file_counts) <= 3 and file_counts[-1] == 2
     assert_same_rows(stations.stations().select("id"), [(number,) for number in range(-99, 3)])
+
+
+def test_the_ranking_reads_neither_the_store_nor_the_feed_again(spark, small_dir, tmp_path):
+    listed = [{"id": number, "country_code": "BR", "state_province": "x"} for number in range(5000)]
+    feed = [update(number, number % 10, "upsert", 0, country_code="BR", state_province="y") for number in range(5000)]
+    data = store(tmp_path, small_dir, charging_stations=listed, station_updates=feed, state_aliases=[])
+    to_merge = rows_read(spark, lambda: updates.stations_upsert(spark, data))
+    to_rank = rows_read(spark, lambda: updates.stream_state_ranking(spark, data, f"{tmp_path}/out"))
+    # Only the initial counts take a pass of their own.
+    assert to_rank - to_merge < len(listed) + 500
+    ranking = Output.at(spark, tmp_path / "out").versions("ranking").read()
+    assert_same_rows(ranking.select("state", "stations"), [("X", 4990), ("Y", 10)])
+
+
+def test_the_ranking_is_exact_with_nulls_repeats_and_a_filter_that_passes_all(spark, rough_dir, monkeypatch):
+    monkeypatch.setattr(station_store, "FILTER_WORDS", 1)
+    assert_matches_sql(updates.stream_state_ranking(spark, rough_dir), rough_dir, updates_sql.STREAM_STATE_RANKING)
+
+
+def test_the_ranking_resumes_from_a_version_that_names_no_difference(spark, small_dir, tmp_path):
+    listed = [{"id": number, "country_code": "BR", "state_province": "x"} for number in (1, 1, 2, None)]
+    feed = [update(1, 1, "upsert", 0, country_code="BR", state_province="y")]
+    data = store(tmp_path, small_dir, charging_stations=listed, station_updates=feed, state_aliases=[])
+    stations, tables = StationStore(Output.at(spark, tmp_path / "out")), Tables(spark, data)
+    stations.create(tables.stations)
+    stations.merge(tables.raw("station_updates"), 0)
+    path = tmp_path / "out/stations/v000001/_manifest.json"
+    manifest = json.loads(path.read_text())
+    path.write_text(json.dumps({key: manifest[key] for key in ("buckets", "schema", "written_in")}))
+    path.with_name("._manifest.json.crc").unlink()
+    updates.stream_state_ranking(spark, data, f"{tmp_path}/out")
+    store(tmp_path, small_dir, station_updates=[update(2, None, "delete", 1)])
+    ranking = updates.stream_state_ranking(spark, data, f"{tmp_path}/out")
+    assert_same_rows(ranking.select("state", "stations"), [("X", 1), ("Y", 1)])

Take stream_state_ranking's changes from the files a batch wrote

Symptom: To update its counts, the ranking read the stored stations twice more per batch and ran the merge's joins and window again.
Evidence: On 2.0 million stations and 0.4 million updates the job read 53,847,665 rows in 60 scans and 138 stages and shuffled 840 MB; its largest task held 118 MB.
Fix: Each version names the rows that its batch took out and put in, and the counts are updated from those. The ranking takes the new counts without inferring their schema.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1896 -> 1394 s, shuffle 4.52 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 3.64 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 192 -> 192 MB; at 6 GB of input CPU 6420 -> 6328 s, shuffle 29.02 -> 27.71 GB, spill 0.00 -> 0.00 GB, read 54.87 -> 22.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1524 -> 1245 s, shuffle 4.38 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 3.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 192 -> 192 MB.

@@ -35,7 +35,7 @@ class StationStore:
     """The merged station table in hash buckets of ``id``, whose files are sorted by ``id``.
 
     Version ``n`` includes all batches before batch ``n``. Its folder holds the buckets that changed,
-    and a manifest that names the version in which each bucket was last written.
+    and a manifest that names the version in which each bucket was last written, and the files of its ``difference``.
     """
 
     def __init__(self, output: Output):
@@ -71,6 +71,17 @@ class StationStore:
             self._publish(stack([suspects.join(ids, "id", "left_anti"), after]), batch_id + 1, manifest, sifted)
         return before, after
 
+    def difference(self, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
+        """The entries that a merged batch took out and those that it put in, read as it wrote them.
+
+        Suspects that it left alone are in both. None if the version's manifest does not name these files.
+        """
+        manifest = self._manifest(batch_id + 1)
+        if "sifted" not in manifest:
+            return None
+        added = [f"{self.versions.path(batch_id + 1)}/{name}" for name in manifest["added"]]
+        return self._read(manifest, self._side(manifest["sifted"], "true")).drop("bucket"), self._read(manifest, added)
+
     def stations(self) -> DataFrame:
         """The current station list, read as it is stored."""
         manifest = self._manifest(self.versions.latest())
@@ -108,14 +119,27 @@ class StationStore:
         _write(rows.sortWithinPartitions(PASSED, bucket, "id").select("*", bucket), path, PASSED, "bucket")
         return self.spark.read.schema(rows.schema).parquet(path).drop("bucket")
 
+    def _side(self, sifted: str, passed: str) -> list[str]:
+        """The folder in which ``_save`` wrote one side, or none if that side has no rows."""
+        path = f"{self.versions.folder}/{sifted}/{PASSED}={passed}"
+        return [path] if filesystem.exists(self.spark, path) else []
+
+    def _files(self, folder: str) -> set[str]:
+        """The files in a folder of buckets, each as ``bucket=n/name``."""
+        names_in = partial(filesystem.child_names, self.spark)
+        buckets = (name for name in names_in(folder) if name.startswith("bucket="))
+        return {f"{bucket}/{name}" for bucket in buckets for name in names_in(f"{folder}/{bucket}")}
+
     def _publish(self, entries: DataFrame, version: int, manifest: dict, sifted: str | None = None) -> None:
         """Shuffle ``entries`` into their buckets, beside the rows in ``sifted`` that did not pass the filter."""
         with self.versions.publish(version) as staging:
-            if sifted and filesystem.exists(self.spark, copied := f"{self.versions.folder}/{sifted}/{PASSED}=false"):
-                filesystem.rename(self.spark, copied, staging)
+            if sifted and (others := self._side(sifted, "false")):
+                filesystem.rename(self.spark, others[0], staging)
+            copied = self._files(staging)
             _write(_into_buckets(entries, manifest).sortWithinPartitions("bucket", "id"), staging, "bucket")
-            folders = (name for name in filesystem.child_names(self.spark, staging) if name.startswith("bucket="))
-            manifest = manifest | {"written_in": manifest["written_in"] | dict.fromkeys(folders, version)}
+            files = self._files(staging)
+            written_in = manifest["written_in"] | {name.partition("/")[0]: version for name in sorted(files)}
+            manifest = manifest | {"written_in": written_in, "sifted": sifted, "added": sorted(files - copied)}
             filesystem.write_text(self.spark, f"{staging}/{_MANIFEST}", json.dumps(manifest))
 
 

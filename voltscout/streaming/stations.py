@@ -31,8 +31,8 @@ def rank_states(updates: DataFrame, stations: DataFrame, aliases: DataFrame, out
     """Publish a new version of ``ranking`` after every batch of updates.
 
     The ranking is computed from ``counts`` of alike stations per place. A batch takes the old
-    version of each changed station out of the counts and puts the new one in, and reads only those
-    stations' buckets of the store. The counts are whole numbers and cannot drift as a sum of powers would.
+    version of each changed station out of the counts and puts the new one in, reading both as the
+    store wrote them. The counts are whole numbers and cannot drift as a sum of powers would.
     """
     store, counts = StationStore(output), output.versions("counts")
     store.create(stations)
@@ -40,10 +40,11 @@ def rank_states(updates: DataFrame, stations: DataFrame, aliases: DataFrame, out
         add_to_totals(counts, _counted(stations, 1), _PLACE_AND_KIND, 0)
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
-        before, after = store.merge(batch, batch_id)
+        merged = store.merge(batch, batch_id)
+        before, after = store.difference(batch_id) or merged
         moves = stack([_counted(changes.live_stations(before), -1), _counted(changes.live_stations(after), 1)])
-        add_to_totals(counts, moves, _PLACE_AND_KIND, batch_id + 1, keep="n_rows > 0")
-        output.versions("ranking").write(_ranking(output, aliases), batch_id)
+        totals = add_to_totals(counts, moves, _PLACE_AND_KIND, batch_id + 1, keep="n_rows > 0")
+        output.versions("ranking").write(_ranking(totals, aliases), batch_id)
 
     return each_batch(updates, output, rerank)
 
@@ -51,11 +52,11 @@ def rank_states(updates: DataFrame, stations: DataFrame, aliases: DataFrame, out
 def latest_ranking(output: Output, aliases: DataFrame) -> DataFrame:
     """What ``rank_states`` published last; before any update, the ranking of the initial list."""
     published = output.versions("ranking")
-    return published.read() if published.numbers() else _ranking(output, aliases)
+    return published.read() if published.numbers() else _ranking(output.versions("counts").read(), aliases)
 
 
-def _ranking(output: Output, aliases: DataFrame) -> DataFrame:
-    tallies = scoring.tally_kinds(look_up_state(output.versions("counts").read(), aliases))
+def _ranking(counts: DataFrame, aliases: DataFrame) -> DataFrame:
+    tallies = scoring.tally_kinds(look_up_state(counts, aliases))
     return scoring.ranking(scoring.state_metrics(tallies))
 
 
