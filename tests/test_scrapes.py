@@ -234,3 +234,30 @@ def test_long_snapshots_are_harvested_from_a_stream_in_small_batches(spark, smal
         data = store(tmp_path, small_dir, grid_snapshots=arrivals)
     expected = [(1, f"M{number}", "MAKER", str(number), "1") for number in range(len(long_snapshots))]
     assert_same_rows(updates.stream_grid_harvest(spark, data), expected)
+
+
+def test_a_tag_that_snapshots_share_is_classified_once(monkeypatch):
+    roles, classified = html_grid._roles, []
+    monkeypatch.setattr(html_grid, "_roles", lambda attributes: classified.append(attributes) or roles(attributes))
+    batch = pa.record_batch({"run_id": [1, 1, None] * 20, "html": [f"{ROW}{CELL}x</div></div>", None, ""] * 20})
+    parsed = pa.Table.from_batches(html_grid.parse_in_portions(100, [batch]))
+    assert parsed["cells"].to_pylist() == [["x"], None, None] * 20 and len(classified) == 2
+
+
+def test_a_cell_of_plain_text_takes_one_match():
+    assert len(html_grid._TAG.findall(f"{CELL}A &amp; B</div>" * 4)) == 4
+
+
+@pytest.mark.parametrize(
+    ("markup", "cells"),
+    [
+        (f"{ROW}only text</div>", []),
+        ('<div role="row" class="row pivotTableCellWrap">not its own cell</div>', []),
+        (f"{ROW}{CELL} a <div> b </div> c </div><div>d</div>{CELL}&nbsp;</div></div>", ["abc", ""]),
+        (f"{ROW}{CELL}&am<div></div>p;</div>{CELL}1 < 2</div ></DIV>", ["&amp;", "1 < 2"]),
+        (f"{ROW}{CELL}a</d\N{LATIN SMALL LETTER DOTLESS I}v>b</divider>c</div></div>", ["abc"]),
+    ],
+)
+def test_divs_of_plain_text_in_odd_places(markup, cells):
+    # The broken markup is made up for the test.
+    assert find_rows(f"{CELL}outside</div>{markup}{markup}") == [(markup, cells)] * 2

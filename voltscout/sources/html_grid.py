@@ -7,8 +7,8 @@ nested ``div`` tags. This is the one step of the scraper's work that runs in Pyt
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence, Sized
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from functools import lru_cache, partial
 from html import unescape
 from itertools import accumulate, chain
 
@@ -27,15 +27,21 @@ CELL_CLASS = "pivotTableCellWrap"
 
 # Parsed rows take many times the memory of their markup, so they go back to Spark after this many characters.
 PORTION_CHARS = 2**20
+# Snapshots of a grid share their tags, so the roles of this many are remembered for the length of a batch.
+_KNOWN_TAGS = 1024
 
 _ROW = pa.struct([("position", pa.int32()), ("markup", pa.string()), ("cells", pa.list_(pa.string()))])
 # Positions count from 1, so 0 can stand for a row of nulls.
 _NO_ROW = (0, "", ())
 
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
+# A ``div`` that holds only text, as most cells do, is one match together with that text and its end tag.
 _TAG = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
+    rf"""<(?:(?a:div)(?=[\s/>])(?P<attributes>{_ATTRIBUTES})>(?:(?P<only_text>[^<]*+)(?a:</div>))?
+        | (?P<closing>/)(?a:div)(?=[\s/>]){_ATTRIBUTES}>
+        | !--.*?(?:-->|\Z)
         | (?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-        | (?P<name>/?[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>
+        | /?[a-z][^\s/>]*+{_ATTRIBUTES}>
         | [!?][^>]*+>)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -49,27 +55,30 @@ def _roles(attributes: str) -> tuple[bool, bool]:
     return values.get("role") == ROW_MARK and ROW_MARK in classes, CELL_CLASS in classes
 
 
-def find_rows(html: str) -> list[tuple[str, list[str]]]:
+def find_rows(html: str, roles: Callable[[str], tuple[bool, bool]] = _roles) -> list[tuple[str, list[str]]]:
     """The markup and the cell texts of each grid row. Tags left open end with the fragment."""
-    finished, open_divs, open_rows, open_cells, known = [], [], [], [], {}
+    finished, open_divs, open_rows, open_cells = [], [], [], []
     text_start = 0
 
-    def take_text(end: int) -> None:
-        text = unescape(html[text_start:end]).strip()
+    def take_text(markup: str) -> None:
+        text = unescape(markup).strip()
         for pieces in open_cells:
             pieces.append(text)
 
     for tag in _TAG.finditer(html):
         start, end = tag.span()
         if open_cells and start > text_start:
-            take_text(start)
+            take_text(html[text_start:start])
         text_start = end
-        name = (tag["name"] or "").lower()
-        if name == "div":
-            attributes = tag["attributes"]
-            if attributes not in known:
-                known[attributes] = _roles(attributes)
-            is_row, is_cell = known[attributes]
+        attributes, only_text, closing, _ = tag.groups()
+        if attributes is not None:
+            is_row, is_cell = roles(attributes)
+            if only_text is not None and not is_row and not open_cells:
+                # It is already closed and adds to no outer cell, so it need not go on the stacks.
+                if is_cell:
+                    for _, cells in open_rows:
+                        cells.append([unescape(only_text).strip()])
+                continue
             open_divs.append((is_row, is_cell))
             if is_cell:
                 open_cells.append([])
@@ -77,15 +86,17 @@ def find_rows(html: str) -> list[tuple[str, list[str]]]:
                     cells.append(open_cells[-1])
             if is_row:
                 open_rows.append((start, []))
-        elif name == "/div" and open_divs:
+            if only_text:
+                take_text(only_text)
+        if (closing or only_text is not None) and open_divs:
             is_row, is_cell = open_divs.pop()
             if is_cell:
                 open_cells.pop()
             if is_row:
                 finished.append((*open_rows.pop(), end))
-    take_text(len(html))
+    take_text(html[text_start:])
     finished += [(start, cells, len(html)) for start, cells in open_rows]
-    return [(html[start:end], ["".join(cell) for cell in cells]) for start, cells, end in sorted(finished)]
+    return [(html[start:end], list(map("".join, cells))) for start, cells, end in sorted(finished)]
 
 
 def grid_rows(snapshots: DataFrame, keep: Keys) -> DataFrame:
@@ -103,9 +114,10 @@ def parse_in_portions(portion_chars: int, batches: Iterator[pa.RecordBatch]) ->
     """Replace ``html`` by its grid rows, holding those of only a few snapshots at a time."""
     for batch in batches:
         owners, found, chars = [], [], 0
+        roles = lru_cache(_KNOWN_TAGS)(_roles)
         for place, fragment in enumerate(batch["html"]):
             html = fragment.as_py() or ""
-            rows = [(position, *row) for position, row in enumerate(find_rows(html), 1)] or [_NO_ROW]
+            rows = [(position, *row) for position, row in enumerate(find_rows(html, roles), 1)] or [_NO_ROW]
             owners += [place] * len(rows)
             found += rows
             chars += len(html)
